@@ -1,6 +1,6 @@
 """Configuration as expressions, so that applying it needs neither a join nor a broadcast."""
 
-from collections import defaultdict
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from gaugeline.functions.values import as_column
 
 
-def lookup(key: Column | str, values: Mapping, data_type: str) -> Column:
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal. It reaches the JVM as one piece of text, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def lookup(key: Column | str, values: Mapping[str, object] | Mapping[int, object], data_type: str) -> Column:
     """``values[key]`` for a small mapping, and null for a key that it lacks."""
-    keys_by_value = defaultdict(list)
-    for known, value in values.items():
-        if value is not None:
-            keys_by_value[value].append(known)
-    key, result = as_column(key), F.when(F.lit(False), F.lit(None).cast(data_type))
-    for value, known in keys_by_value.items():
-        result = result.when(key.isin(known), F.lit(value).cast(data_type))
-    return result
+    if not values:
+        return F.lit(None).cast(data_type)
+    table = constant(dict(values), f"map<string, {data_type}>")
+    if isinstance(next(iter(values)), int):
+        table = table.cast(f"map<long, {data_type}>")
+    return table[as_column(key)]

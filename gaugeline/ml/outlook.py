@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, MINUTE
@@ -18,7 +18,7 @@ from gaugeline.functions.values import PLAUSIBLE_RANGE, all_of, sum_of
 from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.events import level_of
 from gaugeline.operators.readings import machine_minutes, of_type
-from gaugeline.operators.slices import sliced_with_margins
+from gaugeline.operators.slices import per_slice, sliced_with_margins
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import materialize
 
@@ -93,7 +93,7 @@ def critical_risk(
 
 def _between(start: int, end: int) -> WindowSpec:
     """A machine's minutes from ``start`` to ``end`` seconds after the current one."""
-    return Window.partitionBy("label", "slice").orderBy("ts").rangeBetween(start, end)
+    return per_slice(["label"]).orderBy("ts").rangeBetween(start, end)
 
 
 def _with_history(minutes: DataFrame, horizon: int, more: Mapping[str, Column]) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.levels import NORMAL
 from gaugeline.model import SERIES
-from gaugeline.operators.slices import sliced, so_far, throughout
+from gaugeline.operators.slices import per_slice, sliced_in_order, so_far, throughout
 
 # Tasks carry the scan below with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +40,7 @@ def candidates(
 ) -> DataFrame:
     """Thin sliced ``rows`` out to those that can raise an event or clear a memory, and give each a lane."""
     level, cooldown = F.col("level"), F.col("cooldown")
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("ts", *ties)
+    in_slice = per_slice(keys).orderBy("ts", *ties)
     clears = (level == NORMAL) | (F.lag(level).over(in_slice) == NORMAL) | _was_idle(in_slice, idle_seconds)
     marked = rows.select(
         "*",
@@ -49,8 +49,8 @@ def candidates(
         F.lead("ts").over(in_slice).isNull().alias("ends_slice"),
     ).where((level != NORMAL) | F.col("ends_slice"))
 
-    in_order = Window.partitionBy(*keys, "slice").orderBy("position")
-    same_second = Window.partitionBy(*keys, "slice", "stretch", "level", "ts").orderBy("position")
+    in_order = per_slice(keys).orderBy("position")
+    same_second = per_slice([*keys, "stretch", "level", "ts"]).orderBy("position")
     numbered = marked.withColumns(
         {"stretch": _clearings().over(so_far(in_order)), "last_stretch": _clearings().over(throughout(in_order))}
     ).withColumn("repeat", (F.row_number().over(same_second) > 1) & ~F.col("ends_slice"))
@@ -73,7 +73,7 @@ def decide(thinned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_cooldown(readings: DataFrame, ties: Sequence[str]) -> DataFrame:
     """The readings that raise an event, going through each series by ``ts`` and ``ties``."""
-    return decide(candidates(sliced(readings), SERIES, ties), SERIES)
+    return decide(candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties), SERIES)
 
 
 def resume_cooldown(
@@ -83,7 +83,7 @@ def resume_cooldown(
 
     A remembered event is replayed ahead of its series' readings, whatever their times.
     """
-    fresh = candidates(sliced(readings), SERIES, ties, idle_seconds, resumed=True)
+    fresh = candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties, idle_seconds, resumed=True)
     rows = _with_lane_clearings(fresh.unionByName(memory, allowMissingColumns=True), SERIES, idle_seconds)
     in_lane = _in_lane(SERIES)
     never_cleared = _clearings().over(so_far(in_lane)) == _clearings().over(throughout(in_lane))
@@ -109,7 +109,7 @@ def _clearings() -> Column:
 
 
 def _in_lane(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "lane").orderBy("slice", "position")
+    return Window.partitionBy("lane", *keys).orderBy("slice", "position")
 
 
 def _was_idle(order: WindowSpec, idle_seconds: int | None) -> Column:
@@ -124,7 +124,7 @@ def _with_lane_clearings(rows: DataFrame, keys: Sequence[str], idle_seconds: int
 
 
 def _raising(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.sortWithinPartitions(*keys, "lane", "slice", "position").mapInArrow(_scan, rows.schema)
+    return rows.sortWithinPartitions("lane", *keys, "slice", "position").mapInArrow(_scan, rows.schema)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,67 +1,27 @@
 """Bring a machine's four main sensors into one row, by record key or by time."""
 
 import math
-from collections.abc import Mapping
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MINUTE
-from gaugeline.functions.lookup import lookup
 from gaugeline.functions.values import all_of, any_of, is_finite, sum_of
 from gaugeline.model import LEAD_TYPE, MAIN_TYPES, PARTNER_TYPES
 from gaugeline.operators.readings import measured, of_type
-from gaugeline.operators.slices import sliced_with_margins
+from gaugeline.operators.skew import find_hot_keys, salted
+from gaugeline.operators.slices import per_slice, sliced_with_margins, so_far
 
 # How far apart the readings of one cycle may be.
 CYCLE_SECONDS = 3 * MINUTE
 
-# A key is hot if a sample suggests that it joins to more rows than one task should produce.
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 256
-_MAX_SALTS = 4096
-
-
-class HotKey(NamedTuple):
-    """How to split a key: its largest side is dealt out over the salts, and the others are copied to each."""
-
-    largest_type: str
-    salts: int
-
 
 def keyed(readings: DataFrame) -> DataFrame:
     """The readings that can take part in a join on the record key."""
     return readings.where(F.col("sensor_type").isin(*MAIN_TYPES) & F.col("record_key").isNotNull())
 
 
-def find_hot_keys(readings: DataFrame, rows_per_task: int = 100_000) -> dict[int, HotKey]:
-    """The keys to split, by their hash. This steers only where rows are joined, never which."""
-    estimates = (F.greatest(F.col(name) / _SAMPLE_FRACTION, F.lit(1.0)) for name in MAIN_TYPES)
-    heaviest = (
-        keyed(readings)
-        .select("sensor_type", "record_key")
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64("record_key").alias("key_hash"))
-        .agg(*(F.count_if(F.col("sensor_type") == name).alias(name) for name in MAIN_TYPES))
-        .withColumn("tasks", math.prod(estimates) / rows_per_task)
-        .where((F.greatest(*MAIN_TYPES) >= _MIN_SAMPLED_ROWS) & (F.col("tasks") > 1))
-        .orderBy(F.desc("tasks"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return {
-        row.key_hash: HotKey(max(MAIN_TYPES, key=row.asDict().get), min(math.ceil(row.tasks), _MAX_SALTS))
-        for row in heaviest
-    }
-
-
-def join_cycles(
-    readings: DataFrame,
-    within: int | None = None,
-    involving: Column | None = None,
-    hot_keys: Mapping[int, HotKey] | None = None,
-) -> DataFrame:
+def join_cycles(readings: DataFrame, within: int | None = None, involving: Column | None = None) -> DataFrame:
     """Every combination of one reading per main type with the same key, so repeats multiply.
 
     A row has the key, the pressure reading's ``label`` and ``ts``, and one value per type. ``within``
@@ -69,17 +29,16 @@ def join_cycles(
     combinations with a reading that meets it.
 
     The three joins share one shuffle, where Spark's adaptive skew handling cannot reach, so hot keys
-    are salted here. They are looked for unless ``hot_keys`` is given.
+    are salted here.
     """
-    hot_keys = find_hot_keys(readings) if hot_keys is None else hot_keys
     rows = keyed(readings).withColumn("involved", F.lit(True) if involving is None else involving)
-    key = ["record_key"]
-    if hot_keys:
-        rows, key = rows.withColumn("salt", F.explode(_salts(hot_keys))), ["record_key", "salt"]
+    hot_keys = find_hot_keys(rows.select("record_key", "sensor_type", "ts", "val"), "record_key", "sensor_type")
+    key = ["record_key", "salt"] if hot_keys else ["record_key"]
 
     def side(name: str, *more: str) -> DataFrame:
         own = F.col("val").alias(name), F.col("ts").alias(f"{name}_ts"), F.col("involved").alias(f"{name}_involved")
-        return rows.where(F.col("sensor_type") == name).select(*key, *own, *more)
+        one_type = rows.where(F.col("sensor_type") == name).select("record_key", "sensor_type", *own, *more)
+        return (salted(one_type, "record_key", "sensor_type", hot_keys) if hot_keys else one_type).drop("sensor_type")
 
     joined = side(LEAD_TYPE, "label", "ts")
     for name in PARTNER_TYPES:
@@ -122,23 +81,22 @@ def audit_keys(readings: DataFrame, max_spread: int = CYCLE_SECONDS) -> DataFram
 
 def latest_partners(readings: DataFrame, max_age: int = CYCLE_SECONDS) -> DataFrame:
     """Each pressure reading with its machine's latest other main readings, at most ``max_age`` seconds old."""
-    moments = _moments(measured(readings), "label", preference=F.col("reading_id"))
-    earlier = Window.partitionBy("label", "slice").orderBy("ts")
-    latest = {name: F.last(name, ignorenulls=True).over(earlier) for name in PARTNER_TYPES}
+    usable = measured(readings)
+    earlier = so_far(per_slice(["label"]).orderBy("ts"))
     ages = {name: F.col("ts") - F.col(f"{name}.ts") for name in PARTNER_TYPES}
-    return narrowed(
-        sliced_with_margins(moments, look_back=max_age)
-        .withColumns(latest)
-        .where(F.col("own") & F.col("reading_id").isNotNull())
+    partners = (
+        sliced_with_margins(_moments(usable, "label", preference=F.col("reading_id")), look_back=max_age)
+        .withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in PARTNER_TYPES})
+        .where("own AND has_lead")
         .select(
-            "reading_id",
             "label",
             "ts",
-            LEAD_TYPE,
             *(F.when(age <= max_age, F.col(f"{name}.val")).alias(name) for name, age in ages.items()),
             F.greatest(*(F.when(age <= max_age, age) for age in ages.values())).alias("oldest_age_seconds"),
         )
     )
+    snapshots = _leads(usable).join(partners, ["ts", "label"])
+    return narrowed(snapshots.select("reading_id", "label", "ts", *MAIN_TYPES, "oldest_age_seconds"))
 
 
 def nearest_partners(readings: DataFrame, within: int = CYCLE_SECONDS) -> DataFrame:
@@ -147,66 +105,51 @@ def nearest_partners(readings: DataFrame, within: int = CYCLE_SECONDS) -> DataFr
     A partner is at most ``within`` seconds away, and ties go to the smallest id. Partners are found
     by sorting rather than pairing, so a key that is reused very often costs no more per row.
     """
-    is_lead = F.col("sensor_type") == LEAD_TYPE
-    usable = readings.where(is_lead | F.col("record_key").isNotNull())
-    moments = _moments(usable, "record_key", preference=F.bitwise_not("reading_id"), of_lead=("label",))
-    by_key = Window.partitionBy("record_key", "slice")
-
-    def candidate(partner: Column) -> Column:
-        distance = F.abs(partner["ts"] - F.col("ts"))
-        return F.when(
-            distance <= within,
-            F.struct((-distance).alias("nearness"), partner["preference"].alias("preference"), partner["val"].alias("val")),
-        )
-
+    moments = _moments(keyed(readings), "record_key", preference=F.bitwise_not("reading_id"))
     neighbours = {
-        f"{name}_{side}": F.last(name, ignorenulls=True).over(by_key.orderBy(direction("ts")))
+        f"{name}_{side}": F.last(name, ignorenulls=True).over(so_far(per_slice(["record_key"]).orderBy(direction("ts"))))
         for side, direction in (("before", F.asc), ("after", F.desc))
         for name in PARTNER_TYPES
     }
-    nearest = {
-        name: F.greatest(candidate(F.col(f"{name}_before")), candidate(F.col(f"{name}_after"))) for name in PARTNER_TYPES
-    }
-    return narrowed(
+
+    def ranked(partner: str) -> Column:
+        nearness = -F.abs(F.col(f"{partner}.ts") - F.col("ts"))
+        return F.when(nearness >= -within, F.struct(nearness.alias("nearness"), f"{partner}.preference", f"{partner}.val"))
+
+    partners = (
         sliced_with_margins(moments, within, within)
         .withColumns(neighbours)
-        .where(F.col("own") & F.col("reading_id").isNotNull())
-        .withColumns(nearest)
+        .where("own AND has_lead")
         .select(
-            "reading_id",
             "record_key",
-            "label",
             "ts",
-            LEAD_TYPE,
+            *(F.greatest(ranked(f"{name}_before"), ranked(f"{name}_after")).alias(name) for name in PARTNER_TYPES),
+        )
+    )
+    leads = _leads(readings, "record_key")
+    return narrowed(
+        leads.join(partners, ["record_key", "ts"], "left").select(
+            *leads.columns,
             *(F.col(f"{name}.val").alias(name) for name in PARTNER_TYPES),
             sum_of(F.col(name).isNotNull().cast("int") for name in PARTNER_TYPES).alias("partner_count"),
         )
     )
 
 
-def _salts(hot_keys: Mapping[int, HotKey]) -> Column:
-    key_hash = F.xxhash64("record_key")
-    salts = F.coalesce(lookup(key_hash, {key: hot.salts for key, hot in hot_keys.items()}, "int"), F.lit(1))
-    largest_type = lookup(key_hash, {key: hot.largest_type for key, hot in hot_keys.items()}, "string")
-    dealt = F.array(F.pmod(F.hash("label", "ts", "val"), salts))
-    return F.when(F.col("sensor_type") == largest_type, dealt).otherwise(F.sequence(F.lit(0), salts - 1))
+def _leads(readings: DataFrame, *more: str) -> DataFrame:
+    leads = readings.where(F.col("sensor_type") == LEAD_TYPE)
+    return leads.select("reading_id", *more, "label", "ts", F.col("val").alias(LEAD_TYPE)).distinct()
 
 
-def _moments(readings: DataFrame, key: str, preference: Column, of_lead: tuple[str, ...] = ()) -> DataFrame:
-    """One row per pressure reading, and one per key and second for the other main types together.
-
-    The second kind has no ``reading_id``, and for each type a struct of the reading with the greatest
-    ``preference`` in that second.
-    """
-    lead = {name: of_type(LEAD_TYPE, name) for name in ("reading_id", *of_lead)}
+def _moments(readings: DataFrame, key: str, preference: Column) -> DataFrame:
+    """One row per key and second: whether it ``has_lead``, and each other type's most preferred reading."""
     partners = []
     for name in PARTNER_TYPES:
-        rank = of_type(name, "preference")
+        rank = of_type(name, preference)
         chosen = F.struct("ts", F.max(rank).alias("preference"), F.max_by("val", rank).alias("val"))
         partners.append(F.when(F.max(rank).isNotNull(), chosen).alias(name))
     return (
         readings.where(F.col("sensor_type").isin(*MAIN_TYPES))
-        .withColumns({"preference": preference, **lead})
-        .groupBy(key, "ts", *lead)
-        .agg(F.max(of_type(LEAD_TYPE)).alias(LEAD_TYPE), *partners)
+        .groupBy(key, "ts")
+        .agg(F.bool_or(F.col("sensor_type") == LEAD_TYPE).alias("has_lead"), *partners)
     )

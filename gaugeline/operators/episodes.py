@@ -9,6 +9,7 @@ from gaugeline.functions.levels import CRITICAL, NORMAL
 from gaugeline.model import SERIES
 from gaugeline.operators.events import ARCHIVE_ORDER, judged
 from gaugeline.operators.readings import labelled, of_type
+from gaugeline.operators.skew import find_cuts
 from gaugeline.operators.slices import runs, sliced, with_extremes
 from gaugeline.sources.settings import EventSetting
 
@@ -59,8 +60,10 @@ def overlapping(all_episodes: DataFrame, sensor_types: Sequence[str]) -> DataFra
         .select("label", "one", "other")
     )
     if latest:
+        starts = sliced(spans, "start_ts")
+        cuts = find_cuts(starts, ["label", "slice"], ["start_ts"])
         pairs = pairs.unionByName(
-            with_extremes(sliced(spans, "start_ts"), ["label"], "start_ts", latest)
+            with_extremes(starts, ["label"], "start_ts", latest, cuts=cuts)
             .select("label", "one", F.explode(F.array(*latest)).alias("other"))
             .where("other.end_ts >= one.start_ts AND other.sensor_type != one.sensor_type")
         )

@@ -13,7 +13,7 @@ from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.cooldown import apply_cooldown, candidates, decide
 from gaugeline.operators.means import TWO_MINUTES, SlidingWindow, in_windows
 from gaugeline.operators.readings import labelled, of_type
-from gaugeline.operators.slices import sliced
+from gaugeline.operators.slices import per_slice, sliced_in_order
 from gaugeline.sources.settings import EventSetting, enabled
 
 ARCHIVE_ORDER = ("reading_id",)
@@ -31,7 +31,7 @@ def is_monitored(settings: Sequence[EventSetting]) -> Column:
 
 def level_of(value: str, settings: Sequence[EventSetting], precision: str = "double") -> Column:
     """The alarm level of a value under its sensor type's thresholds, taken in the given precision."""
-    warning, critical = (configured(settings, f"{name}_threshold", precision) for name in ("warning", "critical"))
+    warning, critical = (configured(settings, f"{name}_threshold").cast(precision) for name in ("warning", "critical"))
     return alarm_level(value, warning, critical)
 
 
@@ -105,7 +105,7 @@ def sweep_cooldowns(readings: DataFrame, settings: Sequence[EventSetting], coold
     """How many events each cooldown, in seconds, would send and suppress. All share one sort of the readings."""
     rows = judged(readings, settings)
     positive = F.lit([seconds for seconds in cooldowns if seconds > 0]).cast("array<long>")
-    thinned = candidates(sliced(rows.withColumn("cooldown", F.lit(1))), SERIES, ARCHIVE_ORDER)
+    thinned = candidates(_sliced(rows).withColumn("cooldown", F.lit(1)), SERIES, ARCHIVE_ORDER)
     trials = thinned.drop("val", *ARCHIVE_ORDER).withColumn("cooldown", F.explode(positive))
     key = ["cooldown", "sensor_type", "level"]
     raised = decide(trials, (*SERIES, "cooldown")).groupBy(key).agg(F.count("*").alias("raised"))
@@ -147,16 +147,20 @@ def sweep_thresholds(readings: DataFrame, settings: Sequence[EventSetting], perc
     )
 
 
+def _sliced(rows: DataFrame) -> DataFrame:
+    return sliced_in_order(rows, SERIES, ARCHIVE_ORDER)
+
+
 def _under_each(rows: DataFrame, levels: Mapping[int, Column]) -> DataFrame:
     """Sliced rows, once per scale with the level there.
 
     They multiply only after the shuffle, and of successive rows that are normal on every scale only
     the first is kept, since the others clear nothing more.
     """
-    in_slice = Window.partitionBy(*SERIES, "slice").orderBy("ts", *ARCHIVE_ORDER)
+    in_slice = per_slice(SERIES).orderBy("ts", *ARCHIVE_ORDER)
     scales = (F.struct(F.lit(percent).alias("scale_percent"), level.alias("level")) for percent, level in levels.items())
     return (
-        sliced(rows)
+        _sliced(rows)
         .withColumn("calm", all_of(level == NORMAL for level in levels.values()))
         .withColumn("still_calm", F.col("calm") & F.lag("calm", default=False).over(in_slice))
         .where(~F.col("still_calm"))

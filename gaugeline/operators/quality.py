@@ -10,7 +10,9 @@ from gaugeline.functions.clock import DAY, MINUTE
 from gaugeline.functions.values import is_finite
 from gaugeline.model import SERIES
 from gaugeline.operators.readings import labelled, measured
+from gaugeline.operators.skew import find_cuts
 from gaugeline.operators.slices import runs, sliced, with_extremes
+from gaugeline.sources.tables import materialize
 
 # Rows that agree in these columns are one reading that was sent more than once.
 READING_IDENTITY = ("sensor_type", "record_key", "label", "ts", "val")
@@ -34,11 +36,12 @@ def defect() -> Column:
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Each reading without a :func:`defect` once, as it first arrived, and whether it was ``resent``."""
-    # The struct is compared in order of arrival, then id.
+    # Spark sorts to aggregate a struct, and sorts fastest if the most varied column leads.
+    identity = dict.fromkeys(["record_key", *READING_IDENTITY])
     first = F.min(F.struct("received_at", "reading_id"))
     return (
         readings.where(defect().isNull())
-        .groupBy(*READING_IDENTITY)
+        .groupBy(*identity)
         .agg(first.alias("first"), (F.min("reading_id") != F.max("reading_id")).alias("resent"))
         .select("first.reading_id", *READING_IDENTITY, "first.received_at", "resent")
     )
@@ -47,6 +50,8 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 def rejected_readings(readings: DataFrame, clean: DataFrame) -> DataFrame:
     """Each reading that is not in :func:`clean_readings`, with the ``reason`` and a resend's ``original_id``."""
     originals = clean.where("resent").select(*READING_IDENTITY, F.col("reading_id").alias("original_id"))
+    # Once they are a table, Spark knows how few they are and can spare the readings a shuffle.
+    originals = materialize(originals, "resent-readings")
     resends = (
         readings.where(defect().isNull())
         .join(originals, list(READING_IDENTITY))
@@ -60,19 +65,20 @@ def rejected_readings(readings: DataFrame, clean: DataFrame) -> DataFrame:
 def frozen_runs(readings: DataFrame, min_moments: int = 10) -> DataFrame:
     """Runs in which a series repeats exactly one value at ``min_moments`` or more different times."""
     return runs(
-        measured(readings).select("reading_id", *SERIES, "ts", "val").distinct(),
+        measured(readings).select("reading_id", *SERIES, "ts", "val"),
         SERIES,
         "val",
         ties=["reading_id"],
         opening=["reading_id"],
-        wanted=F.col("moment_count") >= min_moments,
+        distinct=["ts", "reading_id"],
+        wanted=F.col("distinct_ts") >= min_moments,
     ).select(
         F.col("reading_id").alias("first_reading_id"),
         *SERIES,
         "val",
         "start_ts",
         "end_ts",
-        F.col("row_count").alias("reading_count"),
+        F.col("distinct_reading_id").alias("reading_count"),
     )
 
 
@@ -81,12 +87,13 @@ def late_counts(readings: DataFrame, delays: Sequence[int]) -> DataFrame:
     arrivals = sliced(labelled(readings), F.unix_seconds("received_at")).select(
         *SERIES, "ts", "slice", F.unix_micros("received_at").alias("arrival")
     )
+    cuts = find_cuts(arrivals, ["sensor_type", "slice"], ["arrival"])
 
     def counts(keys: Sequence[str], name: str) -> DataFrame:
         behind = F.col("newest_ts") - F.col("ts")
         late = F.map_from_arrays(F.lit(list(delays)), F.array(*(F.count_if(behind > delay) for delay in delays)))
         return (
-            with_extremes(arrivals, keys, "arrival", {"newest_ts": F.col("ts")})
+            with_extremes(arrivals, keys, "arrival", {"newest_ts": F.col("ts")}, cuts=cuts)
             .groupBy("sensor_type")
             .agg(F.count("*").alias("reading_count"), late.alias("late"))
             .select("sensor_type", "reading_count", F.explode("late").alias("delay_seconds", name))

@@ -105,27 +105,28 @@ def efficiency_by_period(inlet: DataFrame, outlet: DataFrame, period: int, withi
 
 def unmatched_samples(inlet: DataFrame, outlet: DataFrame, within: int = PAIR_SECONDS) -> DataFrame:
     """The samples without a partner, and the seconds to the nearest sample on the other side."""
-    samples = (
-        inlet.select(F.lit("inlet").alias("side"), F.col("inlet_id").alias("sample_id"), "label", "ts")
-        .union(outlet.select(F.lit("outlet"), "outlet_id", "label", "ts"))
-        .distinct()
+    samples = inlet.select(F.lit("inlet").alias("side"), F.col("inlet_id").alias("sample_id"), "label", "ts").union(
+        outlet.select(F.lit("outlet"), "outlet_id", "label", "ts")
+    )
+    ts, sides = F.col("ts"), ("inlet", "outlet")
+    moments = (
+        labelled(samples).groupBy("label", "ts").agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
     )
-    ts, times = F.col("ts"), {side: F.when(F.col("side") == side, F.col("ts")) for side in ("inlet", "outlet")}
-    distance = {side: F.least(ts - F.col(f"last_{side}"), F.col(f"next_{side}") - ts) for side in times}
-    nearest = F.when(F.col("side") == "inlet", distance["outlet"]).otherwise(distance["inlet"])
     with_neighbours = with_extremes(
-        sliced(labelled(samples)),
+        sliced(moments),
         ["label"],
         "ts",
-        greatest_before={f"last_{side}": time for side, time in times.items()},
-        least_after={f"next_{side}": time for side, time in times.items()},
-        inclusive=True,
+        greatest_before={f"last_{side}": F.when(F.col(side), ts) for side in sides},
+        least_after={f"next_{side}": F.when(F.col(side), ts) for side in sides},
     )
-    return (
-        with_neighbours.select(*samples.columns, nearest.alias("nearest_seconds"))
-        .unionByName(samples.where(F.col("label").isNull()), allowMissingColumns=True)
+    to_inlet, to_outlet = (F.least(ts - F.col(f"last_{side}"), F.col(f"next_{side}") - ts) for side in sides)
+    lonely = (
+        with_neighbours.where(F.col("inlet") != F.col("outlet"))
+        .select("label", "ts", F.when(F.col("inlet"), to_outlet).otherwise(to_inlet).alias("nearest_seconds"))
         .where(F.col("nearest_seconds").isNull() | (F.col("nearest_seconds") > within))
     )
+    unlabelled = samples.where(F.col("label").isNull())
+    return unlabelled.unionByName(samples.join(lonely, ["label", "ts"]), allowMissingColumns=True).distinct()
 
 
 def fit_conditions(inlet: DataFrame, outlet: DataFrame, readings: DataFrame, min_minutes: int = 10) -> DataFrame:
@@ -137,8 +138,7 @@ def fit_conditions(inlet: DataFrame, outlet: DataFrame, readings: DataFrame, min
     efficiency = efficiency_by_period(inlet, outlet, MINUTE).select(
         "label", F.col("period_start").alias("minute_start"), F.col("mean_efficiency").alias("efficiency")
     )
-    reactors = readings.join(inlet.select("label").distinct(), "label", "semi")
-    minutes = efficiency.join(machine_minutes(reactors, ("pressure", "temperature")), ["label", "minute_start"]).dropna()
+    minutes = efficiency.join(machine_minutes(readings, ("pressure", "temperature")), ["label", "minute_start"]).dropna()
     pp, tt, pt = F.var_pop("pressure"), F.var_pop("temperature"), F.covar_pop("pressure", "temperature")
     pe, te = F.covar_pop("pressure", "efficiency"), F.covar_pop("temperature", "efficiency")
     determined = (F.sqrt(F.least(pp, tt)) >= MIN_DEVIATION) & (pt * pt <= MAX_COLLINEARITY * pp * tt)

@@ -1,12 +1,14 @@
 """Calculations along a series that look a bounded time back or ahead."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, MINUTE, floor_to
 from gaugeline.model import SERIES
 from gaugeline.operators.readings import measured
-from gaugeline.operators.slices import sliced_with_margins, throughout
+from gaugeline.operators.slices import per_slice, sliced_with_margins, throughout
+from gaugeline.operators.statistics import deviation
+from gaugeline.sources.tables import materialize
 
 
 def time_weighted_means(readings: DataFrame, max_hold: int = 2 * MINUTE) -> DataFrame:
@@ -46,42 +48,43 @@ def trailing_outliers(
 ) -> DataFrame:
     """Readings more than ``limit`` standard deviations from the mean of their series' recent history.
 
-    Time is cut into blocks as long as the history, so a history is the end of one block plus the
-    start of the next. Both parts are running sums, which cost the same for a dense series as for a
-    sparse one, and a huge sentinel never has to be subtracted again at the cost of precision.
+    All readings of one second share a history, so it is worked out once per second. Only the few
+    seconds whose least or greatest value is an outlier are joined back to their readings.
     """
-    rows = (
-        measured(readings)
-        .select("reading_id", *SERIES, "ts", "val")
-        .distinct()
-        .withColumns({"offset": F.pmod("ts", F.lit(history_seconds)), "blocks_back": F.explode(F.lit([0, 1]))})
-        .withColumn("block", F.col("ts") - F.col("offset") + F.col("blocks_back") * history_seconds)
+    values = measured(readings).select("reading_id", *SERIES, "ts", "val")
+    seconds = (
+        values.distinct()
+        .groupBy(*SERIES, "ts")
+        .agg(
+            F.count("*").alias("count"),
+            F.when(F.min("val") == F.max("val"), F.min("val")).otherwise(F.avg("val")).alias("mean"),
+            (F.count("*") * deviation("val") ** 2).alias("squares"),
+            F.min("val").alias("least"),
+            F.max("val").alias("greatest"),
+        )
     )
-    block = Window.partitionBy(*SERIES, "block")
-    rows = _with_moments(rows, "old", 1, block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0))
-    rows = rows.where(F.col("blocks_back") == 0)
-    rows = _with_moments(rows, "new", 0, block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1))
 
-    count = F.col("old_count") + F.col("new_count")
-    step = F.zeroifnull(F.col("new_mean") - F.col("old_mean"))
-    new_share = F.try_divide("new_count", count)
-    mean = F.coalesce("old_mean", "new_mean") + step * new_share
-    squares = F.zeroifnull("old_squares") + F.zeroifnull("new_squares") + step * step * F.col("old_count") * new_share
-    return rows.select(
-        "reading_id",
-        *SERIES,
-        "ts",
-        "val",
-        count.alias("history_count"),
-        mean.alias("history_mean"),
-        F.try_divide(F.col("val") - mean, F.sqrt(F.try_divide(squares, count))).alias("z_score"),
-    ).where((F.col("history_count") >= min_history) & (F.abs(F.nanvl("z_score", F.lit(0.0))) > limit))
+    def z_score(value: str) -> Column:
+        return F.nanvl(F.try_divide(F.col(value) - F.col("history_mean"), "history_deviation"), F.lit(0.0))
+
+    suspect = (
+        _with_history(seconds, history_seconds)
+        .where((F.col("history_count") >= min_history) & ((z_score("least") < -limit) | (z_score("greatest") > limit)))
+        .select(*SERIES, "ts", "history_count", "history_mean", "history_deviation")
+    )
+    # Once they are a table, Spark knows how few they are and can spare the readings a shuffle.
+    return (
+        values.join(materialize(suspect, "suspect-seconds"), [*SERIES, "ts"])
+        .select(*values.columns, "history_count", "history_mean", z_score("val").alias("z_score"))
+        .where(F.abs("z_score") > limit)
+        .distinct()
+    )
 
 
 def _points_with_next(readings: DataFrame, reach: int) -> DataFrame:
     """One point per series and second, with the next point at least where that is within ``reach``."""
     points = measured(readings).groupBy(*SERIES, "ts").agg(F.max_by("val", "reading_id").alias("val"))
-    in_slice = Window.partitionBy(*SERIES, "slice").orderBy("ts")
+    in_slice = per_slice(SERIES).orderBy("ts")
     return (
         sliced_with_margins(points, look_ahead=reach)
         .withColumns({"next_ts": F.lead("ts").over(in_slice), "next_val": F.lead("val").over(in_slice)})
@@ -89,24 +92,49 @@ def _points_with_next(readings: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _with_moments(rows: DataFrame, name: str, blocks_back: int, frame: WindowSpec) -> DataFrame:
-    """Add the count, mean and summed squared deviations of one block's values in a growing frame.
+def _with_history(seconds: DataFrame, length: int) -> DataFrame:
+    """Give each second the count, mean and deviation of the ``length`` seconds before it.
+
+    Time is cut into slices of that length, so a history is the end of one slice plus the start of the
+    next. Both parts are running sums, which cost the same for a dense series as for a sparse one, and
+    a huge sentinel never has to be subtracted again at the cost of precision.
+    """
+    rows = seconds.withColumns({"offset": F.pmod("ts", F.lit(length)), "is_old": F.explode(F.lit([False, True]))})
+    rows = rows.withColumn("slice", F.col("ts") - F.col("offset") + F.col("is_old").cast("int") * length)
+    is_old, in_slice = F.col("is_old"), per_slice(SERIES)
+    rows = _with_moments(rows, "old", is_old, in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0))
+    rows = _with_moments(
+        rows.where(~is_old), "new", ~is_old, in_slice.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    count = F.col("old_count") + F.col("new_count")
+    step, new_share = F.zeroifnull(F.col("new_mean") - F.col("old_mean")), F.try_divide("new_count", count)
+    squares = F.col("old_squares") + F.col("new_squares") + step * step * F.col("old_count") * new_share
+    return rows.withColumns(
+        {
+            "history_count": count,
+            "history_mean": F.coalesce("old_mean", "new_mean") + step * new_share,
+            "history_deviation": F.sqrt(F.try_divide(squares, count)),
+        }
+    )
+
+
+def _with_moments(rows: DataFrame, name: str, counts: Column, frame: WindowSpec) -> DataFrame:
+    """Add the count, mean and summed squared deviations of the seconds that ``counts`` picks in a growing frame.
 
-    Sums are taken around the frame's first value: that keeps them accurate, and exactly zero while
-    all values are equal.
+    Sums are taken around the frame's first mean: that keeps them accurate, and exactly zero while all
+    values are equal.
     """
-    value = F.when(F.col("blocks_back") == blocks_back, F.col("val"))
-    centred = value - F.col("origin")
-    sums = {"count": F.count(centred), "total": F.sum(centred), "squares": F.sum(centred * centred)}
-    drift = F.try_divide("total", "count")
+    weight, centred = F.when(counts, F.col("count")), F.col("mean") - F.col("origin")
+    terms = {"n": weight, "sum": weight * centred, "sum_of_squares": weight * centred * centred + F.col("squares")}
+    drift = F.try_divide("sum", "n")
     return (
-        rows.withColumn("origin", F.first(value, ignorenulls=True).over(throughout(frame)))
-        .withColumns({part: aggregate.over(frame) for part, aggregate in sums.items()})
+        rows.withColumn("origin", F.first(F.when(counts, F.col("mean")), ignorenulls=True).over(throughout(frame)))
+        .withColumns({total: F.sum(term).over(frame) for total, term in terms.items()})
         .withColumns(
             {
-                f"{name}_count": F.col("count"),
+                f"{name}_count": F.zeroifnull("n"),
                 f"{name}_mean": F.col("origin") + drift,
-                f"{name}_squares": F.col("squares") - F.col("total") * drift,
+                f"{name}_squares": F.zeroifnull(F.col("sum_of_squares") - F.col("sum") * drift),
             }
         )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import floor_to
+from gaugeline.operators.skew import copy_salt, cuts_passed, find_cuts
 
 SLICE_SETTING = "spark.gaugeline.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 600
@@ -30,15 +31,24 @@ def sliced(rows: DataFrame, seconds: Column | str = "ts") -> DataFrame:
     return rows.withColumn("slice", floor_to(seconds, slice_seconds(rows)))
 
 
-def sliced_with_margins(rows: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
-    """Slice ``rows`` so that each slice also sees what its rows look back or ahead to, in seconds.
+def sliced_in_order(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """Like :func:`sliced`, but a crowded slice is cut further along ``ts`` and the integer ``ties``.
 
-    Rows near an edge are copied into the neighbouring slice, where ``own`` is false.
+    That splits even a burst within one second, or a flood of copies of one row. Without ``ties``, a
+    series has one row per second and no slice can be crowded.
     """
-    width = max(slice_seconds(rows), 4 * (look_back + look_ahead))
-    ts = F.col("ts")
-    slices = F.sequence(floor_to(ts - look_ahead, width), floor_to(ts + look_back, width), F.lit(width))
-    return rows.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == floor_to(ts, width))
+    rows = sliced(rows)
+    if not ties:
+        return rows
+    told_apart, order = rows.withColumn("copy", copy_salt()), ("ts", *ties, "copy")
+    if cuts := find_cuts(told_apart, (*keys, "slice"), order):
+        return told_apart.withColumn("slice", F.col("slice") + cuts_passed(cuts, order)).drop("copy")
+    return rows
+
+
+def per_slice(keys: Sequence[str]) -> WindowSpec:
+    """A window over one slice of one series. The slice leads, since Spark sorts fastest by a varied number."""
+    return Window.partitionBy("slice", *keys)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -49,6 +59,17 @@ def throughout(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def sliced_with_margins(rows: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
+    """Slice rows, at most one per series and second, so that each slice sees what its rows look to.
+
+    Rows near an edge are copied into the neighbouring slice, where ``own`` is false.
+    """
+    width = max(slice_seconds(rows), 10 * (look_back + look_ahead))
+    ts = F.col("ts")
+    slices = F.sequence(floor_to(ts - look_ahead, width), floor_to(ts + look_back, width), F.lit(width))
+    return rows.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == floor_to(ts, width))
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,56 +77,60 @@ def runs(
     ties: Sequence[str] = (),
     opening: Sequence[str] = (),
     measures: Mapping[str, Measure] | None = None,
+    distinct: Sequence[str] = (),
     wanted: Column | None = None,
 ) -> DataFrame:
     """Condense each series, ordered by ``ts`` and ``ties``, into maximal runs of one non-null ``value``.
 
-    A run has ``start_ts``, ``end_ts``, ``row_count``, ``moment_count`` (its distinct times), the
-    ``opening`` columns of its first row, the ``measures``, the ``previous`` run's value and the
-    ``next_ts`` at which the following run starts. ``wanted`` filters the runs, as early as it can.
+    A run has ``start_ts``, ``end_ts``, ``row_count``, the ``previous`` run's value and the ``next_ts``
+    at which the following run starts. It also has the ``opening`` columns of its first row, the
+    ``measures``, and ``distinct_<name>`` for the ordering columns named in ``distinct``.
+    ``wanted`` filters the runs, as early as it can.
     """
+    wanted = F.lit(True) if wanted is None else wanted
+    opens = ~F.col(value).eqNullSafe(F.col("previous"))
     measures = {
         "start_ts": (F.min, "ts"),
         "end_ts": (F.max, "ts"),
         "row_count": (F.sum, F.lit(1)),
-        "moment_count": (F.sum, (F.col("opens") | (F.col("ts") != F.col("previous_ts"))).cast("int")),
         **(measures or {}),
     }
-    wanted = F.lit(True) if wanted is None else wanted
+    for name in distinct:
+        measures[f"distinct_{name}"] = F.sum, (opens | (F.col(name) != F.col(f"previous_{name}"))).cast("int")
+        measures[f"first_{name}"] = F.max, F.when(F.col("previous").isNull(), F.col(name))
+        measures[f"last_{name}"] = F.max, F.when(F.col("next_ts").isNull(), F.col(name))
 
     def merge(pieces: DataFrame, group: str, order: WindowSpec, totals: list[Column]) -> DataFrame:
-        marked = pieces.withColumn("opens", ~F.col(value).eqNullSafe(F.col("previous")))
         return (
-            marked.withColumn("run_no", F.sum(F.col("opens").cast("int")).over(so_far(order)))
-            .groupBy(*keys, group, "run_no", value)
+            pieces.withColumn("run_no", F.sum(opens.cast("int")).over(so_far(order)))
+            .groupBy(group, *keys, "run_no", value)
             .agg(
                 *totals,
-                *(F.max(F.when(F.col("opens"), F.col(name))).alias(name) for name in ("previous", *opening)),
+                *(F.max(F.when(opens, F.col(name))).alias(name) for name in ("previous", *opening)),
                 F.when(F.bool_and(F.col("next_ts").isNotNull()), F.max("next_ts")).alias("next_ts"),
             )
         )
 
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("ts", *ties)
-    linked = sliced(rows).select(
+    in_slice = per_slice(keys).orderBy("ts", *ties)
+    linked = sliced_in_order(rows, keys, ties).select(
         "*",
         F.lag(value).over(in_slice).alias("previous"),
-        F.lag("ts").over(in_slice).alias("previous_ts"),
         F.lead("ts").over(in_slice).alias("next_ts"),
+        *(F.lag(name).over(in_slice).alias(f"previous_{name}") for name in distinct),
     )
     pieces = merge(linked, "slice", in_slice, [total(of).alias(name) for name, (total, of) in measures.items()])
 
     settled = F.col("previous").isNotNull() & F.col("next_ts").isNotNull()
-    in_lane = Window.partitionBy(*keys, "lane").orderBy("slice", "run_no")
-    stitched = (
-        pieces.where(wanted | ~settled)
-        .withColumn("lane", F.when(settled, F.col("slice")))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(in_lane)),
-                "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(in_lane)),
-            }
-        )
-    )
+    in_lane = Window.partitionBy("lane", *keys).orderBy("slice", "run_no")
+    across_edges = {
+        "previous": F.coalesce("previous", F.lag(value).over(in_lane)),
+        "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(in_lane)),
+    }
+    for name in distinct:
+        goes_on = F.col(value) == F.lag(value).over(in_lane)
+        counted_twice = goes_on & (F.col(f"first_{name}") == F.lag(f"last_{name}").over(in_lane))
+        across_edges[f"distinct_{name}"] = F.col(f"distinct_{name}") - F.when(counted_twice, 1).otherwise(0)
+    stitched = pieces.where(wanted | ~settled).withColumn("lane", F.when(settled, F.col("slice"))).withColumns(across_edges)
     totals = [total(name).alias(name) for name, (total, _) in measures.items()]
     return merge(stitched, "lane", in_lane, totals).where(wanted)
 
@@ -118,8 +143,8 @@ def gaps(spans: DataFrame, keys: Sequence[str], longer_than: int, carry: Sequenc
     """
     following = F.lead(F.struct("start", *carry))
     before_gap = F.col("next").isNull() | (F.col("next.start") - F.col("end") > longer_than)
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("start")
-    in_lane = Window.partitionBy(*keys, "lane").orderBy("start")
+    in_slice = per_slice(keys).orderBy("start")
+    in_lane = Window.partitionBy("lane", *keys).orderBy("start")
     return (
         spans.withColumns({"next": following.over(in_slice), "first": F.row_number().over(in_slice) == 1})
         .where(F.col("first") | before_gap)
@@ -136,22 +161,29 @@ def with_extremes(
     position: str,
     greatest_before: Mapping[str, Column],
     least_after: Mapping[str, Column] | None = None,
-    inclusive: bool = False,
+    cuts: Sequence[tuple[int]] = (),
 ) -> DataFrame:
-    """Add running maxima over all earlier rows of a series, and minima over all later ones.
+    """Add running maxima over the strictly earlier rows of a series, and minima over the strictly later.
 
-    ``rows`` have non-null ``keys`` and a ``slice`` that rises with the integer ``position``. Rows at
-    the same position see each other only if ``inclusive``.
+    ``rows`` have non-null ``keys`` and a ``slice`` that rises with the integer ``position``. Each
+    position in ``cuts`` gets a slice of its own; its rows ignore each other and may go to any task.
     """
+    shard = []
+    if cuts:
+        passed = cuts_passed([(at + side,) for (at,) in cuts for side in (0, 1)], [position])
+        rows, shard = rows.withColumn("passed", passed), ["shard"]
+        rows = rows.withColumns(
+            {"slice": F.col("slice") + F.col("passed"), "shard": F.when(F.col("passed") % 2 == 1, copy_salt())}
+        )
     scans = {name: (of, F.max, F.greatest, F.asc) for name, of in greatest_before.items()}
     scans |= {name: (of, F.min, F.least, F.desc) for name, of in (least_after or {}).items()}
-    per_slice, outside, overall = [], {}, {}
+    totals, outside, inside, overall = [], {}, {}, {}
     for name, (of, extreme, either, direction) in scans.items():
-        slices = Window.partitionBy(*keys).orderBy(direction("slice")).rowsBetween(Window.unboundedPreceding, -1)
-        inside = Window.partitionBy(*keys, "slice").orderBy(direction(position))
-        inside = inside.rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        per_slice.append(extreme(of).alias(name))
-        outside[name] = extreme(name).over(slices)
-        overall[name] = either(name, extreme(of).over(inside))
-    carried = rows.groupBy(*keys, "slice").agg(*per_slice).withColumns(outside)
-    return rows.join(carried, [*keys, "slice"]).withColumns(overall)
+        slices = Window.partitionBy(*keys).orderBy(direction("slice"))
+        positions = per_slice([*keys, *shard]).orderBy(direction(position))
+        totals.append(extreme(of).alias(f"{name}_outside"))
+        outside[f"{name}_outside"] = extreme(f"{name}_outside").over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        inside[name] = extreme(of).over(positions.rangeBetween(Window.unboundedPreceding, -1))
+        overall[name] = either(name, f"{name}_outside")
+    carried = rows.groupBy("slice", *keys).agg(*totals).withColumns(outside)
+    return rows.withColumns(inside).join(carried, ["slice", *keys]).withColumns(overall)

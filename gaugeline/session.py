@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column expression slows down the planning of each micro-batch.
+_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # On one machine, a few shuffle partitions per core are plenty and nothing needs a web page.
 _LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
@@ -13,7 +16,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
     No result depends on a session setting, so any other session will do as well.
     """
-    builder = SparkSession.builder.appName("gaugeline")
+    builder = SparkSession.builder.appName("gaugeline").config(map=_SETTINGS)
     if local_cores:
         local = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(local_cores)}
         builder = builder.master(f"local[{local_cores}]").config(map=local)

@@ -10,14 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.sources.stored import SnapshotTable
 
-# Used where the session has no setting of its own. RocksDB lets state outgrow the heap, and merging
-# session windows before the shuffle keeps a hot machine's readings out of a single task.
+# Used where the session has no setting of its own.
 STREAM_DEFAULTS = {
+    # State may outgrow the heap, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions are merged before the shuffle, which keeps a hot machine's readings out of a single task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A small micro-batch is cached, and then written, in few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
