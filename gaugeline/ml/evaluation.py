@@ -1,20 +1,17 @@
 """How good the state model is: backtests, cross-validation and the weight of each input."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import utc_month
-from gaugeline.ml.state_model import INPUTS, SEED, ForestSize, known_statuses, train
+from gaugeline.ml.fitting import SEED, side_by_side
+from gaugeline.ml.state_model import INPUTS, ForestSize, known_statuses, train
 from gaugeline.sources.tables import small_table
 
-CONCURRENT_FITS = 6
-
 
 def accuracy(model: PipelineModel, usable: DataFrame) -> float:
     """The share of inspections whose status the model gets right, or 0 without any."""
@@ -44,7 +41,7 @@ def monthly_backtest(usable: DataFrame) -> DataFrame:
         return counts.select(F.lit(month).alias("test_month"), "*")
 
     schema = "test_month string, found_status string, predicted_status string, found_count bigint, predicted_count bigint"
-    matrices = _side_by_side(usable.sparkSession, matrix, months[1:])
+    matrices = side_by_side(usable.sparkSession, matrix, months[1:])
     return reduce(DataFrame.unionByName, matrices, small_table(usable.sparkSession, [], schema))
 
 
@@ -61,7 +58,7 @@ def cross_validate(usable: DataFrame, sizes: Sequence[ForestSize], folds: int =
     try:
         tested = rows.count()
         trials = [(size, fold) for size in sorted(sizes, reverse=True) for fold in range(folds)]
-        answers = dict(zip(trials, _side_by_side(usable.sparkSession, right_answers, trials)))
+        answers = dict(zip(trials, side_by_side(usable.sparkSession, right_answers, trials)))
     finally:
         rows.unpersist()
     shares = {size: sum(answers[size, fold] for fold in range(folds)) / tested for size in sorted(sizes)}
@@ -108,12 +105,3 @@ def _is_right() -> Column:
 def _share_right(among: Column | None = None) -> Column:
     right = _is_right().cast("double")
     return F.avg(right if among is None else F.when(among, right))
-
-
-def _side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit several fits at once: each is a chain of short Spark jobs that alone leaves executors idle."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [fit.result() for fit in running]

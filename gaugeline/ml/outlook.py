@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, MINUTE
 from gaugeline.functions.levels import CRITICAL
-from gaugeline.functions.values import PLAUSIBLE_RANGE, all_of, sum_of
+from gaugeline.functions.values import PLAUSIBLE_RANGE, all_of
 from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.events import level_of
 from gaugeline.operators.readings import machine_minutes, of_type
@@ -22,34 +22,43 @@ from gaugeline.operators.slices import per_slice, sliced_with_margins
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import materialize
 
+_MIN_EXAMPLES = 200
+
 
 def forecast_means(readings: DataFrame, train_before: int, horizon: int = 10 * MINUTE) -> DataFrame:
     """Forecast each series' minute mean ``horizon`` seconds ahead, for the minutes from ``train_before`` on.
 
-    Excursions fade, so per sensor type a linear model learns the coming change from the machine's
-    four levels and their distance from its last hour. Without enough history the forecast is no change.
+    Excursions fade, so per sensor type a linear model learns the coming change from its level and
+    from how far each of the machine's sensors is off its last hour. Without enough history to learn
+    from, the forecast is no change.
     """
     outcomes = {f"{name}_later": F.max(name).over(_between(horizon, horizon)) for name in MAIN_TYPES}
     minutes = materialize(_with_history(machine_minutes(readings), horizon, outcomes), "forecast-minutes")
-    known = minutes.where(F.col("minute_start") + horizon + MINUTE <= train_before)
-    low, high = map(F.lit, PLAUSIBLE_RANGE)
 
     def case(name: str) -> Column:
-        features = [F.col(name), *(F.zeroifnull(F.col(other) - F.col(f"{other}_usual")) for other in MAIN_TYPES)]
-        change = _linear_fit(known, features, F.col(f"{name}_later") - F.col(name))
+        # Each type has its own block of the feature vector, so one fit is four independent regressions.
+        own = [F.lit(1.0), F.col(name), *(F.zeroifnull(F.col(other) - F.col(f"{other}_usual")) for other in MAIN_TYPES)]
+        blocks = [feature if block == name else F.lit(0.0) for block in MAIN_TYPES for feature in own]
         return F.struct(
             F.lit(name).alias("sensor_type"),
             F.col(name).alias("current_mean"),
             F.col(f"{name}_later").alias("actual_mean"),
-            F.greatest(low, F.least(high, F.col(name) + change)).alias("forecast"),
+            F.array(*blocks).alias("features"),
         )
 
-    return (
-        minutes.where(F.col("minute_start") >= train_before)
-        .select("label", "minute_start", F.inline(F.array(*map(case, MAIN_TYPES))))
+    cases = (
+        minutes.select("label", "minute_start", F.inline(F.array(*map(case, MAIN_TYPES))))
         .dropna(subset=["current_mean", "actual_mean"])
-        .select(*SERIES, "minute_start", "current_mean", "actual_mean", "forecast")
+        .withColumns({"features": array_to_vector(F.col("features")), "change": F.expr("actual_mean - current_mean")})
     )
+    known, scored = _split(cases, train_before, horizon)
+    change = F.lit(0.0)
+    if known.where("change != 0").limit(_MIN_EXAMPLES).count() == _MIN_EXAMPLES:
+        regression = LinearRegression(labelCol="change", fitIntercept=False, solver="normal", regParam=1e-6)
+        scored, change = regression.fit(known).transform(scored), F.col("prediction")
+    low, high = map(F.lit, PLAUSIBLE_RANGE)
+    forecast = F.greatest(low, F.least(high, F.col("current_mean") + change))
+    return scored.select(*SERIES, "minute_start", "current_mean", "actual_mean", forecast.alias("forecast"))
 
 
 def critical_risk(
@@ -81,8 +90,7 @@ def critical_risk(
         "risk-cases",
     ).withColumns({"features": array_to_vector(F.col("features")), "outcome": F.col("turned_critical").cast("double")})
 
-    known = cases.where(F.col("minute_start") + horizon + MINUTE <= train_before)
-    scored = cases.where(F.col("minute_start") >= train_before)
+    known, scored = _split(cases, train_before, horizon)
     base_rate = known.agg(F.avg("outcome")).first()[0] or 0.0
     risk = F.lit(base_rate)
     if 0 < base_rate < 1:
@@ -107,13 +115,7 @@ def _with_history(minutes: DataFrame, horizon: int, more: Mapping[str, Column])
     )
 
 
-def _linear_fit(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """A ridge regression of ``outcome`` as an expression, or zero if there are too few rows to trust one."""
-    examples = rows.where(outcome.isNotNull()).select(
-        array_to_vector(F.array(*features)).alias("features"), outcome.alias("outcome")
-    )
-    count, spread = examples.agg(F.count("*"), F.stddev_pop("outcome")).first()
-    if count < 10 * len(features) or not spread:
-        return F.lit(0.0)
-    model = LinearRegression(labelCol="outcome", solver="normal", regParam=0.001 * spread).fit(examples)
-    return sum_of(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
+def _split(cases: DataFrame, train_before: int, horizon: int) -> tuple[DataFrame, DataFrame]:
+    """The cases whose outcome is known before the cutoff, and those that start at or after it."""
+    start = F.col("minute_start")
+    return cases.where(start + horizon + MINUTE <= train_before), cases.where(start >= train_before)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import is_before
+from gaugeline.ml.fitting import SEED
 from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.cycles import is_complete
 
 INPUTS = ("equipment_type", *MAIN_TYPES)
-SEED = 7
 
 # Machines of one kind ("fan" in "fan-102") run at similar levels. The kind is hashed, not indexed, so
 # the model stays the same size however many machines there are, and scores those it has never seen.
@@ -25,7 +25,7 @@ _MACHINE_KIND = """
 
 
 class ForestSize(NamedTuple):
-    tree_count: int = 20
+    tree_count: int = 10
     max_depth: int = 8
 
 

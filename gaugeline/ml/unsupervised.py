@@ -1,17 +1,23 @@
 """What the four main values say together, without labels: operating modes and joint anomalies."""
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.values import all_of, is_plausible, sum_of
-from gaugeline.ml.state_model import SEED
+from gaugeline.ml.fitting import SEED, side_by_side
 from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.cycles import is_complete, narrowed
 from gaugeline.sources.tables import materialize, small_table
 
+# k-means sees the cycles as weighted cells of this many standard deviations, and starts this often.
+_CELL_WIDTH = 0.5
+_STARTS = 4
+
 
 def find_modes(cycles: DataFrame, mode_count: int = 5) -> DataFrame:
     """Cluster the plausible cycles by k-means, with each value in units of its standard deviation.
@@ -25,10 +31,7 @@ def find_modes(cycles: DataFrame, mode_count: int = 5) -> DataFrame:
     if None in deviations:
         return small_table(spark, [], f"{schema}, row_count bigint, cost double")
     units = [deviation or 1.0 for deviation in deviations]
-
-    scaled = F.array(*(F.col(name) / unit for name, unit in zip(MAIN_TYPES, units)))
-    model = KMeans(k=mode_count, seed=SEED, tol=0.01).fit(points.select(array_to_vector(scaled).alias("features")))
-    found = [(centre * units).tolist() for centre in model.clusterCenters()]
+    found = _centres(points, units, mode_count)
     centres = sorted(found + found[:1] * (mode_count - len(found)))
 
     distances = F.array(
@@ -59,6 +62,25 @@ def joint_anomalies(cycles: DataFrame, inspections: DataFrame, limit: float = 25
     return narrowed(cycles).where(is_complete()).withColumn("score", score).where(F.col("score") > limit)
 
 
+def _centres(points: DataFrame, units: Sequence[float], count: int) -> list[list[float]]:
+    """Up to ``count`` centres: the best of several starts, since spikes lure a single one into poor optima.
+
+    One pass condenses all points into the centroids of small cells, and the iterations run on those.
+    """
+    scaled = [F.col(name) / unit for name, unit in zip(MAIN_TYPES, units)]
+    cells = points.groupBy(*(F.floor(value / _CELL_WIDTH) for value in scaled)).agg(
+        array_to_vector(F.array(*map(F.avg, scaled))).alias("features"), F.count("*").alias("weight")
+    )
+    cells = materialize(cells.select("features", "weight"), "mode-cells")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, weightCol="weight", seed=seed, tol=0.01).fit(cells)
+
+    models = side_by_side(points.sparkSession, fit, range(SEED, SEED + _STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [(centre * units).tolist() for centre in best.clusterCenters()]
+
+
 def _plausible_values(rows: DataFrame) -> DataFrame:
     values = rows.where(all_of(map(is_plausible, MAIN_TYPES)))
     return values.select(*(F.col(name).cast("double") for name in MAIN_TYPES))

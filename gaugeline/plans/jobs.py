@@ -9,8 +9,8 @@ from gaugeline.ml.shelf import ModelShelf
 from gaugeline.ml.state_model import split_at
 from gaugeline.operators.messages import ENRICHED, EVENT, MEAN, PERFORMANCE
 from gaugeline.operators.reaction import PAIR_SECONDS, Formula, ammonia_yield
-from gaugeline.plans.models import saved_model_path, usable_inspections
 from gaugeline.plans.rehearsal import RECORDS_CUTOFF, Rehearsal
+from gaugeline.plans.saved_model import saved_model_path, usable_inspections
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_event_settings, read_mean_settings
 from gaugeline.sources.tables import stream_table

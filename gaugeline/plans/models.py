@@ -14,29 +14,17 @@ from gaugeline.ml import drift, evaluation, outlook, state_model, states, unsupe
 from gaugeline.ml.shelf import ModelShelf
 from gaugeline.ml.state_model import ForestSize
 from gaugeline.operators.cycles import join_cycles, narrowed
+from gaugeline.plans.saved_model import INSPECTIONS_HELD_OUT_FROM, saved_model_path, usable_inspections
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_event_settings
 from gaugeline.sources.tables import materialize, read_table
 
-# Unless told otherwise, models learn from what lies before these dates and are judged on the rest.
-INSPECTIONS_HELD_OUT_FROM = midnight(2025, 10, 1)
+# Unless told otherwise, the models that look ahead learn from the readings before this date.
 READINGS_HELD_OUT_FROM = midnight(2025, 10, 27)
 
 CANDIDATE_SIZES = tuple(ForestSize(trees, depth) for trees in (10, 30) for depth in (2, 5, 8))
 
 
-def usable_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state_model.split_usable(read_table(spark, data_dir, "inspections"))[0]
-
-
-def saved_model_path(spark: SparkSession, data_dir: str, cutoff: int = INSPECTIONS_HELD_OUT_FROM) -> str:
-    """Train the state model on the inspections before ``cutoff``, and save it to a new folder."""
-    training, _ = state_model.split_at(usable_inspections(spark, data_dir), cutoff)
-    path = new_run_folder(spark, "state-model")
-    ModelShelf(spark, path).add(state_model.train(training))
-    return path
-
-
 def train_state_model(spark: SparkSession, data_dir: str, cutoff: int = INSPECTIONS_HELD_OUT_FROM) -> DataFrame:
     """Train, save and reload the state model, and score the held-out inspections with it."""
     usable, unusable = state_model.split_usable(read_table(spark, data_dir, "inspections"))
