@@ -15,6 +15,11 @@ def in_windows(rows: str) -> str:
     return f"(SELECT *, {floor_to('ts', 60)} + unnest([60, 120]) AS window_end FROM {rows})"
 
 
+def utf8_text(data: str) -> str:
+    """Bytes as text. DuckDB marks invalid UTF-8 with a question mark, where the library writes U+FFFD."""
+    return f"coalesce(try(decode({data})), replace(decode({data}, 'replace'), '?', chr(65533)))"
+
+
 def _zigzag(digits: str) -> str:
     """The number that the hexadecimal digits of an Avro varint stand for."""
     unsigned = f"""list_sum(list_transform(range(length({digits}) // 2),
@@ -46,7 +51,7 @@ def parsed(frames: str) -> str:
     )
     SELECT *,
            CASE WHEN complete THEN ({_zigzag("stamp")})::BIGINT END AS ts,
-           CASE WHEN complete AND size <> '' THEN decode(unhex(left(rest, label_digits::BIGINT)), 'replace') END AS label,
+           CASE WHEN complete AND size <> '' THEN {utf8_text("unhex(left(rest, label_digits::BIGINT))")} END AS label,
            CASE WHEN complete AND tail LIKE '02%' THEN
                CASE WHEN width = 8 THEN {big_endian}::FLOAT::DOUBLE ELSE {big_endian}::DOUBLE END
            END AS val

@@ -1,10 +1,10 @@
 """The results of :mod:`gaugeline.plans.topics`, stated in DuckDB SQL."""
 
-from gaugeline.plans.common_sql import DECODED, FRAMES, parsed
+from gaugeline.plans.common_sql import DECODED, FRAMES, parsed, utf8_text
 
 DECODED_READINGS = f"""
 WITH {DECODED}
-SELECT topic, partition_no, offset_no, schema_no, decode(record_key, 'replace') AS record_key, label, ts, val
+SELECT topic, partition_no, offset_no, schema_no, {utf8_text("record_key")} AS record_key, label, ts, val
 FROM readable
 """
 
@@ -28,7 +28,7 @@ FROM {parsed("versioned")}
 
 ARCHIVED_READINGS = f"""
 WITH {DECODED}
-SELECT sensor_type, decode(record_key, 'replace') AS record_key, label, ts, val,
+SELECT sensor_type, {utf8_text("record_key")} AS record_key, label, ts, val,
        epoch_us(min(broker_time)) // 1000 AS first_received_ms, count(*) AS copies
 FROM readable GROUP BY ALL
 """

@@ -44,7 +44,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """A result has the columns, types and rows of a DuckDB statement."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
-    expected = duck(data_dir).execute(sql).to_arrow_table()
+    expected = duck(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     # Sums in another order may round to the neighbouring float.
