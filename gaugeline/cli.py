@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.config import load_config
 from gaugeline.functions.clock import midnight
 from gaugeline.ml.shelf import ModelShelf
+from gaugeline.ml.state_model import split_at
 from gaugeline.model import ConfigError
 from gaugeline.plans import alarms, health, jobs, joins, means, models, topics
 from gaugeline.plans.saved_model import usable_inspections
@@ -46,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description="Plant sensor telemetry on Spark.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of through spark-submit")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, without spark-submit")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -64,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result as Parquet to this new folder instead of showing its first rows")
+    query.add_argument("--output", help="a new folder for the result, of which otherwise the first rows are shown")
     return parser
 
 
@@ -86,9 +87,9 @@ def _check(arguments: argparse.Namespace) -> None:
 def _train(arguments: argparse.Namespace) -> None:
     """Train the state model, and put it in service if it is the first or beats the current one."""
     spark, day = build_session(arguments.local), arguments.held_out_from
-    shelf = ModelShelf(spark, arguments.model_path)
-    version = shelf.retrain(usable_inspections(spark, arguments.data_dir), midnight(day.year, day.month, day.day))
-    print(f"version {version} is in service")
+    training, held_out = split_at(usable_inspections(spark, arguments.data_dir), midnight(day.year, day.month, day.day))
+    trial = ModelShelf(spark, arguments.model_path).retrain(training, held_out)
+    print(f"the new model's accuracy is {trial.new_accuracy:.3f}; version {trial.version} is in service")
 
 
 def _list(arguments: argparse.Namespace) -> None:

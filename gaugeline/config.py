@@ -63,39 +63,53 @@ class EquipmentConfig:
 
 @dataclass(frozen=True)
 class ReactionConfig:
+    """Gas samples pair ``within_seconds`` of each other, and wait ``lateness_seconds`` for partners."""
+
     enabled: bool = False
     within_seconds: int = 30
     lateness_seconds: int = 172_800
     debug_enabled: bool = False
 
 
+@dataclass(frozen=True)
+class RetrainingConfig:
+    """New models go to ``equipment.model_path``. The newest ``held_out_share`` of the inspections judges them."""
+
+    enabled: bool = False
+    held_out_share: float = 0.2
+
+
 @dataclass(frozen=True)
 class AppConfig:
     """``data_dir`` holds the tables; ``work_dir`` takes checkpoints, bad records and folder topics.
 
-    Without ``kafka``, the jobs read the ``topic_records`` table and publish to folders. Without
-    ``interval_seconds``, they work off what is there and stop.
+    Without ``kafka``, the jobs read the ``topic_records`` table, ``max_files_per_batch`` at a time,
+    and publish to folders. Without ``interval_seconds``, they work off what is there and stop.
     """
 
     data_dir: str
     work_dir: str
     interval_seconds: float | None = None
     start_at_latest: bool = False
+    max_files_per_batch: int | None = None
     kafka: KafkaConfig | None = None
     mean: MeanConfig = MeanConfig()
     events: EventsConfig = EventsConfig()
     equipment: EquipmentConfig = EquipmentConfig()
     reaction: ReactionConfig = ReactionConfig()
+    retraining: RetrainingConfig = RetrainingConfig()
 
     def problems(self) -> Iterator[str]:
-        sections = {"": self} | {f"{name}.": getattr(self, name) for name in ("mean", "events", "equipment", "reaction")}
+        sections = {"": self} | {f"{name}.": section for name, section in vars(self).items() if is_dataclass(section)}
         for prefix, section in sections.items():
             for name, value in vars(section).items():
                 if name.endswith("_seconds") and value is not None and value < 0:
                     yield f"{prefix}{name} is negative"
-        if 0 in (self.mean.window_seconds, self.mean.step_seconds):
-            yield "mean.window_seconds and mean.step_seconds must not be zero"
-        if self.equipment.enabled and not self.equipment.model_path:
+        if 0 in (self.mean.window_seconds, self.mean.step_seconds, self.equipment.lateness_seconds):
+            yield "mean.window_seconds, mean.step_seconds and equipment.lateness_seconds must not be zero"
+        if not 0 < self.retraining.held_out_share < 1:
+            yield "retraining.held_out_share must lie between 0 and 1"
+        if (self.equipment.enabled or self.retraining.enabled) and not self.equipment.model_path:
             yield "equipment.model_path is missing"
 
 
@@ -121,7 +135,7 @@ def _convert(expected: Any, value: Any, where: str) -> Any:
             raise ConfigError(f"{where} is incomplete: {error}") from error
     if expected is float and type(value) is int:
         return float(value)
-    if not isinstance(value, get_origin(expected) or expected):
+    if type(value) is not (get_origin(expected) or expected):
         raise ConfigError(f"{where} has the wrong type: {value!r}")
     if isinstance(value, list):
         return [_convert(get_args(expected)[0], item, where) for item in value]

@@ -72,19 +72,19 @@ def baselines(inspections: DataFrame) -> dict[str, Baseline]:
 def daily_drift(readings: DataFrame, inspections: DataFrame) -> DataFrame:
     """The population stability index of each main type and day against its baseline's deciles."""
     known = baselines(inspections)
-    val = F.col("val").cast("float")
-
-    def edge(number: int) -> Column:
-        return lookup("sensor_type", {name: baseline.edges[number] for name, baseline in known.items()}, "float")
+    edges = lookup("sensor_type", {name: baseline.edges for name, baseline in known.items()}, "array<float>")
+    edges_below = ((F.col("edges")[number] < F.col("val").cast("float")).cast("int") for number in range(BINS - 1))
 
     def term(number: int) -> Column:
         shares = {name: _share(counts[number], sum(counts)) for name, (_, counts) in known.items()}
-        expected, live = lookup("sensor_type", shares, "double"), _share(F.count_if(F.col("bin") == number), F.count("*"))
+        expected = lookup("sensor_type", shares, "double")
+        live = _share(F.count_if(F.col("bin") == number), F.count("*"))
         return (live - expected) * F.log(live / expected)
 
     return (
         readings.where(F.col("sensor_type").isin(list(known)) & is_finite("val"))
-        .withColumn("bin", sum_of((edge(number) < val).cast("int") for number in range(BINS - 1)))
+        .withColumn("edges", edges)
+        .withColumn("bin", sum_of(edges_below))
         .groupBy("sensor_type", epoch_day("ts").alias("epoch_day"))
         .agg(F.count("*").alias("reading_count"), sum_of(map(term, range(BINS))).alias("drift"))
     )

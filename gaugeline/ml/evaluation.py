@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import utc_month
 from gaugeline.ml.fitting import SEED, side_by_side
-from gaugeline.ml.state_model import INPUTS, ForestSize, known_statuses, train
+from gaugeline.ml.state_model import INPUTS, ForestSize, examples_from, forest, known_statuses, train
 from gaugeline.sources.tables import small_table
 
+_MATRIX_SCHEMA = (
+    "test_month string, found_status string, predicted_status string, found_count bigint, predicted_count bigint"
+)
+
 
 def accuracy(model: PipelineModel, usable: DataFrame) -> float:
     """The share of inspections whose status the model gets right, or 0 without any."""
@@ -40,24 +44,23 @@ def monthly_backtest(usable: DataFrame) -> DataFrame:
         counts = cross_table(tested, "found_status", "predicted_status", known_statuses(model), "found_count")
         return counts.select(F.lit(month).alias("test_month"), "*")
 
-    schema = "test_month string, found_status string, predicted_status string, found_count bigint, predicted_count bigint"
     matrices = side_by_side(usable.sparkSession, matrix, months[1:])
-    return reduce(DataFrame.unionByName, matrices, small_table(usable.sparkSession, [], schema))
+    return reduce(DataFrame.unionByName, matrices, small_table(usable.sparkSession, [], _MATRIX_SCHEMA))
 
 
 def cross_validate(usable: DataFrame, sizes: Sequence[ForestSize], folds: int = 3) -> tuple[ForestSize, DataFrame]:
     """The most accurate forest size, the smaller on a tie, and the accuracy of each over all folds."""
+    examples = examples_from(usable)
+    rows, tested = examples.rows.persist(), examples.row_count
     fold_no = F.pmod(F.xxhash64("inspection_id", F.lit(SEED)), F.lit(folds))
-    rows = usable.select(*INPUTS, "found_status", fold_no.alias("fold")).persist()
 
     def right_answers(trial: tuple[ForestSize, int]) -> int:
         size, fold = trial
-        model = train(rows.where(F.col("fold") != fold), size)
-        return model.transform(rows.where(F.col("fold") == fold)).where(_is_right()).count()
+        model = forest(size).fit(rows.where(fold_no != fold))
+        return model.transform(rows.where(fold_no == fold)).where("prediction = status_no").count()
 
+    trials = [(size, fold) for size in sorted(sizes, reverse=True) for fold in range(folds)]
     try:
-        tested = rows.count()
-        trials = [(size, fold) for size in sorted(sizes, reverse=True) for fold in range(folds)]
         answers = dict(zip(trials, side_by_side(usable.sparkSession, right_answers, trials)))
     finally:
         rows.unpersist()

@@ -10,7 +10,9 @@ SEED = 7
 CONCURRENT_FITS = 6
 
 
-def side_by_side[Item, Result](spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side[Item, Result](
+    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Submit several fits at once: each is a chain of short Spark jobs that alone leaves executors idle."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]

@@ -1,14 +1,29 @@
 """A folder of saved state models, of which the newest is in service."""
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.ml.evaluation import accuracy
-from gaugeline.ml.state_model import split_at, train
+from gaugeline.ml.state_model import train
 from gaugeline.model import ConfigError
 from gaugeline.sources.folders import Folder
 
 
+class SavedModel(NamedTuple):
+    version: int
+    pipeline: PipelineModel
+
+
+class Trial(NamedTuple):
+    """How a newly trained model did against the one in service, and which ``version`` serves afterwards."""
+
+    new_accuracy: float
+    old_accuracy: float | None
+    version: int
+
+
 class ModelShelf:
     """Models are numbered from 1 and appear in one rename, so a running job never loads half of one.
 
@@ -16,8 +31,8 @@ class ModelShelf:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._folder = spark, Folder(spark, path)
-        self._loaded: dict[int, PipelineModel] = {}
+        self._folder = Folder(spark, path)
+        self._loaded: SavedModel | None = None
 
     def version(self) -> int | None:
         """The number of the model in service, or None while there is none."""
@@ -25,15 +40,15 @@ class ModelShelf:
         numbers = [int(name.removeprefix("version-")) for name in names if name.startswith("version-")]
         return max(numbers, default=0 if "metadata" in names else None)
 
-    def current(self) -> PipelineModel:
+    def current(self) -> SavedModel:
         """The model in service. It is loaded again only when a newer one has appeared."""
         version = self.version()
         if version is None:
             raise ConfigError(f"there is no saved model in {self._folder.path}")
-        if version not in self._loaded:
+        if self._loaded is None or self._loaded.version != version:
             path = self._folder / f"version-{version}" if version else self._folder.path
-            self._loaded = {version: PipelineModel.load(path)}
-        return self._loaded[version]
+            self._loaded = SavedModel(version, PipelineModel.load(path))
+        return self._loaded
 
     def add(self, model: PipelineModel) -> int:
         """Save a model, put it in service and return its number."""
@@ -42,13 +57,11 @@ class ModelShelf:
         self._folder.commit(draft, f"version-{version}")
         return version
 
-    def retrain(self, usable: DataFrame, held_out_from: int) -> int:
-        """Learn from the inspections before an epoch second, and return the version then in service.
-
-        The new model takes over only if it is more accurate on the later inspections.
-        """
-        training, held_out = split_at(usable, held_out_from)
-        challenger, version = train(training), self.version()
-        if version is None or accuracy(challenger, held_out) > accuracy(self.current(), held_out):
-            return self.add(challenger)
-        return version
+    def retrain(self, training: DataFrame, held_out: DataFrame) -> Trial:
+        """Train a new model, which takes over if it is the first or more accurate on ``held_out``."""
+        model, version = train(training), self.version()
+        new_accuracy = accuracy(model, held_out)
+        old_accuracy = None if version is None else accuracy(self.current().pipeline, held_out)
+        if old_accuracy is None or new_accuracy > old_accuracy:
+            version = self.add(model)
+        return Trial(new_accuracy, old_accuracy, version)

@@ -1,10 +1,11 @@
 """The equipment-state model: a random forest that learns from inspections what a machine's values mean."""
 
+import math
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,23 @@ _MACHINE_KIND = """
     FROM __THIS__
 """
 
+# A forest goes over its examples once per level, so they are spread over all cores within these bounds.
+_MIN_EXAMPLES_PER_TASK, _MAX_EXAMPLES_PER_TASK = 10_000, 2_000_000
+
 
 class ForestSize(NamedTuple):
     tree_count: int = 10
     max_depth: int = 8
 
 
+class Examples(NamedTuple):
+    """Inspections as ``inspection_id``, ``features`` and ``status_no``, which is a position in ``statuses``."""
+
+    rows: DataFrame
+    statuses: list[str]
+    row_count: int
+
+
 DEFAULT_SIZE = ForestSize()
 
 
@@ -44,21 +56,36 @@ def split_at(inspections: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]
     return inspections.where(earlier), inspections.where(~earlier)
 
 
-def train(usable: DataFrame, size: ForestSize = DEFAULT_SIZE) -> PipelineModel:
-    """Fit a pipeline that turns the ``INPUTS`` into ``predicted_status`` and ``probability``."""
-    # Keeping a spare index gives the forest its two classes even if only one status was ever found.
-    indexer = StringIndexer(inputCol="found_status", outputCol="status_no", handleInvalid="keep").fit(usable)
-    if not indexer.labels:
+def examples_from(usable: DataFrame) -> Examples:
+    """Prepare inspections for learning.
+
+    A forest draws its random numbers along each partition. Placing and ordering the rows by their id
+    makes the model the same whatever the layout of the files, and after a lost task too.
+    """
+    counts = dict(usable.groupBy("found_status").count().collect())
+    if not counts:
         raise ValueError("there is no usable inspection to learn from")
-    preparation = [
-        SQLTransformer(statement=_MACHINE_KIND),
-        VectorAssembler(inputCols=[*MAIN_TYPES, "machine_kind"], outputCol="features", handleInvalid="keep"),
-    ]
-    forest = RandomForestClassifier(
+    statuses, row_count = sorted(counts), sum(counts.values())
+    cores = usable.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, row_count // _MIN_EXAMPLES_PER_TASK), math.ceil(row_count / _MAX_EXAMPLES_PER_TASK))
+    # Keeping a spare index gives the forest its two classes even if only one status was ever found.
+    indexer = StringIndexerModel.from_labels(statuses, "found_status", "status_no", handleInvalid="keep")
+    rows = PipelineModel([indexer, *_preparation()]).transform(usable).select("inspection_id", "features", "status_no")
+    return Examples(rows.repartition(tasks, "inspection_id").sortWithinPartitions("inspection_id"), statuses, row_count)
+
+
+def forest(size: ForestSize) -> RandomForestClassifier:
+    """An untrained forest for :class:`Examples`."""
+    return RandomForestClassifier(
         labelCol="status_no", numTrees=size.tree_count, maxDepth=size.max_depth, minInstancesPerNode=2, seed=SEED
-    ).fit(PipelineModel(preparation).transform(indexer.transform(usable)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=indexer.labels)
-    return PipelineModel([*preparation, forest, naming])
+    )
+
+
+def train(usable: DataFrame, size: ForestSize = DEFAULT_SIZE) -> PipelineModel:
+    """Fit a pipeline that turns the ``INPUTS`` into ``predicted_status`` and ``probability``."""
+    examples = examples_from(usable)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=examples.statuses)
+    return PipelineModel([*_preparation(), forest(size).fit(examples.rows), naming])
 
 
 def known_statuses(model: PipelineModel) -> list[str]:
@@ -67,10 +94,20 @@ def known_statuses(model: PipelineModel) -> list[str]:
 
 
 def score_cycles(model: PipelineModel, cycles: DataFrame) -> DataFrame:
-    """Add ``predicted_state`` and its ``confidence``; both are null unless all four values are finite."""
-    scored = model.transform(cycles.withColumn("equipment_type", F.col("label")))
-    return scored.select(
+    """Add ``predicted_state`` and its ``confidence``; both are null unless all four values are finite.
+
+    The model sees a cycle under the column names of an inspection, so a pipeline trained elsewhere fits too.
+    """
+    as_inspected = {"equipment_type": F.col("label"), "event_timestamp": F.col("ts").try_cast("timestamp")}
+    return model.transform(cycles.withColumns(as_inspected)).select(
         *cycles.columns,
         F.when(is_complete(), F.col("predicted_status")).alias("predicted_state"),
         F.when(is_complete(), F.array_max(vector_to_array(F.col("probability")))).alias("confidence"),
     )
+
+
+def _preparation() -> list[Transformer]:
+    return [
+        SQLTransformer(statement=_MACHINE_KIND),
+        VectorAssembler(inputCols=[*MAIN_TYPES, "machine_kind"], outputCol="features", handleInvalid="keep"),
+    ]

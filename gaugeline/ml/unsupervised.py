@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.values import all_of, is_plausible, sum_of
@@ -34,11 +34,11 @@ def find_modes(cycles: DataFrame, mode_count: int = 5) -> DataFrame:
     found = _centres(points, units, mode_count)
     centres = sorted(found + found[:1] * (mode_count - len(found)))
 
-    distances = F.array(
-        *(sum_of(((F.col(name) - at) / unit) ** 2 for name, at, unit in zip(MAIN_TYPES, centre, units)) for centre in centres)
-    )
+    def distance(centre: Sequence[float]) -> Column:
+        return sum_of(((F.col(name) - at) / unit) ** 2 for name, at, unit in zip(MAIN_TYPES, centre, units))
+
     members = (
-        points.select(distances.alias("distances"))
+        points.select(F.array(*map(distance, centres)).alias("distances"))
         .groupBy(F.array_position("distances", F.array_min("distances")).cast("int").alias("mode_no"))
         .agg(F.count("*").alias("row_count"), F.sum(F.array_min("distances")).alias("cost"))
     )

@@ -31,7 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # One row per level that remembers an event: its time, and when the series was last seen.
 MEMORY_SCHEMA = "sensor_type string, label string, level int, ts bigint, seen_ts bigint"
 
-_NO_COOLDOWN = -(2**63)
+# The columns that decide, and what a null in each stands for. Without a cooldown, any time is long enough.
+_SCANNED = {"clears": False, "level": NORMAL, "ts": 0, "cooldown": -(2**63)}
 _WORKING_COLUMNS = ("slice", "position", "lane", "clears")
 
 
@@ -81,7 +82,8 @@ def resume_cooldown(
 ) -> DataFrame:
     """Continue from the ``memory`` of earlier batches; see :func:`new_events` and :func:`next_memory`.
 
-    A remembered event is replayed ahead of its series' readings, whatever their times.
+    A remembered event is replayed ahead of its series' readings, whatever their times. The result has
+    the replayed and the new events, with a ``seen_ts`` on those that nothing has cleared since.
     """
     fresh = candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties, idle_seconds, resumed=True)
     rows = _with_lane_clearings(fresh.unionByName(memory, allowMissingColumns=True), SERIES, idle_seconds)
@@ -92,10 +94,12 @@ def resume_cooldown(
 
 
 def new_events(resumed: DataFrame) -> DataFrame:
+    """The events that the readings raised, without the replayed ones."""
     return resumed.where(F.col("slice").isNotNull()).drop(*_WORKING_COLUMNS, "seen_ts")
 
 
 def next_memory(resumed: DataFrame) -> DataFrame:
+    """Per series and level, the last event that no later reading has cleared."""
     raised_now = F.when(F.col("slice").isNotNull(), F.col("ts"))
     return (
         resumed.where(F.col("seen_ts").isNotNull())
@@ -128,15 +132,16 @@ def _raising(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    remembered = {}
+    """Keep the rows that raise an event. No window function can: each depends on the last one that did."""
+    last_event = {}
     for batch in batches:
-        columns = batch["clears"].fill_null(False), batch["level"], batch["ts"], batch["cooldown"].fill_null(_NO_COOLDOWN)
+        columns = [batch[name].fill_null(default) for name, default in _SCANNED.items()]
         raises = []
         for clears, level, ts, cooldown in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns)):
             if clears:
-                remembered = {}
-            due = level != NORMAL and (level not in remembered or ts - remembered[level] >= cooldown)
+                last_event = {}
+            due = level != NORMAL and (level not in last_event or ts - last_event[level] >= cooldown)
             if due:
-                remembered[level] = ts
+                last_event[level] = ts
             raises.append(due)
         yield batch.filter(pa.array(raises, pa.bool_()))

@@ -65,7 +65,11 @@ def audit_keys(readings: DataFrame, max_spread: int = CYCLE_SECONDS) -> DataFram
     per_label = (
         keyed(readings)
         .groupBy("record_key", "label")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.min("ts").alias("first"),
+            F.max("ts").alias("last"),
+        )
     )
     return (
         per_label.groupBy("record_key")
@@ -106,15 +110,17 @@ def nearest_partners(readings: DataFrame, within: int = CYCLE_SECONDS) -> DataFr
     by sorting rather than pairing, so a key that is reused very often costs no more per row.
     """
     moments = _moments(keyed(readings), "record_key", preference=F.bitwise_not("reading_id"))
+    in_slice = per_slice(["record_key"])
     neighbours = {
-        f"{name}_{side}": F.last(name, ignorenulls=True).over(so_far(per_slice(["record_key"]).orderBy(direction("ts"))))
+        f"{name}_{side}": F.last(name, ignorenulls=True).over(so_far(in_slice.orderBy(direction("ts"))))
         for side, direction in (("before", F.asc), ("after", F.desc))
         for name in PARTNER_TYPES
     }
 
     def ranked(partner: str) -> Column:
         nearness = -F.abs(F.col(f"{partner}.ts") - F.col("ts"))
-        return F.when(nearness >= -within, F.struct(nearness.alias("nearness"), f"{partner}.preference", f"{partner}.val"))
+        ranking = F.struct(nearness.alias("nearness"), f"{partner}.preference", f"{partner}.val")
+        return F.when(nearness >= -within, ranking)
 
     partners = (
         sliced_with_margins(moments, within, within)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.levels import CRITICAL, NORMAL
+from gaugeline.functions.lookup import constant
 from gaugeline.model import SERIES
 from gaugeline.operators.events import ARCHIVE_ORDER, judged
 from gaugeline.operators.readings import labelled, of_type
@@ -50,13 +51,13 @@ def overlapping(all_episodes: DataFrame, sensor_types: Sequence[str]) -> DataFra
     episodes follow each other, so only its latest can be under way: the work grows with the episodes
     and the true overlaps, not with all the pairs of a machine.
     """
-    spans = all_episodes.select(
-        "label", "sensor_type", "start_ts", F.struct("end_ts", "start_ts", "sensor_type", "first_reading_id").alias("one")
-    )
+    episode = F.struct("end_ts", "start_ts", "sensor_type", "first_reading_id")
+    spans = all_episodes.select("label", "sensor_type", "start_ts", episode.alias("one"))
     latest = {f"latest_{number}": of_type(name, "one") for number, name in enumerate(sensor_types)}
     pairs = (
-        spans.join(spans.select("label", "start_ts", F.col("one").alias("other")), ["label", "start_ts"])
-        .where(F.col("one.sensor_type") < F.col("other.sensor_type"))
+        spans.withColumn("sensor_type", F.explode(constant(list(sensor_types), "array<string>")))
+        .where(F.col("one.sensor_type") < F.col("sensor_type"))
+        .join(spans.withColumnRenamed("one", "other"), ["label", "start_ts", "sensor_type"])
         .select("label", "one", "other")
     )
     if latest:

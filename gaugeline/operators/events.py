@@ -1,6 +1,6 @@
 """Judge readings against their thresholds, raise events, and report on those."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import DAY, epoch_day, floor_to, truncated_quotient
 from gaugeline.functions.levels import CRITICAL, NORMAL, SEVERITIES, WARNING, alarm_level, event_title, severity
 from gaugeline.functions.lookup import lookup
-from gaugeline.functions.values import all_of, exceeds
+from gaugeline.functions.values import exceeds
 from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.cooldown import apply_cooldown, candidates, decide
 from gaugeline.operators.means import TWO_MINUTES, SlidingWindow, in_windows
@@ -128,9 +128,8 @@ def sweep_cooldowns(readings: DataFrame, settings: Sequence[EventSetting], coold
 
 def sweep_thresholds(readings: DataFrame, settings: Sequence[EventSetting], percents: Sequence[int]) -> DataFrame:
     """How many events and machines each type would have with its alarm levels at each percentage."""
-    levels = {percent: level_of("val", [setting.scaled(percent) for setting in settings]) for percent in percents}
-    keys = ("scale_percent", *SERIES)
-    events = decide(candidates(_under_each(judged(readings, settings), levels), keys, ARCHIVE_ORDER), keys)
+    keys, trials = ("scale_percent", *SERIES), _on_each_scale(judged(readings, settings), settings, percents)
+    events = decide(candidates(trials, keys, ARCHIVE_ORDER), keys)
     every_row = (
         readings.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(percents))).alias("scale_percent"))
@@ -151,20 +150,27 @@ def _sliced(rows: DataFrame) -> DataFrame:
     return sliced_in_order(rows, SERIES, ARCHIVE_ORDER)
 
 
-def _under_each(rows: DataFrame, levels: Mapping[int, Column]) -> DataFrame:
-    """Sliced rows, once per scale with the level there.
+def _on_each_scale(rows: DataFrame, settings: Sequence[EventSetting], percents: Sequence[int]) -> DataFrame:
+    """Sliced rows, once per ``scale_percent`` with the ``level`` there.
 
     They multiply only after the shuffle, and of successive rows that are normal on every scale only
     the first is kept, since the others clear nothing more.
     """
+    scales, lowest = {}, {}
+    for name, setting in enabled(settings).items():
+        scaled = {percent: setting.scaled(percent) for percent in percents}
+        scales[name] = [{"scale_percent": percent, **vars(setting)} for percent, setting in scaled.items()]
+        lowest[name] = min((level for setting in scaled.values() for level in setting.levels.values()), default=None)
+    scale_type = "struct<scale_percent int, warning_threshold double, critical_threshold double>"
     in_slice = per_slice(SERIES).orderBy("ts", *ARCHIVE_ORDER)
-    scales = (F.struct(F.lit(percent).alias("scale_percent"), level.alias("level")) for percent, level in levels.items())
     return (
         _sliced(rows)
-        .withColumn("calm", all_of(level == NORMAL for level in levels.values()))
+        .withColumn("calm", ~exceeds("val", lookup("sensor_type", lowest, "double")).eqNullSafe(True))
         .withColumn("still_calm", F.col("calm") & F.lag("calm", default=False).over(in_slice))
         .where(~F.col("still_calm"))
-        .select(*SERIES, "slice", "ts", *ARCHIVE_ORDER, "cooldown", F.inline(F.array(*scales)))
+        .select("*", F.inline(lookup("sensor_type", scales, f"array<{scale_type}>")))
+        .withColumn("level", alarm_level("val", F.col("warning_threshold"), F.col("critical_threshold")))
+        .select("scale_percent", *SERIES, "slice", "ts", *ARCHIVE_ORDER, "cooldown", "level")
     )
 
 

@@ -52,14 +52,15 @@ def rejected_readings(readings: DataFrame, clean: DataFrame) -> DataFrame:
     originals = clean.where("resent").select(*READING_IDENTITY, F.col("reading_id").alias("original_id"))
     # Once they are a table, Spark knows how few they are and can spare the readings a shuffle.
     originals = materialize(originals, "resent-readings")
-    resends = (
-        readings.where(defect().isNull())
-        .join(originals, list(READING_IDENTITY))
-        .where(F.col("reading_id") != F.col("original_id"))
-        .withColumn("reason", F.lit("resend"))
+    reason = F.coalesce(defect(), F.when(F.col("reading_id") != F.col("original_id"), "resend"))
+    return (
+        readings.join(originals, list(READING_IDENTITY), "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .withColumn("original_id", F.when(F.col("reason") == "resend", F.col("original_id")))
+        .select(*readings.columns, "reason", "original_id")
+        .distinct()
     )
-    defective = readings.withColumn("reason", defect()).where(F.col("reason").isNotNull())
-    return defective.unionByName(resends, allowMissingColumns=True).distinct()
 
 
 def frozen_runs(readings: DataFrame, min_moments: int = 10) -> DataFrame:

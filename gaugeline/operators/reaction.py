@@ -45,7 +45,8 @@ def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, condition: Col
     reached = F.sequence(floor_to(ts - within, width), floor_to(ts + within, width), F.lit(width))
     before = labelled(inlet).withColumn("bucket", F.explode(reached)).alias("inlet")
     after = labelled(outlet).withColumn("bucket", floor_to(ts, width)).alias("outlet")
-    near = F.expr(f"inlet.label = outlet.label AND inlet.bucket = outlet.bucket AND abs(inlet.ts - outlet.ts) <= {within}")
+    same_bucket = F.expr("inlet.label = outlet.label AND inlet.bucket = outlet.bucket")
+    near = same_bucket & (F.expr("abs(inlet.ts - outlet.ts)") <= within)
     return before.join(after, near if condition is None else near & condition)
 
 
@@ -138,7 +139,8 @@ def fit_conditions(inlet: DataFrame, outlet: DataFrame, readings: DataFrame, min
     efficiency = efficiency_by_period(inlet, outlet, MINUTE).select(
         "label", F.col("period_start").alias("minute_start"), F.col("mean_efficiency").alias("efficiency")
     )
-    minutes = efficiency.join(machine_minutes(readings, ("pressure", "temperature")), ["label", "minute_start"]).dropna()
+    conditions = machine_minutes(readings, ("pressure", "temperature"))
+    minutes = efficiency.join(conditions, ["label", "minute_start"]).dropna()
     pp, tt, pt = F.var_pop("pressure"), F.var_pop("temperature"), F.covar_pop("pressure", "temperature")
     pe, te = F.covar_pop("pressure", "efficiency"), F.covar_pop("temperature", "efficiency")
     determined = (F.sqrt(F.least(pp, tt)) >= MIN_DEVIATION) & (pt * pt <= MAX_COLLINEARITY * pp * tt)

@@ -102,10 +102,10 @@ def _with_history(seconds: DataFrame, length: int) -> DataFrame:
     rows = seconds.withColumns({"offset": F.pmod("ts", F.lit(length)), "is_old": F.explode(F.lit([False, True]))})
     rows = rows.withColumn("slice", F.col("ts") - F.col("offset") + F.col("is_old").cast("int") * length)
     is_old, in_slice = F.col("is_old"), per_slice(SERIES)
-    rows = _with_moments(rows, "old", is_old, in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0))
-    rows = _with_moments(
-        rows.where(~is_old), "new", ~is_old, in_slice.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    from_now_on = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
+    before_now = in_slice.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    rows = _with_moments(rows, "old", is_old, from_now_on)
+    rows = _with_moments(rows.where(~is_old), "new", ~is_old, before_now)
     count = F.col("old_count") + F.col("new_count")
     step, new_share = F.zeroifnull(F.col("new_mean") - F.col("old_mean")), F.try_divide("new_count", count)
     squares = F.col("old_squares") + F.col("new_squares") + step * step * F.col("old_count") * new_share

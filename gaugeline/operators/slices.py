@@ -130,7 +130,9 @@ def runs(
         goes_on = F.col(value) == F.lag(value).over(in_lane)
         counted_twice = goes_on & (F.col(f"first_{name}") == F.lag(f"last_{name}").over(in_lane))
         across_edges[f"distinct_{name}"] = F.col(f"distinct_{name}") - F.when(counted_twice, 1).otherwise(0)
-    stitched = pieces.where(wanted | ~settled).withColumn("lane", F.when(settled, F.col("slice"))).withColumns(across_edges)
+    stitched = (
+        pieces.where(wanted | ~settled).withColumn("lane", F.when(settled, F.col("slice"))).withColumns(across_edges)
+    )
     totals = [total(name).alias(name) for name, (total, _) in measures.items()]
     return merge(stitched, "lane", in_lane, totals).where(wanted)
 

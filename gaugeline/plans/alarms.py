@@ -63,19 +63,22 @@ def stream_events_idle_expiry(spark: SparkSession, data_dir: str, idle_seconds:
     return _streamed_events(spark, data_dir, Expiry(idle_seconds=idle_seconds))
 
 
-def stream_events_clock_timeout(spark: SparkSession, data_dir: str, idle_seconds: int = 600) -> DataFrame:
+def stream_events_clock_timeout(
+    spark: SparkSession, data_dir: str, idle_seconds: int = 1, cutoff: int = READINGS_CUTOFF
+) -> DataFrame:
     """Streaming events whose cooldown state is dropped after wall-clock time without readings.
 
-    A backlog arrives all at once, so nothing in it times out; the timeout acts between deliveries.
+    The two deliveries come more than ``idle_seconds`` apart, so a sensor that is still in alarm says so again.
     """
-    return _streamed_events(spark, data_dir, Expiry(idle_seconds=idle_seconds, by_wall_clock=True))
+    expiry = Expiry(idle_seconds=idle_seconds, by_wall_clock=True)
+    return _streamed_events(spark, data_dir, expiry, cutoff, downtime=idle_seconds + 1)
 
 
 def stream_mean_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in the alarm level of a series' streaming two-minute mean."""
     job = Rehearsal(spark, data_dir, "mean-alarms", "sensor_readings")
-    log = level_change_log(spark, job.output)
-    job.perform(lambda: start_mean_alarms(job.stream(), job.run, log, read_event_settings(spark, data_dir)))
+    log, settings = level_change_log(spark, job.output), read_event_settings(spark, data_dir)
+    job.perform(lambda: start_mean_alarms(job.stream(), job.run, log, settings))
     return log.read()
 
 
@@ -126,8 +129,10 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[EventSe
     return read_table(spark, data_dir, "sensor_readings"), read_event_settings(spark, data_dir)
 
 
-def _streamed_events(spark: SparkSession, data_dir: str, expiry: Expiry, cutoff: int | None = None) -> DataFrame:
+def _streamed_events(
+    spark: SparkSession, data_dir: str, expiry: Expiry, cutoff: int | None = None, downtime: float = 0
+) -> DataFrame:
     job = Rehearsal(spark, data_dir, "event-log", "sensor_readings", cutoff)
     log, settings = event_log(spark, job.output), read_event_settings(spark, data_dir)
-    job.perform(lambda: start_event_log(job.stream(), job.run, log, settings, expiry))
+    job.perform(lambda: start_event_log(job.stream(), job.run, log, settings, expiry), downtime)
     return log.read()

@@ -62,8 +62,8 @@ WITH judged AS (
     FROM {LABELLED} JOIN event_settings USING (sensor_type) WHERE enabled
 )
 SELECT sensor_type, label, ts // 86400 AS epoch_day, count(*) FILTER (severity = 'normal') AS normal_count,
-       count(*) FILTER (severity = 'warning') AS warning_count, count(*) FILTER (severity = 'critical') AS critical_count,
-       count(*) FILTER (severity IS NULL) AS null_count
+       count(*) FILTER (severity = 'warning') AS warning_count,
+       count(*) FILTER (severity = 'critical') AS critical_count, count(*) FILTER (severity IS NULL) AS null_count
 FROM judged GROUP BY ALL
 """
 
@@ -80,7 +80,10 @@ WITH RECURSIVE {events("sensor_readings", _ORDER, idle_seconds=180)}
 SELECT {_EVENT} FROM events
 """
 
-BACKLOG_EVENTS = f"WITH RECURSIVE {_ARCHIVE_EVENTS} SELECT {_EVENT} FROM events"
+EVENTS_PER_DELIVERY = f"""
+WITH RECURSIVE {events(f"(SELECT *, {READINGS_RUN} AS run_no FROM sensor_readings)", _ORDER, keys="run_no,")}
+SELECT {_EVENT} FROM events
+"""
 
 MEAN_LEVEL_CHANGES = f"""
 WITH used AS (
@@ -91,7 +94,8 @@ WITH used AS (
     FROM {in_windows("used")} WHERE window_end <= (SELECT max(ts) - 60 FROM used) GROUP BY ALL
 )
 SELECT sensor_type, label, window_end, val AS mean,
-       lag(severity, 1, 'normal') OVER (PARTITION BY sensor_type, label ORDER BY window_end) AS previous_severity, severity
+       lag(severity, 1, 'normal') OVER (PARTITION BY sensor_type, label ORDER BY window_end) AS previous_severity,
+       severity
 FROM (SELECT *, {SEVERITY} AS severity FROM closed) QUALIFY previous_severity <> severity
 """
 
@@ -133,9 +137,9 @@ FROM {_SCALED_SETTINGS} s LEFT JOIN events USING (scale_percent, sensor_type) WH
 
 NOISIEST_LABELS = f"""
 WITH RECURSIVE {_ARCHIVE_EVENTS}, bursts AS (
-    SELECT ts // 86400 AS epoch_day, label, severity,
-           count(*) OVER (PARTITION BY ts // 86400, label ORDER BY ts RANGE BETWEEN CURRENT ROW AND 599 FOLLOWING) AS burst
+    SELECT ts // 86400 AS epoch_day, label, severity, count(*) OVER ten_minutes AS burst
     FROM events WHERE label IS NOT NULL
+    WINDOW ten_minutes AS (PARTITION BY ts // 86400, label ORDER BY ts RANGE BETWEEN CURRENT ROW AND 599 FOLLOWING)
 ), totals AS (
     SELECT epoch_day, label, count(*) AS event_count, count(*) FILTER (severity = 'critical') AS critical_count,
            max(burst) AS worst_burst

@@ -75,7 +75,8 @@ frames AS (
 DECODED = f"""{FRAMES},
 decoded AS MATERIALIZED (
     SELECT topic, partition_no, offset_no, broker_time, record_key, record_value, schema_no, run_no, label, ts, val,
-           coalesce(fault, CASE WHEN schema_text IS NULL THEN 'no_schema' WHEN NOT complete THEN 'bad_payload' END) AS reason
+           coalesce(fault, CASE WHEN schema_text IS NULL THEN 'no_schema'
+                                WHEN NOT complete THEN 'bad_payload' END) AS reason
     FROM {parsed("(SELECT frames.*, schema_text FROM frames LEFT JOIN newest ON subject = topic || '-value')")}
 ), readable AS (
     SELECT *, topic AS sensor_type FROM decoded WHERE reason IS NULL
@@ -93,7 +94,9 @@ TITLE = f"""upper(severity) || ': ' || sensor_type || ' value ' || {_VALUE_TEXT}
     || ' threshold for sensor ' || coalesce(label, 'null')"""
 
 
-def events(rows: str, order: str, settings: str = "event_settings", keys: str = "", idle_seconds: int | None = None) -> str:
+def events(
+    rows: str, order: str, settings: str = "event_settings", keys: str = "", idle_seconds: int | None = None
+) -> str:
     """Subqueries that end in ``events``: from each event, the next is the first reading that is due."""
     series = f"{keys} sensor_type, label"
     was_idle = "false" if idle_seconds is None else f"ts - lag(ts) OVER in_order > {idle_seconds}"

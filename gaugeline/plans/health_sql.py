@@ -63,7 +63,8 @@ QUALIFY history_count >= 10 AND min(val) OVER history < max(val) OVER history AN
 
 CLIPPED_BASELINES = f"""
 WITH RECURSIVE passes AS (
-    SELECT sensor_type, label, count(*) AS reading_count, list(val) AS kept, 0 AS round_count FROM {MEASURED} GROUP BY ALL
+    SELECT sensor_type, label, count(*) AS reading_count, list(val) AS kept, 0 AS round_count
+    FROM {MEASURED} GROUP BY ALL
     UNION ALL
     SELECT sensor_type, label, reading_count, narrower, round_count + 1
     FROM (

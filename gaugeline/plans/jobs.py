@@ -1,16 +1,15 @@
 """The plant's streaming jobs from end to end. Each query returns what its job published, decoded."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.config import AppConfig, EquipmentConfig
-from gaugeline.functions.clock import DAY, midnight
-from gaugeline.functions.lookup import lookup
 from gaugeline.ml.shelf import ModelShelf
-from gaugeline.ml.state_model import split_at
 from gaugeline.operators.messages import ENRICHED, EVENT, MEAN, PERFORMANCE
 from gaugeline.operators.reaction import PAIR_SECONDS, Formula, ammonia_yield
-from gaugeline.plans.rehearsal import RECORDS_CUTOFF, Rehearsal
-from gaugeline.plans.saved_model import saved_model_path, usable_inspections
+from gaugeline.plans.rehearsal import INSPECTIONS_CUTOFF, RECORDS_CUTOFF, Rehearsal
+from gaugeline.plans.saved_model import saved_model_path
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_event_settings, read_mean_settings
 from gaugeline.sources.tables import stream_table
@@ -20,11 +19,7 @@ from gaugeline.streaming.equipment_job import start_equipment_job
 from gaugeline.streaming.event_job import start_event_job
 from gaugeline.streaming.mean_job import start_mean_job
 from gaugeline.streaming.reaction_job import start_reaction_job
-from gaugeline.streaming.runner import Run
-
-# When the state model is retrained, and how long before that its held-out inspections begin.
-RETRAINING_DATES = (midnight(2025, 8, 1), midnight(2025, 10, 24))
-HELD_OUT_SECONDS = 14 * DAY
+from gaugeline.streaming.retraining_job import start_retraining_job, trial_log
 
 
 def mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +55,11 @@ def equipment_state_job_restart(
 
 
 def reaction_performance_job(
-    spark: SparkSession, data_dir: str, within: int = PAIR_SECONDS, formula: Formula = ammonia_yield, debug: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    within: int = PAIR_SECONDS,
+    formula: Formula = ammonia_yield,
+    debug: bool = False,
 ) -> DataFrame:
     """The efficiency of every pair of nearby gas samples before and after a reactor."""
     job = Rehearsal(spark, data_dir, "reaction", "reactor_inlet")
@@ -80,34 +79,36 @@ def run_enabled_jobs(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def retrain_and_swap_model(
-    spark: SparkSession, data_dir: str, cutoff: int = RECORDS_CUTOFF, dates: tuple[int, int] = RETRAINING_DATES
+    spark: SparkSession, data_dir: str, cutoff: int = RECORDS_CUTOFF, inspections_cutoff: int = INSPECTIONS_CUTOFF
 ) -> DataFrame:
     """The equipment job while its model is retrained, with the ``model_version`` behind each record.
 
-    The job starts with a model of the inspections known at the first date. Between two deliveries a
-    challenger learns from those known at the second, and takes over if it is better. The job runs on.
+    Inspections and topic records each come in two deliveries, by turns. The equipment job starts with
+    the model of the first inspections and runs on while the others bring a better one.
     """
-    job = Rehearsal(spark, data_dir, "equipment", "topic_records", cutoff)
-    shelf, inspections = ModelShelf(spark, f"{job.folder}/models"), usable_inspections(spark, data_dir)
-
-    def retrain(date: int) -> int:
-        return shelf.retrain(split_at(inspections, date)[0], held_out_from=date - HELD_OUT_SECONDS)
-
-    first_date, second_date = dates
-    versions, arrivals = {1: retrain(first_date)}, job.deliveries()
-    next(arrivals)
-    query = start_equipment_job(spark, job.wiring(), Run(job.run.checkpoint, interval_seconds=0.1), shelf.current)
+    learning = Rehearsal(spark, data_dir, "retraining", "inspections", inspections_cutoff)
+    scoring = Rehearsal(spark, data_dir, "equipment", "topic_records", cutoff)
+    shelf, trials = ModelShelf(spark, f"{learning.folder}/models"), trial_log(spark, learning.output)
+    inspections, records = learning.deliveries(), scoring.deliveries()
+
+    def retrain() -> None:
+        next(inspections)
+        start_retraining_job(learning.stream(), learning.run, shelf, trials).awaitTermination()
+
+    retrain()
+    next(records)
+    equipment = start_equipment_job(spark, scoring.wiring(), replace(scoring.run, interval_seconds=0.2), shelf)
     try:
-        query.processAllAvailable()
-        versions[2] = retrain(second_date)
-        next(arrivals)
+        equipment.processAllAvailable()
+        retrain()
+        next(records)
         # The first wait may be answered by a look at the inbox that began before the delivery.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        equipment.processAllAvailable()
+        equipment.processAllAvailable()
     finally:
-        query.stop()
-    model_version = lookup("run_no", versions, "int").alias("model_version")
-    return job.published(ENRICHED).select("out_topic", "label", "ts", "val", "predicted_state", model_version)
+        equipment.stop()
+    published = scoring.published(ENRICHED, f"{RECORD_SCHEMA}, model_version int")
+    return published.select("out_topic", "label", "ts", "val", "predicted_state", "model_version")
 
 
 def _means(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
@@ -125,5 +126,5 @@ def _events(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> Da
 def _enriched(spark: SparkSession, data_dir: str, model_path: str | None, cutoff: int | None = None) -> DataFrame:
     job = Rehearsal(spark, data_dir, "equipment", "topic_records", cutoff)
     shelf = ModelShelf(spark, model_path or saved_model_path(spark, data_dir))
-    job.perform(lambda: start_equipment_job(spark, job.wiring(), job.run, shelf.current, debug=True))
+    job.perform(lambda: start_equipment_job(spark, job.wiring(), job.run, shelf, debug=True))
     return job.published(ENRICHED)

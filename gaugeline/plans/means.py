@@ -9,7 +9,7 @@ from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_mean_settings
 from gaugeline.sources.tables import materialize, read_table
 from gaugeline.sources.topics import topic_folder
-from gaugeline.streaming import windows
+from gaugeline.streaming import resends, windows
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, window: means.SlidingWindow = means.TWO_MINUTES) -> DataFrame:
@@ -37,7 +37,9 @@ def stream_mean_shared_watermark(spark: SparkSession, data_dir: str, cutoff: int
 def stream_mean_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming means in which a resent reading counts once."""
     job = Rehearsal(spark, data_dir, "means-without-resends", "sensor_readings")
-    return job.appended(windows.windowed_means(job.stream(), drop_resends=True))
+    log = resends.mean_log(spark, job.output)
+    job.perform(lambda: resends.start_means_without_resends(job.stream(), job.run, log))
+    return log.read()
 
 
 def mean_upsert_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ FROM placed WHERE ts < window_end GROUP BY ALL
 
 GAS_MEANS = f"""
 WITH samples AS (
-    SELECT 'inlet' AS side, label, ts, gas FROM reactor_inlet UNION ALL SELECT 'outlet', label, ts, gas FROM reactor_outlet
+    SELECT 'inlet' AS side, label, ts, gas FROM reactor_inlet
+    UNION ALL SELECT 'outlet', label, ts, gas FROM reactor_outlet
 )
 SELECT side, label, window_end, avg(gas.h2)::FLOAT AS h2, avg(gas.n2)::FLOAT AS n2, avg(gas.nh3)::FLOAT AS nh3,
        avg(gas.inert)::FLOAT AS inert, count(*)::INT AS sample_count

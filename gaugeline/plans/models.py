@@ -102,7 +102,7 @@ def early_warning_model(spark: SparkSession, data_dir: str, cutoff: int = READIN
 
 
 def _model(spark: SparkSession, data_dir: str, model_path: str | None) -> PipelineModel:
-    return ModelShelf(spark, model_path or saved_model_path(spark, data_dir)).current()
+    return ModelShelf(spark, model_path or saved_model_path(spark, data_dir)).current().pipeline
 
 
 def _cycles(spark: SparkSession, data_dir: str) -> DataFrame:

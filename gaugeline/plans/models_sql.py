@@ -16,7 +16,8 @@ WITH inspected AS (
           UNION ALL SELECT sensor_type, ts // 86400, val::FLOAT FROM sensor_readings WHERE isfinite(val))
     JOIN edges USING (sensor_type)
 ), shares AS (
-    SELECT sensor_type, epoch_day, bin, count(*) AS total, (count(*) FILTER (own_bin = bin) + 1) / (count(*) + 10) AS share
+    SELECT sensor_type, epoch_day, bin, count(*) AS total,
+           (count(*) FILTER (own_bin = bin) + 1) / (count(*) + 10) AS share
     FROM (SELECT *, unnest(range(10)) AS bin FROM binned) GROUP BY ALL
 )
 SELECT sensor_type, live.epoch_day, live.total AS reading_count,

@@ -1,5 +1,6 @@
 """Run a streaming job over stored tables, in a folder of its own."""
 
+import time
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -20,8 +21,9 @@ from gaugeline.streaming.wiring import Wiring
 # Where the queries cut each table into two deliveries unless they are told otherwise.
 READINGS_CUTOFF = midnight(2025, 10, 26)
 RECORDS_CUTOFF = midnight(2025, 10, 29)
+INSPECTIONS_CUTOFF = midnight(2025, 7, 15)
 
-_ARRIVAL_COLUMNS = {"sensor_readings": "received_at", "topic_records": "broker_time"}
+_ARRIVAL_COLUMNS = {"sensor_readings": "received_at", "topic_records": "broker_time", "inspections": "event_timestamp"}
 
 
 class Rehearsal:
@@ -56,10 +58,16 @@ class Rehearsal:
         rows = read_table(self._spark, self._data_dir, self._table)
         return deliveries(rows, _ARRIVAL_COLUMNS[self._table], [self._cutoff], self._input)
 
-    def perform(self, start: Callable[[], StreamingQuery]) -> None:
-        """For each delivery, start the job from its checkpoint and wait until it has stopped."""
+    def perform(self, start: Callable[[], StreamingQuery], downtime: float = 0) -> None:
+        """For each delivery, start the job from its checkpoint and wait until it has stopped.
+
+        The job stays down for at least ``downtime`` seconds between two runs.
+        """
+        back_at = time.monotonic()
         for _ in self.deliveries():
+            time.sleep(max(0.0, back_at - time.monotonic()))
             start().awaitTermination()
+            back_at = time.monotonic() + downtime
 
     def appended(self, results: DataFrame) -> DataFrame:
         """Append a stream of results to the output folder for each delivery, and read them back."""

@@ -47,6 +47,12 @@ class EventSetting:
     enabled: bool = True
     debug_enabled: bool = False
 
+    @property
+    def levels(self) -> dict[str, float]:
+        """The alarm thresholds that are set, by the name of their field."""
+        both = {"warning_threshold": self.warning_threshold, "critical_threshold": self.critical_threshold}
+        return {name: level for name, level in both.items() if level is not None}
+
     @property
     def cooldown_seconds(self) -> int | None:
         """The fewest whole seconds in which the cooldown passes."""
@@ -67,8 +73,7 @@ class EventSetting:
 
     def scaled(self, percent: int) -> Self:
         """Both alarm thresholds at a percentage of themselves, rounded to six decimals."""
-        levels = {name: getattr(self, name) for name in ("warning_threshold", "critical_threshold")}
-        return replace(self, **{name: round(at * percent / 100, 6) for name, at in levels.items() if at is not None})
+        return replace(self, **{name: round(level * percent / 100, 6) for name, level in self.levels.items()})
 
     def problems(self) -> Iterator[str]:
         yield from _missing(self, "sensor_type", "enabled", "threshold")

@@ -82,17 +82,16 @@ class MergeTable(_BatchFolders):
         return self._scan(list(self._current_folders().values())).drop("part")
 
     def merge(self, batch_no: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``changes``; ``combine`` reduces stored and new rows together to one row per key."""
+        """Upsert ``changes``; ``combine`` reduces stored and new rows together to one row per key.
+
+        The changes are read twice, so they should be cached or stored.
+        """
         if self.has(batch_no):
             return
         if batch_no < max(self.batches(), default=batch_no):
             raise ValueError(f"batch {batch_no} is older than what {self._folder.path} already holds")
-        changes = changes.persist()
-        try:
-            outdated = self._touched_folders(changes)
-            self._commit(batch_no, combine(self._scan(outdated).unionByName(changes)), "part")
-        finally:
-            changes.unpersist()
+        outdated = self._touched_folders(changes)
+        self._commit(batch_no, combine(self._scan(outdated).unionByName(changes)), "part")
         self._written.update(f"batch={batch_no}/{part}" for part in self._folder.children(f"batch={batch_no}"))
         for name in self._written.intersection(outdated):
             self._folder.discard(name)

@@ -20,6 +20,7 @@ from gaugeline.streaming.equipment_job import ENRICHED_TOPICS, start_equipment_j
 from gaugeline.streaming.event_job import Expiry, start_event_job
 from gaugeline.streaming.mean_job import output_schemas, start_mean_job
 from gaugeline.streaming.reaction_job import start_reaction_job
+from gaugeline.streaming.retraining_job import start_retraining_job, trial_log
 from gaugeline.streaming.runner import Run, run_together
 from gaugeline.streaming.wiring import Wiring
 
@@ -37,9 +38,16 @@ class Application:
             self._source = KafkaTopics(kafka.bootstrap_servers, config.start_at_latest, kafka.names, kafka.options)
             self._sink = self._source
         else:
-            self._source = FolderTopics(table_path(config.data_dir, "topic_records"), config.start_at_latest)
+            records = table_path(config.data_dir, "topic_records")
+            self._source = FolderTopics(records, config.start_at_latest, config.max_files_per_batch)
             self._sink = FolderTopics(f"{config.work_dir}/topics")
-        prepare = {"events": self._events, "mean": self._mean, "equipment": self._equipment, "reaction": self._reaction}
+        prepare = {
+            "events": self._events,
+            "mean": self._mean,
+            "equipment": self._equipment,
+            "reaction": self._reaction,
+            "retraining": self._retraining,
+        }
         prepared = {name: job() for name, job in prepare.items() if getattr(config, name).enabled}
         self.jobs: dict[str, Starter] = {name: start for name, start in prepared.items() if start}
 
@@ -86,7 +94,8 @@ class Application:
             window = configured_window(settings, config.step_seconds)
         else:
             window = SlidingWindow(config.window_seconds, config.step_seconds)
-        return self._topic_job("mean", start_mean_job, settings, window, config.lateness_seconds, config.topic_per_label)
+        options = config.lateness_seconds, config.topic_per_label
+        return self._topic_job("mean", start_mean_job, settings, window, *options)
 
     def _equipment(self) -> Starter:
         config = self._config.equipment
@@ -94,7 +103,7 @@ class Application:
         shelf = ModelShelf(self._spark, config.model_path)
         shelf.current()
         options = config.within_seconds, config.lateness_seconds, config.debug_enabled
-        return self._topic_job("equipment", start_equipment_job, shelf.current, *options)
+        return self._topic_job("equipment", start_equipment_job, shelf, *options)
 
     def _reaction(self) -> Starter:
         config = self._config.reaction
@@ -111,6 +120,16 @@ class Application:
             debug=config.debug_enabled,
         )
 
+    def _retraining(self) -> Starter:
+        return partial(
+            start_retraining_job,
+            stream_table(self._spark, self._config.data_dir, "inspections"),
+            self._run("retraining"),
+            ModelShelf(self._spark, self._config.equipment.model_path),
+            trial_log(self._spark, f"{self._config.work_dir}/model_trials"),
+            self._config.retraining.held_out_share,
+        )
+
     def _topic_job(self, name: str, start: Callable[..., StreamingQuery], *arguments) -> Starter:
         wiring = Wiring(self._source, self._sink, self._registry, f"{self._config.work_dir}/quarantine/{name}")
         return partial(start, self._spark, wiring, self._run(name), *arguments)

@@ -1,12 +1,10 @@
 """The equipment job: four sensor topics in, the same readings with the machine's predicted state out."""
 
-from collections.abc import Callable
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline.ml.shelf import ModelShelf
 from gaugeline.ml.state_model import score_cycles
 from gaugeline.model import ENRICHED_TOPIC_SUFFIX, MAIN_TYPES
 from gaugeline.operators.messages import ENRICHED, encode
@@ -21,25 +19,27 @@ def start_equipment_job(
     spark: SparkSession,
     wiring: Wiring,
     run: Run,
-    current_model: Callable[[], PipelineModel],
+    shelf: ModelShelf,
     within: int | None = None,
     lateness: int = JOIN_LATENESS,
     debug: bool = False,
 ) -> StreamingQuery:
     """Join the main topics on the record key, score each cycle once and publish it to four topics.
 
-    ``current_model`` is called before the stream starts and again for every micro-batch, so a new
-    model takes over between two batches without a restart.
+    The model is loaded before the stream starts, and every micro-batch looks for a newer one on the
+    shelf, which then takes over without a restart. Folder topics keep the ``model_version`` beside
+    each record.
     """
     schemas = wiring.registry.require(ENRICHED_TOPICS.values())
     join = CycleJoin(spark, run, "binary", within, lateness)
-    current_model()
+    shelf.current()
 
     def handle(batch: MicroBatch) -> None:
-        cycles = join.advance(batch, wiring.accept(batch, *JOINED_COLUMNS))
-        scored = score_cycles(current_model(), cycles).select("label", "ts", *MAIN_TYPES, "predicted_state")
+        model, cycles = shelf.current(), join.advance(batch, wiring.accept(batch, *JOINED_COLUMNS))
+        scored = score_cycles(model.pipeline, cycles).select("label", "ts", *MAIN_TYPES, "predicted_state")
         scored = batch.cached(scored) if debug else scored
-        wiring.publish(batch, encode(fan_out(scored), schemas, ENRICHED, "label"))
+        records = encode(fan_out(scored), schemas, ENRICHED, "label")
+        wiring.publish(batch, records.withColumn("model_version", F.lit(model.version)))
         if debug:
             print_results("equipment states", batch, scored)
 
@@ -48,5 +48,5 @@ def start_equipment_job(
 
 def fan_out(scored: DataFrame) -> DataFrame:
     """Four rows per scored cycle: one per enriched topic, with that sensor's value."""
-    per_topic = (F.struct(F.lit(topic).alias("topic"), F.col(name).alias("val")) for name, topic in ENRICHED_TOPICS.items())
-    return scored.select(F.inline(F.array(*per_topic)), "label", "ts", "predicted_state")
+    by_topic = [F.col(name).alias(topic) for name, topic in ENRICHED_TOPICS.items()]
+    return scored.unpivot(["label", "ts", "predicted_state"], by_topic, "topic", "val")

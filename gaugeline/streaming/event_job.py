@@ -35,6 +35,10 @@ class Expiry:
     by_wall_clock: bool = False
     lateness: int = MINUTE
 
+    @property
+    def needs_watermark(self) -> bool:
+        return self.drop_late or (self.idle_seconds is not None and not self.by_wall_clock)
+
     def clock(self) -> Column:
         """When a reading was seen. In a stream, the current timestamp is the same on a batch's repeat."""
         return F.unix_seconds(F.current_timestamp()) if self.by_wall_clock else F.col("ts")
@@ -49,33 +53,39 @@ class _Cooldowns:
     def __init__(self, spark: SparkSession, run: Run, settings: Sequence[EventSetting], expiry: Expiry):
         self._settings, self._expiry = settings, expiry
         self._memory = run.carried(spark, "cooldowns", MEMORY_SCHEMA)
-        self._progress = run.carried(spark, "progress", "sensor_type string, ts bigint, seen_ts bigint")
+        self._progress = run.carried(spark, "progress", "sensor_type string, ts bigint")
 
     def advance(self, batch: MicroBatch, readings: DataFrame, ties: Sequence[str]) -> DataFrame:
         """Store what the readings leave to remember, and return their events."""
         expiry = self._expiry
         rows = judged(readings, self._settings, (*ties, "seen_ts"))
-        if expiry.drop_late or expiry.idle_seconds is not None:
+        if expiry.needs_watermark:
             self._record_progress(batch, rows)
         if expiry.drop_late:
-            watermark = self._newest("ts", before=batch.number) - expiry.lateness
+            watermark = self._watermark(before=batch.number)
             rows = rows.where(watermark.isNull() | (F.col("ts") > watermark))
         resumed = batch.cached(resume_cooldown(rows, self._memory.read(before=batch.number), ties, expiry.idle_seconds))
         memory = next_memory(resumed)
         if expiry.idle_seconds is not None:
-            now = self._newest("seen_ts", before=batch.number + 1) - (0 if expiry.by_wall_clock else expiry.lateness)
-            memory = memory.where(now - F.col("seen_ts") <= expiry.idle_seconds)
+            now = _wall_clock(readings) if expiry.by_wall_clock else self._watermark(before=batch.number + 1)
+            memory = memory.where(now.isNull() | (now - F.col("seen_ts") <= expiry.idle_seconds))
         self._memory.replace(batch.number, memory)
         return described(new_events(resumed), self._settings)
 
     def _record_progress(self, batch: MicroBatch, rows: DataFrame) -> None:
-        earlier = self._progress.read(before=batch.number)
-        newest = rows.select(*earlier.columns).union(earlier).groupBy("sensor_type")
-        self._progress.replace(batch.number, newest.agg(*(F.max(name).alias(name) for name in ("ts", "seen_ts"))))
+        seen = rows.select("sensor_type", "ts").union(self._progress.read(before=batch.number))
+        self._progress.replace(batch.number, seen.groupBy("sensor_type").agg(F.max("ts").alias("ts")))
+
+    def _watermark(self, before: int) -> Column:
+        """The watermark of the row's sensor type. The table has one row per enabled type."""
+        newest = dict(self._progress.read(before).collect())
+        return lookup("sensor_type", newest, "long") - self._expiry.lateness
+
 
-    def _newest(self, time: str, before: int) -> Column:
-        """The greatest time of the row's sensor type. The table has one row per enabled type."""
-        return lookup("sensor_type", {row.sensor_type: row[time] for row in self._progress.read(before).collect()}, "long")
+def _wall_clock(readings: DataFrame) -> Column:
+    """The time of a micro-batch, which all its readings carry, or null if it has none."""
+    reading = readings.select("seen_ts").first()
+    return F.lit(reading and reading.seen_ts).cast("long")
 
 
 def start_event_job(
@@ -112,6 +122,7 @@ def start_event_job(
 
 
 def event_log(spark: SparkSession, path: str) -> AppendTable:
+    """One row per event, with the reading that raised it."""
     schema = "reading_id bigint, sensor_type string, label string, ts bigint, val double, severity string"
     return AppendTable(spark, path, schema)
 

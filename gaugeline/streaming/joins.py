@@ -5,15 +5,16 @@ key, and without a time bound would never let go of anything. Here the readings
 partners are carried as one table, and each micro-batch runs the batch join over those and its own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.clock import MINUTE
-from gaugeline.model import MAIN_TYPES
+from gaugeline.model import MAIN_TYPES, ConfigError
 from gaugeline.operators.cycles import CYCLE_SECONDS, join_cycles, narrowed, nearest_partners
 from gaugeline.sources.stored import AppendTable
 from gaugeline.streaming.runner import MicroBatch, Run
+from gaugeline.streaming.watermarks import ahead_of, watermark_of
 
 JOIN_LATENESS = 3 * MINUTE
 JOINED_COLUMNS = ("sensor_type", "record_key", "label", "ts", "val")
@@ -31,6 +32,8 @@ class CycleJoin:
     def __init__(
         self, spark: SparkSession, run: Run, key_type: str, within: int | None = None, lateness: int = JOIN_LATENESS
     ):
+        if lateness <= 0:
+            raise ConfigError("the key join must allow some lateness")
         schema = f"sensor_type string, record_key {key_type}, label string, ts bigint, val double"
         self.waiting = run.carried(spark, "waiting_readings", schema)
         self._within, self._lateness = within, lateness
@@ -40,11 +43,15 @@ class CycleJoin:
         fresh = F.col("fresh")
         carried = self.waiting.read(before=batch.number).withColumn("fresh", F.lit(False))
         rows = readings.withColumn("fresh", F.lit(True)).unionByName(carried)
-        # Each type's newest reading is ahead of the watermark, so it is always among those carried.
-        newest = rows.groupBy("sensor_type").agg(F.max(F.when(~fresh, F.col("ts"))), F.max("ts")).collect()
-        old_watermark, watermark = (self._watermark([row[place] for row in newest]) for place in (1, 2))
-        rows = rows.where(~fresh | _ahead_of(old_watermark))
-        self.waiting.replace(batch.number, rows.where(_ahead_of(watermark, self._within or 0)).drop("fresh"))
+        newest = (
+            rows.groupBy("sensor_type")
+            .agg(F.max(F.when(~fresh, F.col("ts"))).alias("before"), F.max("ts").alias("now"))
+            .collect()
+        )
+        rows = rows.where(~fresh | ahead_of(self._watermark([of_type.before for of_type in newest])))
+        # Each type's newest reading is ahead of the watermark, so the next batch finds it among those carried.
+        may_match = ahead_of(self._watermark([of_type.now for of_type in newest]), self._within or 0)
+        self.waiting.replace(batch.number, rows.where(may_match).drop("fresh"))
         return narrowed(join_cycles(rows, self._within, involving=fresh))
 
     def _watermark(self, newest: list[int | None]) -> int | None:
@@ -52,6 +59,7 @@ class CycleJoin:
 
 
 def cycle_log(spark: SparkSession, path: str) -> AppendTable:
+    """One row per joined cycle."""
     return AppendTable(spark, path, f"record_key string, label string, ts bigint, {_VALUES_SCHEMA}")
 
 
@@ -88,24 +96,16 @@ class PartialJoin:
     def finish(self) -> None:
         """End the stream for good: write the pressure readings that are still waiting."""
         waiting = self.waiting.read()
-        unwritten = _ahead_of(self._watermark(waiting), self._within)
+        unwritten = ahead_of(watermark_of(waiting, self._lateness), self._within)
         self.log.append(self._FINAL_BATCH, nearest_partners(waiting, self._within).where(unwritten))
 
     def _handle(self, batch: MicroBatch) -> None:
         if self.log.has(self._FINAL_BATCH):
             raise RuntimeError("this join was finished and takes no more readings")
         carried = self.waiting.read(before=batch.number)
-        old_watermark = self._watermark(carried)
-        rows = batch.rows.where(_ahead_of(old_watermark)).unionByName(carried)
-        watermark = self._watermark(rows)
-        due = _ahead_of(old_watermark, self._within) & ~_ahead_of(watermark, self._within)
+        old_watermark = watermark_of(carried, self._lateness)
+        rows = batch.rows.where(ahead_of(old_watermark)).unionByName(carried)
+        watermark = watermark_of(rows, self._lateness)
+        due = ahead_of(old_watermark, self._within) & ~ahead_of(watermark, self._within)
         self.log.append(batch.number, nearest_partners(rows, self._within).where(due))
-        self.waiting.replace(batch.number, rows.where(_ahead_of(watermark, 2 * self._within)))
-
-    def _watermark(self, readings: DataFrame) -> int | None:
-        return readings.agg(F.max("ts") - self._lateness).first()[0]
-
-
-def _ahead_of(watermark: int | None, reach: int = 0) -> Column:
-    """Whether a reading, or the time that it reaches to, is later than the watermark, if there is one."""
-    return F.lit(True) if watermark is None else F.col("ts") > watermark - reach
+        self.waiting.replace(batch.number, rows.where(ahead_of(watermark, 2 * self._within)))

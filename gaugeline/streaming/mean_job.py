@@ -59,7 +59,9 @@ def start_mean_job(
     return run.each_batch(decoded.where(F.col("reason").isNotNull() | means.is_configured(settings)), handle)
 
 
-def advance_windows(still_open: DataFrame, readings: DataFrame, window: means.SlidingWindow, lateness: int) -> DataFrame:
+def advance_windows(
+    still_open: DataFrame, readings: DataFrame, window: means.SlidingWindow, lateness: int
+) -> DataFrame:
     """Add readings to the open windows, ignoring windows that are over, and mark those now ``closed``.
 
     A series' newest reading always lies in an open window, so the open windows hold its watermark.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +15,14 @@ from gaugeline.operators.slices import gaps, runs
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.stored import AppendTable, SnapshotTable
 from gaugeline.streaming.runner import MicroBatch, Run
+from gaugeline.streaming.watermarks import ahead_of, watermark_of
 from gaugeline.streaming.windows import windowed_means
 
 _SERIES_SCHEMA = "sensor_type string, label string"
 
 
 def latest_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """One row per series, with its newest reading."""
     return SnapshotTable(spark, path, f"{_SERIES_SCHEMA}, reading_id bigint, ts bigint, val double, severity string")
 
 
@@ -44,6 +46,7 @@ def start_latest_readings(
 
 
 def level_change_log(spark: SparkSession, path: str) -> AppendTable:
+    """One row per window whose mean is at another level than the one before."""
     schema = f"{_SERIES_SCHEMA}, window_end bigint, mean float, previous_severity string, severity string"
     return AppendTable(spark, path, schema)
 
@@ -98,7 +101,7 @@ class SilenceMonitor:
 
     def silences(self) -> DataFrame:
         """Each silence once. One that is still going on is measured up to the watermark."""
-        until = F.coalesce("resumed_ts", F.lit(self._watermark(self._last_seen.read())))
+        until = F.coalesce("resumed_ts", F.lit(watermark_of(self._last_seen.read(), self._lateness)))
         return (
             self.log.read()
             .groupBy(*SERIES, "last_ts")
@@ -108,11 +111,11 @@ class SilenceMonitor:
 
     def _handle(self, batch: MicroBatch) -> None:
         known = self._last_seen.read(before=batch.number)
-        old_watermark = F.lit(self._watermark(known)).cast("long")
-        punctual = batch.rows.where(old_watermark.isNull() | (F.col("ts") > old_watermark))
+        old_watermark = watermark_of(known, self._lateness)
         # No silence fits into a bucket as long as the allowed pause, so only a bucket's two ends matter.
         spans = (
-            punctual.unionByName(known)
+            batch.rows.where(ahead_of(old_watermark))
+            .unionByName(known)
             .groupBy(*SERIES, floor_to("ts", self._max_pause).alias("bucket"))
             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
             .withColumn("slice", floor_to("bucket", DAY))
@@ -123,11 +126,10 @@ class SilenceMonitor:
         last_ts, ongoing = F.col("last_ts"), F.col("resumed_ts").isNull()
         self._last_seen.replace(batch.number, pauses.where(ongoing).select(*SERIES, last_ts.alias("ts")))
 
-        watermark = F.lit(self._watermark(self._last_seen.read(before=batch.number + 1))).cast("long")
-        was_logged = F.coalesce(old_watermark - last_ts > self._max_pause, F.lit(False))
-        is_due = ~ongoing | ((watermark - last_ts > self._max_pause) & ~was_logged)
+        watermark = watermark_of(self._last_seen.read(before=batch.number + 1), self._lateness)
+        is_due = ~ongoing | (self._is_silent(watermark) & ~self._is_silent(old_watermark))
         is_new = F.col("ts").isNull() | (last_ts >= F.col("ts"))
         self.log.append(batch.number, pauses.join(known, list(SERIES), "left").where(is_due & is_new).drop("ts"))
 
-    def _watermark(self, last_seen: DataFrame) -> int | None:
-        return last_seen.agg(F.max("ts") - self._lateness).first()[0]
+    def _is_silent(self, watermark: int | None) -> Column:
+        return ~ahead_of(watermark, reach=self._max_pause + 1, time="last_ts")

@@ -47,6 +47,7 @@ def start_reaction_job(
             print_results("reaction performance", batch, pairs)
 
     # The same bound once more on the event times, from which Spark learns when to release a sample.
-    in_reach = F.expr(f"left_at BETWEEN entered_at - INTERVAL {within} SECONDS AND entered_at + INTERVAL {within} SECONDS")
+    reach = F.expr(f"INTERVAL {within} SECONDS")
+    in_reach = F.col("left_at").between(F.col("entered_at") - reach, F.col("entered_at") + reach)
     pairs = pair_samples(timed(inlet, "entered_at"), timed(outlet, "left_at"), within, formula, in_reach)
     return run.each_batch(pairs, handle)

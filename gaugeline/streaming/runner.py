@@ -1,7 +1,8 @@
 """Starting, checkpointing and supervising streaming queries."""
 
+import threading
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -10,19 +11,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.sources.stored import SnapshotTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Used where the session has no setting of its own.
 STREAM_DEFAULTS = {
-    # State may outgrow the heap, and only its changes are uploaded.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sessions are merged before the shuffle, which keeps a hot machine's readings out of a single task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A small micro-batch is cached, and then written, in few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Used likewise, unless the session has chosen its state store.
+STATE_DEFAULTS = {
+    # State may outgrow the heap, and only its changes are uploaded.
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -79,7 +88,7 @@ class Run:
         else:
             writer = writer.trigger(processingTime=f"{round(1000 * self.interval_seconds)} milliseconds")
         name = f"{self.checkpoint.rstrip('/').rpartition('/')[2]}-{zlib.crc32(self.checkpoint.encode()):08x}"
-        with _defaults(spark, STREAM_DEFAULTS):
+        with _STARTING, _defaults(spark):
             return writer.queryName(name).option("checkpointLocation", f"{self.checkpoint}/stream").start()
 
 
@@ -95,11 +104,12 @@ def run_together(starters: Iterable[Callable[[], StreamingQuery]], poll_seconds:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need hold only for that moment."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the defaults need hold only for that moment."""
+    defaults = STREAM_DEFAULTS if spark.conf.get(_STATE_STORE, None) else STREAM_DEFAULTS | STATE_DEFAULTS
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -10,24 +10,19 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import EVENT_TIME_SHIFT, HOUR, MINUTE, from_event_time, to_event_time
 from gaugeline.model import SERIES
 from gaugeline.operators.means import TWO_MINUTES, SlidingWindow
-from gaugeline.operators.quality import READING_IDENTITY
 from gaugeline.operators.readings import labelled, measured
 from gaugeline.operators.statistics import quantiles
 
 HOURLY_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def windowed_means(
-    readings: DataFrame, window: SlidingWindow = TWO_MINUTES, lateness: int = MINUTE, drop_resends: bool = False
-) -> DataFrame:
-    """Sliding means of every series. With ``drop_resends``, a reading that was sent twice counts once."""
-    timed = _watermarked(labelled(readings).select(*READING_IDENTITY), lateness)
-    if drop_resends:
-        # State compares keys by their bytes, so -0.0 and the many forms of NaN are made uniform first.
-        uniform = F.nanvl(F.col("val") + 0.0, F.lit(float("nan")))
-        timed = timed.withColumn("val", uniform).dropDuplicates()
+def windowed_means(readings: DataFrame, window: SlidingWindow = TWO_MINUTES, lateness: int = MINUTE) -> DataFrame:
+    """Sliding means of every series."""
     return _by_window(
-        timed, window, F.avg("val").cast("float").alias("mean"), F.count("*").cast("int").alias("reading_count")
+        _watermarked(labelled(readings), lateness),
+        window,
+        F.avg("val").cast("float").alias("mean"),
+        F.count("*").cast("int").alias("reading_count"),
     )
 
 

@@ -1,4 +1,4 @@
-"""A small plant whose tables are full of awkward rows. All of it, damaged records included, is made up for the tests."""
+"""A small plant whose tables are full of awkward rows. All of it, damaged records too, is made up for the tests."""
 
 import math
 import random
@@ -14,7 +14,8 @@ from gaugeline.plans.rehearsal import READINGS_CUTOFF, RECORDS_CUTOFF
 from tests.wire import SENSOR_TYPES, VERSIONS, schema_no, write_frame
 
 _TEXT, _LONG, _DOUBLE, _FLAG, _INSTANT = pa.string(), pa.int64(), pa.float64(), pa.bool_(), pa.timestamp("us", "UTC")
-_SAMPLE = {"label": _TEXT, "ts": _LONG, "gas": pa.struct(dict.fromkeys(GAS_COMPONENTS, _DOUBLE)), "received_at": _INSTANT}
+_GAS = pa.struct(dict.fromkeys(GAS_COMPONENTS, _DOUBLE))
+_SAMPLE = {"label": _TEXT, "ts": _LONG, "gas": _GAS, "received_at": _INSTANT}
 COLUMNS = {
     "sensor_readings": {
         "reading_id": _LONG,
@@ -103,9 +104,9 @@ def write_odd_plant(folder: Path, seed: int = 1) -> str:
         dice.shuffle(rows)
         for part in range(3):
             write_rows(folder / f"{table}.parquet" / f"part-{part}.parquet", table, rows[part::3])
-    small = {"schema_versions": map(astuple, VERSIONS), "mean_settings": MEAN_SETTINGS, "event_settings": EVENT_SETTINGS}
-    for table, rows in small.items():
-        write_rows(folder / f"{table}.parquet", table, list(rows))
+    write_rows(folder / "schema_versions.parquet", "schema_versions", list(map(astuple, VERSIONS)))
+    write_rows(folder / "mean_settings.parquet", "mean_settings", MEAN_SETTINGS)
+    write_rows(folder / "event_settings.parquet", "event_settings", EVENT_SETTINGS)
     return str(folder)
 
 
@@ -141,7 +142,8 @@ def _readings(dice: random.Random, cutoff: int) -> list[tuple]:
 def _archive(dice: random.Random) -> list[tuple]:
     readings = _readings(dice, READINGS_CUTOFF)
     ids = dice.sample(range(-len(readings), len(readings)), len(readings))
-    return [(number, *reading) for number, reading in zip(ids, readings) for _ in range(_sometimes(dice, 0.04, [2, 7], 1))]
+    rows = [(number, *reading) for number, reading in zip(ids, readings)]
+    return [row for row in rows for _ in range(_sometimes(dice, 0.04, [2, 7], 1))]
 
 
 def _records(dice: random.Random) -> list[tuple]:

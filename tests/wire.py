@@ -10,7 +10,8 @@ SENSOR_TYPES = (*MAIN_TYPES, "flowRate", "noise", "torque")
 
 
 def _record(**fields) -> dict:
-    return {"type": "record", "name": "Message", "fields": [{"name": name, "type": kind} for name, kind in fields.items()]}
+    declared = [{"name": name, "type": kind} for name, kind in fields.items()]
+    return {"type": "record", "name": "Message", "fields": declared}
 
 
 def _schemas():
