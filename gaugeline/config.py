@@ -135,7 +135,7 @@ def _convert(expected: Any, value: Any, where: str) -> Any:
             raise ConfigError(f"{where} is incomplete: {error}") from error
     if expected is float and type(value) is int:
         return float(value)
-    if type(value) is not (get_origin(expected) or expected):
+    if not isinstance(value, get_origin(expected) or expected) or (isinstance(value, bool) and expected is not bool):
         raise ConfigError(f"{where} has the wrong type: {value!r}")
     if isinstance(value, list):
         return [_convert(get_args(expected)[0], item, where) for item in value]

@@ -20,18 +20,14 @@ def state_spans(model: PipelineModel, cycles: DataFrame) -> DataFrame:
     """Each machine's timeline of predicted states. Cycles in the same second vote, and a tie goes by name."""
     statuses = sorted(known_statuses(model))
     votes = F.array(*(F.count_if(F.col("predicted_state") == status) for status in statuses))
+    winner = F.array_position(votes, F.array_max(votes)).cast("int")
     moments = (
         score_cycles(model, narrowed(labelled(cycles)).where(is_complete()))
         .groupBy("label", "ts")
-        .agg(F.array_position(votes, F.array_max(votes)).cast("int").alias("state_no"))
+        .agg(F.elt(winner, *map(F.lit, statuses)).alias("predicted_state"))
     )
-    return runs(moments, ["label"], "state_no").select(
-        "label",
-        "start_ts",
-        "end_ts",
-        F.element_at(F.lit(statuses), F.col("state_no")).alias("predicted_state"),
-        F.col("row_count").alias("moment_count"),
-        F.element_at(F.lit(statuses), F.col("previous")).alias("previous_state"),
+    return runs(moments, ["label"], "predicted_state").selectExpr(
+        "label", "start_ts", "end_ts", "predicted_state", "row_count AS moment_count", "previous AS previous_state"
     )
 
 

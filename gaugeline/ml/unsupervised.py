@@ -27,7 +27,7 @@ def find_modes(cycles: DataFrame, mode_count: int = 5) -> DataFrame:
     """
     spark, schema = cycles.sparkSession, ", ".join(["mode_no int", *(f"{name} double" for name in MAIN_TYPES)])
     points = materialize(_plausible_values(narrowed(cycles)), "mode-points")
-    deviations = points.agg(*map(F.stddev_pop, MAIN_TYPES)).first()
+    deviations = list(points.agg(*map(F.stddev_pop, MAIN_TYPES)).first())
     if None in deviations:
         return small_table(spark, [], f"{schema}, row_count bigint, cost double")
     units = [deviation or 1.0 for deviation in deviations]
@@ -74,7 +74,8 @@ def _centres(points: DataFrame, units: Sequence[float], count: int) -> list[list
     cells = materialize(cells.select("features", "weight"), "mode-cells")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, weightCol="weight", seed=seed, tol=0.01).fit(cells)
+        # Only the row solver copes with fewer cells than centres.
+        return KMeans(k=count, weightCol="weight", seed=seed, tol=0.01, solver="row").fit(cells)
 
     models = side_by_side(points.sparkSession, fit, range(SEED, SEED + _STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

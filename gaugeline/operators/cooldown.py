@@ -54,7 +54,7 @@ def candidates(
     same_second = per_slice([*keys, "stretch", "level", "ts"]).orderBy("position")
     numbered = marked.withColumns(
         {"stretch": _clearings().over(so_far(in_order)), "last_stretch": _clearings().over(throughout(in_order))}
-    ).withColumn("repeat", (F.row_number().over(same_second) > 1) & ~F.col("ends_slice"))
+    ).withColumn("repeat", F.row_number().over(same_second) > 1)
 
     # A positive cooldown suppresses every repeat and any other cooldown none, unless an earlier batch
     # left a later time behind.

@@ -18,7 +18,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -29,17 +29,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def splitting_spark(spark):
+    """A session with slices so short and tasks so small that a few rows take every path for hot groups."""
+    session = spark.newSession()
+    session.conf.set(SLICE_SETTING, "45")
+    session.conf.set(ROWS_PER_TASK_SETTING, "4")
+    return session
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
@@ -48,16 +52,11 @@ def odd_dir(tmp_path_factory):
     return write_odd_plant(tmp_path_factory.mktemp("odd-plant"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
-def model_path(spark, medium_dir):
-    return saved_model_path(spark, medium_dir)
-
-
-@pytest.fixture
-def tiny_tasks(spark):
-    """Make slices so short and tasks so small that a few rows take every path that splits hot groups."""
-    spark.conf.set(SLICE_SETTING, "45")
-    spark.conf.set(ROWS_PER_TASK_SETTING, "4")
-    yield
-    spark.conf.unset(SLICE_SETTING)
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+def model_path(spark, sample_dir):
+    return saved_model_path(spark, sample_dir)

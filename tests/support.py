@@ -1,13 +1,37 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.sources.tables import SCHEMAS, table_path
+from gaugeline.sources.tables import SCHEMAS, small_table, table_path
+
+
+class Reading(NamedTuple):
+    """What a test says about a reading."""
+
+    ts: int
+    val: float | None
+    label: str | None = "pump"
+    sensor_type: str = "pressure"
+    record_key: str | None = None
+
+
+def archive_rows(readings: Iterable[tuple], first_id: int = 0) -> list[tuple]:
+    """Rows of ``sensor_readings``, numbered in the given order, that arrive as they are taken."""
+    return [
+        (number, one.sensor_type, one.record_key, one.label, one.ts, one.val, one.ts * 10**6)
+        for number, one in enumerate((Reading(*reading) for reading in readings), first_id)
+    ]
+
+
+def archive(spark: SparkSession, readings: Iterable[tuple], first_id: int = 0) -> DataFrame:
+    return small_table(spark, archive_rows(readings, first_id), SCHEMAS["sensor_readings"])
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
