@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import sys
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -66,6 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result, of which otherwise the first rows are shown")
+    query.add_argument(
+        "--set",
+        type=tomllib.loads,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query, with its value written as in TOML",
+    )
     return parser
 
 
@@ -100,7 +109,8 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query over the tables in a folder."""
-    result = available_queries()[arguments.name](build_session(arguments.local), arguments.data_dir)
+    parameters = {name: value for assignment in arguments.set for name, value in assignment.items()}
+    result = available_queries()[arguments.name](build_session(arguments.local), arguments.data_dir, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -14,6 +14,8 @@ DAY = 86400
 # Spark's watermark starts at the epoch, so it would drop the readings of a clock that was reset to
 # 1970 as late. Event times are therefore kept this many seconds (about 2000 years) in the future.
 EVENT_TIME_SHIFT = 730_000 * DAY
+# A garbled time beyond this (some 270,000 years) would overflow a timestamp and stop the stream.
+_EVENT_TIME_RANGE = 100_000_000 * DAY
 
 
 def midnight(year: int, month: int, day: int) -> int:
@@ -54,7 +56,8 @@ def is_before(instant: Column | str, seconds: int) -> Column:
 
 def to_event_time(seconds: Column | str) -> Column:
     """A timestamp for Spark's watermarks and windows. Undo it with :func:`from_event_time`."""
-    return F.timestamp_seconds(as_column(seconds) + EVENT_TIME_SHIFT)
+    in_range = F.greatest(F.least(as_column(seconds), F.lit(_EVENT_TIME_RANGE)), F.lit(-_EVENT_TIME_RANGE))
+    return F.timestamp_seconds(in_range + EVENT_TIME_SHIFT)
 
 
 def from_event_time(event_time: Column | str) -> Column:

@@ -12,7 +12,7 @@ from gaugeline.ml.state_model import known_statuses, score_cycles
 from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.cycles import is_complete, narrowed
 from gaugeline.operators.readings import labelled
-from gaugeline.operators.slices import runs
+from gaugeline.operators.runs import runs
 from gaugeline.sources.settings import EventSetting
 
 

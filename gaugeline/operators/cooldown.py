@@ -6,7 +6,8 @@ event unless that was less than ``cooldown`` seconds ago; a normal reading clear
 The rule is sequential, but only along a *stretch*: the alarm readings between two clearings. Spark
 finds the stretches in each time slice in parallel, and drops normal readings and repeats within a
 second. A stretch inside a slice is then decided on its own. Only those that touch a slice's edge are
-followed through their series, at no more than two rows per second, and in constant memory.
+followed through their series, at about one row per second and level, and in constant memory. Rows
+that are decided together share a *lane*: their slice, or null for those followed through the series.
 
 Input rows have the ``keys``, ``ts``, ``level`` and ``cooldown``; other columns pass through. Given
 ``idle_seconds``, a longer pause in a series also clears both memories. Pauses are measured on a

@@ -9,9 +9,10 @@ from gaugeline.functions.levels import CRITICAL, NORMAL
 from gaugeline.functions.lookup import constant
 from gaugeline.model import SERIES
 from gaugeline.operators.events import ARCHIVE_ORDER, judged
+from gaugeline.operators.extremes import Extreme, uncrowded, with_extremes
 from gaugeline.operators.readings import labelled, of_type
-from gaugeline.operators.skew import find_cuts
-from gaugeline.operators.slices import runs, sliced, with_extremes
+from gaugeline.operators.runs import runs
+from gaugeline.operators.slices import sliced
 from gaugeline.sources.settings import EventSetting
 
 
@@ -53,7 +54,7 @@ def overlapping(all_episodes: DataFrame, sensor_types: Sequence[str]) -> DataFra
     """
     episode = F.struct("end_ts", "start_ts", "sensor_type", "first_reading_id")
     spans = all_episodes.select("label", "sensor_type", "start_ts", episode.alias("one"))
-    latest = {f"latest_{number}": of_type(name, "one") for number, name in enumerate(sensor_types)}
+    latest = {f"latest_{number}": Extreme(("label",), of_type(name, "one")) for number, name in enumerate(sensor_types)}
     pairs = (
         spans.withColumn("sensor_type", F.explode(constant(list(sensor_types), "array<string>")))
         .where(F.col("one.sensor_type") < F.col("sensor_type"))
@@ -61,10 +62,9 @@ def overlapping(all_episodes: DataFrame, sensor_types: Sequence[str]) -> DataFra
         .select("label", "one", "other")
     )
     if latest:
-        starts = sliced(spans, "start_ts")
-        cuts = find_cuts(starts, ["label", "slice"], ["start_ts"])
+        starts = uncrowded(sliced(spans, "start_ts"), ["label"], "start_ts")
         pairs = pairs.unionByName(
-            with_extremes(starts, ["label"], "start_ts", latest, cuts=cuts)
+            with_extremes(starts, "start_ts", latest)
             .select("label", "one", F.explode(F.array(*latest)).alias("other"))
             .where("other.end_ts >= one.start_ts AND other.sensor_type != one.sensor_type")
         )

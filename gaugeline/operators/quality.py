@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import DAY, MINUTE
 from gaugeline.functions.values import is_finite
 from gaugeline.model import SERIES
+from gaugeline.operators.extremes import Extreme, uncrowded, with_extremes
 from gaugeline.operators.readings import labelled, measured
-from gaugeline.operators.skew import find_cuts
-from gaugeline.operators.slices import runs, sliced, with_extremes
+from gaugeline.operators.runs import runs
+from gaugeline.operators.slices import sliced
 from gaugeline.sources.tables import materialize
 
 # Rows that agree in these columns are one reading that was sent more than once.
@@ -88,20 +89,19 @@ def late_counts(readings: DataFrame, delays: Sequence[int]) -> DataFrame:
     arrivals = sliced(labelled(readings), F.unix_seconds("received_at")).select(
         *SERIES, "ts", "slice", F.unix_micros("received_at").alias("arrival")
     )
-    cuts = find_cuts(arrivals, ["sensor_type", "slice"], ["arrival"])
-
-    def counts(keys: Sequence[str], name: str) -> DataFrame:
-        behind = F.col("newest_ts") - F.col("ts")
-        late = F.map_from_arrays(F.lit(list(delays)), F.array(*(F.count_if(behind > delay) for delay in delays)))
-        return (
-            with_extremes(arrivals, keys, "arrival", {"newest_ts": F.col("ts")}, cuts=cuts)
-            .groupBy("sensor_type")
-            .agg(F.count("*").alias("reading_count"), late.alias("late"))
-            .select("sensor_type", "reading_count", F.explode("late").alias("delay_seconds", name))
-        )
-
-    key = ["sensor_type", "delay_seconds", "reading_count"]
-    return counts(SERIES, "late_per_label").join(counts(["sensor_type"], "late_per_type"), key)
+    newest = {"per_type": Extreme(("sensor_type",), F.col("ts")), "per_label": Extreme(SERIES, F.col("ts"))}
+
+    def counts(delay: int) -> Column:
+        late = (F.count_if(F.col(name) - F.col("ts") > delay).alias(f"late_{name}") for name in newest)
+        return F.struct(F.lit(delay).alias("delay_seconds"), *late)
+
+    return (
+        with_extremes(uncrowded(arrivals, ["sensor_type"], "arrival"), "arrival", newest)
+        .groupBy("sensor_type")
+        .agg(F.count("*").alias("reading_count"), F.array(*map(counts, delays)).alias("counts"))
+        .select("*", F.inline("counts"))
+        .select("sensor_type", "delay_seconds", "reading_count", "late_per_label", "late_per_type")
+    )
 
 
 def unlisted_labels(readings: DataFrame, mean_settings: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MINUTE, floor_to
 from gaugeline.functions.values import is_finite
+from gaugeline.operators.extremes import Extreme, with_extremes
 from gaugeline.operators.readings import labelled, machine_minutes
-from gaugeline.operators.slices import sliced, with_extremes
+from gaugeline.operators.slices import sliced
 from gaugeline.operators.statistics import MIN_DEVIATION
 
 PAIR_SECONDS = 30
@@ -113,16 +114,15 @@ def unmatched_samples(inlet: DataFrame, outlet: DataFrame, within: int = PAIR_SE
     moments = (
         labelled(samples).groupBy("label", "ts").agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
     )
-    with_neighbours = with_extremes(
-        sliced(moments),
-        ["label"],
-        "ts",
-        greatest_before={f"last_{side}": F.when(F.col(side), ts) for side in sides},
-        least_after={f"next_{side}": F.when(F.col(side), ts) for side in sides},
-    )
+    neighbours = {
+        f"{direction}_{side}": Extreme(("label",), F.when(F.col(side), ts), ahead=direction == "next")
+        for direction in ("last", "next")
+        for side in sides
+    }
     to_inlet, to_outlet = (F.least(ts - F.col(f"last_{side}"), F.col(f"next_{side}") - ts) for side in sides)
     lonely = (
-        with_neighbours.where(F.col("inlet") != F.col("outlet"))
+        with_extremes(sliced(moments), "ts", neighbours)
+        .where(F.col("inlet") != F.col("outlet"))
         .select("label", "ts", F.when(F.col("inlet"), to_outlet).otherwise(to_inlet).alias("nearest_seconds"))
         .where(F.col("nearest_seconds").isNull() | (F.col("nearest_seconds") > within))
     )

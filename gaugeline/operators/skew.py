@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from gaugeline.functions.lookup import constant, lookup
 
 ROWS_PER_TASK_SETTING = "spark.gaugeline.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_ROWS_PER_TASK = 100_000
 
-_SAMPLE_ROWS = 50_000
-_MAX_SAMPLE_ROWS = 4 * _SAMPLE_ROWS
+# An input of fewer tasks' worth is done sooner than it is sampled. Its rows are estimated from its size.
+_MIN_TASKS = 8
 _BYTES_PER_ROW = 16
+# The more partitions a shuffle has, the smaller a share of the rows overloads one, so the sample grows with them.
+_SAMPLE_ROWS_PER_PARTITION = 1000
+_MAX_SAMPLE_ROWS = 100_000
 # Fewer sampled rows of one group may be chance.
 _MIN_EVIDENCE = 16
+# Only the hottest join keys are salted. The others are joined whole, without a salt.
 _MAX_HOT_KEYS = 256
 _MAX_SALTS = 4096
 
@@ -90,11 +94,14 @@ def salted(rows: DataFrame, key: str, side: str, hot_keys: Mapping[int, HotKey])
 
 
 def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
-    """About ``_SAMPLE_ROWS`` random rows, or None if Spark's size estimate says that one task could take all."""
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    """A bounded number of random rows, or None if Spark's size estimate says that there is nothing to split."""
+    settings = rows.sparkSession.conf
+    rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     estimated_rows = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) / _BYTES_PER_ROW
-    if estimated_rows <= rows_per_task:
+    if estimated_rows <= _MIN_TASKS * rows_per_task:
         return None
-    fraction = min(1.0, _SAMPLE_ROWS / estimated_rows)
-    drawn = rows.sample(fraction, seed=0).select(*columns).orderBy(F.rand(1)).limit(_MAX_SAMPLE_ROWS)
+    wanted = min(_SAMPLE_ROWS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_SAMPLE_ROWS)
+    fraction = min(1.0, wanted / estimated_rows)
+    # Copies compress so well that the estimate can be far too low, which the limit guards against.
+    drawn = rows.sample(fraction, seed=0).select(*columns).orderBy(F.rand(1)).limit(4 * wanted)
     return _Sample(drawn.toArrow().to_pandas(), fraction, rows_per_task)

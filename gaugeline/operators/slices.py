@@ -1,12 +1,11 @@
-"""Ordered work on series of any size.
+"""Time slices, which let ordered work on one series run in many tasks.
 
-A window over a whole series would send a hot machine's readings through one task. These operators
-cut each series into time slices, work on the slices in parallel, and bring together only the row or
-two per slice that touch its edges. Rows that must meet are given the same *lane*: null for the edge
-rows of a series, and the slice itself for rows that are already settled.
+A window over a whole series would send a hot machine's readings through one task. The operators
+partition their windows by series and ``slice`` instead. Slices follow each other in the order of
+their numbers, and no result depends on where they are cut.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,9 +16,6 @@ from gaugeline.operators.skew import copy_salt, cuts_passed, find_cuts
 SLICE_SETTING = "spark.gaugeline.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 600
 
-# An aggregate that can be applied to its own partial results (min, max, sum), and what it is taken of.
-Measure = tuple[Callable[[Column | str], Column], Column | str]
-
 
 def slice_seconds(rows: DataFrame) -> int:
     """The session's slice length. It affects how work is spread, never a result."""
@@ -68,124 +64,3 @@ def sliced_with_margins(rows: DataFrame, look_back: int = 0, look_ahead: int = 0
     ts = F.col("ts")
     slices = F.sequence(floor_to(ts - look_ahead, width), floor_to(ts + look_back, width), F.lit(width))
     return rows.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == floor_to(ts, width))
-
-
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ties: Sequence[str] = (),
-    opening: Sequence[str] = (),
-    measures: Mapping[str, Measure] | None = None,
-    distinct: Sequence[str] = (),
-    wanted: Column | None = None,
-) -> DataFrame:
-    """Condense each series, ordered by ``ts`` and ``ties``, into maximal runs of one non-null ``value``.
-
-    A run has ``start_ts``, ``end_ts``, ``row_count``, the ``previous`` run's value and the ``next_ts``
-    at which the following run starts. It also has the ``opening`` columns of its first row, the
-    ``measures``, and ``distinct_<name>`` for the ordering columns named in ``distinct``.
-    ``wanted`` filters the runs, as early as it can.
-    """
-    wanted = F.lit(True) if wanted is None else wanted
-    opens = ~F.col(value).eqNullSafe(F.col("previous"))
-    measures = {
-        "start_ts": (F.min, "ts"),
-        "end_ts": (F.max, "ts"),
-        "row_count": (F.sum, F.lit(1)),
-        **(measures or {}),
-    }
-    for name in distinct:
-        measures[f"distinct_{name}"] = F.sum, (opens | (F.col(name) != F.col(f"previous_{name}"))).cast("int")
-        measures[f"first_{name}"] = F.max, F.when(F.col("previous").isNull(), F.col(name))
-        measures[f"last_{name}"] = F.max, F.when(F.col("next_ts").isNull(), F.col(name))
-
-    def merge(pieces: DataFrame, group: str, order: WindowSpec, totals: list[Column]) -> DataFrame:
-        return (
-            pieces.withColumn("run_no", F.sum(opens.cast("int")).over(so_far(order)))
-            .groupBy(group, *keys, "run_no", value)
-            .agg(
-                *totals,
-                *(F.max(F.when(opens, F.col(name))).alias(name) for name in ("previous", *opening)),
-                F.when(F.bool_and(F.col("next_ts").isNotNull()), F.max("next_ts")).alias("next_ts"),
-            )
-        )
-
-    in_slice = per_slice(keys).orderBy("ts", *ties)
-    linked = sliced_in_order(rows, keys, ties).select(
-        "*",
-        F.lag(value).over(in_slice).alias("previous"),
-        F.lead("ts").over(in_slice).alias("next_ts"),
-        *(F.lag(name).over(in_slice).alias(f"previous_{name}") for name in distinct),
-    )
-    pieces = merge(linked, "slice", in_slice, [total(of).alias(name) for name, (total, of) in measures.items()])
-
-    settled = F.col("previous").isNotNull() & F.col("next_ts").isNotNull()
-    in_lane = Window.partitionBy("lane", *keys).orderBy("slice", "run_no")
-    across_edges = {
-        "previous": F.coalesce("previous", F.lag(value).over(in_lane)),
-        "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(in_lane)),
-    }
-    for name in distinct:
-        goes_on = F.col(value) == F.lag(value).over(in_lane)
-        counted_twice = goes_on & (F.col(f"first_{name}") == F.lag(f"last_{name}").over(in_lane))
-        across_edges[f"distinct_{name}"] = F.col(f"distinct_{name}") - F.when(counted_twice, 1).otherwise(0)
-    stitched = (
-        pieces.where(wanted | ~settled).withColumn("lane", F.when(settled, F.col("slice"))).withColumns(across_edges)
-    )
-    totals = [total(name).alias(name) for name, (total, _) in measures.items()]
-    return merge(stitched, "lane", in_lane, totals).where(wanted)
-
-
-def gaps(spans: DataFrame, keys: Sequence[str], longer_than: int, carry: Sequence[str] = ()) -> DataFrame:
-    """The spans after which a series has a gap, and each series' last span.
-
-    ``spans`` have a ``slice`` and run from ``start`` to ``end`` without overlapping. The result adds
-    ``next``, a struct of the following span's ``start`` and ``carry`` columns, null after the last.
-    """
-    following = F.lead(F.struct("start", *carry))
-    before_gap = F.col("next").isNull() | (F.col("next.start") - F.col("end") > longer_than)
-    in_slice = per_slice(keys).orderBy("start")
-    in_lane = Window.partitionBy("lane", *keys).orderBy("start")
-    return (
-        spans.withColumns({"next": following.over(in_slice), "first": F.row_number().over(in_slice) == 1})
-        .where(F.col("first") | before_gap)
-        .withColumn("lane", F.when(~F.col("first") & F.col("next").isNotNull(), F.col("slice")))
-        .withColumn("next", F.coalesce("next", following.over(in_lane)))
-        .where(before_gap)
-        .drop("first", "lane", "slice")
-    )
-
-
-def with_extremes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    greatest_before: Mapping[str, Column],
-    least_after: Mapping[str, Column] | None = None,
-    cuts: Sequence[tuple[int]] = (),
-) -> DataFrame:
-    """Add running maxima over the strictly earlier rows of a series, and minima over the strictly later.
-
-    ``rows`` have non-null ``keys`` and a ``slice`` that rises with the integer ``position``. Each
-    position in ``cuts`` gets a slice of its own; its rows ignore each other and may go to any task.
-    """
-    shard = []
-    if cuts:
-        passed = cuts_passed([(at + side,) for (at,) in cuts for side in (0, 1)], [position])
-        rows, shard = rows.withColumn("passed", passed), ["shard"]
-        rows = rows.withColumns(
-            {"slice": F.col("slice") + F.col("passed"), "shard": F.when(F.col("passed") % 2 == 1, copy_salt())}
-        )
-    scans = {name: (of, F.max, F.greatest, F.asc) for name, of in greatest_before.items()}
-    scans |= {name: (of, F.min, F.least, F.desc) for name, of in (least_after or {}).items()}
-    totals, outside, inside, overall = [], {}, {}, {}
-    for name, (of, extreme, either, direction) in scans.items():
-        slices = Window.partitionBy(*keys).orderBy(direction("slice"))
-        positions = per_slice([*keys, *shard]).orderBy(direction(position))
-        totals.append(extreme(of).alias(f"{name}_outside"))
-        outside[f"{name}_outside"] = extreme(f"{name}_outside").over(slices.rowsBetween(Window.unboundedPreceding, -1))
-        inside[name] = extreme(of).over(positions.rangeBetween(Window.unboundedPreceding, -1))
-        overall[name] = either(name, f"{name}_outside")
-    carried = rows.groupBy("slice", *keys).agg(*totals).withColumns(outside)
-    return rows.withColumns(inside).join(carried, ["slice", *keys]).withColumns(overall)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import floor_to
 from gaugeline.functions.frames import frame_fault, frame_schema_no
 from gaugeline.functions.lookup import lookup
-from gaugeline.operators.slices import gaps
+from gaugeline.operators.runs import gaps
 from gaugeline.sources.registry import SchemaRegistry
 
 PARTITION = ("topic", "partition_no")

@@ -11,7 +11,7 @@ from gaugeline.functions.levels import NORMAL, severity
 from gaugeline.model import SERIES
 from gaugeline.operators.events import is_monitored, level_of
 from gaugeline.operators.readings import measured
-from gaugeline.operators.slices import gaps, runs
+from gaugeline.operators.runs import gaps, runs
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.stored import AppendTable, SnapshotTable
 from gaugeline.streaming.runner import MicroBatch, Run

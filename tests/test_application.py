@@ -7,7 +7,7 @@ import pytest
 from gaugeline import cli
 from gaugeline.config import load_config
 from gaugeline.operators.messages import EVENT, decode
-from gaugeline.plans.alarms_sql import DAILY_LEVELS
+from gaugeline.plans.joins_sql import JOINED_WITHIN_THREE_MINUTES
 from gaugeline.sources.topics import FolderTopics
 from tests.support import assert_matches_sql, tuples
 from tests.wire import REGISTRY
@@ -89,6 +89,7 @@ def test_train_keeps_the_model_in_service_unless_it_is_beaten(spark, odd_dir, tm
 
 def test_list_and_query(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
-    assert "level_counts" in capsys.readouterr().out
-    assert cli.main(["query", "level_counts", odd_dir, "--output", str(tmp_path / "levels")]) == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "levels")), DAILY_LEVELS, odd_dir)
+    assert "sensor_key_join" in capsys.readouterr().out
+    output = str(tmp_path / "joined")
+    assert cli.main(["query", "sensor_key_join", odd_dir, "--set", "within=180", "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), JOINED_WITHIN_THREE_MINUTES, odd_dir)

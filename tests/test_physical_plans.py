@@ -37,6 +37,11 @@ def test_the_enabled_types_reach_the_scan(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(sensor_type", plan_of(alarms.level_counts(spark, sample_dir)))
 
 
+def test_lateness_per_type_and_per_series_share_one_shuffle_of_the_readings(spark, sample_dir, plan_of):
+    plan = plan_of(health.lateness_sweep(spark, sample_dir))
+    assert len(re.findall(r"Exchange\nInput .*arrival#", plan)) == 1 and "Join" not in plan
+
+
 def test_records_are_decoded_once_and_not_shuffled(spark, sample_dir, plan_of):
     steps = operators(plan_of(readable_records(read_table(spark, sample_dir, "topic_records"), REGISTRY)))
     assert steps.count("ArrowEvalPython") == 1 and "Exchange" not in steps
