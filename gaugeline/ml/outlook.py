@@ -8,8 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import HOUR, MINUTE
@@ -19,46 +18,45 @@ from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.events import level_of
 from gaugeline.operators.readings import machine_minutes, of_type
 from gaugeline.operators.slices import per_slice, sliced_with_margins
+from gaugeline.operators.statistics import fitted_plane
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import materialize
 
-_MIN_EXAMPLES = 200
+_MIN_EXAMPLES = 50
 
 
 def forecast_means(readings: DataFrame, train_before: int, horizon: int = 10 * MINUTE) -> DataFrame:
     """Forecast each series' minute mean ``horizon`` seconds ahead, for the minutes from ``train_before`` on.
 
-    Excursions fade, so per sensor type a linear model learns the coming change from its level and
-    from how far each of the machine's sensors is off its last hour. Without enough history to learn
-    from, the forecast is no change.
+    Excursions fade, so per sensor type a linear model learns the coming change from the current mean
+    and from how far that is off the last hour's. Without enough history, the forecast is no change.
     """
     outcomes = {f"{name}_later": F.max(name).over(_between(horizon, horizon)) for name in MAIN_TYPES}
     minutes = materialize(_with_history(machine_minutes(readings), horizon, outcomes), "forecast-minutes")
 
     def case(name: str) -> Column:
-        # Each type has its own block of the feature vector, so one fit is four independent regressions.
-        own = [F.lit(1.0), F.col(name), *(F.zeroifnull(F.col(other) - F.col(f"{other}_usual")) for other in MAIN_TYPES)]
-        blocks = [feature if block == name else F.lit(0.0) for block in MAIN_TYPES for feature in own]
         return F.struct(
             F.lit(name).alias("sensor_type"),
             F.col(name).alias("current_mean"),
             F.col(f"{name}_later").alias("actual_mean"),
-            F.array(*blocks).alias("features"),
+            (F.col(name) - F.col(f"{name}_usual")).alias("excursion"),
         )
 
-    cases = (
-        minutes.select("label", "minute_start", F.inline(F.array(*map(case, MAIN_TYPES))))
-        .dropna(subset=["current_mean", "actual_mean"])
-        .withColumns({"features": array_to_vector(F.col("features")), "change": F.expr("actual_mean - current_mean")})
-    )
+    cases = minutes.select("label", "minute_start", F.inline(F.array(*map(case, MAIN_TYPES)))).dropna()
     known, scored = _split(cases, train_before, horizon)
-    change = F.lit(0.0)
-    if known.where("change != 0").limit(_MIN_EXAMPLES).count() == _MIN_EXAMPLES:
-        regression = LinearRegression(labelCol="change", fitIntercept=False, solver="normal", regParam=1e-6)
-        scored, change = regression.fit(known).transform(scored), F.col("prediction")
+    models = (
+        known.withColumn("change", F.expr("actual_mean - current_mean"))
+        .groupBy("sensor_type")
+        .agg(F.count("*").alias("examples"), *fitted_plane("change", "current_mean", "excursion"))
+        .where(F.col("examples") >= _MIN_EXAMPLES)
+    )
+    change = F.zeroifnull(F.expr("intercept + current_mean_slope * current_mean + excursion_slope * excursion"))
     low, high = map(F.lit, PLAUSIBLE_RANGE)
     forecast = F.greatest(low, F.least(high, F.col("current_mean") + change))
-    return scored.select(*SERIES, "minute_start", "current_mean", "actual_mean", forecast.alias("forecast"))
+    # There is at most one model per main type.
+    return scored.join(F.broadcast(models), "sensor_type", "left").select(
+        *SERIES, "minute_start", "current_mean", "actual_mean", forecast.alias("forecast")
+    )
 
 
 def critical_risk(
@@ -106,7 +104,13 @@ def _between(start: int, end: int) -> WindowSpec:
 
 def _with_history(minutes: DataFrame, horizon: int, more: Mapping[str, Column]) -> DataFrame:
     """Add each sensor's mean over the last hour, and ``more`` columns that look up to ``horizon`` ahead."""
-    usual = {f"{name}_usual": F.avg(name).over(_between(-HOUR, 0)) for name in MAIN_TYPES}
+    until_now, before_the_hour = (_between(Window.unboundedPreceding, end) for end in (0, -HOUR - 1))
+
+    def last_hour(total: Column) -> Column:
+        # Spark adds up a sliding frame anew for every row, but a growing one only once.
+        return total.over(until_now) - F.zeroifnull(total.over(before_the_hour))
+
+    usual = {f"{name}_usual": F.try_divide(last_hour(F.sum(name)), last_hour(F.count(name))) for name in MAIN_TYPES}
     return (
         sliced_with_margins(minutes.withColumn("ts", F.col("minute_start")), HOUR, horizon)
         .withColumns({**usual, **more})

@@ -10,13 +10,10 @@ from gaugeline.functions.values import is_finite
 from gaugeline.operators.extremes import Extreme, with_extremes
 from gaugeline.operators.readings import labelled, machine_minutes
 from gaugeline.operators.slices import sliced
-from gaugeline.operators.statistics import MIN_DEVIATION
+from gaugeline.operators.statistics import fitted_plane
 
 PAIR_SECONDS = 30
 
-# Predictors that move together more closely than this squared correlation cannot be told apart.
-MAX_COLLINEARITY = 0.9999
-
 # Takes the inlet and the outlet gas structs and gives the efficiency.
 Formula = Callable[[Column, Column], Column]
 
@@ -131,30 +128,15 @@ def unmatched_samples(inlet: DataFrame, outlet: DataFrame, within: int = PAIR_SE
 
 
 def fit_conditions(inlet: DataFrame, outlet: DataFrame, readings: DataFrame, min_minutes: int = 10) -> DataFrame:
-    """Per reactor, the least-squares plane of its minutely efficiency over pressure and temperature.
-
-    With two predictors the normal equations have a closed form, so all reactors are fitted in one
-    aggregation. The coefficients are null where the predictors do not determine them.
-    """
-    efficiency = efficiency_by_period(inlet, outlet, MINUTE).select(
-        "label", F.col("period_start").alias("minute_start"), F.col("mean_efficiency").alias("efficiency")
-    )
-    conditions = machine_minutes(readings, ("pressure", "temperature"))
-    minutes = efficiency.join(conditions, ["label", "minute_start"]).dropna()
-    pp, tt, pt = F.var_pop("pressure"), F.var_pop("temperature"), F.covar_pop("pressure", "temperature")
-    pe, te = F.covar_pop("pressure", "efficiency"), F.covar_pop("temperature", "efficiency")
-    determined = (F.sqrt(F.least(pp, tt)) >= MIN_DEVIATION) & (pt * pt <= MAX_COLLINEARITY * pp * tt)
-    determinant = F.when(determined, pp * tt - pt * pt)
-    pressure_slope, temperature_slope = (pe * tt - te * pt) / determinant, (te * pp - pe * pt) / determinant
-    intercept = F.avg("efficiency") - pressure_slope * F.avg("pressure") - temperature_slope * F.avg("temperature")
+    """Per reactor, the least-squares plane of its minutely efficiency over pressure and temperature."""
+    conditions = ("pressure", "temperature")
     return (
-        minutes.groupBy("label")
-        .agg(
-            F.count("*").alias("minute_count"),
-            intercept.alias("intercept"),
-            pressure_slope.alias("pressure_slope"),
-            temperature_slope.alias("temperature_slope"),
-        )
+        efficiency_by_period(inlet, outlet, MINUTE)
+        .selectExpr("label", "period_start AS minute_start", "mean_efficiency")
+        .join(machine_minutes(readings, conditions), ["label", "minute_start"])
+        .dropna()
+        .groupBy("label")
+        .agg(F.count("*").alias("minute_count"), *fitted_plane("mean_efficiency", *conditions))
         .where(F.col("minute_count") >= min_minutes)
     )
 

@@ -12,6 +12,8 @@ from gaugeline.operators.readings import machine_minutes, measured
 
 # Below this standard deviation a quantity counts as constant.
 MIN_DEVIATION = 1e-6
+# Predictors that move together more closely than this squared correlation cannot be told apart.
+MAX_COLLINEARITY = 0.9999
 
 THRESHOLD_QUANTILES = {"threshold": 0.9, "warning_threshold": 0.95, "critical_threshold": 0.99}
 
@@ -39,6 +41,20 @@ def deviation(value: str) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 
+def fitted_plane(outcome: str, a: str, b: str) -> list[Column]:
+    """The ``intercept``, ``<a>_slope`` and ``<b>_slope`` of a least-squares fit, null where they are undetermined.
+
+    With two predictors the normal equations have a closed form, so one aggregation fits all groups.
+    """
+    aa, bb, ab = F.var_pop(a), F.var_pop(b), F.covar_pop(a, b)
+    ay, by = F.covar_pop(a, outcome), F.covar_pop(b, outcome)
+    determined = (F.sqrt(F.least(aa, bb)) >= MIN_DEVIATION) & (ab * ab <= MAX_COLLINEARITY * aa * bb)
+    determinant = F.when(determined, aa * bb - ab * ab)
+    a_slope, b_slope = (ay * bb - by * ab) / determinant, (by * aa - ay * ab) / determinant
+    intercept = F.avg(outcome) - a_slope * F.avg(a) - b_slope * F.avg(b)
+    return [intercept.alias("intercept"), a_slope.alias(f"{a}_slope"), b_slope.alias(f"{b}_slope")]
+
+
 def quantiles(value: str, fractions: Mapping[str, float], rank_error: float) -> list[Column]:
     """Named approximate quantiles. They share one mergeable sketch, and each is one of the group's values."""
     sketch = F.percentile_approx(value, list(fractions.values()), round(1 / rank_error))
