@@ -16,6 +16,7 @@ from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.cycles import is_complete
 
 INPUTS = ("equipment_type", *MAIN_TYPES)
+MAX_STATUSES = 1000
 
 # Machines of one kind ("fan" in "fan-102") run at similar levels. The kind is hashed, not indexed, so
 # the model stays the same size however many machines there are, and scores those it has never seen.
@@ -62,9 +63,11 @@ def examples_from(usable: DataFrame) -> Examples:
     A forest draws its random numbers along each partition. Placing and ordering the rows by their id
     makes the model the same whatever the layout of the files, and after a lost task too.
     """
-    counts = dict(usable.groupBy("found_status").count().collect())
+    counts = dict(usable.groupBy("found_status").count().take(MAX_STATUSES + 1))
     if not counts:
         raise ValueError("there is no usable inspection to learn from")
+    if len(counts) > MAX_STATUSES:
+        raise ValueError(f"the inspections have more than {MAX_STATUSES} different statuses")
     statuses, row_count = sorted(counts), sum(counts.values())
     cores = usable.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, row_count // _MIN_EXAMPLES_PER_TASK), math.ceil(row_count / _MAX_EXAMPLES_PER_TASK))

@@ -9,7 +9,7 @@ from gaugeline.functions.clock import MINUTE, floor_to
 from gaugeline.functions.values import is_finite
 from gaugeline.operators.extremes import Extreme, with_extremes
 from gaugeline.operators.readings import labelled, machine_minutes
-from gaugeline.operators.slices import sliced
+from gaugeline.operators.slices import sliced, with_buckets
 from gaugeline.operators.statistics import fitted_plane
 
 PAIR_SECONDS = 30
@@ -39,10 +39,9 @@ def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, condition: Col
     The join key includes a time bucket, so a busy reactor is spread over tasks and a row is compared
     only with the two buckets that it can reach. Batches and streams both work.
     """
-    width, ts = max(2 * within, 1), F.col("ts")
-    reached = F.sequence(floor_to(ts - within, width), floor_to(ts + within, width), F.lit(width))
-    before = labelled(inlet).withColumn("bucket", F.explode(reached)).alias("inlet")
-    after = labelled(outlet).withColumn("bucket", floor_to(ts, width)).alias("outlet")
+    width = max(2 * within, 1)
+    before = with_buckets(labelled(inlet), within, width).alias("inlet")
+    after = labelled(outlet).withColumn("bucket", floor_to("ts", width)).alias("outlet")
     same_bucket = F.expr("inlet.label = outlet.label AND inlet.bucket = outlet.bucket")
     near = same_bucket & (F.expr("abs(inlet.ts - outlet.ts)") <= within)
     return before.join(after, near if condition is None else near & condition)

@@ -70,27 +70,28 @@ def cuts_passed(cuts: Sequence[tuple[int, ...]], order: Sequence[str]) -> Column
     )
 
 
-def find_hot_keys(rows: DataFrame, key: str, side: str) -> dict[int, HotKey]:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], side: str) -> dict[int, HotKey]:
     """By their hash, the keys whose sides would join to more rows than one task should produce."""
-    sample = _draw(rows, F.xxhash64(key).alias("key"), side)
+    sample = _draw(rows, F.xxhash64(*key).alias("key"), side)
     if sample is None:
         return {}
-    counts = sample.rows.value_counts().unstack(side, fill_value=0)
-    counts = counts[counts.max(axis=1) >= min(_MIN_EVIDENCE, sample.rows_per_task)]
-    tasks = (counts / sample.fraction).clip(lower=1).prod(axis=1) / sample.rows_per_task
-    return {
-        int(key_hash): HotKey(counts.loc[key_hash].idxmax(), min(math.ceil(needed), _MAX_SALTS))
-        for key_hash, needed in tasks[tasks > 1].nlargest(_MAX_HOT_KEYS).items()
-    }
+    sampled = sample.rows.value_counts().unstack(side, fill_value=0)
+    sizes = sampled[sampled.max(axis=1) >= min(_MIN_EVIDENCE, sample.rows_per_task)] / sample.fraction
+    tasks = sizes.clip(lower=1).prod(axis=1) / sample.rows_per_task
+    hot_keys = {}
+    for key_hash, needed in tasks[tasks > 1].nlargest(_MAX_HOT_KEYS).items():
+        sides = sizes.loc[key_hash]
+        hot_keys[int(key_hash)] = HotKey(sides.idxmax(), math.ceil(min(needed, sides.max(), _MAX_SALTS)))
+    return hot_keys
 
 
-def salted(rows: DataFrame, key: str, side: str, hot_keys: Mapping[int, HotKey]) -> DataFrame:
+def salted(rows: DataFrame, key: Sequence[str], side: str, hot_keys: Mapping[int, HotKey]) -> DataFrame:
     """Add a ``salt`` to join on beside the key. Every combination of sides then meets under exactly one."""
-    key_hash = F.xxhash64(key)
-    salts = F.coalesce(lookup(key_hash, {known: hot.salts for known, hot in hot_keys.items()}, "int"), F.lit(1))
-    largest_side = lookup(key_hash, {known: hot.largest_side for known, hot in hot_keys.items()}, "string")
-    dealt, every = F.array(F.pmod(F.hash(*rows.columns, copy_salt()), salts)), F.sequence(F.lit(0), salts - 1)
-    return rows.withColumn("salt", F.explode(F.when(F.col(side) == largest_side, dealt).otherwise(every)))
+    plans = {key_hash: hot._asdict() for key_hash, hot in hot_keys.items()}
+    hot = lookup(F.xxhash64(*key), plans, "struct<largest_side string, salts int>")
+    dealt = F.array(F.pmod(F.hash(*rows.columns) + copy_salt(), hot.salts))
+    every = F.sequence(F.lit(0), F.zeroifnull(hot.salts - 1))
+    return rows.withColumn("salt", F.explode(F.when(F.col(side) == hot.largest_side, dealt).otherwise(every)))
 
 
 def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:

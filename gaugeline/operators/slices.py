@@ -61,6 +61,15 @@ def sliced_with_margins(rows: DataFrame, look_back: int = 0, look_ahead: int = 0
     Rows near an edge are copied into the neighbouring slice, where ``own`` is false.
     """
     width = max(slice_seconds(rows), 10 * (look_back + look_ahead))
+    copied = rows.withColumn("slice", F.explode(_reached(look_ahead, look_back, width)))
+    return copied.withColumn("own", F.col("slice") == floor_to("ts", width))
+
+
+def with_buckets(rows: DataFrame, reach: Column | int, width: int) -> DataFrame:
+    """Repeat each row for every time ``bucket`` within ``reach`` seconds, to join nearby rows by equality."""
+    return rows.withColumn("bucket", F.explode(_reached(reach, reach, width)))
+
+
+def _reached(before: Column | int, after: Column | int, width: int) -> Column:
     ts = F.col("ts")
-    slices = F.sequence(floor_to(ts - look_ahead, width), floor_to(ts + look_back, width), F.lit(width))
-    return rows.withColumn("slice", F.explode(slices)).withColumn("own", F.col("slice") == floor_to(ts, width))
+    return F.sequence(floor_to(ts - before, width), floor_to(ts + after, width), F.lit(width))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import floor_to
-from gaugeline.functions.frames import frame_fault, frame_schema_no
+from gaugeline.functions.frames import HEADER_BYTES, frame_fault, frame_schema_no
 from gaugeline.functions.lookup import lookup
 from gaugeline.operators.runs import gaps
 from gaugeline.sources.registry import SchemaRegistry
@@ -44,12 +44,13 @@ def schema_usage(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     newest = F.col("schema_no").isin([version.schema_no for version in registry.newest().values()])
     return (
         records.where(frame_fault("record_value").isNull())
-        .groupBy("topic", frame_schema_no("record_value").alias("schema_no"))
+        .groupBy("topic", F.substring("record_value", 1, HEADER_BYTES).alias("header"))
         .agg(
             F.count("*").alias("record_count"),
             F.sum(F.length("record_value")).alias("total_bytes"),
             F.unix_millis(F.max("broker_time")).alias("last_seen_ms"),
         )
+        .withColumn("schema_no", frame_schema_no("header"))
         .select(
             "topic",
             "schema_no",

@@ -63,13 +63,24 @@ def test_a_hot_group_is_one_whole_episode_with_evenly_spaced_events(session, kin
 
 def test_a_hot_join_key_is_salted_and_loses_no_cycle(session):
     readings = with_hot_group(session, "copies")
-    hot_keys = find_hot_keys(readings, "record_key", "sensor_type")
+    hot_keys = find_hot_keys(readings, ["record_key"], "sensor_type")
     assert [hot.largest_side for hot in hot_keys.values()] == ["pressure"]
-    spread = salted(readings, "record_key", "sensor_type", hot_keys)
+    spread = salted(readings, ["record_key"], "sensor_type", hot_keys)
     assert largest_group(spread, "record_key", "salt") <= 3 * ROWS_PER_TASK
     assert join_cycles(readings).count() == (ROWS - HOT_ROWS) // len(MAIN_TYPES) + HOT_ROWS
 
 
+def test_a_key_that_is_reused_for_months_is_not_paired_with_all_its_readings(spark):
+    readings = spark.range(400_000).selectExpr(
+        f"array{MAIN_TYPES}[int(id % 4)] AS sensor_type",
+        "'always the same' AS record_key",
+        "'pump' AS label",
+        "id div 4 * 250 + id % 4 * 20 AS ts",
+        "1d AS val",
+    )
+    assert join_cycles(readings, within=180).count() == 100_000
+
+
 def test_repeated_keys_multiply_under_salts_too(splitting_spark):
     keys = {"pressure": "aaaaab-", "temperature": "aab-", "humidity": "ab-", "vibration": "aaaaaac-"}
     readings = [
