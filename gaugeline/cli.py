@@ -34,6 +34,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugeline", description="Plant sensor telemetry on Spark.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, without spark-submit")
+    parser.add_argument("--cores", type=int, help="without spark-submit: how many cores to use instead of all")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -81,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(arguments: argparse.Namespace) -> None:
     """Run all enabled streaming jobs."""
     config = load_config(arguments.config)
-    application = Application(build_session(arguments.local), config)
+    application = Application(build_session(arguments.cores), config)
     application.run()
     if config.kafka is None:
         application.report().orderBy("out_topic").show(1000, truncate=False)
@@ -90,12 +91,12 @@ def _run(arguments: argparse.Namespace) -> None:
 def _check(arguments: argparse.Namespace) -> None:
     """Check the settings, schemas and model, and name the jobs that would run."""
     config = load_config(arguments.config)
-    print("jobs:", ", ".join(Application(build_session(arguments.local), config).jobs) or "none")
+    print("jobs:", ", ".join(Application(build_session(arguments.cores), config).jobs) or "none")
 
 
 def _train(arguments: argparse.Namespace) -> None:
     """Train the state model, and put it in service if it is the first or beats the current one."""
-    spark, day = build_session(arguments.local), arguments.held_out_from
+    spark, day = build_session(arguments.cores), arguments.held_out_from
     training, held_out = split_at(usable_inspections(spark, arguments.data_dir), midnight(day.year, day.month, day.day))
     trial = ModelShelf(spark, arguments.model_path).retrain(training, held_out)
     print(f"the new model's accuracy is {trial.new_accuracy:.3f}; version {trial.version} is in service")
@@ -110,7 +111,7 @@ def _list(arguments: argparse.Namespace) -> None:
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query over the tables in a folder."""
     parameters = {name: value for assignment in arguments.set for name, value in assignment.items()}
-    result = available_queries()[arguments.name](build_session(arguments.local), arguments.data_dir, **parameters)
+    result = available_queries()[arguments.name](build_session(arguments.cores), arguments.data_dir, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

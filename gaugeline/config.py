@@ -4,14 +4,16 @@ Each section of the file is one dataclass below, and each key one of its fields.
 """
 
 import tomllib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from gaugeline.model import ConfigError
+from gaugeline.model import MAIN_TYPES, ConfigError
 from gaugeline.sources.settings import DEFAULT_COOLDOWN_MS, EventSetting, MeanSetting
 
+_NEVER_ZERO = ("mean.window_seconds", "mean.step_seconds", "equipment.lateness_seconds", "archive.part_seconds")
+
 
 @dataclass(frozen=True)
 class KafkaConfig:
@@ -71,6 +73,15 @@ class ReactionConfig:
     debug_enabled: bool = False
 
 
+@dataclass(frozen=True)
+class ArchiveConfig:
+    """``part_seconds`` is the time that one partition covers. It must stay the same for the life of the archive."""
+
+    enabled: bool = False
+    topics: Sequence[str] = MAIN_TYPES
+    part_seconds: int = 86_400
+
+
 @dataclass(frozen=True)
 class RetrainingConfig:
     """New models go to ``equipment.model_path``. The newest ``held_out_share`` of the inspections judges them."""
@@ -97,6 +108,7 @@ class AppConfig:
     events: EventsConfig = EventsConfig()
     equipment: EquipmentConfig = EquipmentConfig()
     reaction: ReactionConfig = ReactionConfig()
+    archive: ArchiveConfig = ArchiveConfig()
     retraining: RetrainingConfig = RetrainingConfig()
 
     def problems(self) -> Iterator[str]:
@@ -105,8 +117,8 @@ class AppConfig:
             for name, value in vars(section).items():
                 if name.endswith("_seconds") and value is not None and value < 0:
                     yield f"{prefix}{name} is negative"
-        if 0 in (self.mean.window_seconds, self.mean.step_seconds, self.equipment.lateness_seconds):
-            yield "mean.window_seconds, mean.step_seconds and equipment.lateness_seconds must not be zero"
+                if prefix + name in _NEVER_ZERO and value == 0:
+                    yield f"{prefix}{name} is zero"
         if not 0 < self.retraining.held_out_share < 1:
             yield "retraining.held_out_share must lie between 0 and 1"
         if (self.equipment.enabled or self.retraining.enabled) and not self.equipment.model_path:

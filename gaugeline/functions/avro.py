@@ -143,7 +143,7 @@ def _decode(payloads, layout, types):
     columns = [pa.array(reader.intact)]
     for name, column_type in types.items():
         values, present = found.get(name, (pa.nulls(len(payloads), column_type), False))
-        columns.append(pc.if_else(present & reader.intact, values, None).cast(column_type))
+        columns.append(pc.if_else(present & reader.intact, values, None).cast(column_type, safe=False))
     return pa.StructArray.from_arrays(columns, ["complete", *types])
 
 

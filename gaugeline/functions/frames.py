@@ -26,6 +26,7 @@ def frame_schema_no(value: Column | str) -> Column:
 
 
 def frame_payload(value: Column | str) -> Column:
+    """Everything after the header."""
     return F.substr(value, F.lit(HEADER_BYTES + 1))
 
 

@@ -12,18 +12,22 @@ PLAUSIBLE_RANGE = (0.0, 1000.0)
 
 
 def as_column(column: Column | str) -> Column:
+    """A column, given as itself or by name."""
     return F.col(column) if isinstance(column, str) else column
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of any number of conditions."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of any number of conditions."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def sum_of(terms: Iterable[Column]) -> Column:
+    """The sum of any number of terms within a row."""
     return reduce(operator.add, terms, F.lit(0))
 
 
@@ -33,6 +37,7 @@ def is_finite(value: Column | str) -> Column:
 
 
 def is_plausible(value: Column | str) -> Column:
+    """Whether a main sensor could really have measured the value."""
     low, high = PLAUSIBLE_RANGE
     value = as_column(value)
     return (value > low) & (value < high)

@@ -12,6 +12,8 @@ from gaugeline.sources.folders import Folder
 
 
 class SavedModel(NamedTuple):
+    """A model from the shelf, with its number there."""
+
     version: int
     pipeline: PipelineModel
 

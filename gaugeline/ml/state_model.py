@@ -30,6 +30,8 @@ _MIN_EXAMPLES_PER_TASK, _MAX_EXAMPLES_PER_TASK = 10_000, 2_000_000
 
 
 class ForestSize(NamedTuple):
+    """Sizes sort by their trees first, then by their depth."""
+
     tree_count: int = 10
     max_depth: int = 8
 

@@ -26,6 +26,7 @@ def configured(settings: Sequence[EventSetting], name: str, data_type: str = "do
 
 
 def is_monitored(settings: Sequence[EventSetting]) -> Column:
+    """Whether a reading's sensor type is enabled, in a form that reaches the Parquet reader."""
     return F.col("sensor_type").isin(list(enabled(settings)))
 
 

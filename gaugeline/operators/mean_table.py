@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import epoch_day, utc_day
+from gaugeline.functions.clock import DAY, floor_to, utc_day
 from gaugeline.operators.means import (
     SUMS_SCHEMA,
     TWO_MINUTES,
@@ -19,17 +19,20 @@ from gaugeline.sources.tables import materialize
 
 
 class MeanTable:
-    """It stores sums and counts by day of the window, so a load adds to the days it touches and rereads nothing."""
+    """It stores sums and counts, so a load adds to the partitions that it touches and needs no earlier reading.
 
-    def __init__(self, spark: SparkSession, path: str, window: SlidingWindow = TWO_MINUTES):
+    A partition holds the windows of ``part_seconds``, which must stay the same for the life of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, window: SlidingWindow = TWO_MINUTES, part_seconds: int = DAY):
         self._table = MergeTable(spark, path, f"{SUMS_SCHEMA}, load_count int, last_load_day bigint")
-        self._window = window
+        self._window, self._part_seconds = window, part_seconds
 
     def load(self, readings: DataFrame) -> None:
         """Merge whole UTC dates of arrival, oldest first. A date that was loaded before is passed over."""
         dated = labelled(readings).withColumn("last_load_day", utc_day("received_at"))
         loads = materialize(window_sums(dated, self._window, by=["last_load_day"]), "mean-loads", "last_load_day")
-        loads = loads.withColumns({"load_count": F.lit(1), "part": epoch_day("window_end")})
+        loads = loads.withColumns({"load_count": F.lit(1), "part": floor_to("window_end", self._part_seconds)})
         for (day,) in sorted(loads.select("last_load_day").distinct().collect()):
             self._table.merge(day, loads.where(F.col("last_load_day") == day), _add_up)
 

@@ -9,14 +9,11 @@ from gaugeline.functions.avro import Layout, from_payload, to_payload
 from gaugeline.functions.frames import frame, frame_fault, frame_payload, frame_schema_no
 from gaugeline.functions.lookup import lookup
 from gaugeline.functions.values import as_column, utf8_text
-from gaugeline.sources.registry import SchemaRegistry, SchemaVersion
+from gaugeline.sources.registry import MessageFormat, SchemaRegistry, SchemaVersion
 
 RECORD_ID = ("topic", "partition_no", "offset_no")
 
-# A message format maps each field's path in the nested record to a column and its type.
-# "*" stands for the field that is named after the sensor type.
-MessageFormat = Mapping[str, tuple[str, str]]
-
+# The messages of the sensor topics and of each kind of output topic.
 READING: MessageFormat = {"timestamp": ("ts", "long"), "label": ("label", "string"), "data.*": ("val", "double")}
 MEAN: MessageFormat = {
     "data.label": ("label", "string"),
@@ -92,29 +89,43 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def decode_as_written(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
+def decode_as_written(records: DataFrame, registry: SchemaRegistry, *keep: str) -> DataFrame:
     """Decode every record under the version that its own header names, and say how that went."""
-    versions = {version.schema_no: version for version in registry.versions}
     framed = frame_fault("record_value").isNull()
     numbered = records.withColumn("schema_no", F.when(framed, frame_schema_no("record_value")))
-    known = lookup("schema_no", {no: version.topic for no, version in versions.items()}, "string") == F.col("topic")
-    version_no = lookup("schema_no", {no: version.version_no for no, version in versions.items()}, "int")
-    layout_no, layouts = _layouts("schema_no", versions, READING)
+    numbered = numbered.withColumn("version_no", named_version(registry))
+    layout_no, layouts = _layouts("schema_no", registry.by_number, READING)
     outcome = (
         F.when(F.col("schema_no").isNull(), "bad_frame")
         .when(F.col("complete").isNull(), "unknown_schema")
         .when(F.col("complete"), "ok")
         .otherwise("bad_payload")
     )
-    return _with_payload(numbered, F.when(known, layout_no), layouts, READING).select(
-        *RECORD_ID, outcome.alias("outcome"), F.when(known, version_no).alias("version_no"), "label", "ts", "val"
-    )
+    decoded = _with_payload(numbered, F.when(F.col("version_no").isNotNull(), layout_no), layouts, READING)
+    return decoded.select(*RECORD_ID, outcome.alias("outcome"), "version_no", "label", "ts", "val", *keep)
+
+
+def named_version(registry: SchemaRegistry) -> Column:
+    """The version that a row's ``schema_no`` stands for, or null if it is not registered for its ``topic``."""
+    versions = {no: {"topic": known.topic, "version_no": known.version_no} for no, known in registry.by_number.items()}
+    named = lookup("schema_no", versions, "struct<topic string, version_no int>")
+    return F.when(named.topic == F.col("topic"), named.version_no)
+
+
+def upgraded_records(quarantined: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """The quarantined records that their own schema version can read, framed anew under the newest.
+
+    Each keeps its key, and notes its former place as ``source_partition`` and ``source_offset``.
+    """
+    origin = {"partition_no": "source_partition", "offset_no": "source_offset"}
+    readable = decode_as_written(quarantined, registry, "record_key").where(F.col("outcome") == "ok")
+    return encode(readable.withColumnsRenamed(origin), registry.newest(), READING, "record_key", *origin.values())
 
 
 def message_stamps(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """The topic, schema number and timestamp field of published frames, whatever their kind of message."""
     stamps: MessageFormat = {"*timestamp": ("stamp", "long")}
-    layout_no, layouts = _layouts("schema_no", {version.schema_no: version for version in registry.versions}, stamps)
+    layout_no, layouts = _layouts("schema_no", registry.by_number, stamps)
     numbered = records.withColumn("schema_no", frame_schema_no("record_value"))
     return _with_payload(numbered, layout_no, layouts, stamps).select("topic", "schema_no", "stamp")
 
@@ -127,9 +138,11 @@ def encode_readings(readings: DataFrame, registry: SchemaRegistry) -> DataFrame:
 
 
 def _layouts(key: str, schemas: Mapping, message: MessageFormat) -> tuple[Column, list[Layout]]:
-    """The distinct layouts of the schemas, and which of them applies to a row. Most topics share one."""
-    columns = {path: column for path, (column, _) in message.items()}
-    by_key = {known: schema.layout(columns) for known, schema in schemas.items()}
+    """The distinct layouts of the schemas, and which of them applies to a row. Most topics share one.
+
+    The registry may hold schemas of other applications. One that is not supported counts as missing.
+    """
+    by_key = {known: schema.layout(message) for known, schema in schemas.items() if schema.is_supported}
     layouts = list(dict.fromkeys(by_key.values()))
     return lookup(key, {known: layouts.index(layout) for known, layout in by_key.items()}, "int"), layouts
 

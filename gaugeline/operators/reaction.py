@@ -30,6 +30,7 @@ def product(outlet_gas: Column) -> Column:
 
 
 def ammonia_yield(inlet_gas: Column, outlet_gas: Column) -> Column:
+    """The default efficiency: ammonia out per hydrogen and nitrogen in."""
     return product(outlet_gas) / feed(inlet_gas)
 
 

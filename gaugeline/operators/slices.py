@@ -48,10 +48,12 @@ def per_slice(keys: Sequence[str]) -> WindowSpec:
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from a partition's first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def throughout(window: WindowSpec) -> WindowSpec:
+    """The frame of a whole partition."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import floor_to
 from gaugeline.functions.frames import HEADER_BYTES, frame_fault, frame_schema_no
-from gaugeline.functions.lookup import lookup
+from gaugeline.operators.messages import named_version
 from gaugeline.operators.runs import gaps
 from gaugeline.sources.registry import SchemaRegistry
 
@@ -38,9 +38,7 @@ def missing_offsets(records: DataFrame, slice_offsets: int = 1 << 16) -> DataFra
 
 def schema_usage(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Which schema numbers the frames of each topic carry, and how those stand in the registry."""
-    versions = {version.schema_no: version for version in registry.versions}
-    known = lookup("schema_no", {no: version.topic for no, version in versions.items()}, "string") == F.col("topic")
-    version_no = lookup("schema_no", {no: version.version_no for no, version in versions.items()}, "int")
+    known = F.col("version_no").isNotNull()
     newest = F.col("schema_no").isin([version.schema_no for version in registry.newest().values()])
     return (
         records.where(frame_fault("record_value").isNull())
@@ -51,10 +49,11 @@ def schema_usage(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
             F.unix_millis(F.max("broker_time")).alias("last_seen_ms"),
         )
         .withColumn("schema_no", frame_schema_no("header"))
+        .withColumn("version_no", named_version(registry))
         .select(
             "topic",
             "schema_no",
-            F.when(known, version_no).alias("version_no"),
+            "version_no",
             F.when(known & newest, "newest").when(known, "outdated").otherwise("unregistered").alias("standing"),
             "record_count",
             "total_bytes",

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.clock import midnight
-from gaugeline.operators.messages import MessageFormat, decode
+from gaugeline.operators.messages import decode
 from gaugeline.sources.folders import new_run_folder
-from gaugeline.sources.registry import SchemaRegistry, read_registry
+from gaugeline.sources.registry import MessageFormat, SchemaRegistry, read_registry
 from gaugeline.sources.replay import deliveries
 from gaugeline.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from gaugeline.sources.topics import RECORD_SCHEMA, FolderTopics, publishing_batch

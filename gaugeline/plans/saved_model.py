@@ -13,6 +13,7 @@ INSPECTIONS_HELD_OUT_FROM = midnight(2025, 10, 1)
 
 
 def usable_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspections with a status and four finite values."""
     return state_model.split_usable(read_table(spark, data_dir, "inspections"))[0]
 
 

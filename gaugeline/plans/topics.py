@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.values import utf8_text
 from gaugeline.operators import messages, topic_audit
 from gaugeline.plans.rehearsal import RECORDS_CUTOFF, Rehearsal
 from gaugeline.sources.folders import new_run_folder
-from gaugeline.sources.registry import read_registry
+from gaugeline.sources.registry import SchemaRegistry, read_registry
 from gaugeline.sources.tables import materialize, read_table
 from gaugeline.sources.topics import RECORD_SCHEMA, FolderTopics
 from gaugeline.streaming.archive import archive_table, ledger_table, start_archiver, start_ledger
@@ -20,8 +21,7 @@ def decode_sensor_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that cannot be decoded, and why. The quarantine folder keeps their bytes."""
-    decoded = messages.decode(read_table(spark, data_dir, "topic_records"), read_registry(spark, data_dir).newest())
-    quarantined = materialize(messages.rejected_records(decoded), "quarantine")
+    quarantined = _quarantined(spark, data_dir, read_registry(spark, data_dir))
     return quarantined.select(*messages.RECORD_ID, F.length("record_value").alias("value_bytes"), "reason")
 
 
@@ -30,6 +30,17 @@ def decode_by_writer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_as_written(read_table(spark, data_dir, "topic_records"), read_registry(spark, data_dir))
 
 
+def recover_outdated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the quarantined records of outdated gateways again, in a form that the jobs can read."""
+    registry, topics = read_registry(spark, data_dir), FolderTopics(new_run_folder(spark, "recovered-topics"))
+    records = messages.upgraded_records(_quarantined(spark, data_dir, registry), registry)
+    topics.publish(records, producer="recovery", batch_no=0)
+    published = topics.read(spark, f"{RECORD_SCHEMA}, source_partition bigint, source_offset bigint")
+    return messages.decode(published, registry.newest()).select(
+        "topic", "source_partition", "source_offset", utf8_text("record_key").alias("record_key"), "label", "ts", "val"
+    )
+
+
 def encode_sensor_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive as framed records that the jobs can consume, and show their bytes."""
     topics = FolderTopics(new_run_folder(spark, "replayed-topics"))
@@ -67,3 +78,8 @@ def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schema versions the producers really write."""
     return topic_audit.schema_usage(read_table(spark, data_dir, "topic_records"), read_registry(spark, data_dir))
+
+
+def _quarantined(spark: SparkSession, data_dir: str, registry: SchemaRegistry) -> DataFrame:
+    decoded = messages.decode(read_table(spark, data_dir, "topic_records"), registry.newest())
+    return materialize(messages.rejected_records(decoded), "quarantine")

@@ -26,6 +26,15 @@ SELECT topic, partition_no, offset_no,
 FROM {parsed("versioned")}
 """
 
+RECOVERED_RECORDS = f"""
+SELECT topic, partition_no AS source_partition, offset_no AS source_offset, {utf8_text("record_key")} AS record_key,
+       label, ts, val
+FROM topic_records
+JOIN ({RECORDS_AS_WRITTEN}) USING (topic, partition_no, offset_no)
+JOIN ({QUARANTINED_RECORDS}) USING (topic, partition_no, offset_no)
+WHERE outcome = 'ok'
+"""
+
 ARCHIVED_READINGS = f"""
 WITH {DECODED}
 SELECT sensor_type, {utf8_text("record_key")} AS record_key, label, ts, val,

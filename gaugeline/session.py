@@ -1,5 +1,6 @@
 """A Spark session for running the jobs."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,19 +8,23 @@ from pyspark.sql import SparkSession
 # Recording the Python call site of every column expression slows down the planning of each micro-batch.
 _SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
-# On one machine, a few shuffle partitions per core are plenty and nothing needs a web page.
+# On one machine nothing needs a web page or a progress bar.
 _LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session that ``spark-submit`` configures, or a local one on ``local_cores`` cores.
+    """The active session, or the one that ``spark-submit`` configures, or else a local one.
 
     No result depends on a session setting, so any other session will do as well.
     """
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("gaugeline").config(map=_SETTINGS)
-    if local_cores:
-        local = {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(local_cores)}
-        builder = builder.master(f"local[{local_cores}]").config(map=local)
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if local_cores or not is_submitted:
+        cores = local_cores or os.cpu_count()
+        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

@@ -13,9 +13,15 @@ from gaugeline.sources.tables import read_config_rows
 
 SUBJECT_SUFFIX = "-value"
 
+# A message format maps each field's path in the nested record to a column and its type.
+# "*" stands for the field that is named after the sensor type.
+MessageFormat = Mapping[str, tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class SchemaVersion:
+    """One row of the registry. ``schema_no`` is what the header of a frame holds."""
+
     schema_no: int
     subject: str
     version_no: int
@@ -25,16 +31,33 @@ class SchemaVersion:
     def topic(self) -> str:
         return self.subject.removesuffix(SUBJECT_SUFFIX)
 
-    def layout(self, columns: Mapping[str, str]) -> Layout:
-        """The schema's scalars in wire order, each bound to the column whose path pattern it fits."""
+    @property
+    def is_supported(self) -> bool:
+        """Whether payloads of this schema can be read and written."""
+        try:
+            self.scalars()
+        except ConfigError:
+            return False
+        return True
+
+    def scalars(self) -> list[tuple[str, str, int | None]]:
+        """The path, type and null branch of each scalar, in wire order. An unsupported schema is an error."""
         try:
-            scalars = list(_scalars(json.loads(self.schema_text), ()))
+            return list(_scalars(json.loads(self.schema_text), ()))
         except (KeyError, TypeError, ValueError) as error:
             raise ConfigError(f"cannot use version {self.version_no} of {self.subject}: {error}") from error
-        unbound, fields = dict(columns), []
-        for path, kind, null_branch in scalars:
-            pattern = next((pattern for pattern in unbound if fnmatchcase(path, pattern)), None)
-            fields.append(Field(unbound.pop(pattern, None), kind, null_branch))
+
+    def layout(self, message: MessageFormat) -> Layout:
+        """The scalars, each bound to the message's first free column that it fits."""
+        fields = []
+        for path, kind, null_branch in self.scalars():
+            bound = {field.column for field in fields}
+            fitting = (
+                column
+                for pattern, (column, wanted) in message.items()
+                if column not in bound and fnmatchcase(path, pattern) and (kind == "string") == (wanted == "string")
+            )
+            fields.append(Field(next(fitting, None), kind, null_branch))
         return tuple(fields)
 
 
@@ -56,13 +79,18 @@ class SchemaRegistry:
 
     def __init__(self, versions: Iterable[SchemaVersion]):
         of_values = (version for version in versions if version.subject.endswith(SUBJECT_SUFFIX))
-        self.versions = sorted(of_values, key=lambda version: (version.subject, version.version_no))
-        self._newest = {version.topic: version for version in self.versions}
+        oldest_first = sorted(of_values, key=lambda version: (version.subject, version.version_no))
+        self.by_number = {version.schema_no: version for version in oldest_first}
+        self._newest = {version.topic: version for version in oldest_first}
 
     def newest(self, topics: Iterable[str] | None = None) -> dict[str, SchemaVersion]:
-        """The newest version by topic, of all topics or of those given that have one."""
-        wanted = self._newest if topics is None else topics
-        return {topic: self._newest[topic] for topic in wanted if topic in self._newest}
+        """The newest version by topic: of all topics, or of those given that have one, which must be supported."""
+        if topics is None:
+            return dict(self._newest)
+        found = {topic: self._newest[topic] for topic in topics if topic in self._newest}
+        for version in found.values():
+            version.scalars()
+        return found
 
     def require(self, topics: Iterable[str]) -> dict[str, SchemaVersion]:
         """Like :meth:`newest`, but every topic must be registered."""
@@ -73,4 +101,5 @@ class SchemaRegistry:
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> SchemaRegistry:
+    """The registry as exported to the ``schema_versions`` table."""
     return SchemaRegistry(SchemaVersion(**row.asDict()) for row in read_config_rows(spark, data_dir, "schema_versions"))

@@ -17,6 +17,8 @@ CRITICAL_FACTOR = 1.5
 
 @dataclass(frozen=True)
 class MeanSetting:
+    """Which machines of one sensor type are averaged. The window and the postfix apply only on request."""
+
     sensor_type: str
     label_list: Sequence[str | None] = ()
     enabled: bool = True
@@ -98,6 +100,7 @@ def debugged(settings: Sequence[MeanSetting] | Sequence[EventSetting]) -> list[s
 
 
 def settings_problems(settings: Sequence[MeanSetting] | Sequence[EventSetting]) -> Iterator[str]:
+    """What is wrong with a list of settings, in words."""
     for sensor_type, count in Counter(setting.sensor_type for setting in settings).items():
         if count > 1:
             yield f"{sensor_type}: configured {count} times"
@@ -106,8 +109,10 @@ def settings_problems(settings: Sequence[MeanSetting] | Sequence[EventSetting])
 
 
 def read_mean_settings(spark: SparkSession, data_dir: str) -> list[MeanSetting]:
+    """The rows of the ``mean_settings`` table, enabled or not."""
     return [MeanSetting(**row.asDict()) for row in read_config_rows(spark, data_dir, "mean_settings")]
 
 
 def read_event_settings(spark: SparkSession, data_dir: str) -> list[EventSetting]:
+    """The rows of the ``event_settings`` table, enabled or not."""
     return [EventSetting(**row.asDict()) for row in read_config_rows(spark, data_dir, "event_settings")]

@@ -45,10 +45,12 @@ MAX_CONFIG_ROWS = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``, as a batch."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -23,6 +23,8 @@ _ROW_BITS = 33
 
 
 class TopicSource(Protocol):
+    """Where a job's records come from."""
+
     def subscribe(
         self, spark: SparkSession, topics: Sequence[str] | None, checkpoint: str, allow_loss: bool = False
     ) -> DataFrame:
@@ -30,6 +32,8 @@ class TopicSource(Protocol):
 
 
 class TopicSink(Protocol):
+    """Where a job's records go."""
+
     def publish(self, records: DataFrame, producer: str, batch_no: int) -> None:
         """Append one numbered batch of a producer's records, each to its own topic."""
 

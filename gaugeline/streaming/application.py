@@ -16,6 +16,7 @@ from gaugeline.sources.registry import read_registry
 from gaugeline.sources.settings import enabled, read_event_settings, read_mean_settings, settings_problems
 from gaugeline.sources.tables import stream_table, table_path
 from gaugeline.sources.topics import FolderTopics, KafkaTopics
+from gaugeline.streaming.archive import archive_table, start_archiver
 from gaugeline.streaming.equipment_job import ENRICHED_TOPICS, start_equipment_job
 from gaugeline.streaming.event_job import Expiry, start_event_job
 from gaugeline.streaming.mean_job import output_schemas, start_mean_job
@@ -46,6 +47,7 @@ class Application:
             "mean": self._mean,
             "equipment": self._equipment,
             "reaction": self._reaction,
+            "archive": self._archive,
             "retraining": self._retraining,
         }
         prepared = {name: job() for name, job in prepare.items() if getattr(config, name).enabled}
@@ -76,7 +78,7 @@ class Application:
         _refuse("event settings", list(settings_problems(settings)))
         if not enabled(settings):
             return None
-        self._registry.require([EVENTS_TOPIC])
+        self._registry.require([EVENTS_TOPIC, *self._registry.newest(enabled(settings))])
         if config.fill_defaults:
             settings = [setting.with_defaults(config.default_cooldown_ms) for setting in settings]
         expiry = Expiry(config.drop_late, config.idle_seconds, config.idle_by_wall_clock, config.lateness_seconds)
@@ -120,6 +122,12 @@ class Application:
             debug=config.debug_enabled,
         )
 
+    def _archive(self) -> Starter:
+        config = self._config.archive
+        self._registry.require(config.topics)
+        table = archive_table(self._spark, f"{self._config.work_dir}/archive")
+        return self._topic_job("archive", start_archiver, table, config.topics, config.part_seconds)
+
     def _retraining(self) -> Starter:
         return partial(
             start_retraining_job,

@@ -1,10 +1,12 @@
 """Jobs that take in all sensor topics: into an archive of readings, or into a ledger of what was consumed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.clock import epoch_day
+from gaugeline.functions.clock import DAY, floor_to
 from gaugeline.functions.values import utf8_text
 from gaugeline.operators.quality import READING_IDENTITY
 from gaugeline.operators.topic_audit import PARTITION
@@ -14,6 +16,7 @@ from gaugeline.streaming.wiring import Wiring
 
 
 def archive_table(spark: SparkSession, path: str) -> MergeTable:
+    """One row per distinct reading, with its first arrival and how often it came."""
     schema = (
         "sensor_type string, record_key string, label string, ts bigint, val double, first_received_ms bigint, "
         "copies bigint"
@@ -21,11 +24,18 @@ def archive_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, schema)
 
 
-def start_archiver(spark: SparkSession, wiring: Wiring, run: Run, archive: MergeTable) -> StreamingQuery:
+def start_archiver(
+    spark: SparkSession,
+    wiring: Wiring,
+    run: Run,
+    archive: MergeTable,
+    topics: Sequence[str] | None = None,
+    part_seconds: int = DAY,
+) -> StreamingQuery:
     """Store each reading once in an :func:`archive_table`, however often or late it is sent.
 
-    The archive is partitioned by the day of the reading, so a resend meets its original without the
-    job keeping any state, and days that receive nothing are not touched.
+    The archive has a partition for every ``part_seconds`` of the readings' own time, so a resend meets
+    its original without the job keeping any state, and partitions that receive nothing are not touched.
     """
 
     def handle(batch: MicroBatch) -> None:
@@ -34,15 +44,16 @@ def start_archiver(spark: SparkSession, wiring: Wiring, run: Run, archive: Merge
                 "record_key": utf8_text("record_key"),
                 "first_received_ms": F.unix_millis("broker_time"),
                 "copies": F.lit(1).cast("long"),
-                "part": epoch_day("ts"),
+                "part": floor_to("ts", part_seconds),
             }
         )
         archive.merge(batch.number, arrivals.drop("broker_time"), _merge_resends)
 
-    return run.each_batch(wiring.decoded(spark, None, run.checkpoint), handle)
+    return run.each_batch(wiring.decoded(spark, topics, run.checkpoint), handle)
 
 
 def ledger_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """One row per topic partition that has delivered a record."""
     schema = (
         "topic string, partition_no bigint, first_offset bigint, last_offset bigint, record_count bigint, "
         "readable_count bigint, newest_ts bigint"

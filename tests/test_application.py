@@ -6,9 +6,12 @@ import pytest
 
 from gaugeline import cli
 from gaugeline.config import load_config
+from gaugeline.ml.shelf import ModelShelf
 from gaugeline.operators.messages import EVENT, decode
 from gaugeline.plans.joins_sql import JOINED_WITHIN_THREE_MINUTES
+from gaugeline.plans.topics_sql import ARCHIVED_READINGS
 from gaugeline.sources.topics import FolderTopics
+from gaugeline.streaming.archive import archive_table
 from tests.support import assert_matches_sql, tuples
 from tests.wire import REGISTRY
 
@@ -72,6 +75,17 @@ def test_own_windows_topics_per_label_defaults_and_legacy_units(spark, command,
     assert max(tuples(events.select("epoch_day"))) == (20,)
 
 
+def test_the_optional_jobs(spark, command, odd_dir, tmp_path, capsys):
+    lines = [f"{job}.enabled = false" for job in ("mean", "events", "equipment")]
+    lines += [f"{job}.enabled = true" for job in ("reaction", "archive", "retraining")]
+    lines += [f"equipment.model_path = '{tmp_path}/models'", "archive.topics = ['noise']", "archive.part_seconds = 900"]
+    assert command("run", *lines) == 0
+    assert "|performance" in capsys.readouterr().out
+    assert ModelShelf(spark, f"{tmp_path}/models").version() == 1
+    archived = archive_table(spark, f"{tmp_path}/work/archive").read()
+    assert_matches_sql(archived, f"FROM ({ARCHIVED_READINGS}) WHERE sensor_type = 'noise'", odd_dir)
+
+
 def test_when_one_job_fails_all_stop(spark, command, tmp_path, capsys):
     in_the_way = tmp_path / "work" / "quarantine" / "mean"
     in_the_way.parent.mkdir(parents=True)

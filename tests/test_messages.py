@@ -101,10 +101,18 @@ def test_the_layout_comes_from_the_schema(spark):
     assert decoded(spark, [value], schemas={"pressure": reordered}) == [(None, -9, "fan", 12.0)]
 
 
-def test_a_schema_that_cannot_be_read_is_refused_before_any_record(spark):
+def test_an_unsupported_schema_stops_only_the_jobs_that_name_its_topic(spark):
     with_array = schema_with(("timestamp", "long"), ("samples", {"type": "array", "items": "double"}))
+    registry = SchemaRegistry([with_array, REGISTRY.newest()["noise"]])
     with pytest.raises(ConfigError, match="samples"):
-        decoded(spark, [], schemas={"pressure": with_array})
+        registry.newest(["pressure"])
+    assert decoded(spark, [WHOLE], "noise", registry.newest()) == [(None, 7, "pump", 1.5)]
+    assert decoded(spark, [WHOLE], "pressure", registry.newest()) == [("no_schema", None, None, None)]
+
+
+def test_a_message_of_another_kind_does_not_fail_the_job(spark):
+    mean = HEADER + varint(1) + varint(3) + b"fan" + varint(2**60 + 1) + varint(0) + varint(4)
+    assert [row[:3] for row in decoded(spark, [mean], "pressureMean")] == [(None, None, None)]
 
 
 def test_the_archive_encodes_as_it_does_byte_by_byte(spark, either_dir):

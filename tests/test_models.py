@@ -13,7 +13,7 @@ from gaugeline.ml.shelf import ModelShelf
 from gaugeline.ml.unsupervised import find_modes, joint_anomalies
 from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.cycles import join_cycles
-from gaugeline.plans import jobs, jobs_sql, models, models_sql
+from gaugeline.plans import jobs, jobs_sql, models
 from gaugeline.plans.common_sql import DECODED, FLOAT_VALUES, cycles
 from gaugeline.plans.rehearsal import INSPECTIONS_CUTOFF
 from gaugeline.plans.saved_model import usable_inspections

@@ -33,6 +33,7 @@ STATEMENTS = {
     topics.decode_sensor_topics: topics_sql.DECODED_READINGS,
     topics.quarantine_bad_records: topics_sql.QUARANTINED_RECORDS,
     topics.decode_by_writer_schema: topics_sql.RECORDS_AS_WRITTEN,
+    topics.recover_outdated_records: topics_sql.RECOVERED_RECORDS,
     topics.stream_archive_topics: topics_sql.ARCHIVED_READINGS,
     topics.stream_start_at_latest: topics_sql.DELIVERIES_AFTER_START,
     topics.lost_offset_ranges: topics_sql.MISSING_OFFSETS,
