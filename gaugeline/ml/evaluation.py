@@ -50,20 +50,16 @@ def monthly_backtest(usable: DataFrame) -> DataFrame:
 
 def cross_validate(usable: DataFrame, sizes: Sequence[ForestSize], folds: int = 3) -> tuple[ForestSize, DataFrame]:
     """The most accurate forest size, the smaller on a tie, and the accuracy of each over all folds."""
-    examples = examples_from(usable)
-    rows, tested = examples.rows.persist(), examples.row_count
     fold_no = F.pmod(F.xxhash64("inspection_id", F.lit(SEED)), F.lit(folds))
+    trials = [(size, fold) for size in sorted(sizes, reverse=True) for fold in range(folds)]
+    with examples_from(usable) as (rows, _, tested):
 
-    def right_answers(trial: tuple[ForestSize, int]) -> int:
-        size, fold = trial
-        model = forest(size).fit(rows.where(fold_no != fold))
-        return model.transform(rows.where(fold_no == fold)).where("prediction = status_no").count()
+        def right_answers(trial: tuple[ForestSize, int]) -> int:
+            size, fold = trial
+            model = forest(size).fit(rows.where(fold_no != fold))
+            return model.transform(rows.where(fold_no == fold)).where("prediction = status_no").count()
 
-    trials = [(size, fold) for size in sorted(sizes, reverse=True) for fold in range(folds)]
-    try:
         answers = dict(zip(trials, side_by_side(usable.sparkSession, right_answers, trials)))
-    finally:
-        rows.unpersist()
     shares = {size: sum(answers[size, fold] for fold in range(folds)) / tested for size in sorted(sizes)}
     best = max(shares, key=shares.get)
     schema = "tree_count int, max_depth int, tested_count bigint, accuracy double, chosen boolean"

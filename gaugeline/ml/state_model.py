@@ -1,6 +1,8 @@
 """The equipment-state model: a random forest that learns from inspections what a machine's values mean."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -59,8 +61,9 @@ def split_at(inspections: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]
     return inspections.where(earlier), inspections.where(~earlier)
 
 
-def examples_from(usable: DataFrame) -> Examples:
-    """Prepare inspections for learning.
+@contextmanager
+def examples_from(usable: DataFrame) -> Iterator[Examples]:
+    """Prepare inspections for learning, and keep them cached inside the ``with`` block.
 
     A forest draws its random numbers along each partition. Placing and ordering the rows by their id
     makes the model the same whatever the layout of the files, and after a lost task too.
@@ -75,8 +78,12 @@ def examples_from(usable: DataFrame) -> Examples:
     tasks = max(min(cores, row_count // _MIN_EXAMPLES_PER_TASK), math.ceil(row_count / _MAX_EXAMPLES_PER_TASK))
     # Keeping a spare index gives the forest its two classes even if only one status was ever found.
     indexer = StringIndexerModel.from_labels(statuses, "found_status", "status_no", handleInvalid="keep")
-    rows = PipelineModel([indexer, *_preparation()]).transform(usable).select("inspection_id", "features", "status_no")
-    return Examples(rows.repartition(tasks, "inspection_id").sortWithinPartitions("inspection_id"), statuses, row_count)
+    placed = usable.repartition(tasks, "inspection_id").sortWithinPartitions("inspection_id")
+    rows = PipelineModel([indexer, *_preparation()]).transform(placed).select("inspection_id", "features", "status_no")
+    try:
+        yield Examples(rows.persist(), statuses, row_count)
+    finally:
+        rows.unpersist()
 
 
 def forest(size: ForestSize) -> RandomForestClassifier:
@@ -88,9 +95,9 @@ def forest(size: ForestSize) -> RandomForestClassifier:
 
 def train(usable: DataFrame, size: ForestSize = DEFAULT_SIZE) -> PipelineModel:
     """Fit a pipeline that turns the ``INPUTS`` into ``predicted_status`` and ``probability``."""
-    examples = examples_from(usable)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=examples.statuses)
-    return PipelineModel([*_preparation(), forest(size).fit(examples.rows), naming])
+    with examples_from(usable) as examples:
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=examples.statuses)
+        return PipelineModel([*_preparation(), forest(size).fit(examples.rows), naming])
 
 
 def known_statuses(model: PipelineModel) -> list[str]:
