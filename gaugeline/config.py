@@ -65,11 +65,15 @@ class EquipmentConfig:
 
 @dataclass(frozen=True)
 class ReactionConfig:
-    """Gas samples pair ``within_seconds`` of each other, and wait ``lateness_seconds`` for partners."""
+    """Gas samples pair ``within_seconds`` of each other, and wait ``lateness_seconds`` for partners.
+
+    ``spread`` splits floods of samples over more tasks. The first start fixes it and ``within_seconds``.
+    """
 
     enabled: bool = False
     within_seconds: int = 30
     lateness_seconds: int = 172_800
+    spread: int = 1
     debug_enabled: bool = False
 
 
@@ -80,6 +84,7 @@ class ArchiveConfig:
     enabled: bool = False
     topics: Sequence[str] = MAIN_TYPES
     part_seconds: int = 86_400
+    interval_seconds: float = 3600.0
 
 
 @dataclass(frozen=True)
@@ -88,6 +93,7 @@ class RetrainingConfig:
 
     enabled: bool = False
     held_out_share: float = 0.2
+    interval_seconds: float = 86_400.0
 
 
 @dataclass(frozen=True)
@@ -95,7 +101,8 @@ class AppConfig:
     """``data_dir`` holds the tables; ``work_dir`` takes checkpoints, bad records and folder topics.
 
     Without ``kafka``, the jobs read the ``topic_records`` table, ``max_files_per_batch`` at a time,
-    and publish to folders. Without ``interval_seconds``, they work off what is there and stop.
+    and publish to folders. Without ``interval_seconds``, they work off what is there and stop. With it,
+    they run on; the archive and the retraining, whose batches are costly, then keep their own intervals.
     """
 
     data_dir: str
@@ -119,6 +126,8 @@ class AppConfig:
                     yield f"{prefix}{name} is negative"
                 if prefix + name in _NEVER_ZERO and value == 0:
                     yield f"{prefix}{name} is zero"
+        if self.reaction.spread < 1:
+            yield "reaction.spread must be at least 1"
         if not 0 < self.retraining.held_out_share < 1:
             yield "retraining.held_out_share must lie between 0 and 1"
         if (self.equipment.enabled or self.retraining.enabled) and not self.equipment.model_path:

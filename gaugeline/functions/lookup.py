@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.values import as_column
 
 
-def constant(value: list | dict, data_type: str) -> Column:
+def constant(value: list, data_type: str) -> Column:
     """A nested literal. It reaches the JVM as one piece of text, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
@@ -18,7 +18,6 @@ def lookup(key: Column | str, values: Mapping[str, object] | Mapping[int, object
     """``values[key]`` for a small mapping, and null for a key that it lacks."""
     if not values:
         return F.lit(None).cast(data_type)
-    table = constant(dict(values), f"map<string, {data_type}>")
-    if isinstance(next(iter(values)), int):
-        table = table.cast(f"map<long, {data_type}>")
-    return table[as_column(key)]
+    key_type = "long" if isinstance(next(iter(values)), int) else "string"
+    keys, entries = constant(list(values), f"array<{key_type}>"), constant(list(values.values()), f"array<{data_type}>")
+    return F.map_from_arrays(keys, entries)[as_column(key)]

@@ -1,6 +1,6 @@
 """Bring a machine's four main sensors into one row, by record key or by time."""
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +66,10 @@ def is_complete() -> Column:
 
 
 def audit_keys(readings: DataFrame, max_spread: int = CYCLE_SECONDS) -> DataFrame:
-    """The keys that :func:`join_cycles` loses or multiplies, or that mix machines or distant times."""
+    """The keys that :func:`join_cycles` loses or multiplies, or that mix machines or distant times.
+
+    ``joined_rows`` is null for a key that would multiply beyond what a long can count.
+    """
     counts = {f"{name}_count": F.count_if(F.col("sensor_type") == name) for name in MAIN_TYPES}
     per_label = (
         keyed(readings)
@@ -77,15 +80,16 @@ def audit_keys(readings: DataFrame, max_spread: int = CYCLE_SECONDS) -> DataFram
             F.max("ts").alias("last"),
         )
     )
+    totals = [F.sum(name) for name in counts]
     return (
         per_label.groupBy("record_key")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
-            math.prod(map(F.sum, counts)).alias("joined_rows"),
+            F.when(F.least(*totals) == 0, 0).otherwise(reduce(F.try_multiply, totals)).alias("joined_rows"),
             F.count("label").alias("label_count"),
             (F.max("last") - F.min("first")).alias("spread_seconds"),
         )
-        .where((F.col("joined_rows") != 1) | (F.col("label_count") > 1) | (F.col("spread_seconds") > max_spread))
+        .where(f"joined_rows IS DISTINCT FROM 1 OR label_count > 1 OR spread_seconds > {max_spread}")
     )
 
 

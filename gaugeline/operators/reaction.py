@@ -1,6 +1,6 @@
 """Reaction performance: the gas that leaves a reactor, set against the gas that entered it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def ammonia_yield(inlet_gas: Column, outlet_gas: Column) -> Column:
     return product(outlet_gas) / feed(inlet_gas)
 
 
-def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, condition: Column | None = None) -> DataFrame:
+def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, *conditions: Column) -> DataFrame:
     """Join rows of one label at most ``within`` seconds apart, as ``inlet.*`` and ``outlet.*``.
 
     The join key includes a time bucket, so a busy reactor is spread over tasks and a row is compared
@@ -44,8 +44,8 @@ def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, condition: Col
     before = with_buckets(labelled(inlet), within, width).alias("inlet")
     after = labelled(outlet).withColumn("bucket", floor_to("ts", width)).alias("outlet")
     same_bucket = F.expr("inlet.label = outlet.label AND inlet.bucket = outlet.bucket")
-    near = same_bucket & (F.expr("abs(inlet.ts - outlet.ts)") <= within)
-    return before.join(after, near if condition is None else near & condition)
+    near = F.expr("inlet.ts - outlet.ts").between(-within, within)
+    return before.join(after, [same_bucket, near, *conditions])
 
 
 def pair_samples(
@@ -53,10 +53,10 @@ def pair_samples(
     outlet: DataFrame,
     within: int = PAIR_SECONDS,
     formula: Formula = ammonia_yield,
-    condition: Column | None = None,
+    conditions: Sequence[Column] = (),
 ) -> DataFrame:
     """Every nearby pair of an inlet and an outlet sample, with its later time and its efficiency."""
-    return join_nearby(inlet, outlet, within, condition).select(
+    return join_nearby(inlet, outlet, within, *conditions).select(
         "inlet.label",
         "inlet_id",
         "outlet_id",

@@ -94,6 +94,18 @@ def salted(rows: DataFrame, key: Sequence[str], side: str, hot_keys: Mapping[int
     return rows.withColumn("salt", F.explode(F.when(F.col(side) == hot.largest_side, dealt).otherwise(every)))
 
 
+def on_grid(rows: DataFrame, own_axis: str, other_axis: str, size: int) -> DataFrame:
+    """Salt one side of a join whose hot keys cannot be known ahead, as in a stream.
+
+    A row takes one place on its own axis and every place on the other. With the axes swapped on the
+    other side, each pair meets in exactly one of ``size`` × ``size`` cells, for ``size`` times the rows.
+    """
+    if size == 1:
+        return rows.withColumns({own_axis: F.lit(0), other_axis: F.lit(0)})
+    place = F.pmod(F.hash(*rows.columns) + copy_salt(), F.lit(size)).cast("int")
+    return rows.withColumn(own_axis, place).withColumn(other_axis, F.explode(F.lit(list(range(size)))))
+
+
 def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
     """A bounded number of random rows, or None if Spark's size estimate says that there is nothing to split."""
     settings = rows.sparkSession.conf

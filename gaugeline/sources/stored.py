@@ -71,7 +71,8 @@ class MergeTable(_BatchFolders):
     """A keyed table in which each batch rewrites only the partitions that it touches.
 
     Rows have a ``part`` column, such as their day. A partition's current rows are in the newest
-    batch folder that holds it.
+    batch folder that holds it. Its older rows are removed if this run wrote them, so a scan from
+    :meth:`read` lasts only until the next merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):

@@ -119,6 +119,7 @@ class Application:
             self._registry,
             within=config.within_seconds,
             lateness=config.lateness_seconds,
+            spread=config.spread,
             debug=config.debug_enabled,
         )
 
@@ -143,7 +144,10 @@ class Application:
         return partial(start, self._spark, wiring, self._run(name), *arguments)
 
     def _run(self, name: str) -> Run:
-        return Run(f"{self._config.work_dir}/checkpoints/{name}", self._config.interval_seconds)
+        interval = self._config.interval_seconds
+        if interval is not None:
+            interval = getattr(getattr(self._config, name), "interval_seconds", interval)
+        return Run(f"{self._config.work_dir}/checkpoints/{name}", interval)
 
 
 def _refuse(what: str, problems: list[str]) -> None:

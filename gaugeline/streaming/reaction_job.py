@@ -8,6 +8,7 @@ from gaugeline.functions.clock import DAY, to_event_time
 from gaugeline.model import PERFORMANCE_TOPIC
 from gaugeline.operators.messages import PERFORMANCE, encode
 from gaugeline.operators.reaction import PAIR_SECONDS, Formula, ammonia_yield, pair_samples
+from gaugeline.operators.skew import on_grid
 from gaugeline.sources.registry import SchemaRegistry
 from gaugeline.sources.topics import TopicSink
 from gaugeline.streaming.runner import MicroBatch, Run
@@ -26,12 +27,16 @@ def start_reaction_job(
     within: int = PAIR_SECONDS,
     formula: Formula = ammonia_yield,
     lateness: int = SAMPLE_LATENESS,
+    spread: int = 1,
     debug: bool = False,
 ) -> StreamingQuery:
     """Publish each pair of samples as soon as both are there, keyed by reactor.
 
     A sample waits ``lateness`` seconds of event time for partners. Folder topics also keep the ids
     of the two samples beside each record.
+
+    A reactor's samples are split over tasks by time. Where floods at a single time must be expected,
+    ``spread`` splits those further, at that many times the state. It is fixed by the first start.
     """
     schemas = registry.require([PERFORMANCE_TOPIC])
 
@@ -49,5 +54,7 @@ def start_reaction_job(
     # The same bound once more on the event times, from which Spark learns when to release a sample.
     reach = F.expr(f"INTERVAL {within} SECONDS")
     in_reach = F.col("left_at").between(F.col("entered_at") - reach, F.col("entered_at") + reach)
-    pairs = pair_samples(timed(inlet, "entered_at"), timed(outlet, "left_at"), within, formula, in_reach)
-    return run.each_batch(pairs, handle)
+    same_cell = F.expr("inlet.x = outlet.x AND inlet.y = outlet.y")
+    before = on_grid(timed(inlet, "entered_at"), "x", "y", spread)
+    after = on_grid(timed(outlet, "left_at"), "y", "x", spread)
+    return run.each_batch(pair_samples(before, after, within, formula, [in_reach, same_cell]), handle)

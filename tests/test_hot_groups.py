@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.cooldown import candidates
-from gaugeline.operators.cycles import join_cycles
+from gaugeline.operators.cycles import audit_keys, join_cycles
 from gaugeline.operators.episodes import episodes
 from gaugeline.operators.events import ARCHIVE_ORDER, judged, raise_events
 from gaugeline.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys, salted
@@ -79,6 +79,7 @@ def test_a_key_that_is_reused_for_months_is_not_paired_with_all_its_readings(spa
         "1d AS val",
     )
     assert join_cycles(readings, within=180).count() == 100_000
+    assert tuples(audit_keys(readings).select("pressure_count", "joined_rows")) == [(100_000, None)]
 
 
 def test_repeated_keys_multiply_under_salts_too(splitting_spark):

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from gaugeline.model import ConfigError
 from gaugeline.operators import messages
-from gaugeline.plans.topics import encode_sensor_topics
+from gaugeline.plans.topics import decode_by_writer_schema, encode_sensor_topics
+from gaugeline.plans.topics_sql import RECORDS_AS_WRITTEN
 from gaugeline.sources.registry import SchemaRegistry, SchemaVersion
 from gaugeline.sources.tables import small_table
-from tests.support import Reading, archive, assert_same_rows, duck, tuples
+from tests.support import Reading, archive, assert_matches_sql, assert_same_rows, duck, tuples
 from tests.wire import REGISTRY, read_payload, schema_no, varint, write_frame
 
 HEADER = bytes(5)
@@ -128,6 +129,13 @@ def test_the_archive_encodes_as_it_does_byte_by_byte(spark, either_dir):
     assert_same_rows(encode_sensor_topics(spark, either_dir), expected)
 
 
+def test_decoding_needs_neither_ansi_mode_nor_large_batches(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", False)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert_matches_sql(decode_by_writer_schema(session, odd_dir), RECORDS_AS_WRITTEN, odd_dir)
+
+
 def test_an_outdated_gateway_is_recovered_by_its_own_schema(spark):
     old = write_frame(schema_no("pressure", 1), 7, "pump", 0.1, "<f")
     schema = "topic string, partition_no bigint, offset_no bigint, record_value binary"

@@ -89,18 +89,20 @@ def test_equipment_job(spark, odd_dir, crashing, model_path):
     assert enriched.where("record_key IS DISTINCT FROM label").isEmpty()
 
 
-def test_reaction_job_pairs_samples_of_different_runs(spark, odd_dir):
+@pytest.mark.parametrize("spread", [1, 3])
+def test_reaction_job_pairs_samples_of_different_runs_and_releases_old_ones(spark, odd_dir, spread):
     job, feeds, arrivals = Rehearsal(spark, odd_dir, "reaction", "reactor_inlet"), [], []
     for table, cutoff in (("reactor_inlet", READINGS_CUTOFF - 600), ("reactor_outlet", READINGS_CUTOFF + 600)):
         feeds.append(stream_files(spark, f"{job.folder}/{table}", SCHEMAS[table]))
         arrivals.append(deliveries(read_table(spark, odd_dir, table), "received_at", [cutoff], f"{job.folder}/{table}"))
 
-    def run():
-        start_reaction_job(*feeds, job.run, FolderTopics(job.output), job.registry).awaitTermination()
+    def released_by_one_run():
+        query = start_reaction_job(*feeds, job.run, FolderTopics(job.output), job.registry, spread=spread)
+        query.awaitTermination()
+        return sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators)
 
-    for _ in zip(*arrivals):
-        run()
-    run()
+    assert sum(released_by_one_run() for _ in zip(*arrivals)) > 0
+    assert released_by_one_run() == 0
     pairs = job.published(PERFORMANCE, f"{RECORD_SCHEMA}, inlet_id bigint, outlet_id bigint")
     assert_matches_sql(pairs["label", "inlet_id", "outlet_id", "ts", "efficiency"], joins_sql.SAMPLE_PAIRS, odd_dir)
 
