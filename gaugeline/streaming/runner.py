@@ -26,6 +26,8 @@ STATE_DEFAULTS = {
     # State may outgrow the heap, and only its changes are uploaded.
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows costs a read per write. Progress still reports updates, removals and bytes.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join keeps one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }

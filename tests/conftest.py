@@ -13,9 +13,12 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone whose clocks go back during the sample data, so any use of local time shows."""
+    """A session in a zone whose clocks go back during the sample data, so any use of local time shows.
+
+    As on a cluster, a task that fails is run again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.driver.memory", "6g")

@@ -91,7 +91,10 @@ def test_a_resend_in_a_later_batch_counts_once(spark, feed):
     ("aggregation", "open_windows"),
     [(windows.windowed_means, 2), (windows.hourly_quantiles, 1), (windows.reporting_sessions, 1)],
 )
-def test_closed_windows_leave_the_state(feed, aggregation, open_windows):
+def test_closed_windows_leave_the_state(spark, tmp_path, aggregation, open_windows):
+    counting = spark.newSession()
+    counting.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", True)
+    feed = Feed(counting, tmp_path)
     deliver = feed.into(lambda stream: feed.run.to_folder(aggregation(stream), feed.output))
     query = deliver(*((ts, 1.0) for ts in range(-600, 20_000, 400)))
     assert query.lastProgress.stateOperators[0].numRowsTotal == open_windows
