@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin
 from gaugeline.model import MAIN_TYPES, ConfigError
 from gaugeline.sources.settings import DEFAULT_COOLDOWN_MS, EventSetting, MeanSetting
 
-_NEVER_ZERO = ("mean.window_seconds", "mean.step_seconds", "equipment.lateness_seconds", "archive.part_seconds")
+_NEVER_ZERO = ("mean.window_seconds", "mean.step_seconds", "archive.part_seconds")
 
 
 @dataclass(frozen=True)
@@ -54,12 +54,16 @@ class EventsConfig:
 
 @dataclass(frozen=True)
 class EquipmentConfig:
-    """``model_path`` is a saved pipeline, or a folder of numbered ones of which the newest is used."""
+    """``model_path`` is a saved pipeline, or a folder of numbered ones of which the newest is used.
+
+    ``max_wait_seconds`` bounds how long readings are kept while one of the four topics is silent.
+    """
 
     enabled: bool = True
     model_path: str | None = None
     within_seconds: int | None = None
     lateness_seconds: int = 180
+    max_wait_seconds: int | None = None
     debug_enabled: bool = False
 
 

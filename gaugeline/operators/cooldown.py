@@ -42,6 +42,8 @@ def candidates(
 ) -> DataFrame:
     """Thin sliced ``rows`` out to those that can raise an event or clear a memory, and give each a lane."""
     level, cooldown = F.col("level"), F.col("cooldown")
+
+    # A normal reading hands its clearing on to the next row and can go, unless it is the slice's last.
     in_slice = per_slice(keys).orderBy("ts", *ties)
     clears = (level == NORMAL) | (F.lag(level).over(in_slice) == NORMAL) | _was_idle(in_slice, idle_seconds)
     marked = rows.select(
@@ -51,14 +53,15 @@ def candidates(
         F.lead("ts").over(in_slice).isNull().alias("ends_slice"),
     ).where((level != NORMAL) | F.col("ends_slice"))
 
+    # Every clearing starts a stretch. Stretch 0 goes on from the slice before, and the last into the next.
     in_order = per_slice(keys).orderBy("position")
     same_second = per_slice([*keys, "stretch", "level", "ts"]).orderBy("position")
     numbered = marked.withColumns(
         {"stretch": _clearings().over(so_far(in_order)), "last_stretch": _clearings().over(throughout(in_order))}
     ).withColumn("repeat", F.row_number().over(same_second) > 1)
 
-    # A positive cooldown suppresses every repeat and any other cooldown none, unless an earlier batch
-    # left a later time behind.
+    # A positive cooldown suppresses every repeat within a second. Any other lets them all pass, so they
+    # can stay in their slice, except where an earlier batch may have left a later time behind.
     repeat, first, last = F.col("repeat"), F.col("stretch") == 0, F.col("stretch") == F.col("last_stretch")
     follows_series = F.when(repeat, first & cooldown.isNotNull() & F.lit(resumed)).otherwise(first | last)
     return (

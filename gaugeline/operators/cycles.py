@@ -9,7 +9,7 @@ from gaugeline.functions.clock import HOUR, MINUTE
 from gaugeline.functions.values import all_of, any_of, is_finite, sum_of
 from gaugeline.model import LEAD_TYPE, MAIN_TYPES, PARTNER_TYPES, SERIES
 from gaugeline.operators.readings import measured, of_type
-from gaugeline.operators.skew import find_hot_keys, salted
+from gaugeline.operators.skew import find_hot_keys, join_many_to_one, salted
 from gaugeline.operators.slices import per_slice, sliced_with_margins, so_far, with_buckets
 
 # How far apart the readings of one cycle may be.
@@ -109,7 +109,7 @@ def latest_partners(readings: DataFrame, max_age: int = CYCLE_SECONDS) -> DataFr
             F.greatest(*(F.when(age <= max_age, age) for age in ages.values())).alias("oldest_age_seconds"),
         )
     )
-    snapshots = _leads(usable).join(partners, ["ts", "label"])
+    snapshots = join_many_to_one(_leads(usable), partners, ["ts", "label"]).distinct()
     return narrowed(snapshots.select("reading_id", "label", "ts", *MAIN_TYPES, "oldest_age_seconds"))
 
 
@@ -143,18 +143,17 @@ def nearest_partners(readings: DataFrame, within: int = CYCLE_SECONDS) -> DataFr
         )
     )
     leads = _leads(readings, "record_key")
-    return narrowed(
-        leads.join(partners, ["record_key", "ts"], "left").select(
-            *leads.columns,
-            *(F.col(f"{name}.val").alias(name) for name in PARTNER_TYPES),
-            sum_of(F.col(name).isNotNull().cast("int") for name in PARTNER_TYPES).alias("partner_count"),
-        )
+    completed = join_many_to_one(leads, partners, ["record_key", "ts"], "left").select(
+        *leads.columns,
+        *(F.col(f"{name}.val").alias(name) for name in PARTNER_TYPES),
+        sum_of(F.col(name).isNotNull().cast("int") for name in PARTNER_TYPES).alias("partner_count"),
     )
+    return narrowed(completed).distinct()
 
 
 def _leads(readings: DataFrame, *more: str) -> DataFrame:
     leads = readings.where(F.col("sensor_type") == LEAD_TYPE)
-    return leads.select("reading_id", *more, "label", "ts", F.col("val").alias(LEAD_TYPE)).distinct()
+    return leads.select("reading_id", *more, "label", "ts", F.col("val").alias(LEAD_TYPE))
 
 
 def _moments(readings: DataFrame, key: str, preference: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from gaugeline.model import SERIES
 from gaugeline.operators.extremes import Extreme, uncrowded, with_extremes
 from gaugeline.operators.readings import labelled, measured
 from gaugeline.operators.runs import runs
+from gaugeline.operators.skew import join_many_to_one
 from gaugeline.operators.slices import sliced
 from gaugeline.sources.tables import materialize
 
@@ -51,11 +52,11 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 def rejected_readings(readings: DataFrame, clean: DataFrame) -> DataFrame:
     """Each reading that is not in :func:`clean_readings`, with the ``reason`` and a resend's ``original_id``."""
     originals = clean.where("resent").select(*READING_IDENTITY, F.col("reading_id").alias("original_id"))
-    # Once they are a table, Spark knows how few they are and can spare the readings a shuffle.
+    # As a table they have a known size, and if that is small the readings are spared a shuffle.
     originals = materialize(originals, "resent-readings")
     reason = F.coalesce(defect(), F.when(F.col("reading_id") != F.col("original_id"), "resend"))
     return (
-        readings.join(originals, list(READING_IDENTITY), "left")
+        join_many_to_one(readings, originals, READING_IDENTITY, "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .withColumn("original_id", F.when(F.col("reason") == "resend", F.col("original_id")))

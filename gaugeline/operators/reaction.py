@@ -9,6 +9,7 @@ from gaugeline.functions.clock import MINUTE, floor_to
 from gaugeline.functions.values import is_finite
 from gaugeline.operators.extremes import Extreme, with_extremes
 from gaugeline.operators.readings import labelled, machine_minutes
+from gaugeline.operators.skew import join_many_to_one
 from gaugeline.operators.slices import sliced, with_buckets
 from gaugeline.operators.statistics import fitted_plane
 
@@ -124,7 +125,8 @@ def unmatched_samples(inlet: DataFrame, outlet: DataFrame, within: int = PAIR_SE
         .where(F.col("nearest_seconds").isNull() | (F.col("nearest_seconds") > within))
     )
     unlabelled = samples.where(F.col("label").isNull())
-    return unlabelled.unionByName(samples.join(lonely, ["label", "ts"]), allowMissingColumns=True).distinct()
+    out_of_reach = join_many_to_one(samples, lonely, ["label", "ts"])
+    return unlabelled.unionByName(out_of_reach, allowMissingColumns=True).distinct()
 
 
 def fit_conditions(inlet: DataFrame, outlet: DataFrame, readings: DataFrame, min_minutes: int = 10) -> DataFrame:

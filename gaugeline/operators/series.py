@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import HOUR, MINUTE, floor_to
 from gaugeline.model import SERIES
 from gaugeline.operators.readings import measured
+from gaugeline.operators.skew import join_many_to_one
 from gaugeline.operators.slices import per_slice, sliced_with_margins, throughout
 from gaugeline.operators.statistics import deviation
 from gaugeline.sources.tables import materialize
@@ -72,9 +73,9 @@ def trailing_outliers(
         .where((F.col("history_count") >= min_history) & ((z_score("least") < -limit) | (z_score("greatest") > limit)))
         .select(*SERIES, "ts", "history_count", "history_mean", "history_deviation")
     )
-    # Once they are a table, Spark knows how few they are and can spare the readings a shuffle.
+    # As a table they have a known size, and if that is small the readings are spared a shuffle.
     return (
-        values.join(materialize(suspect, "suspect-seconds"), [*SERIES, "ts"])
+        join_many_to_one(values, materialize(suspect, "suspect-seconds"), [*SERIES, "ts"])
         .select(*values.columns, "history_count", "history_mean", z_score("val").alias("z_score"))
         .where(F.abs("z_score") > limit)
         .distinct()

@@ -17,7 +17,7 @@ from gaugeline.functions.lookup import constant, lookup
 ROWS_PER_TASK_SETTING = "spark.gaugeline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# An input of fewer tasks' worth is done sooner than it is sampled. Its rows are estimated from its size.
+# A table of up to this many tasks' worth (13 MB by default) is small: fit to broadcast, not worth sampling.
 _MIN_TASKS = 8
 _BYTES_PER_ROW = 16
 # The more partitions a shuffle has, the smaller a share of the rows overloads one, so the sample grows with them.
@@ -94,6 +94,21 @@ def salted(rows: DataFrame, key: Sequence[str], side: str, hot_keys: Mapping[int
     return rows.withColumn("salt", F.explode(F.when(F.col(side) == hot.largest_side, dealt).otherwise(every)))
 
 
+def join_many_to_one(many: DataFrame, one: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a table with one row per key: broadcast if that is small, else with hot keys salted.
+
+    Spark's adaptive skew handling stands back where a later step reuses the join's partitioning.
+    """
+    if _is_small(one):
+        return many.join(F.broadcast(one), list(key), how)
+    sides = many.withColumn("join_side", F.lit("many")), one.withColumn("join_side", F.lit("one"))
+    hot_keys = find_hot_keys(sides[0], key, "join_side")
+    if not hot_keys:
+        return many.join(one, list(key), how)
+    dealt, copied = (salted(rows, key, "join_side", hot_keys).drop("join_side") for rows in sides)
+    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+
+
 def on_grid(rows: DataFrame, own_axis: str, other_axis: str, size: int) -> DataFrame:
     """Salt one side of a join whose hot keys cannot be known ahead, as in a stream.
 
@@ -106,15 +121,26 @@ def on_grid(rows: DataFrame, own_axis: str, other_axis: str, size: int) -> DataF
     return rows.withColumn(own_axis, place).withColumn(other_axis, F.explode(F.lit(list(range(size)))))
 
 
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _estimated_rows(rows: DataFrame) -> float:
+    """From the size that Spark's planner assumes, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) / _BYTES_PER_ROW
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return _estimated_rows(rows) <= _MIN_TASKS * min(_rows_per_task(rows), DEFAULT_ROWS_PER_TASK)
+
+
 def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
-    """A bounded number of random rows, or None if Spark's size estimate says that there is nothing to split."""
-    settings = rows.sparkSession.conf
-    rows_per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    estimated_rows = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) / _BYTES_PER_ROW
-    if estimated_rows <= _MIN_TASKS * rows_per_task:
+    """A bounded number of random rows, or None if there are too few to need splitting."""
+    if _is_small(rows):
         return None
-    wanted = min(_SAMPLE_ROWS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_SAMPLE_ROWS)
-    fraction = min(1.0, wanted / estimated_rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(_SAMPLE_ROWS_PER_PARTITION * partitions, _MAX_SAMPLE_ROWS)
+    fraction = min(1.0, wanted / _estimated_rows(rows))
     # Copies compress so well that the estimate can be far too low, which the limit guards against.
     drawn = rows.sample(fraction, seed=0).select(*columns).orderBy(F.rand(1)).limit(4 * wanted)
-    return _Sample(drawn.toArrow().to_pandas(), fraction, rows_per_task)
+    return _Sample(drawn.toArrow().to_pandas(), fraction, _rows_per_task(rows))

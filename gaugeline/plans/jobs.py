@@ -92,10 +92,13 @@ def retrain_and_swap_model(
     inspections, records = learning.deliveries(), scoring.deliveries()
 
     def retrain() -> None:
-        next(inspections)
+        next(inspections, None)
         start_retraining_job(learning.stream(), learning.run, shelf, trials).awaitTermination()
 
     retrain()
+    if shelf.version() is None:
+        # The first delivery held nothing to learn from, and the equipment job cannot start without a model.
+        retrain()
     next(records)
     equipment = start_equipment_job(spark, scoring.wiring(), replace(scoring.run, interval_seconds=0.2), shelf)
     try:

@@ -19,6 +19,7 @@ from gaugeline.sources.topics import FolderTopics, KafkaTopics
 from gaugeline.streaming.archive import archive_table, start_archiver
 from gaugeline.streaming.equipment_job import ENRICHED_TOPICS, start_equipment_job
 from gaugeline.streaming.event_job import Expiry, start_event_job
+from gaugeline.streaming.joins import JoinBounds
 from gaugeline.streaming.mean_job import output_schemas, start_mean_job
 from gaugeline.streaming.reaction_job import start_reaction_job
 from gaugeline.streaming.retraining_job import start_retraining_job, trial_log
@@ -104,8 +105,8 @@ class Application:
         self._registry.require([*MAIN_TYPES, *ENRICHED_TOPICS.values()])
         shelf = ModelShelf(self._spark, config.model_path)
         shelf.current()
-        options = config.within_seconds, config.lateness_seconds, config.debug_enabled
-        return self._topic_job("equipment", start_equipment_job, shelf, *options)
+        bounds = JoinBounds(config.within_seconds, config.lateness_seconds, config.max_wait_seconds)
+        return self._topic_job("equipment", start_equipment_job, shelf, bounds, config.debug_enabled)
 
     def _reaction(self) -> Starter:
         config = self._config.reaction

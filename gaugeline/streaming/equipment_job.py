@@ -8,7 +8,7 @@ from gaugeline.ml.shelf import ModelShelf
 from gaugeline.ml.state_model import score_cycles
 from gaugeline.model import ENRICHED_TOPIC_SUFFIX, MAIN_TYPES
 from gaugeline.operators.messages import ENRICHED, encode
-from gaugeline.streaming.joins import JOIN_LATENESS, JOINED_COLUMNS, CycleJoin
+from gaugeline.streaming.joins import ANY_DISTANCE, JOINED_COLUMNS, CycleJoin, JoinBounds
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.wiring import Wiring, print_results
 
@@ -20,8 +20,7 @@ def start_equipment_job(
     wiring: Wiring,
     run: Run,
     shelf: ModelShelf,
-    within: int | None = None,
-    lateness: int = JOIN_LATENESS,
+    bounds: JoinBounds = ANY_DISTANCE,
     debug: bool = False,
 ) -> StreamingQuery:
     """Join the main topics on the record key, score each cycle once and publish it to four topics.
@@ -31,7 +30,7 @@ def start_equipment_job(
     each record.
     """
     schemas = wiring.registry.require(ENRICHED_TOPICS.values())
-    join = CycleJoin(spark, run, "binary", within, lateness)
+    join = CycleJoin(spark, run, "binary", bounds)
     shelf.current()
 
     def handle(batch: MicroBatch) -> None:

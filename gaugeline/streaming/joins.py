@@ -5,6 +5,9 @@ key, and without a time bound would never let go of anything. Here the readings
 partners are carried as one table, and each micro-batch runs the batch join over those and its own.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,21 +25,45 @@ JOINED_COLUMNS = ("sensor_type", "record_key", "label", "ts", "val")
 _VALUES_SCHEMA = ", ".join(f"{name} float" for name in MAIN_TYPES)
 
 
+@dataclass(frozen=True)
+class JoinBounds:
+    """How long the readings of a cycle wait for each other, in seconds.
+
+    Partners lie ``within`` reach of the pressure reading, if that is set. The watermark trails the
+    slowest of the four sensor types by ``lateness``. A silent type would hold it, and so all state,
+    for ever; with ``max_wait`` it never trails the fastest type by more than that.
+    """
+
+    within: int | None = None
+    lateness: int = JOIN_LATENESS
+    max_wait: int | None = None
+
+    def __post_init__(self):
+        if self.lateness <= 0 or (self.max_wait is not None and self.max_wait < self.lateness):
+            raise ConfigError("the key join's lateness must be positive, and its longest wait no shorter")
+
+    def watermark(self, newest_by_type: Iterable[int | None]) -> int | None:
+        newest = [ts for ts in newest_by_type if ts is not None]
+        marks = [min(newest) - self.lateness] if len(newest) == len(MAIN_TYPES) else []
+        if newest and self.max_wait is not None:
+            marks.append(max(newest) - self.max_wait)
+        return max(marks, default=None)
+
+
+ANY_DISTANCE, ONE_CYCLE = JoinBounds(), JoinBounds(within=CYCLE_SECONDS)
+
+
 class CycleJoin:
     """An inner join that gives each combination once, in the micro-batch that completes it.
 
-    The watermark trails the slowest of the four sensor types by ``lateness`` seconds. Readings at or
-    behind it are ignored on arrival, and released once no punctual reading can be ``within`` reach.
+    Readings at or behind the watermark are ignored on arrival, and released once no punctual reading
+    can reach them.
     """
 
-    def __init__(
-        self, spark: SparkSession, run: Run, key_type: str, within: int | None = None, lateness: int = JOIN_LATENESS
-    ):
-        if lateness <= 0:
-            raise ConfigError("the key join must allow some lateness")
+    def __init__(self, spark: SparkSession, run: Run, key_type: str, bounds: JoinBounds):
         schema = f"sensor_type string, record_key {key_type}, label string, ts bigint, val double"
         self.waiting = run.carried(spark, "waiting_readings", schema)
-        self._within, self._lateness = within, lateness
+        self._bounds = bounds
 
     def advance(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
         """Store the readings that go on waiting, and return the cycles that the new ones complete."""
@@ -48,14 +75,11 @@ class CycleJoin:
             .agg(F.max(F.when(~fresh, F.col("ts"))).alias("before"), F.max("ts").alias("now"))
             .collect()
         )
-        rows = rows.where(~fresh | ahead_of(self._watermark([of_type.before for of_type in newest])))
-        # Each type's newest reading is ahead of the watermark, so the next batch finds it among those carried.
-        may_match = ahead_of(self._watermark([of_type.now for of_type in newest]), self._within or 0)
+        rows = rows.where(~fresh | ahead_of(self._bounds.watermark(of_type.before for of_type in newest)))
+        # The readings that set the watermark are ahead of it, so the next batch finds it again in those carried.
+        may_match = ahead_of(self._bounds.watermark(of_type.now for of_type in newest), self._bounds.within or 0)
         self.waiting.replace(batch.number, rows.where(may_match).drop("fresh"))
-        return narrowed(join_cycles(rows, self._within, involving=fresh))
-
-    def _watermark(self, newest: list[int | None]) -> int | None:
-        return min(newest) - self._lateness if len(newest) == len(MAIN_TYPES) and None not in newest else None
+        return narrowed(join_cycles(rows, self._bounds.within, involving=fresh))
 
 
 def cycle_log(spark: SparkSession, path: str) -> AppendTable:
@@ -64,10 +88,10 @@ def cycle_log(spark: SparkSession, path: str) -> AppendTable:
 
 
 def start_bounded_join(
-    readings: DataFrame, run: Run, log: AppendTable, within: int = CYCLE_SECONDS, lateness: int = JOIN_LATENESS
+    readings: DataFrame, run: Run, log: AppendTable, bounds: JoinBounds = ONE_CYCLE
 ) -> StreamingQuery:
-    """Append to a :func:`cycle_log` the cycles whose readings lie ``within`` seconds of their pressure reading."""
-    join = CycleJoin(readings.sparkSession, run, "string", within, lateness)
+    """Append to a :func:`cycle_log` the cycles whose readings all lie near their pressure reading."""
+    join = CycleJoin(readings.sparkSession, run, "string", bounds)
     main = readings.where(F.col("sensor_type").isin(*MAIN_TYPES)).select(*JOINED_COLUMNS)
     return run.each_batch(main, lambda batch: log.append(batch.number, join.advance(batch, batch.rows)))
 

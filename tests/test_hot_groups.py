@@ -8,7 +8,7 @@ from gaugeline.operators.cooldown import candidates
 from gaugeline.operators.cycles import audit_keys, join_cycles
 from gaugeline.operators.episodes import episodes
 from gaugeline.operators.events import ARCHIVE_ORDER, judged, raise_events
-from gaugeline.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys, salted
+from gaugeline.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys, join_many_to_one, salted
 from gaugeline.operators.slices import sliced_in_order
 from gaugeline.sources.settings import EventSetting
 from tests.support import Reading, archive, tuples
@@ -70,6 +70,18 @@ def test_a_hot_join_key_is_salted_and_loses_no_cycle(session):
     assert join_cycles(readings).count() == (ROWS - HOT_ROWS) // len(MAIN_TYPES) + HOT_ROWS
 
 
+@pytest.mark.parametrize("kind", HOT_GROUPS)
+def test_a_hot_key_is_spread_when_rows_look_up_a_large_table(spark, kind):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, 200)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    every_other_key = session.range(0, ROWS, 2).selectExpr("string(id) AS record_key", "id AS found")
+    joined = join_many_to_one(with_hot_group(session, kind), every_other_key, ["record_key"], "left")
+    assert largest_group(joined.withColumn("task", F.spark_partition_id()), "task") < HOT_ROWS
+    assert tuples(joined.groupBy(F.expr("isnull(found) = (record_key % 2 = 1)")).count()) == [(True, ROWS)]
+
+
 def test_a_key_that_is_reused_for_months_is_not_paired_with_all_its_readings(spark):
     readings = spark.range(400_000).selectExpr(
         f"array{MAIN_TYPES}[int(id % 4)] AS sensor_type",

@@ -11,7 +11,7 @@ from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import SCHEMAS, stream_files
 from gaugeline.streaming import monitors, windows
 from gaugeline.streaming.event_job import Expiry, event_log, start_event_log
-from gaugeline.streaming.joins import CycleJoin, PartialJoin, cycle_log, start_bounded_join
+from gaugeline.streaming.joins import ONE_CYCLE, CycleJoin, JoinBounds, PartialJoin, cycle_log, start_bounded_join
 from gaugeline.streaming.resends import mean_log, start_means_without_resends
 from gaugeline.streaming.runner import Run
 from tests.odd_plant import write_rows
@@ -101,7 +101,7 @@ def test_closed_windows_leave_the_state(spark, tmp_path, aggregation, open_windo
 
 
 def test_the_bounded_join_waits_for_partners_but_not_for_ever(spark, feed):
-    log, waiting = cycle_log(spark, feed.output), CycleJoin(spark, feed.run, "string").waiting
+    log, waiting = cycle_log(spark, feed.output), CycleJoin(spark, feed.run, "string", ONE_CYCLE).waiting
     deliver = feed.into(start_bounded_join, feed.run, log)
     deliver(*cycle("whole", 300), *cycle("slow", 0, MAIN_TYPES[:2]), *cycle("stale", 0, MAIN_TYPES[:2]))
     deliver(*cycle("slow", 180, MAIN_TYPES[2:]), *cycle("stale", 181, MAIN_TYPES[2:]), *cycle("late", 120))
@@ -110,6 +110,16 @@ def test_the_bounded_join_waits_for_partners_but_not_for_ever(spark, feed):
     assert rows(waiting, "record_key") == [("newest",)] * 4
 
 
+@pytest.mark.parametrize(("max_wait", "kept"), [(None, [("new",), ("old",)]), (600, [("new",)])])
+def test_a_silent_type_holds_the_others_no_longer_than_allowed(spark, feed, max_wait, kept):
+    log, bounds = cycle_log(spark, feed.output), JoinBounds(max_wait=max_wait)
+    deliver = feed.into(start_bounded_join, feed.run, log, bounds)
+    deliver(*cycle("old", 0, MAIN_TYPES[:1]), *cycle("new", 1000, MAIN_TYPES[:1]))
+    assert rows(CycleJoin(spark, feed.run, "string", bounds).waiting, "record_key") == kept
+    deliver(*cycle("old", 0, MAIN_TYPES[1:]), *cycle("new", 1000, MAIN_TYPES[1:]))
+    assert rows(log, "record_key") == kept
+
+
 def test_the_partial_join_writes_a_cycle_once_no_partner_can_come(spark, feed):
     join = PartialJoin(spark, feed.run, feed.output)
     deliver = feed.into(join.start)
