@@ -109,6 +109,9 @@ def run_together(starters: Iterable[Callable[[], StreamingQuery]], poll_seconds:
 def _defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the defaults need hold only for that moment."""
     defaults = STREAM_DEFAULTS if spark.conf.get(_STATE_STORE, None) else STREAM_DEFAULTS | STATE_DEFAULTS
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition is a state store, and on one machine Spark's 200 only cost time.
+        defaults = defaults | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

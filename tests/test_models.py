@@ -91,6 +91,11 @@ def test_a_better_model_takes_over_without_losing_or_repeating_records(request,
     assert_matches_sql(by_model, jobs_sql.ENRICHED_ACROSS_RESTART, data_dir)
 
 
+def test_the_equipment_job_waits_for_the_first_inspections(spark, odd_dir):
+    enriched = jobs.retrain_and_swap_model(spark, odd_dir, inspections_cutoff=0)
+    assert tuples(enriched.select("model_version").distinct()) == [(1,)]
+
+
 def test_a_model_that_learnt_from_misjudged_inspections_stays_off_the_shelf(spark, odd_dir, tmp_path):
     inspections, inbox = read_table(spark, odd_dir, "inspections"), str(tmp_path / "inbox")
     misjudged = state_model.split_at(inspections, midnight(2025, 9, 15))[0].withColumn("found_status", F.lit("leak"))
