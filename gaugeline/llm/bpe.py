@@ -60,9 +60,9 @@ def encode(
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places that no token spans: the ends of texts, and before a space that follows no white space."""
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
+    spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_ENDS_WIDE_SPACE[data[spaces - 2]]
+    is_cut[spaces] = (data[spaces - 1] < 0x80) | ~_ENDS_WIDE_SPACE[data[spaces - 2]]
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
