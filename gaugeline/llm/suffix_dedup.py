@@ -157,14 +157,15 @@ def _deal_segments(layout: _Layout, docs: pa.Table, tallies: np.ndarray) -> pa.T
     parcels.append(pack(usual, layout.block_of(home.anchors[shared])))
 
     def send_copies_aside(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Copies within the home meet in a block salted by the home. Only the first need meet other homes'."""
+        """Copies within the home meet in a block salted by the home. Only their first document's go on."""
         hashes = _content_hashes(segments)
         order = np.argsort(hashes, kind="stable")
         starts, lengths = runs(hashes[order])
         copies = order[np.repeat(lengths > 1, lengths)]
         salted = mix(hashes[copies] + np.uint64(docs["bucket"][0].as_py()))
         parcels.append(pack(segments.take(copies), layout.block_of(salted)))
-        firsts = np.sort(order[starts])
+        doc_ids = segments["doc_id"][order]
+        firsts = np.sort(order[doc_ids == np.repeat(doc_ids[starts], lengths)])
         return firsts, hashes[firsts]
 
     starts, n_windows = home.starts[crowded], home.n_windows[crowded]
