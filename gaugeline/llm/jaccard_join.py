@@ -9,13 +9,15 @@
 5. The forests are merged into connected components.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import offsets_of
@@ -39,6 +41,7 @@ def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     home_bytes: int = 6 << 20,
     block_shingles: int = 1 << 17,
 ) -> DataFrame:
@@ -50,8 +53,11 @@ def similarity_classes(
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and
     ``n_links`` (the other documents that it links with, copies included). A task holds about ``home_bytes`` of
-    text or two blocks of ``block_shingles``. Counting the links among distinct near copies takes time for
-    every pair of them, spread over one task for each pair of blocks.
+    text or two blocks of ``block_shingles``.
+
+    Counting the links among distinct near copies takes time for every pair of them, spread over the pairs of
+    blocks. Without ``count_links`` the classes are the same, but documents that are known to be connected are
+    not compared, so a huge group costs time in proportion to its size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle have a word")
@@ -64,29 +70,20 @@ def similarity_classes(
     linkable = sets.where(F.col("digest").isNotNull()).drop("shingles")
     copies = with_group_totals(linkable, "digest", "doc_id", node=(F.min, "doc_id"), n_copies=(F.sum, F.lit(1)))
     copies = stage(copies.drop("digest"), "equal-sets")
-    cells = _cells(copies.where(F.col("doc_id") == F.col("node")), sets, block_shingles)
-    forests = grouped(cells, "leader", "asking", "indexed").applyInArrow(lambda cell: _search(least, cell), _FORESTS)
-    forests = stage(forests, "forests")
+    members = _members(copies.where(F.col("doc_id") == F.col("node")), block_shingles)
+    search = partial(_forests, sets.where(F.col("digest").isNotNull()).select("doc_id", "shingles"), least)
+    nodes = _counted_components(members, search) if count_links else _components(members, search)
 
-    roots = connected_components(forests.select("doc_id", "root"))
-    degrees = forests.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    nodes = stage(degrees.join(roots, "node", "left"), "linked-sets")
     linked = join_many_to_one(copies.select("doc_id", "node", "n_copies"), nodes, ["node"], "left")
-    return (
-        sets.select("doc_id", "n_shingles")
-        .join(linked, "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("root", "node", "doc_id").alias("component_id"),
-            (F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
-        )
-    )
+    columns = ["doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")]
+    if count_links:
+        columns.append((F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"))
+    return sets.select("doc_id", "n_shingles").join(linked, "doc_id", "left").select(columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first document of each of the :func:`similarity_classes`, with all its columns."""
-    classes = similarity_classes(docs, shingle_words, threshold)
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False)
     later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "component_id")
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     marked = join_many_to_one(rows, stage(later, "near-duplicates"), ["doc_id"], "left")
@@ -123,25 +120,74 @@ def _choose_shards(
     return pa.Table.from_pylist(rows, schema)
 
 
-def _cells(distinct: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets that each search needs: in the shard of a ``leader``, an ``asking`` and an ``indexed`` block."""
-    members = distinct.select("doc_id", "n_copies", "n_shingles", "leaders", F.explode("leaders").alias("leader"))
-    weight = F.least(F.col("n_shingles") + _DOCUMENT_WEIGHT, F.lit(block_shingles))
-    sized = with_group_totals(members, "leader", "doc_id", n_members=(F.sum, F.lit(1)), weight=(F.sum, weight))
-    n_blocks = F.ceil(F.col("weight") / block_shingles)
-    return (
-        sized.where(F.col("n_members") > 1)
-        .join(sets.where(F.col("digest").isNotNull()).select("doc_id", "shingles"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+def _members(distinct: DataFrame, block_shingles: int) -> DataFrame:
+    """A row for each set in each shard of several, with the ``share`` of a block that it fills."""
+    share = F.least((F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_shingles, F.lit(1)).cast("decimal(9, 8)")
+    members = distinct.select("doc_id", "n_copies", "leaders", share.alias("share"))
+    members = members.withColumn("leader", F.explode("leaders"))
+    sized = with_group_totals(members, "leader", "doc_id", n_members=(F.sum, F.lit(1)), n_blocks=(F.sum, "share"))
+    return sized.where(F.col("n_members") > 1).withColumn("n_blocks", _whole("n_blocks"))
+
+
+def _counted_components(members: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each linked ``node`` with its ``root`` and ``n_links``, from searching every pair of a shard's blocks."""
+    forests = search(members.withColumns({"block": _one_of("n_blocks"), "n_asking": F.col("n_blocks")}))
+    degrees = forests.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return stage(degrees.join(connected_components(forests.select("doc_id", "root")), "node", "left"), "linked-sets")
+
+
+def _components(members: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each linked ``node`` with its ``root``.
+
+    First, one block of a shard asks all, which connects most of a group of near copies. Then only the sets
+    outside the shard's largest component still have to ask.
+    """
+    members = stage(members, "shard-members")
+    forests = search(members.withColumns({"block": _one_of("n_blocks"), "n_asking": F.lit(1)}))
+    roots = connected_components(forests.select("doc_id", "root"))
+
+    large = members.where(F.col("n_blocks") > 1).join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = large.withColumn("root", F.coalesce("root", "doc_id"))
+    sizes = large.groupBy("leader", "root").agg(F.sum("share").alias("size"))
+    shards = sizes.groupBy("leader").agg(
+        F.max(F.struct("size", "root"))["root"].alias("largest"),
+        _whole(F.sum("size") - F.max("size")).alias("n_asking"),
+        _whole(F.max("size")).alias("n_connected"),
+    )
+    shards = stage(shards.where(F.col("n_asking") > 0), "open-shards")
+    if shards.isEmpty():
+        return roots
+    is_outside, n_asking = F.col("root") != F.col("largest"), F.col("n_asking")
+    block = F.when(is_outside, _one_of("n_asking")).otherwise(n_asking + _one_of("n_connected"))
+    blocks = {"block": block, "n_blocks": n_asking + F.col("n_connected")}
+    forests = search(join_many_to_one(large, shards, ["leader"]).withColumns(blocks))
+    return connected_components(roots.union(forests.select("doc_id", "root")))
+
+
+def _whole(blocks: Column | str) -> Column:
+    return F.ceil(blocks).cast("long")
+
+
+def _one_of(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), n_blocks)
+
+
+def _forests(shingles: DataFrame, threshold: Fraction, members: DataFrame) -> DataFrame:
+    """In each shard, let the first ``n_asking`` of its ``n_blocks`` search themselves and every later block."""
+    n_partners = F.when(F.col("block") < F.col("n_asking"), F.col("n_blocks")).otherwise(F.col("n_asking"))
+    cells = (
+        members.join(shingles, "doc_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"asking": F.least("block", "other"), "indexed": F.greatest("block", "other")})
-        .drop("n_members", "weight", "other")
+        .select("leader", "asking", "indexed", "block", "doc_id", "n_copies", "leaders", "shingles")
     )
+    by_cell = grouped(cells, "leader", "asking", "indexed")
+    return stage(by_cell.applyInArrow(lambda cell: _search(threshold, cell), _FORESTS), "forests")
 
 
 def _search(threshold: Fraction, cell: pa.Table) -> pa.Table:
     """Look every set of the asking block up in the indexed one. Only a pair's first common shard counts it."""
-    cell = cell.sort_by("n_shingles")
+    cell = cell.take(pc.sort_indices(pc.binary_length(cell["shingles"])))
     doc_ids, n_copies, block = (cell[name].to_numpy() for name in ("doc_id", "n_copies", "block"))
     leader, asking_block, indexed_block = (cell[name][0].as_py() for name in ("leader", "asking", "indexed"))
     sets = [np.frombuffer(content, np.uint64) for content in as_bytes(cell["shingles"])]
