@@ -38,7 +38,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace identifiers and the terms that reveal them, and count the characters anew."""
     text = F.when(F.col("text").isNotNull(), F.col("sanitised"))
-    row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length(text).cast("long"))
     return sanitise(_boxed(docs)).select(row.alias("row")).select("row.*")
 
 
