@@ -22,14 +22,12 @@ from gaugeline.operators.statistics import fitted_plane
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import materialize
 
-_MIN_EXAMPLES = 50
-
 
 def forecast_means(readings: DataFrame, train_before: int, horizon: int = 10 * MINUTE) -> DataFrame:
     """Forecast each series' minute mean ``horizon`` seconds ahead, for the minutes from ``train_before`` on.
 
     Excursions fade, so per sensor type a linear model learns the coming change from the current mean
-    and from how far that is off the last hour's. Without enough history, the forecast is no change.
+    and from how far that is off the last hour's. Where history determines no fit, the forecast is no change.
     """
     outcomes = {f"{name}_later": F.max(name).over(_between(horizon, horizon)) for name in MAIN_TYPES}
     minutes = materialize(_with_history(machine_minutes(readings), horizon, outcomes), "forecast-minutes")
@@ -47,8 +45,7 @@ def forecast_means(readings: DataFrame, train_before: int, horizon: int = 10 * M
     models = (
         known.withColumn("change", F.expr("actual_mean - current_mean"))
         .groupBy("sensor_type")
-        .agg(F.count("*").alias("examples"), *fitted_plane("change", "current_mean", "excursion"))
-        .where(F.col("examples") >= _MIN_EXAMPLES)
+        .agg(*fitted_plane("change", "current_mean", "excursion"))
     )
     change = F.zeroifnull(F.expr("intercept + current_mean_slope * current_mean + excursion_slope * excursion"))
     low, high = map(F.lit, PLAUSIBLE_RANGE)

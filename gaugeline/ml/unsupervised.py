@@ -14,9 +14,11 @@ from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.cycles import is_complete, narrowed
 from gaugeline.sources.tables import materialize, small_table
 
-# k-means sees the cycles as weighted cells of this many standard deviations, and starts this often.
+# k-means looks for its starting centres among weighted cells of this many standard deviations, this often.
 _CELL_WIDTH = 0.5
 _STARTS = 4
+# It ends with the pass over all cycles after which moving the centres would save less than this share of the cost.
+_TOLERANCE = 0.001
 
 
 def find_modes(cycles: DataFrame, mode_count: int = 5) -> DataFrame:
@@ -25,25 +27,22 @@ def find_modes(cycles: DataFrame, mode_count: int = 5) -> DataFrame:
     Modes are numbered by rising pressure. Each has its centre in original units, the ``row_count`` of
     the cycles nearest to it and their summed squared distance as ``cost``.
     """
-    spark, schema = cycles.sparkSession, ", ".join(["mode_no int", *(f"{name} double" for name in MAIN_TYPES)])
+    spark, values = cycles.sparkSession, ", ".join(f"{name} double" for name in MAIN_TYPES)
+    schema = f"mode_no int, {values}, row_count bigint, cost double"
     points = materialize(_plausible_values(narrowed(cycles)), "mode-points")
     deviations = list(points.agg(*map(F.stddev_pop, MAIN_TYPES)).first())
     if None in deviations:
-        return small_table(spark, [], f"{schema}, row_count bigint, cost double")
+        return small_table(spark, [], schema)
     units = [deviation or 1.0 for deviation in deviations]
-    found = _centres(points, units, mode_count)
-    centres = sorted(found + found[:1] * (mode_count - len(found)))
-
-    def distance(centre: Sequence[float]) -> Column:
-        return sum_of(((F.col(name) - at) / unit) ** 2 for name, at, unit in zip(MAIN_TYPES, centre, units))
-
-    members = (
-        points.select(F.array(*map(distance, centres)).alias("distances"))
-        .groupBy(F.array_position("distances", F.array_min("distances")).cast("int").alias("mode_no"))
-        .agg(F.count("*").alias("row_count"), F.sum(F.array_min("distances")).alias("cost"))
-    )
-    modes = small_table(spark, [(number, *centre) for number, centre in enumerate(centres, 1)], schema)
-    return modes.join(members, "mode_no", "left").fillna(0, ["row_count", "cost"])
+    found = _starting_centres(points, units, mode_count)
+    centres = np.array(found + found[:1] * (mode_count - len(found)))
+    while True:
+        counts, costs, means = _assign(points, centres, units)
+        if not (counts * np.square((means - centres) / units).sum(axis=1)).sum() > _TOLERANCE * max(costs.sum(), 1e-9):
+            break
+        centres = means
+    modes = sorted(zip(centres.tolist(), counts.tolist(), costs.tolist()), key=lambda mode: mode[0])
+    return small_table(spark, [(number, *at, *totals) for number, (at, *totals) in enumerate(modes, 1)], schema)
 
 
 def joint_anomalies(cycles: DataFrame, inspections: DataFrame, limit: float = 25.0) -> DataFrame:
@@ -62,10 +61,27 @@ def joint_anomalies(cycles: DataFrame, inspections: DataFrame, limit: float = 25
     return narrowed(cycles).where(is_complete()).withColumn("score", score).where(F.col("score") > limit)
 
 
-def _centres(points: DataFrame, units: Sequence[float], count: int) -> list[list[float]]:
+def _assign(points: DataFrame, centres: np.ndarray, units: Sequence[float]) -> tuple[np.ndarray, ...]:
+    """For each centre, the number, the summed squared distance and the mean of the points nearest to it."""
+
+    def distance(centre: Sequence[float]) -> Column:
+        return sum_of(((F.col(name) - at) / unit) ** 2 for name, at, unit in zip(MAIN_TYPES, centre, units))
+
+    members = (
+        points.withColumn("distances", F.array(*map(distance, centres.tolist())))
+        .groupBy(F.array_position("distances", F.array_min("distances")) - 1)
+        .agg(F.count("*"), F.sum(F.array_min("distances")), F.array(*map(F.avg, MAIN_TYPES)))
+    )
+    counts, costs, means = np.zeros(len(centres), int), np.zeros(len(centres)), centres.copy()
+    for number, *totals in members.collect():
+        counts[number], costs[number], means[number] = totals
+    return counts, costs, means
+
+
+def _starting_centres(points: DataFrame, units: Sequence[float], count: int) -> list[list[float]]:
     """Up to ``count`` centres: the best of several starts, since spikes lure a single one into poor optima.
 
-    One pass condenses all points into the centroids of small cells, and the iterations run on those.
+    One pass condenses all points into the centroids of small cells, and the starts run on those.
     """
     scaled = [F.col(name) / unit for name, unit in zip(MAIN_TYPES, units)]
     cells = points.groupBy(*(F.floor(value / _CELL_WIDTH) for value in scaled)).agg(

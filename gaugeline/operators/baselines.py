@@ -1,96 +1,61 @@
 """Each sensor's healthy mean and spread, found by discarding outliers until none is left.
 
 A pass discards the values further than ``limit`` standard deviations from the mean of those that
-remain. A series with a bounded number of distinct values goes through all its passes in one task,
-as a histogram. Any other series stays distributed and costs one aggregation per pass.
+remain. What remains of a series is always an interval of its values, so a pass only narrows that
+interval. It is one aggregation over a stored histogram, for the series that are not yet settled.
 """
 
-import sys
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.model import SERIES
 from gaugeline.operators.readings import measured
-from gaugeline.operators.statistics import deviation
+from gaugeline.operators.skew import join_many_to_one
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.tables import write_table
 
-# Tasks carry the histogram loop with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SCHEMA = (
-    "sensor_type string, label string, reading_count bigint, kept_count bigint, mean double, deviation double, "
-    "round_count int"
-)
-
-
-def clipped_baselines(
-    readings: DataFrame, limit: float = 3.000001, max_passes: int = 20, max_histogram_size: int = 1_000_000
-) -> DataFrame:
+def clipped_baselines(readings: DataFrame, limit: float = 3.000001, max_passes: int = 20) -> DataFrame:
     """Per series: its readings, how many remain, their mean and deviation, and the passes that discarded some."""
-    folder = new_run_folder(readings.sparkSession, "baselines")
-    values = measured(readings).select(*SERIES, "val")
+    folder, values = new_run_folder(readings.sparkSession, "baselines"), measured(readings)
     histograms = write_table(values.groupBy(*SERIES, "val").count(), f"{folder}/histograms")
-    large = histograms.groupBy(*SERIES).count().where(F.col("count") > max_histogram_size).select(*SERIES)
-    if large.isEmpty():
-        return _clip_histograms(histograms, limit, max_passes)
-    small = _clip_histograms(histograms.join(large, list(SERIES), "anti"), limit, max_passes)
-    large_values = write_table(values.join(large, list(SERIES), "semi"), f"{folder}/large")
-    return small.unionByName(_clip_distributed(large_values, limit, max_passes, folder))
-
-
-def _clip_histograms(histograms: DataFrame, limit: float, max_passes: int) -> DataFrame:
-    def clip(histogram: pa.Table) -> pa.Table:
-        values, counts = histogram["val"].to_numpy(), histogram["count"].to_numpy()
-        reading_count = counts.sum()
-        for passes in range(max_passes + 1):
-            shares = counts / counts.sum()
-            mean = (values * shares).sum()
-            spread = np.sqrt((np.square(values - mean) * shares).sum())
-            kept = np.abs(values - mean) <= limit * spread
-            if kept.all() or not kept.any() or passes == max_passes:
-                break
-            values, counts = values[kept], counts[kept]
-        return pa.table(
-            {
-                **{name: histogram[name][:1] for name in SERIES},
-                "reading_count": [reading_count],
-                "kept_count": [counts.sum()],
-                "mean": [mean],
-                "deviation": [spread],
-                "round_count": pa.array([passes], pa.int32()),
-            }
-        )
+    whole = values.groupBy(*SERIES).agg(
+        F.count("*").alias("reading_count"),
+        F.percentile_approx("val", 0.5, 100).alias("median"),
+        F.min("val").alias("low"),
+        F.max("val").alias("high"),
+    )
+    intervals, settled = write_table(whole, f"{folder}/series"), []
 
-    return histograms.groupBy(*SERIES).applyInArrow(clip, _SCHEMA)
-
-
-def _clip_distributed(values: DataFrame, limit: float, max_passes: int, folder: str) -> DataFrame:
-    """What remains of a series is always an interval of its values, so a pass only narrows that interval."""
     reach = limit * F.col("deviation")
-    low, high = F.greatest("least", F.col("mean") - reach), F.least("greatest", F.col("mean") + reach)
-    discards = (F.col("deviation") > 0) & ((low > F.col("least")) | (high < F.col("greatest")))
-    remaining, finished = values.withColumn("reading_count", F.lit(None).cast("long")), []
+    low, high = F.greatest("low", F.col("mean") - reach), F.least("high", F.col("mean") + reach)
+    discards = (F.col("deviation") > 0) & ((low > F.col("low")) | (high < F.col("high")))
     for passes in range(max_passes + 1):
-        summary = remaining.groupBy(*SERIES).agg(
-            F.coalesce(F.max("reading_count"), F.count("*")).alias("reading_count"),
-            F.count("*").alias("kept_count"),
-            F.avg("val").alias("mean"),
-            deviation("val").alias("deviation"),
-            F.lit(passes).alias("round_count"),
-            F.min("val").alias("least"),
-            F.max("val").alias("greatest"),
-        )
-        summary = write_table(summary, f"{folder}/pass-{passes}")
+        summary = write_table(_summary(histograms, intervals), f"{folder}/pass-{passes}")
         goes_on = discards & F.lit(passes < max_passes)
-        finished.append(summary.where(~goes_on).drop("least", "greatest"))
-        intervals = summary.where(goes_on).select(*SERIES, "reading_count", low.alias("low"), high.alias("high"))
+        settled.append(summary.where(~goes_on).withColumn("round_count", F.lit(passes)))
+        intervals = summary.where(goes_on).withColumns({"low": low, "high": high}).select(*whole.columns)
         if intervals.isEmpty():
             break
-        remaining = values.join(intervals, list(SERIES)).where(F.col("val").between(F.col("low"), F.col("high")))
-    return reduce(DataFrame.unionByName, finished)
+    return reduce(DataFrame.unionByName, settled).drop("median", "low", "high")
+
+
+def _summary(histograms: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The moments of the values in each interval. Taken about the median, they lose no digits to cancellation."""
+    count, offset = F.col("count"), F.col("val") - F.col("median")
+    first, second = (F.sum(count * term) / F.sum(count) for term in (offset, offset * offset))
+    spread = F.sqrt(F.greatest(second - first * first, F.lit(0.0)))
+    return (
+        join_many_to_one(histograms, intervals, SERIES)
+        .where(F.col("val").between(F.col("low"), F.col("high")))
+        .groupBy(*SERIES, "reading_count", "median")
+        .agg(
+            F.sum(count).alias("kept_count"),
+            (F.col("median") + first).alias("mean"),
+            F.when(F.min("val") == F.max("val"), 0.0).otherwise(spread).alias("deviation"),
+            F.min("val").alias("low"),
+            F.max("val").alias("high"),
+        )
+    )

@@ -2,9 +2,8 @@
 
 from gaugeline.operators.baselines import clipped_baselines
 from gaugeline.operators.quality import clean_readings, rejected_readings
-from gaugeline.plans.health_sql import CLIPPED_BASELINES
 from gaugeline.sources.tables import read_table
-from tests.support import Reading, archive, assert_matches_sql, tuples
+from tests.support import Reading, archive, tuples
 
 
 def test_every_reading_is_clean_or_rejected_and_the_clean_stay_clean(spark, odd_dir):
@@ -16,15 +15,9 @@ def test_every_reading_is_clean_or_rejected_and_the_clean_stay_clean(spark, odd_
     assert rejected_readings(again, clean_readings(again)).isEmpty()
 
 
-def test_series_with_many_values_get_the_same_baselines_while_distributed(spark, odd_dir):
-    baselines = clipped_baselines(read_table(spark, odd_dir, "sensor_readings"), max_histogram_size=3)
-    assert_matches_sql(baselines, CLIPPED_BASELINES, odd_dir)
-
-
 def test_clipping_stops_at_the_last_pass_and_leaves_equal_values_alone(spark):
     spiky = [Reading(0, 0.1)] * 30 + [Reading(0, 1000.0**power) for power in range(1, 6)]
     readings = archive(spark, spiky + [Reading(0, 0.1, "fan")] * 7)
-    for max_histogram_size in (0, 100):
-        baselines = clipped_baselines(readings, max_passes=2, max_histogram_size=max_histogram_size)
-        summary = baselines.selectExpr("label", "reading_count", "kept_count", "round_count", "deviation = 0")
-        assert sorted(tuples(summary)) == [("fan", 7, 7, 0, True), ("pump", 35, 33, 2, False)]
+    baselines = clipped_baselines(readings, max_passes=2)
+    summary = baselines.selectExpr("label", "reading_count", "kept_count", "round_count", "deviation = 0")
+    assert sorted(tuples(summary)) == [("fan", 7, 7, 0, True), ("pump", 35, 33, 2, False)]
