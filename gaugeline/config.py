@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, fields, is_dataclass
 from types import UnionType
 from typing import Any, get_args, get_origin
 
-from gaugeline.model import MAIN_TYPES, ConfigError
+from gaugeline.model import EVENTS_TOPIC, MAIN_TYPES, PERFORMANCE_TOPIC, ConfigError
 from gaugeline.sources.settings import DEFAULT_COOLDOWN_MS, EventSetting, MeanSetting
 
 _NEVER_ZERO = ("mean.window_seconds", "mean.step_seconds", "archive.part_seconds")
@@ -42,6 +42,7 @@ class EventsConfig:
     """``sensors`` replaces the ``event_settings`` table. ``fill_defaults`` completes its missing levels."""
 
     enabled: bool = True
+    result_topic: str = EVENTS_TOPIC
     fill_defaults: bool = False
     default_cooldown_ms: int = DEFAULT_COOLDOWN_MS
     legacy_units: bool = False
@@ -56,28 +57,32 @@ class EventsConfig:
 class EquipmentConfig:
     """``model_path`` is a saved pipeline, or a folder of numbered ones of which the newest is used.
 
-    ``max_wait_seconds`` bounds how long readings are kept while one of the four topics is silent.
+    ``topics`` and ``subjects`` name the input topic and its schema for the main types where they are unusual.
     """
 
     enabled: bool = True
     model_path: str | None = None
     within_seconds: int | None = None
     lateness_seconds: int = 180
-    max_wait_seconds: int | None = None
+    topics: dict[str, str] = field(default_factory=dict)
+    subjects: dict[str, str] = field(default_factory=dict)
     debug_enabled: bool = False
 
 
 @dataclass(frozen=True)
 class ReactionConfig:
-    """Gas samples pair ``within_seconds`` of each other, and wait ``lateness_seconds`` for partners.
+    """Gas samples pair within ``window_ms`` of each other, and wait ``lateness_seconds`` for partners.
 
-    ``spread`` splits floods of samples over more tasks. The first start fixes it and ``within_seconds``.
+    They come from the two topics, whose schema may lie under one ``subject``, or else from the reactor tables.
     """
 
     enabled: bool = False
-    within_seconds: int = 30
+    inlet_topic: str | None = None
+    outlet_topic: str | None = None
+    subject: str | None = None
+    result_topic: str = PERFORMANCE_TOPIC
+    window_ms: int = 30_000
     lateness_seconds: int = 172_800
-    spread: int = 1
     debug_enabled: bool = False
 
 
@@ -87,7 +92,7 @@ class ArchiveConfig:
 
     enabled: bool = False
     topics: Sequence[str] = MAIN_TYPES
-    part_seconds: int = 86_400
+    part_seconds: int = 3600
     interval_seconds: float = 3600.0
 
 
@@ -107,17 +112,18 @@ class AppConfig:
     Without ``kafka``, the jobs read the ``topic_records`` table, ``max_files_per_batch`` at a time,
     and publish to folders. Without ``interval_seconds``, they work off what is there and stop. With it,
     they run on; the archive and the retraining, whose batches are costly, then keep their own intervals.
+    A job's first start skips what its topics already hold, unless ``start_at_latest`` is switched off.
     """
 
     data_dir: str
     work_dir: str
     interval_seconds: float | None = None
-    start_at_latest: bool = False
+    start_at_latest: bool = True
     max_files_per_batch: int | None = None
     kafka: KafkaConfig | None = None
     mean: MeanConfig = MeanConfig()
     events: EventsConfig = EventsConfig()
-    equipment: EquipmentConfig = EquipmentConfig()
+    equipment: EquipmentConfig = field(default_factory=EquipmentConfig)
     reaction: ReactionConfig = ReactionConfig()
     archive: ArchiveConfig = ArchiveConfig()
     retraining: RetrainingConfig = RetrainingConfig()
@@ -126,12 +132,15 @@ class AppConfig:
         sections = {"": self} | {f"{name}.": section for name, section in vars(self).items() if is_dataclass(section)}
         for prefix, section in sections.items():
             for name, value in vars(section).items():
-                if name.endswith("_seconds") and value is not None and value < 0:
+                if name.endswith(("_seconds", "window_ms")) and value is not None and value < 0:
                     yield f"{prefix}{name} is negative"
                 if prefix + name in _NEVER_ZERO and value == 0:
                     yield f"{prefix}{name} is zero"
-        if self.reaction.spread < 1:
-            yield "reaction.spread must be at least 1"
+        gas_topics = self.reaction.inlet_topic, self.reaction.outlet_topic
+        if self.reaction.enabled and (self.kafka or any(gas_topics)) and not all(gas_topics):
+            yield "reaction needs both an inlet_topic and an outlet_topic"
+        if unknown := sorted({*self.equipment.topics, *self.equipment.subjects} - set(MAIN_TYPES)):
+            yield f"equipment does not read {', '.join(unknown)}"
         if not 0 < self.retraining.held_out_share < 1:
             yield "retraining.held_out_share must lie between 0 and 1"
         if (self.equipment.enabled or self.retraining.enabled) and not self.equipment.model_path:

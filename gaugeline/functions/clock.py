@@ -14,8 +14,10 @@ DAY = 86400
 # Spark's watermark starts at the epoch, so it would drop the readings of a clock that was reset to
 # 1970 as late. Event times are therefore kept this many seconds (about 2000 years) in the future.
 EVENT_TIME_SHIFT = 730_000 * DAY
-# A garbled time beyond this (some 270,000 years) would overflow a timestamp and stop the stream.
+# Further from the epoch than these, a garbled time would overflow a timestamp (some 270,000 years), or
+# the difference of two times a long.
 _EVENT_TIME_RANGE = 100_000_000 * DAY
+_COMPUTABLE_RANGE = 4 * 10**18
 
 
 def midnight(year: int, month: int, day: int) -> int:
@@ -54,10 +56,19 @@ def is_before(instant: Column | str, seconds: int) -> Column:
     return as_column(instant) < F.timestamp_seconds(F.lit(seconds))
 
 
+def is_computable(seconds: Column | str) -> Column:
+    """Whether the windows of a time, and its distance from any other such time, fit into a long."""
+    return as_column(seconds).between(-_COMPUTABLE_RANGE, _COMPUTABLE_RANGE)
+
+
+def has_event_time(seconds: Column | str) -> Column:
+    """Whether :func:`to_event_time` can represent a time."""
+    return as_column(seconds).between(-_EVENT_TIME_RANGE, _EVENT_TIME_RANGE)
+
+
 def to_event_time(seconds: Column | str) -> Column:
     """A timestamp for Spark's watermarks and windows. Undo it with :func:`from_event_time`."""
-    in_range = F.greatest(F.least(as_column(seconds), F.lit(_EVENT_TIME_RANGE)), F.lit(-_EVENT_TIME_RANGE))
-    return F.timestamp_seconds(in_range + EVENT_TIME_SHIFT)
+    return F.timestamp_seconds(as_column(seconds) + EVENT_TIME_SHIFT)
 
 
 def from_event_time(event_time: Column | str) -> Column:

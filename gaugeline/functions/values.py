@@ -16,6 +16,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of any number of conditions."""
     return reduce(operator.and_, conditions, F.lit(True))

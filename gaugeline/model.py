@@ -19,5 +19,10 @@ MEAN_TOPIC_SUFFIX = "Mean"
 ENRICHED_TOPIC_SUFFIX = "Augumented"
 
 
+def field_column(column: str, field: str | None) -> str:
+    """The name of ``column`` for one field of a sensor that has several, and for None that of its only one."""
+    return column if field is None else f"{column}_{field.replace('.', '_')}"
+
+
 class ConfigError(ValueError):
     """The settings, schemas or folders that a job was given cannot work."""

@@ -29,17 +29,16 @@ from gaugeline.operators.slices import per_slice, sliced_in_order, so_far, throu
 # Tasks carry the scan below with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One row per level that remembers an event: its time, and when the series was last seen.
-MEMORY_SCHEMA = "sensor_type string, label string, level int, ts bigint, seen_ts bigint"
+# One row per level that remembers an event: its time, when the series was last seen, and the greatest
+# ``heard_at`` among its readings, if they have that column.
+MEMORY_SCHEMA = "sensor_type string, label string, level int, ts bigint, seen_ts bigint, heard_at bigint"
 
 # The columns that decide, and what a null in each stands for. Without a cooldown, any time is long enough.
 _SCANNED = {"clears": False, "level": NORMAL, "ts": 0, "cooldown": -(2**63)}
-_WORKING_COLUMNS = ("slice", "position", "lane", "clears")
+_WORKING_COLUMNS = ("slice", "position", "leader", "lane", "clears")
 
 
-def candidates(
-    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], idle_seconds: int | None = None, resumed: bool = False
-) -> DataFrame:
+def candidates(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], idle_seconds: int | None = None) -> DataFrame:
     """Thin sliced ``rows`` out to those that can raise an event or clear a memory, and give each a lane."""
     level, cooldown = F.col("level"), F.col("cooldown")
 
@@ -58,16 +57,16 @@ def candidates(
     same_second = per_slice([*keys, "stretch", "level", "ts"]).orderBy("position")
     numbered = marked.withColumns(
         {"stretch": _clearings().over(so_far(in_order)), "last_stretch": _clearings().over(throughout(in_order))}
-    ).withColumn("repeat", F.row_number().over(same_second) > 1)
+    ).withColumn("leader", F.first("position").over(so_far(same_second)))
 
-    # A positive cooldown suppresses every repeat within a second. Any other lets them all pass, so they
-    # can stay in their slice, except where an earlier batch may have left a later time behind.
-    repeat, first, last = F.col("repeat"), F.col("stretch") == 0, F.col("stretch") == F.col("last_stretch")
-    follows_series = F.when(repeat, first & cooldown.isNotNull() & F.lit(resumed)).otherwise(first | last)
+    # A positive cooldown suppresses every repeat within a second. Under any other they fare like their
+    # ``leader``, the first of that second and level, so they can stay in their slice.
+    repeat = F.col("position") != F.col("leader")
+    follows_series = ~repeat & F.col("stretch").isin(0, F.col("last_stretch"))
     return (
         numbered.where(~repeat | cooldown.isNull() | (cooldown <= 0))
         .withColumn("lane", F.when(~follows_series, F.col("slice")))
-        .drop("ends_slice", "stretch", "last_stretch", "repeat")
+        .drop("ends_slice", "stretch", "last_stretch")
     )
 
 
@@ -89,17 +88,28 @@ def resume_cooldown(
     A remembered event is replayed ahead of its series' readings, whatever their times. The result has
     the replayed and the new events, with a ``seen_ts`` on those that nothing has cleared since.
     """
-    fresh = candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties, idle_seconds, resumed=True)
+    fresh = candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties, idle_seconds)
     rows = _with_lane_clearings(fresh.unionByName(memory, allowMissingColumns=True), SERIES, idle_seconds)
     in_lane = _in_lane(SERIES)
     never_cleared = _clearings().over(so_far(in_lane)) == _clearings().over(throughout(in_lane))
-    latest_ts = F.last("seen_ts").over(throughout(in_lane))
-    return _raising(rows.withColumn("seen_ts", F.when(F.col("lane").isNull() & never_cleared, latest_ts)), SERIES)
+    latest = {
+        "seen_ts": F.when(F.col("lane").isNull() & never_cleared, F.last("seen_ts").over(throughout(in_lane))),
+        "heard_at": F.max("heard_at").over(throughout(in_lane)),
+    }
+    return _raising(rows.withColumns(latest), SERIES)
+
 
+def new_events(resumed: DataFrame, all_positive: bool = False) -> DataFrame:
+    """The events that the readings raised, without the replayed ones.
 
-def new_events(resumed: DataFrame) -> DataFrame:
-    """The events that the readings raised, without the replayed ones."""
-    return resumed.where(F.col("slice").isNotNull()).drop(*_WORKING_COLUMNS, "seen_ts")
+    An earlier batch may have left a later time behind that suppresses a leader, and then its repeats go too.
+    Cooldowns that are ``all_positive`` have let no repeat through, which saves that step.
+    """
+    events = resumed.where(F.col("slice").isNotNull())
+    if not all_positive:
+        first = F.min("position").over(per_slice([*SERIES, "leader"]))
+        events = events.withColumn("position", first).where(F.col("position") == F.col("leader"))
+    return events.drop(*_WORKING_COLUMNS, "seen_ts", "heard_at")
 
 
 def next_memory(resumed: DataFrame) -> DataFrame:
@@ -108,7 +118,10 @@ def next_memory(resumed: DataFrame) -> DataFrame:
     return (
         resumed.where(F.col("seen_ts").isNotNull())
         .groupBy(*SERIES, "level")
-        .agg(F.coalesce(F.max(raised_now), F.max("ts")).alias("ts"), F.max("seen_ts").alias("seen_ts"))
+        .agg(
+            F.coalesce(F.max(raised_now), F.max("ts")).alias("ts"),
+            *(F.max(name).alias(name) for name in ("seen_ts", "heard_at")),
+        )
     )
 
 

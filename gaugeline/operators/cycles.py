@@ -9,7 +9,7 @@ from gaugeline.functions.clock import HOUR, MINUTE
 from gaugeline.functions.values import all_of, any_of, is_finite, sum_of
 from gaugeline.model import LEAD_TYPE, MAIN_TYPES, PARTNER_TYPES, SERIES
 from gaugeline.operators.readings import measured, of_type
-from gaugeline.operators.skew import find_hot_keys, join_many_to_one, salted
+from gaugeline.operators.skew import SaltPlan, join_many_to_one
 from gaugeline.operators.slices import per_slice, sliced_with_margins, so_far, with_buckets
 
 # How far apart the readings of one cycle may be.
@@ -28,27 +28,24 @@ def join_cycles(readings: DataFrame, within: int | None = None, involving: Colum
     bounds the others' distance from the pressure reading in seconds. ``involving`` keeps only the
     combinations with a reading that meets it.
 
-    The three joins share one shuffle, where Spark's adaptive skew handling cannot reach, so hot keys
-    are salted here. With ``within``, a key that is reused over and over is also split by time.
+    The three joins share one shuffle, where Spark's adaptive skew handling cannot reach, so keys are
+    counted and salted here. With ``within``, a key that is reused over and over is also split by time.
     """
     involved = F.lit(True) if involving is None else involving
     rows, key = keyed(readings).select("record_key", *SERIES, "ts", "val", involved.alias("involved")), ["record_key"]
     if within is not None:
         reach = F.when(F.col("sensor_type") == LEAD_TYPE, 0).otherwise(within)
         rows, key = with_buckets(rows, reach, width=max(HOUR, 10 * within)), [*key, "bucket"]
-    hot_keys = find_hot_keys(rows, key, "sensor_type")
-    join_key = [*key, "salt"] if hot_keys else key
+    plan = SaltPlan(rows, key, [F.count_if(F.col("sensor_type") == name) for name in MAIN_TYPES])
 
     def side(name: str, *more: str) -> DataFrame:
         own = F.col("val").alias(name), F.col("ts").alias(f"{name}_ts"), F.col("involved").alias(f"{name}_involved")
-        one_type = rows.where(F.col("sensor_type") == name)
-        if hot_keys:
-            one_type = salted(one_type, key, "sensor_type", hot_keys)
-        return one_type.select(*join_key, *own, *more)
+        one_type = plan.salted(rows.where(F.col("sensor_type") == name), MAIN_TYPES.index(name))
+        return one_type.select(*plan.key, *own, *more)
 
     joined = side(LEAD_TYPE, "label", "ts")
     for name in PARTNER_TYPES:
-        joined = joined.join(side(name), join_key)
+        joined = joined.join(side(name), plan.key)
         if within is not None:
             joined = joined.where(F.abs(F.col(f"{name}_ts") - F.col("ts")) <= within)
     wanted = any_of(F.col(f"{name}_involved") for name in MAIN_TYPES)

@@ -13,8 +13,10 @@ from gaugeline.model import MAIN_TYPES, SERIES
 from gaugeline.operators.cooldown import apply_cooldown, candidates, decide
 from gaugeline.operators.means import TWO_MINUTES, SlidingWindow, in_windows
 from gaugeline.operators.readings import labelled, of_type
+from gaugeline.operators.skew import join_many_to_one
 from gaugeline.operators.slices import per_slice, sliced_in_order
 from gaugeline.sources.settings import EventSetting, enabled
+from gaugeline.sources.tables import materialize
 
 ARCHIVE_ORDER = ("reading_id",)
 
@@ -73,8 +75,12 @@ def described(events: DataFrame, settings: Sequence[EventSetting]) -> DataFrame:
 
 
 def raise_events(readings: DataFrame, settings: Sequence[EventSetting]) -> DataFrame:
-    """The warning and critical events of archived readings, after the cooldown."""
-    return described(apply_cooldown(judged(readings, settings), ARCHIVE_ORDER), settings)
+    """The warning and critical events of archived readings. Types without a cooldown need only a filter."""
+    paced = [setting for setting in settings if (setting.cooldown_ms or 0) > 0]
+    events = judged(readings, [setting for setting in settings if setting not in paced]).where(F.col("level") != NORMAL)
+    if enabled(paced):
+        events = apply_cooldown(judged(readings, paced), ARCHIVE_ORDER).unionByName(events)
+    return described(events, settings)
 
 
 def exceedances(readings: DataFrame, settings: Sequence[EventSetting]) -> DataFrame:
@@ -208,10 +214,6 @@ def with_context_means(events: DataFrame, readings: DataFrame, window: SlidingWi
         .agg(*(F.avg(of_type(sensor_type)).cast("float").alias(name) for sensor_type, name in zip(MAIN_TYPES, names)))
     )
     event = ("reading_id", *SERIES, "ts", "severity")
-    return (
-        events.select(*event)
-        .distinct()
-        .withColumn("window_end", floor_to(F.col("ts") - window.length, window.step) + window.length)
-        .join(means, ["label", "window_end"], "left")
-        .select(*event, "window_end", *names)
-    )
+    window_end = floor_to(F.col("ts") - window.length, window.step) + window.length
+    placed = materialize(events.select(*event, window_end.alias("window_end")).distinct(), "placed-events")
+    return join_many_to_one(placed, means, ["label", "window_end"], "left").select(*placed.columns, *names)

@@ -1,16 +1,16 @@
 """A stored table of sliding means that stays right however late a reading arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, floor_to, utc_day
 from gaugeline.operators.means import (
-    SUMS_SCHEMA,
     TWO_MINUTES,
     WINDOW_KEY,
     SlidingWindow,
     added_sums,
     mean_and_count,
+    sums_schema,
     window_sums,
 )
 from gaugeline.operators.readings import labelled
@@ -19,30 +19,34 @@ from gaugeline.sources.tables import materialize
 
 
 class MeanTable:
-    """It stores sums and counts, so a load adds to the partitions that it touches and needs no earlier reading.
+    """It stores a window's sums per day of arrival, so a load needs no earlier reading and can be repeated.
 
     A partition holds the windows of ``part_seconds``, which must stay the same for the life of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: SlidingWindow = TWO_MINUTES, part_seconds: int = DAY):
-        self._table = MergeTable(spark, path, f"{SUMS_SCHEMA}, load_count int, last_load_day bigint")
+        self._table = MergeTable(spark, path, f"{sums_schema()}, load_day bigint, load_no int")
         self._window, self._part_seconds = window, part_seconds
 
     def load(self, readings: DataFrame) -> None:
-        """Merge whole UTC dates of arrival, oldest first. A date that was loaded before is passed over."""
-        dated = labelled(readings).withColumn("last_load_day", utc_day("received_at"))
-        loads = materialize(window_sums(dated, self._window, by=["last_load_day"]), "mean-loads", "last_load_day")
-        loads = loads.withColumns({"load_count": F.lit(1), "part": floor_to("window_end", self._part_seconds)})
-        for (day,) in sorted(loads.select("last_load_day").distinct().collect()):
-            self._table.merge(day, loads.where(F.col("last_load_day") == day), _add_up)
+        """Merge the UTC dates of arrival, oldest first. Loading a date again replaces its share of each window.
+
+        So a day can be loaded while it is still going on, and again with all its readings once it is over.
+        """
+        dated = labelled(readings).withColumn("load_day", utc_day("received_at"))
+        loads = materialize(window_sums(dated, self._window, by=["load_day"]), "mean-loads", "load_day")
+        loads = loads.withColumn("part", floor_to("window_end", self._part_seconds))
+        days = sorted(day for (day,) in loads.select("load_day").distinct().collect())
+        for load_no, day in enumerate(days, max(self._table.batches(), default=0) + 1):
+            shares = loads.where(F.col("load_day") == day).withColumn("load_no", F.lit(load_no))
+            self._table.merge(load_no, shares, _latest)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*WINDOW_KEY, *mean_and_count(), "load_count", "last_load_day")
+        loads = F.count("*").cast("int").alias("load_count"), F.max("load_day").alias("last_load_day")
+        windows = self._table.read().groupBy(*WINDOW_KEY).agg(*added_sums(), *loads)
+        return windows.select(*WINDOW_KEY, *mean_and_count(), "load_count", "last_load_day")
 
 
-def _add_up(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("part", *WINDOW_KEY).agg(
-        *added_sums(),
-        F.sum("load_count").cast("int").alias("load_count"),
-        F.max("last_load_day").alias("last_load_day"),
-    )
+def _latest(shares: DataFrame) -> DataFrame:
+    newest = F.max("load_no").over(Window.partitionBy(*WINDOW_KEY, "load_day"))
+    return shares.withColumn("newest", newest).where(F.col("load_no") == F.col("newest")).drop("newest")

@@ -6,6 +6,7 @@ null ones. Windows start at multiples of their step and are named by their exclu
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,11 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import MINUTE, floor_to
 from gaugeline.functions.lookup import lookup
 from gaugeline.functions.values import any_of
-from gaugeline.model import GAS_COMPONENTS, SERIES, ConfigError
+from gaugeline.model import GAS_COMPONENTS, SERIES, ConfigError, field_column
 from gaugeline.operators.readings import labelled
 from gaugeline.sources.settings import MeanSetting, enabled
 
 WINDOW_KEY = (*SERIES, "window_end")
-SUMS_SCHEMA = (
-    "sensor_type string, label string, window_end bigint, total double, value_count bigint, reading_count bigint"
-)
 
 
 @dataclass(frozen=True)
@@ -51,19 +49,39 @@ def in_windows(rows: DataFrame, window: SlidingWindow) -> DataFrame:
     return rows.withColumn("window_end", F.explode(window.ends(*window.end_range())))
 
 
-def window_sums(readings: DataFrame, window: SlidingWindow, *more: Column, by: Sequence[str] = ()) -> DataFrame:
-    """What a window's mean is made of, in a form that later readings can be added to."""
-    return in_windows(readings, window).groupBy(*by, *WINDOW_KEY).agg(*_sums(), *more)
+def window_sums(
+    readings: DataFrame, window: SlidingWindow, by: Sequence[str] = (), fields: Sequence[str] = ()
+) -> DataFrame:
+    """What a window's means are made of, in a form that later readings can be added to, and its ``newest_ts``.
+
+    Windows overlap, so readings that share all their windows are summed up before they are repeated.
+    """
+    first_end, last_end = window.end_range()
+    return (
+        readings.groupBy(*by, *SERIES, first_end.alias("first_end"), last_end.alias("last_end"))
+        .agg(*_sums(fields), F.max("ts").alias("newest_ts"))
+        .withColumn("window_end", F.explode(window.ends(F.col("first_end"), F.col("last_end"))))
+        .groupBy(*by, *WINDOW_KEY)
+        .agg(*added_sums(fields), F.max("newest_ts").alias("newest_ts"))
+    )
+
+
+def sums_schema(fields: Sequence[str] = ()) -> str:
+    """The columns of :func:`window_sums`."""
+    sums = ", ".join(f"{total} double, {count} bigint" for total, count in _sum_columns(fields))
+    return f"sensor_type string, label string, window_end bigint, {sums}, reading_count bigint, newest_ts bigint"
 
 
-def added_sums() -> list[Column]:
+def added_sums(fields: Sequence[str] = ()) -> list[Column]:
     """The aggregates that add up rows of :func:`window_sums`."""
-    return [F.sum(name).alias(name) for name in ("total", "value_count", "reading_count")]
+    return [F.sum(name).alias(name) for name in (*chain(*_sum_columns(fields)), "reading_count")]
 
 
-def mean_and_count() -> list[Column]:
-    """The published ``mean`` and ``reading_count`` of a row of :func:`window_sums`."""
-    return [F.try_divide("total", "value_count").cast("float").alias("mean"), F.col("reading_count").cast("int")]
+def mean_and_count(fields: Sequence[str] = ()) -> list[Column]:
+    """The published ``mean``, those of the named ``fields`` and ``reading_count``, of a row of :func:`window_sums`."""
+    sums = zip((None, *fields), _sum_columns(fields))
+    means = [F.try_divide(*pair).cast("float").alias(field_column("mean", field)) for field, pair in sums]
+    return [*means, F.col("reading_count").cast("int")]
 
 
 def sliding_means(readings: DataFrame, window: SlidingWindow = TWO_MINUTES) -> DataFrame:
@@ -73,10 +91,11 @@ def sliding_means(readings: DataFrame, window: SlidingWindow = TWO_MINUTES) -> D
 
 def is_configured(settings: Sequence[MeanSetting]) -> Column:
     """Whether a reading's type is enabled and lists its label."""
+    label = F.col("label")
     return any_of(
-        (F.col("sensor_type") == name) & F.col("label").isin(setting.labels)
+        (F.col("sensor_type") == name) & (label.isNotNull() if setting.all_labels else label.isin(setting.labels))
         for name, setting in enabled(settings).items()
-        if setting.labels
+        if setting.labels or setting.all_labels
     )
 
 
@@ -92,21 +111,9 @@ def label_topic(settings: Sequence[MeanSetting]) -> Column:
 
 
 def configured_means(readings: DataFrame, settings: Sequence[MeanSetting]) -> DataFrame:
-    """Means of the configured series over their type's own window length, with a topic per label.
-
-    Long windows overlap many times, so readings that share all their windows are summed up first.
-    """
-    window = configured_window(settings)
-    first_end, last_end = window.end_range()
-    return (
-        readings.where(is_configured(settings))
-        .groupBy(*SERIES, first_end.alias("first_end"), last_end.alias("last_end"))
-        .agg(*_sums())
-        .withColumn("window_end", F.explode(window.ends(F.col("first_end"), F.col("last_end"))))
-        .groupBy(*WINDOW_KEY)
-        .agg(*added_sums())
-        .select(*WINDOW_KEY, label_topic(settings).alias("out_topic"), *mean_and_count())
-    )
+    """Means of the configured series over their type's own window length, with a topic per label."""
+    sums = window_sums(readings.where(is_configured(settings)), configured_window(settings))
+    return sums.select(*WINDOW_KEY, label_topic(settings).alias("out_topic"), *mean_and_count())
 
 
 def gas_means(inlet: DataFrame, outlet: DataFrame, window: SlidingWindow = TWO_MINUTES) -> DataFrame:
@@ -123,5 +130,12 @@ def gas_means(inlet: DataFrame, outlet: DataFrame, window: SlidingWindow = TWO_M
     )
 
 
-def _sums() -> list[Column]:
-    return [F.sum("val").alias("total"), F.count("val").alias("value_count"), F.count("*").alias("reading_count")]
+def _sum_columns(fields: Sequence[str]) -> list[tuple[str, str]]:
+    return [(field_column("total", field), field_column("value_count", field)) for field in (None, *fields)]
+
+
+def _sums(fields: Sequence[str]) -> list[Column]:
+    sums = [F.count("*").alias("reading_count")]
+    for field, (total, count) in zip((None, *fields), _sum_columns(fields)):
+        sums += [F.sum(field_column("val", field)).alias(total), F.count(field_column("val", field)).alias(count)]
+    return sums

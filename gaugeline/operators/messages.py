@@ -1,6 +1,6 @@
 """Turn framed topic records into columns and back."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from gaugeline.functions.avro import Layout, from_payload, to_payload
 from gaugeline.functions.frames import frame, frame_fault, frame_payload, frame_schema_no
 from gaugeline.functions.lookup import lookup
 from gaugeline.functions.values import as_column, utf8_text
+from gaugeline.model import GAS_COMPONENTS, field_column
 from gaugeline.sources.registry import MessageFormat, SchemaRegistry, SchemaVersion
 
 RECORD_ID = ("topic", "partition_no", "offset_no")
@@ -37,6 +38,31 @@ PERFORMANCE: MessageFormat = {
     "timestamp": ("ts", "long"),
     "efficiency": ("efficiency", "double"),
 }
+GAS_SAMPLE: MessageFormat = {
+    "timestamp": ("ts", "long"),
+    "label": ("label", "string"),
+    **{f"data.{component}": (component, "double") for component in GAS_COMPONENTS},
+}
+
+
+def named_fields(schemas: Iterable[SchemaVersion]) -> list[str]:
+    """The numbers under ``data`` in those schemas that have several. A sensor's only number needs no name."""
+    per_schema = [
+        [path for path, kind, _ in schema.scalars() if path.startswith("data.") and kind != "string"]
+        for schema in schemas
+    ]
+    return sorted({path.removeprefix("data.") for paths in per_schema if len(paths) > 1 for path in paths})
+
+
+def with_fields(message: MessageFormat, fields: Sequence[str]) -> MessageFormat:
+    """The message with a column of its own for each of the ``fields`` that its wildcard would match."""
+    named = {
+        path.replace("*", field): (field_column(column, field), kind)
+        for path, (column, kind) in message.items()
+        for field in fields
+        if "*" in path
+    }
+    return {**named, **message}
 
 
 def decode(records: DataFrame, schemas: Mapping[str, SchemaVersion], message: MessageFormat = READING) -> DataFrame:

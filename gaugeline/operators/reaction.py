@@ -1,6 +1,6 @@
 """Reaction performance: the gas that leaves a reactor, set against the gas that entered it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from gaugeline.functions.clock import MINUTE, floor_to
 from gaugeline.functions.values import is_finite
 from gaugeline.operators.extremes import Extreme, with_extremes
 from gaugeline.operators.readings import labelled, machine_minutes
-from gaugeline.operators.skew import join_many_to_one
+from gaugeline.operators.skew import SaltPlan, join_many_to_one
 from gaugeline.operators.slices import sliced, with_buckets
 from gaugeline.operators.statistics import fitted_plane
 
@@ -35,18 +35,23 @@ def ammonia_yield(inlet_gas: Column, outlet_gas: Column) -> Column:
     return product(outlet_gas) / feed(inlet_gas)
 
 
-def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, *conditions: Column) -> DataFrame:
+def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, may_flood: bool = True) -> DataFrame:
     """Join rows of one label at most ``within`` seconds apart, as ``inlet.*`` and ``outlet.*``.
 
     The join key includes a time bucket, so a busy reactor is spread over tasks and a row is compared
-    only with the two buckets that it can reach. Batches and streams both work.
+    only with the two buckets that it can reach. Crowded buckets are counted and salted, unless the
+    caller knows that none ``may_flood``.
     """
-    width = max(2 * within, 1)
-    before = with_buckets(labelled(inlet), within, width).alias("inlet")
-    after = labelled(outlet).withColumn("bucket", floor_to("ts", width)).alias("outlet")
-    same_bucket = F.expr("inlet.label = outlet.label AND inlet.bucket = outlet.bucket")
+    width, key = max(2 * within, 1), ["label", "bucket"]
+    before = with_buckets(labelled(inlet), within, width)
+    after = labelled(outlet).withColumn("bucket", floor_to("ts", width))
+    if may_flood:
+        both = before.select(*key, F.lit(True).alias("is_inlet")).union(after.select(*key, F.lit(False)))
+        plan = SaltPlan(both, key, [F.count_if("is_inlet"), F.count_if(~F.col("is_inlet"))])
+        before, after, key = plan.salted(before, 0), plan.salted(after, 1), plan.key
+    same_cell = [F.expr(f"inlet.{name} = outlet.{name}") for name in key]
     near = F.expr("inlet.ts - outlet.ts").between(-within, within)
-    return before.join(after, [same_bucket, near, *conditions])
+    return before.alias("inlet").join(after.alias("outlet"), [*same_cell, near])
 
 
 def pair_samples(
@@ -54,10 +59,11 @@ def pair_samples(
     outlet: DataFrame,
     within: int = PAIR_SECONDS,
     formula: Formula = ammonia_yield,
-    conditions: Sequence[Column] = (),
+    condition: Column | str = "true",
 ) -> DataFrame:
     """Every nearby pair of an inlet and an outlet sample, with its later time and its efficiency."""
-    return join_nearby(inlet, outlet, within, *conditions).select(
+    pairs = join_nearby(inlet, outlet, within).where(condition)
+    return pairs.select(
         "inlet.label",
         "inlet_id",
         "outlet_id",
@@ -91,7 +97,7 @@ def efficiency_by_period(inlet: DataFrame, outlet: DataFrame, period: int, withi
         return F.sum(F.col(f"inlet.{name}") * F.col(f"outlet.{name}"))
 
     return (
-        join_nearby(before, after, within)
+        join_nearby(before, after, within, may_flood=False)
         .groupBy("inlet.label", floor_to(F.greatest("inlet.ts", "outlet.ts"), period).alias("period_start"))
         .agg(
             over_pairs("samples").alias("pair_count"),

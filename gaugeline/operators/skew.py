@@ -1,18 +1,21 @@
-"""Find hot groups in a bounded sample, so that they can be split before a shuffle.
+"""Find hot groups, so that they can be split before a shuffle.
 
-A sample only ever decides which task a row goes to. Every row is processed, and a hot group that
-the sample misses costs time, never correctness.
+Join keys are counted exactly, since a few dozen rows on each side already multiply to millions. Crowded
+time slices are found in a bounded sample. Either only decides which task a row goes to.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.lookup import constant, lookup
+from gaugeline.functions.lookup import constant
+from gaugeline.functions.values import named
+from gaugeline.sources.tables import small_table
 
 ROWS_PER_TASK_SETTING = "spark.gaugeline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
@@ -25,16 +28,12 @@ _SAMPLE_ROWS_PER_PARTITION = 1000
 _MAX_SAMPLE_ROWS = 100_000
 # Fewer sampled rows of one group may be chance.
 _MIN_EVIDENCE = 16
-# Only the hottest join keys are salted. The others are joined whole, without a salt.
-_MAX_HOT_KEYS = 256
-_MAX_SALTS = 4096
-
-
-class HotKey(NamedTuple):
-    """How to split a join key: its largest side is dealt out over the salts, and the others go to each."""
-
-    largest_side: str
-    salts: int
+# A plan for up to this many hot keys is broadcast, and a larger one joined by a shuffle.
+_MAX_BROADCAST_KEYS = 50_000
+# More salts than this for each partition of the shuffle would spread a key no further.
+_SALTS_PER_PARTITION = 32
+# Spark puts the size of a source without statistics near 2^63 bytes.
+_IMPLAUSIBLE_ROWS = 1e15
 
 
 class _Sample(NamedTuple):
@@ -70,28 +69,40 @@ def cuts_passed(cuts: Sequence[tuple[int, ...]], order: Sequence[str]) -> Column
     )
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], side: str) -> dict[int, HotKey]:
-    """By their hash, the keys whose sides would join to more rows than one task should produce."""
-    sample = _draw(rows, F.xxhash64(*key).alias("key"), side)
-    if sample is None:
-        return {}
-    sampled = sample.rows.value_counts().unstack(side, fill_value=0)
-    sizes = sampled[sampled.max(axis=1) >= min(_MIN_EVIDENCE, sample.rows_per_task)] / sample.fraction
-    tasks = sizes.clip(lower=1).prod(axis=1) / sample.rows_per_task
-    hot_keys = {}
-    for key_hash, needed in tasks[tasks > 1].nlargest(_MAX_HOT_KEYS).items():
-        sides = sizes.loc[key_hash]
-        hot_keys[int(key_hash)] = HotKey(sides.idxmax(), math.ceil(min(needed, sides.max(), _MAX_SALTS)))
-    return hot_keys
-
-
-def salted(rows: DataFrame, key: Sequence[str], side: str, hot_keys: Mapping[int, HotKey]) -> DataFrame:
-    """Add a ``salt`` to join on beside the key. Every combination of sides then meets under exactly one."""
-    plans = {key_hash: hot._asdict() for key_hash, hot in hot_keys.items()}
-    hot = lookup(F.xxhash64(*key), plans, "struct<largest_side string, salts int>")
-    dealt = F.array(F.pmod(F.hash(*rows.columns) + copy_salt(), hot.salts))
-    every = F.sequence(F.lit(0), F.zeroifnull(hot.salts - 1))
-    return rows.withColumn("salt", F.explode(F.when(F.col(side) == hot.largest_side, dealt).otherwise(every)))
+class SaltPlan:
+    """How to split the hot keys of an inner join of several sides. Join the :meth:`salted` sides on :attr:`key`.
+
+    ``sizes`` are aggregates over ``rows`` that count each side's rows of a key. The sides of a hot key are cut
+    into shares, and every combination of shares is one salt, which yields about a task's worth of rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], sizes: Sequence[Column]):
+        self._key_hash, self._n_sides = F.xxhash64(*key), len(sizes)
+        counted = rows.groupBy(self._key_hash.alias("key_hash")).agg(F.array(*sizes).cast("array<double>").alias("n"))
+        self._hot = _shares_of_hot_keys(counted, len(sizes))
+        few = self._hot.take(_MAX_BROADCAST_KEYS + 1)
+        if 0 < len(few) <= _MAX_BROADCAST_KEYS:
+            self._hot = F.broadcast(small_table(rows.sparkSession, few, "key_hash bigint, key_shares array<bigint>"))
+        self.key = [*key, "key_salt"] if few else list(key)
+
+    def salted(self, rows: DataFrame, side: int) -> DataFrame:
+        """The rows of side number ``side``, each under the salts of its own share and of any shares of the others."""
+        if "key_salt" not in self.key:
+            return rows
+        shares = [F.col("key_shares")[number] for number in range(self._n_sides)]
+        below, above = _product(shares[:side]), _product(shares[side + 1 :])
+        hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
+        own = F.pmod(F.hash(*hashable) + copy_salt(), F.greatest(shares[side], F.lit(1)))
+
+        def salt(other: Column) -> Column:
+            return (F.floor(other / below) * shares[side] + F.col("key_salt")) * below + other % below
+
+        salts = F.when(F.col("key_shares").isNull(), F.array(F.lit(0))).when(
+            F.array_min("key_shares") > 0, F.transform(F.sequence(F.lit(0), below * above - 1), salt)
+        )
+        planned = rows.withColumn("key_hash", self._key_hash).join(self._hot, "key_hash", "left")
+        dealt = planned.withColumn("key_salt", own).withColumn("key_salt", F.explode(salts))
+        return dealt.drop("key_hash", "key_shares")
 
 
 def join_many_to_one(many: DataFrame, one: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -101,24 +112,24 @@ def join_many_to_one(many: DataFrame, one: DataFrame, key: Sequence[str], how: s
     """
     if _is_small(one):
         return many.join(F.broadcast(one), list(key), how)
-    sides = many.withColumn("join_side", F.lit("many")), one.withColumn("join_side", F.lit("one"))
-    hot_keys = find_hot_keys(sides[0], key, "join_side")
-    if not hot_keys:
-        return many.join(one, list(key), how)
-    dealt, copied = (salted(rows, key, "join_side", hot_keys).drop("join_side") for rows in sides)
-    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+    plan = SaltPlan(many, key, [F.count("*"), F.lit(1)])
+    return plan.salted(many, 0).join(plan.salted(one, 1), plan.key, how).drop("key_salt")
 
 
-def on_grid(rows: DataFrame, own_axis: str, other_axis: str, size: int) -> DataFrame:
-    """Salt one side of a join whose hot keys cannot be known ahead, as in a stream.
+def _shares_of_hot_keys(counted: DataFrame, n_sides: int) -> DataFrame:
+    """The keys that join to too many rows, with the number of shares of each side. An empty side has none."""
+    ascending = [F.greatest(F.sort_array("n")[place], F.lit(1.0)) for place in range(n_sides)]
+    joined, rows_per_task = _product(ascending), _rows_per_task(counted)
+    max_salts = _SALTS_PER_PARTITION * int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = F.greatest(F.lit(rows_per_task), joined / max_salts)
+    # The smallest sides stay whole, and the others are cut into shares of one size.
+    sizes = (F.pow(per_salt / _product(ascending[:whole]), 1 / (n_sides - whole)) for whole in range(n_sides))
+    hot = counted.where(joined > rows_per_task).withColumn("share_rows", F.greatest(*sizes))
+    return hot.select("key_hash", F.transform("n", lambda n: F.ceil(n / F.col("share_rows"))).alias("key_shares"))
 
-    A row takes one place on its own axis and every place on the other. With the axes swapped on the
-    other side, each pair meets in exactly one of ``size`` × ``size`` cells, for ``size`` times the rows.
-    """
-    if size == 1:
-        return rows.withColumns({own_axis: F.lit(0), other_axis: F.lit(0)})
-    place = F.pmod(F.hash(*rows.columns) + copy_salt(), F.lit(size)).cast("int")
-    return rows.withColumn(own_axis, place).withColumn(other_axis, F.explode(F.lit(list(range(size)))))
+
+def _product(factors: Sequence[Column]) -> Column:
+    return reduce(operator.mul, factors, F.lit(1))
 
 
 def _rows_per_task(rows: DataFrame) -> int:
@@ -140,7 +151,8 @@ def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_SAMPLE_ROWS_PER_PARTITION * partitions, _MAX_SAMPLE_ROWS)
-    fraction = min(1.0, wanted / _estimated_rows(rows))
+    estimate = _estimated_rows(rows)
+    fraction = wanted / max(wanted, estimate if estimate < _IMPLAUSIBLE_ROWS else rows.count())
     # Copies compress so well that the estimate can be far too low, which the limit guards against.
     drawn = rows.sample(fraction, seed=0).select(*columns).orderBy(F.rand(1)).limit(4 * wanted)
     return _Sample(drawn.toArrow().to_pandas(), fraction, _rows_per_task(rows))

@@ -1,9 +1,10 @@
 """Summaries of the archive: rollups, quantiles, distinct counts and correlations."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import DAY, HOUR, MINUTE, floor_to
@@ -22,17 +23,33 @@ _SKETCH_BITS = 14
 
 
 def rollups(readings: DataFrame, grains: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
-    """Count, mean, extremes and population deviation of each series per bucket of each grain, in one pass."""
+    """Count, mean, extremes and population deviation of each series per bucket of each grain, in one pass.
+
+    Readings are summed up once, at the finest grain. The coarser ones merge those summaries, adding the
+    spread between their means to that within them.
+    """
+    finest = (
+        measured(readings)
+        .groupBy(*SERIES, floor_to("ts", math.gcd(*grains)).alias("ts"))
+        .agg(*(total("val").alias(total.__name__) for total in (F.count, F.avg, F.var_pop, F.min, F.max)))
+        .withColumn("period", floor_to("ts", math.lcm(*grains)))
+        .repartition("period", *SERIES)
+    )
+    bucket = ("period", *SERIES, "grain_seconds", "bucket_start")
+    count, in_bucket = F.col("count"), Window.partitionBy(*bucket)
+    variance = F.sum(count * (F.col("var_pop") + (F.col("avg") - F.col("mean")) ** 2)) / F.sum(count)
     return (
-        _at_each_grain(measured(readings), "ts", grains)
-        .groupBy("grain_seconds", *SERIES, "bucket_start")
+        _at_each_grain(finest, "ts", grains)
+        .withColumn("mean", F.sum(count * F.col("avg")).over(in_bucket) / F.sum(count).over(in_bucket))
+        .groupBy("grain_seconds", *SERIES, "bucket_start", "period")
         .agg(
-            F.count("*").alias("reading_count"),
-            F.avg("val").alias("mean"),
-            F.min("val").alias("min_val"),
-            F.max("val").alias("max_val"),
-            deviation("val").alias("deviation"),
+            F.sum(count).alias("reading_count"),
+            F.max("mean").alias("mean"),
+            F.min("min").alias("min_val"),
+            F.max("max").alias("max_val"),
+            F.when(F.min("min") == F.max("max"), 0.0).otherwise(F.sqrt(variance)).alias("deviation"),
         )
+        .drop("period")
     )
 
 

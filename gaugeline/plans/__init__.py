@@ -1,5 +1,6 @@
 """Ready-to-run queries: each takes ``(spark, data_dir)``, reads the tables there and returns a DataFrame.
 
 A query that writes something does so in a new folder under ``spark.checkpoint.dir`` and returns
-what it wrote. Beside each module, ``<module>_sql`` states the same results in DuckDB SQL.
+what it wrote. Those that write more than they return take an ``output`` folder or a ``model_path``.
+Beside each module, ``<module>_sql`` states the same results in DuckDB SQL.
 """

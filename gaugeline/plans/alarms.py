@@ -20,10 +20,10 @@ SWEPT_SCALE_PERCENTS = (90, 95, 100, 105, 110)
 _EVENT = ("reading_id", *SERIES, "ts", "val", "severity", "threshold")
 
 
-def threshold_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Backfill the archive's events, each with its reading. Readings without a value are set aside."""
     readings, settings = _inputs(spark, data_dir)
-    folder = new_run_folder(spark, "threshold-events")
+    folder = output or new_run_folder(spark, "threshold-events")
     write_table(events.without_value(readings, settings), f"{folder}/rejects")
     return write_table(events.raise_events(readings, settings).select(*_EVENT, "is_alert"), f"{folder}/events")
 
@@ -78,7 +78,7 @@ def stream_mean_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change in the alarm level of a series' streaming two-minute mean."""
     job = Rehearsal(spark, data_dir, "mean-alarms", "sensor_readings")
     log, settings = level_change_log(spark, job.output), read_event_settings(spark, data_dir)
-    job.perform(lambda: start_mean_alarms(job.stream(), job.run, log, settings))
+    job.perform(lambda: start_mean_alarms(job.stream(), job.run, log, settings), job.start_quarantine)
     return log.read()
 
 
@@ -134,5 +134,5 @@ def _streamed_events(
 ) -> DataFrame:
     job = Rehearsal(spark, data_dir, "event-log", "sensor_readings", cutoff)
     log, settings = event_log(spark, job.output), read_event_settings(spark, data_dir)
-    job.perform(lambda: start_event_log(job.stream(), job.run, log, settings, expiry), downtime)
+    job.perform(lambda: start_event_log(job.stream(), job.run, log, settings, expiry), downtime=downtime)
     return log.read()

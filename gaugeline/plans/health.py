@@ -15,9 +15,9 @@ from gaugeline.streaming.windows import reporting_sessions
 SWEPT_DELAY_SECONDS = (0, 60, 180, 600, 3600)
 
 
-def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the archive into a clean table and a table of rejects, and return why each was rejected."""
-    readings, folder = read_table(spark, data_dir, "sensor_readings"), new_run_folder(spark, "validation")
+    readings, folder = read_table(spark, data_dir, "sensor_readings"), output or new_run_folder(spark, "validation")
     clean = write_table(quality.clean_readings(readings), f"{folder}/clean")
     rejects = write_table(quality.rejected_readings(readings, clean), f"{folder}/rejects")
     return rejects.select("reading_id", "sensor_type", "reason", "original_id")
@@ -34,7 +34,7 @@ def stream_latest_readings(spark: SparkSession, data_dir: str, cutoff: int = REA
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's finished periods of uninterrupted reporting, to measure uptime."""
     job = Rehearsal(spark, data_dir, "sessions", "sensor_readings")
-    return job.appended(reporting_sessions(job.stream()))
+    return job.appended(reporting_sessions(job.stream()), job.start_quarantine)
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The plant's streaming jobs from end to end. Each query returns what its job published, decoded."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,45 +14,50 @@ from gaugeline.plans.saved_model import saved_model_path
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_event_settings, read_mean_settings
 from gaugeline.sources.tables import stream_table
-from gaugeline.sources.topics import RECORD_SCHEMA, FolderTopics
+from gaugeline.sources.topics import RECORD_SCHEMA
+from gaugeline.streaming.accounting import record_counts
 from gaugeline.streaming.application import Application
 from gaugeline.streaming.equipment_job import start_equipment_job
 from gaugeline.streaming.event_job import start_event_job
 from gaugeline.streaming.mean_job import start_mean_job
-from gaugeline.streaming.reaction_job import start_reaction_job
+from gaugeline.streaming.reaction_job import SAMPLE_LATENESS, start_reaction_job
 from gaugeline.streaming.retraining_job import start_retraining_job, trial_log
 
 
 def mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding two-minute means of the configured machines, from the sensor topics."""
-    return _means(spark, data_dir).select("out_topic", "label", "window_end", "record_key", "mean", "reading_count")
+    means = _means(spark, data_dir).published(MEAN)
+    return means.select("out_topic", "label", "window_end", "record_key", "mean", "reading_count")
 
 
 def mean_job_restart(spark: SparkSession, data_dir: str, cutoff: int = RECORDS_CUTOFF) -> DataFrame:
     """The mean job, stopped and restarted: open windows survive and closed ones stay closed."""
-    return _means(spark, data_dir, cutoff).select("out_topic", "label", "window_end", "run_no", "mean", "reading_count")
+    means = _means(spark, data_dir, cutoff).published(MEAN)
+    return means.select("out_topic", "label", "window_end", "run_no", "mean", "reading_count")
 
 
 def event_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning and critical events of all sensor topics, after their cooldown."""
-    return _events(spark, data_dir).select("title", "epoch_day", "is_alert")
+    return _events(spark, data_dir).published(EVENT).select("title", "epoch_day", "is_alert")
 
 
 def event_job_restart(spark: SparkSession, data_dir: str, cutoff: int = RECORDS_CUTOFF) -> DataFrame:
     """The event job, stopped and restarted: cooldowns survive and late readings are still judged."""
-    return _events(spark, data_dir, cutoff).select("run_no", "title", "epoch_day", "is_alert")
+    return _events(spark, data_dir, cutoff).published(EVENT).select("run_no", "title", "epoch_day", "is_alert")
 
 
 def equipment_state_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The four main topics, joined on their key and enriched with the predicted state."""
-    return _enriched(spark, data_dir, model_path).select("out_topic", "label", "ts", "val", "predicted_state")
+    enriched = _enriched(spark, data_dir, model_path).published(ENRICHED)
+    return enriched.select("out_topic", "label", "ts", "val", "predicted_state")
 
 
 def equipment_state_job_restart(
     spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: int = RECORDS_CUTOFF
 ) -> DataFrame:
     """The equipment job, stopped and restarted: half-joined cycles survive for three minutes of lateness."""
-    return _enriched(spark, data_dir, model_path, cutoff).select("run_no", "out_topic", "label", "ts", "val")
+    enriched = _enriched(spark, data_dir, model_path, cutoff).published(ENRICHED)
+    return enriched.select("run_no", "out_topic", "label", "ts", "val")
 
 
 def reaction_performance_job(
@@ -59,25 +65,43 @@ def reaction_performance_job(
     data_dir: str,
     within: int = PAIR_SECONDS,
     formula: Formula = ammonia_yield,
+    lateness: int = SAMPLE_LATENESS,
     debug: bool = False,
 ) -> DataFrame:
     """The efficiency of every pair of nearby gas samples before and after a reactor."""
     job = Rehearsal(spark, data_dir, "reaction", "reactor_inlet")
     feeds = job.stream(), stream_table(spark, data_dir, "reactor_outlet")
-    sink = FolderTopics(job.output)
-    job.perform(lambda: start_reaction_job(*feeds, job.run, sink, job.registry, within, formula, debug=debug))
+    job.perform(lambda: start_reaction_job(spark, job.wiring(), job.run, within, formula, lateness, debug, feeds))
     published = job.published(PERFORMANCE, f"{RECORD_SCHEMA}, inlet_id bigint, outlet_id bigint")
     return published.select("label", "inlet_id", "outlet_id", "ts", "efficiency")
 
 
 def run_enabled_jobs(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The event, mean and equipment jobs together, with a summary of each output topic."""
-    equipment = EquipmentConfig(model_path=model_path or saved_model_path(spark, data_dir), debug_enabled=True)
-    application = Application(spark, AppConfig(data_dir, new_run_folder(spark, "application"), equipment=equipment))
+    config = AppConfig(data_dir, new_run_folder(spark, "application"), start_at_latest=False)
+    if model_path is None:
+        # Invalid settings are refused before any time goes into a model.
+        Application(spark, replace(config, equipment=EquipmentConfig(enabled=False)))
+        model_path = saved_model_path(spark, data_dir)
+    equipment = EquipmentConfig(model_path=model_path, debug_enabled=True)
+    application = Application(spark, replace(config, equipment=equipment))
     application.run()
     return application.report()
 
 
+def job_record_accounting(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, cutoff: int = RECORDS_CUTOFF
+) -> DataFrame:
+    """What the mean, event and equipment jobs say became of their records, before and after a restart."""
+    jobs = (
+        _means(spark, data_dir, cutoff),
+        _events(spark, data_dir, cutoff),
+        _enriched(spark, data_dir, model_path, cutoff),
+    )
+    counts = reduce(DataFrame.union, (record_counts(spark, job.run).read() for job in jobs))
+    return counts.selectExpr("job_name", "int(batch_no + 1) AS run_no", "topic", "outcome", "record_count")
+
+
 def retrain_and_swap_model(
     spark: SparkSession, data_dir: str, cutoff: int = RECORDS_CUTOFF, inspections_cutoff: int = INSPECTIONS_CUTOFF
 ) -> DataFrame:
@@ -114,20 +138,20 @@ def retrain_and_swap_model(
     return published.select("out_topic", "label", "ts", "val", "predicted_state", "model_version")
 
 
-def _means(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
+def _means(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> Rehearsal:
     job, settings = Rehearsal(spark, data_dir, "mean", "topic_records", cutoff), read_mean_settings(spark, data_dir)
     job.perform(lambda: start_mean_job(spark, job.wiring(), job.run, settings))
-    return job.published(MEAN)
+    return job
 
 
-def _events(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
-    job, settings = Rehearsal(spark, data_dir, "events", "topic_records", cutoff), read_event_settings(spark, data_dir)
+def _events(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> Rehearsal:
+    job, settings = Rehearsal(spark, data_dir, "event", "topic_records", cutoff), read_event_settings(spark, data_dir)
     job.perform(lambda: start_event_job(spark, job.wiring(), job.run, settings))
-    return job.published(EVENT)
+    return job
 
 
-def _enriched(spark: SparkSession, data_dir: str, model_path: str | None, cutoff: int | None = None) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str, model_path: str | None, cutoff: int | None = None) -> Rehearsal:
     job = Rehearsal(spark, data_dir, "equipment", "topic_records", cutoff)
     shelf = ModelShelf(spark, model_path or saved_model_path(spark, data_dir))
     job.perform(lambda: start_equipment_job(spark, job.wiring(), job.run, shelf, debug=True))
-    return job.published(ENRICHED)
+    return job

@@ -1,6 +1,6 @@
 """The results of :mod:`gaugeline.plans.jobs`, stated in DuckDB SQL."""
 
-from gaugeline.plans.common_sql import DECODED, MAIN, TITLE, cycles, events, in_windows
+from gaugeline.plans.common_sql import DECODED, MAIN, TITLE, cycles, events, floor_to, in_windows
 
 _AVERAGED = """
 averaged AS (
@@ -56,6 +56,33 @@ FROM {cycles("readable", "greatest(p.run_no, t.run_no, h.run_no, v.run_no) AS ru
 WHERE run_no = 1 OR coalesce(first_ts > (FROM first_watermark), true)
 """
 
+RECORD_OUTCOMES = f"""
+WITH {DECODED}, {_AVERAGED}, join_watermark AS (
+    SELECT CASE WHEN count(*) = 4 THEN min(ts) - 180 END
+    FROM (SELECT max(ts) AS ts FROM readable WHERE run_no = 1 AND {MAIN} GROUP BY topic)
+), consumed AS (
+    SELECT *, topic AS sensor_type, {floor_to("ts", 60)} AS minute_start
+    FROM decoded LEFT JOIN (SELECT DISTINCT topic, label, first_watermark, true AS listed FROM averaged)
+    USING (topic, label)
+), judged AS (
+    SELECT 'mean' AS job_name, run_no, topic, reason,
+           CASE WHEN listed IS NULL THEN 'filtered'
+                WHEN run_no = 2 AND minute_start + 120 <= first_watermark THEN 'late'
+                WHEN run_no = 2 AND minute_start + 60 <= first_watermark THEN 'partly_late' END AS verdict
+    FROM consumed JOIN mean_settings USING (sensor_type) WHERE enabled
+    UNION ALL
+    SELECT 'event', run_no, topic, reason, CASE WHEN val IS NULL THEN 'filtered' END
+    FROM consumed JOIN event_settings USING (sensor_type) WHERE enabled
+    UNION ALL
+    SELECT 'equipment', run_no, topic, reason,
+           CASE WHEN record_key IS NULL THEN 'filtered' WHEN run_no = 2 AND ts <= (FROM join_watermark) THEN 'late' END
+    FROM consumed WHERE {MAIN}
+)
+SELECT job_name, run_no, topic, if(reason IS NULL, coalesce(verdict, 'accepted'), 'unreadable') AS outcome,
+       count(*) AS record_count
+FROM judged GROUP BY ALL
+"""
+
 OUTPUT_TOPIC_SUMMARY = f"""
 WITH published AS (
     SELECT out_topic, window_end AS stamp FROM ({PUBLISHED_MEANS})

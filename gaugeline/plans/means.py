@@ -7,7 +7,7 @@ from gaugeline.operators.mean_table import MeanTable
 from gaugeline.plans.rehearsal import READINGS_CUTOFF, Rehearsal
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_mean_settings
-from gaugeline.sources.tables import materialize, read_table
+from gaugeline.sources.tables import materialize, read_table, write_table
 from gaugeline.sources.topics import topic_folder
 from gaugeline.streaming import resends, windows
 
@@ -17,10 +17,11 @@ def rolling_mean(spark: SparkSession, data_dir: str, window: means.SlidingWindow
     return materialize(means.sliding_means(read_table(spark, data_dir, "sensor_readings"), window), "rolling-means")
 
 
-def configured_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_window_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Means over each type's own window length, written to a folder per label's topic."""
     result = means.configured_means(read_table(spark, data_dir, "sensor_readings"), read_mean_settings(spark, data_dir))
-    return materialize(result.withColumn("topic", topic_folder("out_topic")), "configured-means", "topic").drop("topic")
+    addressed = result.withColumn("topic", topic_folder(spark, "out_topic"))
+    return write_table(addressed, output or new_run_folder(spark, "configured-means"), "topic").drop("topic")
 
 
 def gas_composition_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def gas_composition_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mean_shared_watermark(spark: SparkSession, data_dir: str, cutoff: int = READINGS_CUTOFF) -> DataFrame:
     """Streaming means of all machines under one watermark, which drops what the second delivery brings late."""
     job = Rehearsal(spark, data_dir, "plant-means", "sensor_readings", cutoff)
-    return job.appended(windows.windowed_means(job.stream()))
+    return job.appended(windows.windowed_means(job.stream()), job.start_quarantine)
 
 
 def stream_mean_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def stream_mean_without_resends(spark: SparkSession, data_dir: str) -> DataFrame
     return log.read()
 
 
-def mean_upsert_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_upsert_late_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A table of means into which each day's arrivals are merged, however late they are."""
-    table = MeanTable(spark, new_run_folder(spark, "mean-table"))
+    table = MeanTable(spark, output or new_run_folder(spark, "mean-table"))
     table.load(read_table(spark, data_dir, "sensor_readings"))
     return table.read()
 
@@ -67,10 +68,10 @@ def resample_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming hourly median and tails per series, which spikes and sentinels cannot distort."""
     job = Rehearsal(spark, data_dir, "hourly-quantiles", "sensor_readings")
-    return job.appended(windows.hourly_quantiles(job.stream()))
+    return job.appended(windows.hourly_quantiles(job.stream()), job.start_quarantine)
 
 
-def distinct_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_count_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct machines and record keys per hour and day, from stored hourly sketches."""
     sketches = statistics.hourly_sketches(read_table(spark, data_dir, "sensor_readings"))
-    return statistics.distinct_counts(materialize(sketches, "hourly-sketches"))
+    return statistics.distinct_counts(write_table(sketches, output or new_run_folder(spark, "hourly-sketches")))

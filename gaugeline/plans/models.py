@@ -1,6 +1,7 @@
 """Queries that train, judge and apply models.
 
 Those that need the saved state model take its ``model_path``, and train and save one if given none.
+Those that train it put it in service at ``model_path``.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from gaugeline.operators.cycles import join_cycles, narrowed
 from gaugeline.plans.saved_model import INSPECTIONS_HELD_OUT_FROM, saved_model_path, usable_inspections
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_event_settings
-from gaugeline.sources.tables import materialize, read_table
+from gaugeline.sources.tables import materialize, read_table, write_table
 
 # Unless told otherwise, the models that look ahead learn from the readings before this date.
 READINGS_HELD_OUT_FROM = midnight(2025, 10, 27)
@@ -25,20 +26,25 @@ READINGS_HELD_OUT_FROM = midnight(2025, 10, 27)
 CANDIDATE_SIZES = tuple(ForestSize(trees, depth) for trees in (10, 30) for depth in (2, 5, 8))
 
 
-def train_state_model(spark: SparkSession, data_dir: str, cutoff: int = INSPECTIONS_HELD_OUT_FROM) -> DataFrame:
+def train_state_model(
+    spark: SparkSession, data_dir: str, cutoff: int = INSPECTIONS_HELD_OUT_FROM, model_path: str | None = None
+) -> DataFrame:
     """Train, save and reload the state model, and score the held-out inspections with it."""
     usable, unusable = state_model.split_usable(read_table(spark, data_dir, "inspections"))
     materialize(unusable, "unusable-inspections")
-    model = _model(spark, data_dir, saved_model_path(spark, data_dir, cutoff))
+    model = _model(spark, data_dir, saved_model_path(spark, data_dir, cutoff, model_path))
     _, held_out = state_model.split_at(usable, cutoff)
     return model.transform(held_out).select("inspection_id", "found_status", "predicted_status")
 
 
-def score_archive(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def score_archive(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """Backfill predicted states with their confidence. Incomplete cycles go to a partition of their own."""
     scored = state_model.score_cycles(_model(spark, data_dir, model_path), narrowed(_cycles(spark, data_dir)))
     outcome = F.when(F.col("predicted_state").isNull(), "incomplete").otherwise("scored")
-    stored = materialize(scored.withColumn("outcome", outcome), "predicted-states", "outcome")
+    folder = output or new_run_folder(spark, "predicted-states")
+    stored = write_table(scored.withColumn("outcome", outcome), folder, "outcome")
     return stored.where(F.col("outcome") == "scored").drop("outcome")
 
 
@@ -47,11 +53,13 @@ def evaluate_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.monthly_backtest(usable_inspections(spark, data_dir))
 
 
-def tune_state_model(spark: SparkSession, data_dir: str, sizes: Sequence[ForestSize] = CANDIDATE_SIZES) -> DataFrame:
+def tune_state_model(
+    spark: SparkSession, data_dir: str, sizes: Sequence[ForestSize] = CANDIDATE_SIZES, model_path: str | None = None
+) -> DataFrame:
     """Choose the forest's size by cross-validation, and save the best trained on all inspections."""
     usable = usable_inspections(spark, data_dir)
     best, report = evaluation.cross_validate(usable, sizes)
-    ModelShelf(spark, new_run_folder(spark, "tuned-state-model")).add(state_model.train(usable, best))
+    ModelShelf(spark, model_path or new_run_folder(spark, "tuned-state-model")).add(state_model.train(usable, best))
     return report
 
 

@@ -15,7 +15,8 @@ from gaugeline.sources.registry import MessageFormat, SchemaRegistry, read_regis
 from gaugeline.sources.replay import deliveries
 from gaugeline.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from gaugeline.sources.topics import RECORD_SCHEMA, FolderTopics, publishing_batch
-from gaugeline.streaming.runner import Run
+from gaugeline.streaming.runner import Run, run_together
+from gaugeline.streaming.windows import start_quarantine
 from gaugeline.streaming.wiring import Wiring
 
 # Where the queries cut each table into two deliveries unless they are told otherwise.
@@ -58,20 +59,24 @@ class Rehearsal:
         rows = read_table(self._spark, self._data_dir, self._table)
         return deliveries(rows, _ARRIVAL_COLUMNS[self._table], [self._cutoff], self._input)
 
-    def perform(self, start: Callable[[], StreamingQuery], downtime: float = 0) -> None:
-        """For each delivery, start the job from its checkpoint and wait until it has stopped.
+    def perform(self, *starters: Callable[[], StreamingQuery], downtime: float = 0) -> None:
+        """For each delivery, start the job's queries from their checkpoints and wait until they have stopped.
 
         The job stays down for at least ``downtime`` seconds between two runs.
         """
         back_at = time.monotonic()
         for _ in self.deliveries():
             time.sleep(max(0.0, back_at - time.monotonic()))
-            start().awaitTermination()
+            run_together(starters)
             back_at = time.monotonic() + downtime
 
-    def appended(self, results: DataFrame) -> DataFrame:
+    def start_quarantine(self) -> StreamingQuery:
+        """Set aside the readings that Spark's own windows cannot take."""
+        return start_quarantine(self.stream(), self.run, f"{self.folder}/quarantine")
+
+    def appended(self, results: DataFrame, *beside: Callable[[], StreamingQuery]) -> DataFrame:
         """Append a stream of results to the output folder for each delivery, and read them back."""
-        self.perform(lambda: self.run.to_folder(results, self.output))
+        self.perform(lambda: self.run.to_folder(results, self.output), *beside)
         return self._spark.read.schema(results.schema).parquet(self.output)
 
     def published(self, message: MessageFormat, schema: str = RECORD_SCHEMA) -> DataFrame:

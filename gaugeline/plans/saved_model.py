@@ -17,9 +17,11 @@ def usable_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_model.split_usable(read_table(spark, data_dir, "inspections"))[0]
 
 
-def saved_model_path(spark: SparkSession, data_dir: str, cutoff: int = INSPECTIONS_HELD_OUT_FROM) -> str:
-    """Train the state model on the inspections before ``cutoff``, and save it to a new folder."""
+def saved_model_path(
+    spark: SparkSession, data_dir: str, cutoff: int = INSPECTIONS_HELD_OUT_FROM, path: str | None = None
+) -> str:
+    """Train the state model on the inspections before ``cutoff``, and save it to ``path`` or a new folder."""
     training, _ = state_model.split_at(usable_inspections(spark, data_dir), cutoff)
-    path = new_run_folder(spark, "state-model")
+    path = path or new_run_folder(spark, "state-model")
     ModelShelf(spark, path).add(state_model.train(training))
     return path

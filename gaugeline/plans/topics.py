@@ -8,7 +8,7 @@ from gaugeline.operators import messages, topic_audit
 from gaugeline.plans.rehearsal import RECORDS_CUTOFF, Rehearsal
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.registry import SchemaRegistry, read_registry
-from gaugeline.sources.tables import materialize, read_table
+from gaugeline.sources.tables import materialize, read_table, write_table
 from gaugeline.sources.topics import RECORD_SCHEMA, FolderTopics
 from gaugeline.streaming.archive import archive_table, ledger_table, start_archiver, start_ledger
 
@@ -19,9 +19,9 @@ def decode_sensor_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(messages.readable_records(records, read_registry(spark, data_dir)), "decoded-readings")
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that cannot be decoded, and why. The quarantine folder keeps their bytes."""
-    quarantined = _quarantined(spark, data_dir, read_registry(spark, data_dir))
+    quarantined = _quarantined(spark, data_dir, read_registry(spark, data_dir), output)
     return quarantined.select(*messages.RECORD_ID, F.length("record_value").alias("value_bytes"), "reason")
 
 
@@ -41,9 +41,9 @@ def recover_outdated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode_sensor_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_sensor_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archive as framed records that the jobs can consume, and show their bytes."""
-    topics = FolderTopics(new_run_folder(spark, "replayed-topics"))
+    topics = FolderTopics(output or new_run_folder(spark, "replayed-topics"))
     records = messages.encode_readings(read_table(spark, data_dir, "sensor_readings"), read_registry(spark, data_dir))
     topics.publish(records, producer="archive", batch_no=0)
     return topics.read(spark, f"{RECORD_SCHEMA}, reading_id bigint").select(
@@ -80,6 +80,6 @@ def schema_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.schema_usage(read_table(spark, data_dir, "topic_records"), read_registry(spark, data_dir))
 
 
-def _quarantined(spark: SparkSession, data_dir: str, registry: SchemaRegistry) -> DataFrame:
+def _quarantined(spark: SparkSession, data_dir: str, registry: SchemaRegistry, output: str | None = None) -> DataFrame:
     decoded = messages.decode(read_table(spark, data_dir, "topic_records"), registry.newest())
-    return materialize(messages.rejected_records(decoded), "quarantine")
+    return write_table(messages.rejected_records(decoded), output or new_run_folder(spark, "quarantine"))

@@ -75,13 +75,20 @@ def _scalars(schema, path: tuple[str, ...], null_branch: int | None = None) -> I
 
 
 class SchemaRegistry:
-    """Every version of every topic's value schema."""
-
-    def __init__(self, versions: Iterable[SchemaVersion]):
-        of_values = (version for version in versions if version.subject.endswith(SUBJECT_SUFFIX))
-        oldest_first = sorted(of_values, key=lambda version: (version.subject, version.version_no))
-        self.by_number = {version.schema_no: version for version in oldest_first}
-        self._newest = {version.topic: version for version in oldest_first}
+    """Every version of every topic's schema. A topic's subject is ``<topic>-value``, or else as in ``subjects``."""
+
+    def __init__(self, versions: Iterable[SchemaVersion], subjects: Mapping[str, str] | None = None):
+        self._versions = sorted(versions, key=lambda version: (version.subject, version.version_no))
+        usual = {known.topic: known.subject for known in self._versions if known.subject.endswith(SUBJECT_SUFFIX)}
+        self._subjects = usual | dict(subjects or {})
+        in_use = set(self._subjects.values())
+        self.by_number = {version.schema_no: version for version in self._versions if version.subject in in_use}
+        newest = {version.subject: version for version in self._versions}
+        self._newest = {topic: newest[subject] for topic, subject in self._subjects.items() if subject in newest}
+
+    def with_subjects(self, subjects: Mapping[str, str]) -> "SchemaRegistry":
+        """The same registry, where these topics have their schemas under these subjects."""
+        return SchemaRegistry(self._versions, self._subjects | dict(subjects))
 
     def newest(self, topics: Iterable[str] | None = None) -> dict[str, SchemaVersion]:
         """The newest version by topic: of all topics, or of those given that have one, which must be supported."""

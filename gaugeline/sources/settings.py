@@ -17,7 +17,11 @@ CRITICAL_FACTOR = 1.5
 
 @dataclass(frozen=True)
 class MeanSetting:
-    """Which machines of one sensor type are averaged. The window and the postfix apply only on request."""
+    """Which machines of one sensor type are averaged: those listed, or ``all_labels``.
+
+    The window and the postfix apply only on request. The ``input_topic`` is by default named like the type,
+    and its schema's ``subject`` like the topic.
+    """
 
     sensor_type: str
     label_list: Sequence[str | None] = ()
@@ -25,6 +29,9 @@ class MeanSetting:
     window_seconds: int = 120
     topic_postfix: str = "-mean"
     debug_enabled: bool = False
+    all_labels: bool = False
+    input_topic: str | None = None
+    subject: str | None = None
 
     @property
     def labels(self) -> list[str]:
@@ -48,6 +55,8 @@ class EventSetting:
     cooldown_ms: int | None = None
     enabled: bool = True
     debug_enabled: bool = False
+    input_topic: str | None = None
+    subject: str | None = None
 
     @property
     def levels(self) -> dict[str, float]:

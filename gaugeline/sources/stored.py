@@ -4,7 +4,7 @@ Each change is written as a draft and renamed to ``batch=<number>``, so a table
 any process and a batch that was already applied is recognised by its folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from gaugeline.sources.tables import small_table
 class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+        self._own: set[int] = set()
 
     def batches(self) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self._folder.children())
@@ -22,10 +23,17 @@ class _BatchFolders:
     def has(self, batch_no: int) -> bool:
         return self._folder.has(f"batch={batch_no}")
 
+    def release(self, keep: Iterable[int]) -> None:
+        """Remove the batches that this run wrote, except those to ``keep``."""
+        for batch_no in self._own.difference(keep):
+            self._folder.discard(f"batch={batch_no}")
+            self._own.remove(batch_no)
+
     def _commit(self, batch_no: int, rows: DataFrame, *partition_by: str) -> None:
         draft = self._folder.new_draft()
         rows.write.parquet(self._folder / draft, partitionBy=list(partition_by))
         self._folder.commit(draft, f"batch={batch_no}")
+        self._own.add(batch_no)
 
     def _scan(self, names: list[str]) -> DataFrame:
         if not names:
@@ -41,17 +49,13 @@ class AppendTable(_BatchFolders):
         if not self.has(batch_no):
             self._commit(batch_no, rows)
 
-    def read(self) -> DataFrame:
-        return self._scan([f"batch={number}" for number in self.batches()])
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        return self._scan([f"batch={number}" for number in (self.batches() if batches is None else batches)])
 
 
 class SnapshotTable(_BatchFolders):
     """A table that each batch replaces: what a job carries from one micro-batch to the next."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
-        self._written: list[int] = []
-
     def read(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, or the one that batch ``before`` starts from. At first it is empty."""
         earlier = [number for number in self.batches() if before is None or number < before]
@@ -62,9 +66,7 @@ class SnapshotTable(_BatchFolders):
         if self.has(batch_no):
             return
         self._commit(batch_no, rows)
-        self._written.append(batch_no)
-        if len(self._written) > 2:
-            self._folder.discard(f"batch={self._written.pop(0)}")
+        self.release(keep=sorted(self._own)[-2:])
 
 
 class MergeTable(_BatchFolders):
@@ -77,7 +79,6 @@ class MergeTable(_BatchFolders):
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, f"{schema}, part bigint")
-        self._written: set[str] = set()
 
     def read(self) -> DataFrame:
         return self._scan(list(self._current_folders().values())).drop("part")
@@ -93,10 +94,10 @@ class MergeTable(_BatchFolders):
             raise ValueError(f"batch {batch_no} is older than what {self._folder.path} already holds")
         outdated = self._touched_folders(changes)
         self._commit(batch_no, combine(self._scan(outdated).unionByName(changes)), "part")
-        self._written.update(f"batch={batch_no}/{part}" for part in self._folder.children(f"batch={batch_no}"))
-        for name in self._written.intersection(outdated):
-            self._folder.discard(name)
-            self._written.remove(name)
+        own = tuple(f"batch={number}/" for number in self._own)
+        for name in outdated:
+            if name.startswith(own):
+                self._folder.discard(name)
 
     def _current_folders(self) -> dict[str, str]:
         batches = (f"batch={number}" for number in self.batches())

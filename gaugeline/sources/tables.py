@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugeline.functions.values import named
 from gaugeline.model import ConfigError
 from gaugeline.sources.folders import new_run_folder
 
@@ -80,7 +81,7 @@ def read_config_rows(spark: SparkSession, data_dir: str, name: str) -> list[Row]
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return a scan of it, which also cuts the lineage of ``rows``."""
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
 
 
 def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:

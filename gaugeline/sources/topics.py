@@ -20,6 +20,8 @@ RECORD_SCHEMA = SCHEMAS["topic_records"]
 
 # monotonically_increasing_id() counts a task's rows in this many low bits.
 _ROW_BITS = 33
+_FILE = "xxhash64(_metadata.file_path)"
+_MAX_FOLDER_BYTES = 230
 
 
 class TopicSource(Protocol):
@@ -68,7 +70,7 @@ class KafkaTopics:
 
     def from_broker(self, records: DataFrame) -> DataFrame:
         return records.select(
-            _renamed_topic({theirs: ours for ours, theirs in self.names.items()}),
+            renamed_topic({theirs: ours for ours, theirs in self.names.items()}),
             F.col("partition").cast("long").alias("partition_no"),
             F.col("offset").alias("offset_no"),
             F.col("timestamp").alias("broker_time"),
@@ -78,7 +80,7 @@ class KafkaTopics:
 
     def to_broker(self, records: DataFrame) -> DataFrame:
         return records.select(
-            _renamed_topic(self.names), F.col("record_key").alias("key"), F.col("record_value").alias("value")
+            renamed_topic(self.names), F.col("record_key").alias("key"), F.col("record_value").alias("value")
         )
 
     def subscribe(
@@ -109,8 +111,13 @@ class FolderTopics:
             records = records.where(F.col("topic").isin(list(topics)))
         if not self.start_at_latest:
             return records
+        at_start = self._starting_positions(spark, checkpoint)
+        # A filter on the file's path keeps it from being opened. The stream holds the list of all files anyway.
+        if old_files := ",".join(str(row.file) for row in at_start.select("file").distinct().collect()):
+            records = records.where(f"{_FILE} NOT IN ({old_files})")
+        ends = at_start.groupBy("topic", "partition_no").agg(F.max("end_offset").alias("end_offset"))
         return (
-            records.join(self._starting_positions(spark, checkpoint), ["topic", "partition_no"], "left")
+            records.join(ends, ["topic", "partition_no"], "left")
             .where(F.col("end_offset").isNull() | (F.col("offset_no") > F.col("end_offset")))
             .drop("end_offset")
         )
@@ -124,7 +131,7 @@ class FolderTopics:
             F.spark_partition_id().cast("long").alias("partition_no"),
             (row_no + (batch_no << _ROW_BITS)).alias("offset_no"),
             F.current_timestamp().alias("broker_time"),
-            topic_folder("topic").alias("folder"),
+            topic_folder(records.sparkSession, "topic").alias("folder"),
         ).write.parquet(folder / draft, partitionBy="folder")
         for written in folder.children(draft):
             segment = f"{written.removeprefix('folder=')}/{producer}-{batch_no}"
@@ -138,11 +145,11 @@ class FolderTopics:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _starting_positions(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Where each partition ended at the first start. Later starts find the stored positions."""
-        schema = "topic string, partition_no bigint, end_offset bigint"
+        """Where each partition ended in each file at the first start. Later starts find the stored positions."""
+        schema = "file bigint, topic string, partition_no bigint, end_offset bigint"
         positions = SnapshotTable(spark, f"{checkpoint}/starting_positions", schema)
-        ends = self.read(spark).groupBy("topic", "partition_no").agg(F.max("offset_no").alias("end_offset"))
-        positions.replace(0, ends)
+        per_file = self.read(spark).groupBy(F.expr(_FILE).alias("file"), "topic", "partition_no")
+        positions.replace(0, per_file.agg(F.max("offset_no").alias("end_offset")))
         return positions.read()
 
 
@@ -151,11 +158,20 @@ def publishing_batch() -> Column:
     return F.shiftright("offset_no", _ROW_BITS)
 
 
-def topic_folder(topic: str) -> Column:
-    """The folder of a topic: its name, or a digest of a name that a file system could not take."""
-    legal = F.col(topic).rlike(r"\A[A-Za-z0-9-][A-Za-z0-9 ._-]{0,199}\z")
-    return F.when(legal, F.col(topic)).otherwise(F.concat(F.lit("topic-"), F.sha1(topic)))
+def topic_folder(spark: SparkSession, topic: str) -> Column:
+    """What to partition by for a folder per topic: its name, in which Spark escapes what a path cannot hold.
+
+    A name that readers would pass over as hidden gets a prefix. Only one that is too long, or that the JVM
+    cannot encode as a file name, is replaced by its digest.
+    """
+    name = F.col(topic)
+    fits = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\p{Punct}\p{Cntrl}]")) <= _MAX_FOLDER_BYTES
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        fits &= ~name.rlike(r"\P{ASCII}")
+    prefixed = F.concat(F.lit("topic-"), F.when(fits, name).otherwise(F.sha1(name)))
+    return F.when(fits & name.rlike(r"\A[^._]"), name).otherwise(prefixed)
 
 
-def _renamed_topic(names: Mapping[str, str]) -> Column:
+def renamed_topic(names: Mapping[str, str]) -> Column:
+    """The ``topic`` column under the ``names`` given, and unchanged where there is none."""
     return F.coalesce(lookup("topic", names, "string"), "topic").alias("topic")

@@ -21,10 +21,10 @@ from gaugeline.streaming.equipment_job import ENRICHED_TOPICS, start_equipment_j
 from gaugeline.streaming.event_job import Expiry, start_event_job
 from gaugeline.streaming.joins import JoinBounds
 from gaugeline.streaming.mean_job import output_schemas, start_mean_job
-from gaugeline.streaming.reaction_job import start_reaction_job
+from gaugeline.streaming.reaction_job import INLET, OUTLET, start_reaction_job
 from gaugeline.streaming.retraining_job import start_retraining_job, trial_log
 from gaugeline.streaming.runner import Run, run_together
-from gaugeline.streaming.wiring import Wiring
+from gaugeline.streaming.wiring import Route, Wiring, input_routes
 
 Starter = Callable[[], StreamingQuery]
 
@@ -79,11 +79,13 @@ class Application:
         _refuse("event settings", list(settings_problems(settings)))
         if not enabled(settings):
             return None
-        self._registry.require([EVENTS_TOPIC, *self._registry.newest(enabled(settings))])
+        wiring = self._wiring("events", {**input_routes(settings), EVENTS_TOPIC: Route(config.result_topic)})
+        wiring.registry.require([EVENTS_TOPIC])
+        wiring.report_missing_schemas("events", list(enabled(settings)))
         if config.fill_defaults:
             settings = [setting.with_defaults(config.default_cooldown_ms) for setting in settings]
         expiry = Expiry(config.drop_late, config.idle_seconds, config.idle_by_wall_clock, config.lateness_seconds)
-        return self._topic_job("events", start_event_job, settings, expiry, config.legacy_units)
+        return self._topic_job("events", start_event_job, wiring, settings, expiry, config.legacy_units)
 
     def _mean(self) -> Starter | None:
         config = self._config.mean
@@ -91,44 +93,49 @@ class Application:
         if settings is None:
             settings = read_mean_settings(self._spark, self._config.data_dir)
         _refuse("mean settings", list(settings_problems(settings)))
-        if not output_schemas(self._registry, settings):
+        wiring = self._wiring("mean", input_routes(settings))
+        wiring.report_missing_schemas("mean", list(enabled(settings)))
+        if not output_schemas(wiring.registry, settings):
             return None
         if config.own_windows:
             window = configured_window(settings, config.step_seconds)
         else:
             window = SlidingWindow(config.window_seconds, config.step_seconds)
         options = config.lateness_seconds, config.topic_per_label
-        return self._topic_job("mean", start_mean_job, settings, window, *options)
+        return self._topic_job("mean", start_mean_job, wiring, settings, window, *options)
 
     def _equipment(self) -> Starter:
         config = self._config.equipment
-        self._registry.require([*MAIN_TYPES, *ENRICHED_TOPICS.values()])
+        routes = {name: Route(config.topics.get(name), config.subjects.get(name)) for name in MAIN_TYPES}
+        wiring = self._wiring("equipment", routes)
+        wiring.registry.require([*MAIN_TYPES, *ENRICHED_TOPICS.values()])
         shelf = ModelShelf(self._spark, config.model_path)
         shelf.current()
-        bounds = JoinBounds(config.within_seconds, config.lateness_seconds, config.max_wait_seconds)
-        return self._topic_job("equipment", start_equipment_job, shelf, bounds, config.debug_enabled)
+        bounds = JoinBounds(config.within_seconds, config.lateness_seconds)
+        return self._topic_job("equipment", start_equipment_job, wiring, shelf, bounds, config.debug_enabled)
 
     def _reaction(self) -> Starter:
         config = self._config.reaction
-        self._registry.require([PERFORMANCE_TOPIC])
-        feeds = (stream_table(self._spark, self._config.data_dir, name) for name in ("reactor_inlet", "reactor_outlet"))
-        return partial(
+        routes = {INLET: Route(config.inlet_topic, config.subject), OUTLET: Route(config.outlet_topic, config.subject)}
+        wiring = self._wiring("reaction", {**routes, PERFORMANCE_TOPIC: Route(config.result_topic)})
+        wiring.registry.require([PERFORMANCE_TOPIC, *(routes if config.inlet_topic else ())])
+        tables = (stream_table(self._spark, self._config.data_dir, name) for name in (INLET, OUTLET))
+        return self._topic_job(
+            "reaction",
             start_reaction_job,
-            *feeds,
-            self._run("reaction"),
-            self._sink,
-            self._registry,
-            within=config.within_seconds,
+            wiring,
+            within=config.window_ms // 1000,
             lateness=config.lateness_seconds,
-            spread=config.spread,
             debug=config.debug_enabled,
+            feeds=None if config.inlet_topic else tuple(tables),
         )
 
     def _archive(self) -> Starter:
         config = self._config.archive
         self._registry.require(config.topics)
         table = archive_table(self._spark, f"{self._config.work_dir}/archive")
-        return self._topic_job("archive", start_archiver, table, config.topics, config.part_seconds)
+        wiring = self._wiring("archive", {})
+        return self._topic_job("archive", start_archiver, wiring, table, config.topics, config.part_seconds)
 
     def _retraining(self) -> Starter:
         return partial(
@@ -140,9 +147,12 @@ class Application:
             self._config.retraining.held_out_share,
         )
 
-    def _topic_job(self, name: str, start: Callable[..., StreamingQuery], *arguments) -> Starter:
-        wiring = Wiring(self._source, self._sink, self._registry, f"{self._config.work_dir}/quarantine/{name}")
-        return partial(start, self._spark, wiring, self._run(name), *arguments)
+    def _wiring(self, name: str, routes: dict[str, Route]) -> Wiring:
+        quarantine = f"{self._config.work_dir}/quarantine/{name}"
+        return Wiring(self._source, self._sink, self._registry, quarantine).routed(routes)
+
+    def _topic_job(self, name: str, start: Callable[..., StreamingQuery], wiring: Wiring, *more, **options) -> Starter:
+        return partial(start, self._spark, wiring, self._run(name), *more, **options)
 
     def _run(self, name: str) -> Run:
         interval = self._config.interval_seconds

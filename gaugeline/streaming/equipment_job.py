@@ -10,7 +10,7 @@ from gaugeline.model import ENRICHED_TOPIC_SUFFIX, MAIN_TYPES
 from gaugeline.operators.messages import ENRICHED, encode
 from gaugeline.streaming.joins import ANY_DISTANCE, JOINED_COLUMNS, CycleJoin, JoinBounds
 from gaugeline.streaming.runner import MicroBatch, Run
-from gaugeline.streaming.wiring import Wiring, print_results
+from gaugeline.streaming.wiring import Wiring, behind, print_results
 
 ENRICHED_TOPICS = {name: name + ENRICHED_TOPIC_SUFFIX for name in MAIN_TYPES}
 
@@ -34,7 +34,9 @@ def start_equipment_job(
     shelf.current()
 
     def handle(batch: MicroBatch) -> None:
-        model, cycles = shelf.current(), join.advance(batch, wiring.accept(batch, *JOINED_COLUMNS))
+        timing = behind(join.waiting.watermark(before=batch.number))
+        readings = wiring.accept(batch, *JOINED_COLUMNS, wanted=F.col("record_key").isNotNull(), timing=timing)
+        model, cycles = shelf.current(), join.advance(batch, readings)
         scored = score_cycles(model.pipeline, cycles).select("label", "ts", *MAIN_TYPES, "predicted_state")
         scored = batch.cached(scored) if debug else scored
         records = encode(fan_out(scored), schemas, ENRICHED, "label")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.clock import MINUTE
+from gaugeline.functions.levels import NORMAL
 from gaugeline.functions.lookup import lookup
 from gaugeline.model import EVENTS_TOPIC, SERIES
 from gaugeline.operators.cooldown import MEMORY_SCHEMA, new_events, next_memory, resume_cooldown
@@ -15,8 +16,9 @@ from gaugeline.operators.events import ARCHIVE_ORDER, described, is_monitored, j
 from gaugeline.operators.messages import EVENT, encode
 from gaugeline.sources.settings import EventSetting, debugged, enabled
 from gaugeline.sources.stored import AppendTable
+from gaugeline.streaming.accounting import LATE, punctual
 from gaugeline.streaming.runner import MicroBatch, Run
-from gaugeline.streaming.wiring import Wiring, print_results
+from gaugeline.streaming.wiring import Wiring, input_routes, print_results
 
 BROKER_ORDER = ("partition_no", "offset_no")
 
@@ -61,16 +63,25 @@ class _Cooldowns:
         rows = judged(readings, self._settings, (*ties, "seen_ts"))
         if expiry.needs_watermark:
             self._record_progress(batch, rows)
-        if expiry.drop_late:
-            watermark = self._watermark(before=batch.number)
-            rows = rows.where(watermark.isNull() | (F.col("ts") > watermark))
-        resumed = batch.cached(resume_cooldown(rows, self._memory.read(before=batch.number), ties, expiry.idle_seconds))
-        memory = next_memory(resumed)
+        is_idle = F.lit(False)
         if expiry.idle_seconds is not None:
             now = _wall_clock(readings) if expiry.by_wall_clock else self._watermark(before=batch.number + 1)
-            memory = memory.where(now.isNull() | (now - F.col("seen_ts") <= expiry.idle_seconds))
-        self._memory.replace(batch.number, memory)
-        return described(new_events(resumed), self._settings)
+            # A machine whose clock lags is always behind the watermark, so idleness counts from when it was heard.
+            rows = rows.withColumn("heard_at", now)
+            is_idle = now.isNotNull() & (now - F.greatest("seen_ts", "heard_at") > expiry.idle_seconds)
+        remembered, has_cooldown = self._memory.read(before=batch.number), F.col("cooldown").isNotNull()
+        resumed = batch.cached(resume_cooldown(rows.where(has_cooldown), remembered, ties, expiry.idle_seconds))
+        self._memory.replace(batch.number, next_memory(resumed).where(~is_idle))
+
+        cooldowns = [setting.cooldown_ms for setting in self._settings if setting.cooldown_ms is not None]
+        paced = new_events(resumed, all_positive=min(cooldowns, default=1) > 0)
+        unpaced = rows.where(~has_cooldown & (F.col("level") != NORMAL)).select(*paced.columns)
+        return described(paced.union(unpaced), self._settings)
+
+    def in_time(self, batch: MicroBatch) -> Column:
+        """Whether a reading is ahead of its sensor type's watermark."""
+        watermark = self._watermark(before=batch.number)
+        return watermark.isNull() | (F.col("ts") > watermark)
 
     def _record_progress(self, batch: MicroBatch, rows: DataFrame) -> None:
         seen = rows.select("sensor_type", "ts").union(self._progress.read(before=batch.number))
@@ -101,13 +112,18 @@ def start_event_job(
     ``legacy_units`` reproduces deployments that took epoch seconds for milliseconds, both in the
     cooldown and in the day that an event is stamped with.
     """
+    wiring = wiring.routed(input_routes(settings))
     schemas = wiring.registry.require([EVENTS_TOPIC])
     if legacy_units:
         settings = [setting.with_legacy_cooldown() for setting in settings]
     cooldowns = _Cooldowns(spark, run, settings, expiry)
 
     def handle(batch: MicroBatch) -> None:
-        readings = wiring.accept(batch, *SERIES, "ts", *BROKER_ORDER, "val", "seen_ts")
+        def timing(records: DataFrame) -> DataFrame:
+            return records.withColumn("timing", F.when(~cooldowns.in_time(batch), LATE))
+
+        columns, fault = (*SERIES, "ts", *BROKER_ORDER, "val", "seen_ts"), F.when(F.isnull("val"), "no_measurement")
+        readings = wiring.accept(batch, *columns, fault=fault, timing=timing if expiry.drop_late else None)
         events = cooldowns.advance(batch, readings, BROKER_ORDER).withColumn("topic", F.lit(EVENTS_TOPIC))
         if legacy_units:
             events = events.withColumn("epoch_day", F.col("legacy_day"))
@@ -116,9 +132,8 @@ def start_event_job(
             debug = events.where(F.col("sensor_type").isin(shown))
             print_results("events", batch, debug.select("title", "epoch_day", "is_alert"))
 
-    reason = F.coalesce("reason", F.when(F.col("val").isNull(), "no_measurement"))
     decoded = wiring.decoded(spark, list(enabled(settings)), run.checkpoint, allow_loss=True)
-    return run.each_batch(decoded.withColumns({"reason": reason, "seen_ts": expiry.clock()}), handle)
+    return run.each_batch(decoded.withColumn("seen_ts", expiry.clock()), handle)
 
 
 def event_log(spark: SparkSession, path: str) -> AppendTable:
@@ -135,7 +150,10 @@ def start_event_log(
     reading = ("reading_id", *SERIES, "ts", "val")
 
     def handle(batch: MicroBatch) -> None:
-        log.append(batch.number, cooldowns.advance(batch, batch.rows, ARCHIVE_ORDER).select(*reading, "severity"))
+        rows = batch.cached(batch.rows)
+        if expiry.drop_late:
+            rows = punctual(batch, rows, cooldowns.in_time(batch))
+        log.append(batch.number, cooldowns.advance(batch, rows, ARCHIVE_ORDER).select(*reading, "severity"))
 
     monitored = readings.where(is_monitored(settings))
     return run.each_batch(monitored.select(*reading, expiry.clock().alias("seen_ts")), handle)

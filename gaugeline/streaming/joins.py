@@ -2,10 +2,9 @@
 
 Three chained stream-stream joins would store every reading up to three times, could not split a hot
 key, and without a time bound would never let go of anything. Here the readings that may still find
-partners are carried as one table, and each micro-batch runs the batch join over those and its own.
+partners are kept in a backlog, and each micro-batch runs the batch join over the keys that it touches.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.clock import MINUTE
 from gaugeline.model import MAIN_TYPES, ConfigError
-from gaugeline.operators.cycles import CYCLE_SECONDS, join_cycles, narrowed, nearest_partners
+from gaugeline.operators.cycles import CYCLE_SECONDS, join_cycles, keyed, narrowed, nearest_partners
+from gaugeline.operators.skew import join_many_to_one
 from gaugeline.sources.stored import AppendTable
+from gaugeline.streaming.accounting import punctual
+from gaugeline.streaming.backlog import Backlog
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.watermarks import ahead_of, watermark_of
 
@@ -30,56 +32,35 @@ class JoinBounds:
     """How long the readings of a cycle wait for each other, in seconds.
 
     Partners lie ``within`` reach of the pressure reading, if that is set. The watermark trails the
-    slowest of the four sensor types by ``lateness``. A silent type would hold it, and so all state,
-    for ever; with ``max_wait`` it never trails the fastest type by more than that.
+    slowest of the four sensor types by ``lateness``, so nothing is lost while one of them is silent.
     """
 
     within: int | None = None
     lateness: int = JOIN_LATENESS
-    max_wait: int | None = None
 
     def __post_init__(self):
-        if self.lateness <= 0 or (self.max_wait is not None and self.max_wait < self.lateness):
-            raise ConfigError("the key join's lateness must be positive, and its longest wait no shorter")
-
-    def watermark(self, newest_by_type: Iterable[int | None]) -> int | None:
-        newest = [ts for ts in newest_by_type if ts is not None]
-        marks = [min(newest) - self.lateness] if len(newest) == len(MAIN_TYPES) else []
-        if newest and self.max_wait is not None:
-            marks.append(max(newest) - self.max_wait)
-        return max(marks, default=None)
+        if self.lateness <= 0:
+            raise ConfigError("the key join's lateness must be positive")
 
 
 ANY_DISTANCE, ONE_CYCLE = JoinBounds(), JoinBounds(within=CYCLE_SECONDS)
 
 
 class CycleJoin:
-    """An inner join that gives each combination once, in the micro-batch that completes it.
-
-    Readings at or behind the watermark are ignored on arrival, and released once no punctual reading
-    can reach them.
-    """
+    """An inner join that gives each combination once, in the micro-batch that completes it."""
 
     def __init__(self, spark: SparkSession, run: Run, key_type: str, bounds: JoinBounds):
         schema = f"sensor_type string, record_key {key_type}, label string, ts bigint, val double"
-        self.waiting = run.carried(spark, "waiting_readings", schema)
-        self._bounds = bounds
+        self.waiting = Backlog(spark, run, schema, len(MAIN_TYPES), bounds.lateness, bounds.within)
+        self._within = bounds.within
 
     def advance(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
-        """Store the readings that go on waiting, and return the cycles that the new ones complete."""
-        fresh = F.col("fresh")
-        carried = self.waiting.read(before=batch.number).withColumn("fresh", F.lit(False))
-        rows = readings.withColumn("fresh", F.lit(True)).unionByName(carried)
-        newest = (
-            rows.groupBy("sensor_type")
-            .agg(F.max(F.when(~fresh, F.col("ts"))).alias("before"), F.max("ts").alias("now"))
-            .collect()
-        )
-        rows = rows.where(~fresh | ahead_of(self._bounds.watermark(of_type.before for of_type in newest)))
-        # The readings that set the watermark are ahead of it, so the next batch finds it again in those carried.
-        may_match = ahead_of(self._bounds.watermark(of_type.now for of_type in newest), self._bounds.within or 0)
-        self.waiting.replace(batch.number, rows.where(may_match).drop("fresh"))
-        return narrowed(join_cycles(rows, self._bounds.within, involving=fresh))
+        """Take readings that are ahead of the backlog's watermark, and return the cycles that they complete."""
+        rows = readings.withColumn("fresh", F.lit(True))
+        if (waiting := self.waiting.exchange(batch, readings)) is not None:
+            touched = join_many_to_one(waiting, keyed(readings).select("record_key").distinct(), ["record_key"])
+            rows = rows.unionByName(batch.cached(touched).withColumn("fresh", F.lit(False)))
+        return narrowed(join_cycles(rows, self._within, involving=F.col("fresh")))
 
 
 def cycle_log(spark: SparkSession, path: str) -> AppendTable:
@@ -92,8 +73,12 @@ def start_bounded_join(
 ) -> StreamingQuery:
     """Append to a :func:`cycle_log` the cycles whose readings all lie near their pressure reading."""
     join = CycleJoin(readings.sparkSession, run, "string", bounds)
-    main = readings.where(F.col("sensor_type").isin(*MAIN_TYPES)).select(*JOINED_COLUMNS)
-    return run.each_batch(main, lambda batch: log.append(batch.number, join.advance(batch, batch.rows)))
+
+    def handle(batch: MicroBatch) -> None:
+        in_time = punctual(batch, batch.cached(batch.rows), ahead_of(join.waiting.watermark(before=batch.number)))
+        log.append(batch.number, join.advance(batch, in_time))
+
+    return run.each_batch(readings.where(F.col("sensor_type").isin(*MAIN_TYPES)).select(*JOINED_COLUMNS), handle)
 
 
 class PartialJoin:
@@ -128,7 +113,7 @@ class PartialJoin:
             raise RuntimeError("this join was finished and takes no more readings")
         carried = self.waiting.read(before=batch.number)
         old_watermark = watermark_of(carried, self._lateness)
-        rows = batch.rows.where(ahead_of(old_watermark)).unionByName(carried)
+        rows = punctual(batch, batch.cached(batch.rows), ahead_of(old_watermark)).unionByName(carried)
         watermark = watermark_of(rows, self._lateness)
         due = ahead_of(old_watermark, self._within) & ~ahead_of(watermark, self._within)
         self.log.append(batch.number, nearest_partners(rows, self._within).where(due))

@@ -5,25 +5,38 @@ query serves them all: it carries the sums of the open windows from batch to bat
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.clock import MINUTE
-from gaugeline.model import MEAN_TOPIC_SUFFIX, SERIES
+from gaugeline.functions.clock import MINUTE, is_computable
+from gaugeline.model import MEAN_TOPIC_SUFFIX, SERIES, ConfigError, field_column
 from gaugeline.operators import means
-from gaugeline.operators.messages import MEAN, encode
-from gaugeline.sources.registry import SchemaRegistry, SchemaVersion
+from gaugeline.operators.messages import MEAN, READING, encode, named_fields, with_fields
+from gaugeline.operators.skew import join_many_to_one
+from gaugeline.sources.registry import MessageFormat, SchemaRegistry, SchemaVersion
 from gaugeline.sources.settings import MeanSetting, debugged, enabled
+from gaugeline.streaming.accounting import LATE, PARTLY_LATE
 from gaugeline.streaming.runner import MicroBatch, Run
-from gaugeline.streaming.wiring import Wiring, print_results
+from gaugeline.streaming.wiring import Wiring, input_routes, print_results
 
 
 def output_schemas(registry: SchemaRegistry, settings: Sequence[MeanSetting]) -> dict[str, SchemaVersion]:
     """The schemas that the job writes. A type without labels or without an input schema needs none."""
-    averaged = [name for name, setting in enabled(settings).items() if setting.labels]
-    return registry.require(name + MEAN_TOPIC_SUFFIX for name in registry.newest(averaged))
+    averaged = [name for name, setting in enabled(settings).items() if setting.labels or setting.all_labels]
+    inputs = registry.newest(averaged)
+    outputs, fields = registry.require(name + MEAN_TOPIC_SUFFIX for name in inputs), named_fields(inputs.values())
+
+    def bound(schema: SchemaVersion, message: MessageFormat, column: str) -> set[str | None]:
+        columns = {scalar.column for scalar in schema.layout(with_fields(message, fields))}
+        return {field for field in (None, *fields) if field_column(column, field) in columns}
+
+    for name, schema in inputs.items():
+        if not bound(schema, READING, "val") <= bound(outputs[name + MEAN_TOPIC_SUFFIX], MEAN, "mean"):
+            raise ConfigError(f"the schema of {name + MEAN_TOPIC_SUFFIX} lacks a field that {name} has")
+    return outputs
 
 
 def start_mean_job(
@@ -37,17 +50,23 @@ def start_mean_job(
 ) -> StreamingQuery:
     """Publish each window once, when its series has reached ``lateness`` seconds past its end.
 
-    Means go to ``<type>Mean``, or with ``topic_per_label`` to the label plus its type's postfix.
+    Means go to ``<type>Mean``, or with ``topic_per_label`` to the label plus its type's postfix. Every
+    number under ``data`` in a type's newest schema is averaged.
     """
+    wiring = wiring.routed(input_routes(settings))
     schemas = output_schemas(wiring.registry, settings)
-    open_windows = run.carried(spark, "open_windows", f"{means.SUMS_SCHEMA}, newest_ts bigint")
+    fields = named_fields(wiring.registry.newest(topic.removesuffix(MEAN_TOPIC_SUFFIX) for topic in schemas).values())
+    values, is_configured = [field_column("val", field) for field in (None, *fields)], means.is_configured(settings)
+    open_windows = run.carried(spark, "open_windows", means.sums_schema(fields))
 
     def handle(batch: MicroBatch) -> None:
-        readings = wiring.accept(batch, *SERIES, "ts", "val")
-        windows = batch.cached(advance_windows(open_windows.read(before=batch.number), readings, window, lateness))
-        closed = windows.where("closed").select(*means.WINDOW_KEY, *means.mean_and_count())
+        still_open = open_windows.read(before=batch.number)
+        timing = partial(_with_timing, still_open, window, lateness) if batch.number else None
+        readings = wiring.accept(batch, *SERIES, "ts", *values, wanted=is_configured, timing=timing)
+        windows = batch.cached(advance_windows(still_open, readings.where(is_configured), window, lateness, fields))
+        closed = windows.where("closed").select(*means.WINDOW_KEY, *means.mean_and_count(fields))
         addressed = closed.withColumn("topic", F.concat("sensor_type", F.lit(MEAN_TOPIC_SUFFIX)))
-        records = encode(addressed, schemas, MEAN, "window_end", *SERIES)
+        records = encode(addressed, schemas, with_fields(MEAN, fields), "window_end", *SERIES)
         if topic_per_label:
             records = records.withColumn("topic", means.label_topic(settings))
         wiring.publish(batch, records.drop(*SERIES))
@@ -55,19 +74,19 @@ def start_mean_job(
         if shown := debugged(settings):
             print_results("means", batch, closed.where(F.col("sensor_type").isin(shown)))
 
-    decoded = wiring.decoded(spark, list(enabled(settings)), run.checkpoint)
-    return run.each_batch(decoded.where(F.col("reason").isNotNull() | means.is_configured(settings)), handle)
+    decoded = wiring.decoded(spark, list(enabled(settings)), run.checkpoint, message=with_fields(READING, fields))
+    return run.each_batch(decoded, handle)
 
 
 def advance_windows(
-    still_open: DataFrame, readings: DataFrame, window: means.SlidingWindow, lateness: int
+    still_open: DataFrame, readings: DataFrame, window: means.SlidingWindow, lateness: int, fields: Sequence[str] = ()
 ) -> DataFrame:
     """Add readings to the open windows, ignoring windows that are over, and mark those now ``closed``.
 
     A series' newest reading always lies in an open window, so the open windows hold its watermark.
     Readings are summed up first: a series meets in one task only as one row per window.
     """
-    fresh = means.window_sums(readings, window, F.max("ts").alias("newest_ts"))
+    fresh = means.window_sums(readings, window, fields=fields)
     series, end = Window.partitionBy(*SERIES), F.col("window_end")
     return (
         fresh.unionByName(still_open.withColumn("known_ts", F.col("newest_ts")), allowMissingColumns=True)
@@ -79,5 +98,13 @@ def advance_windows(
         )
         .where("over IS NOT TRUE")
         .groupBy(*means.WINDOW_KEY, "closed")
-        .agg(*means.added_sums(), F.max("newest_ts").alias("newest_ts"))
+        .agg(*means.added_sums(fields), F.max("newest_ts").alias("newest_ts"))
     )
+
+
+def _with_timing(still_open: DataFrame, window: means.SlidingWindow, lateness: int, records: DataFrame) -> DataFrame:
+    """A record is late if all its windows are over, and partly late if some are."""
+    watermarks = still_open.groupBy(*SERIES).agg((F.max("newest_ts") - lateness).alias("watermark"))
+    (first_end, last_end), watermark = window.end_range(), F.col("watermark")
+    timing = F.when(is_computable("ts"), F.when(last_end <= watermark, LATE).when(first_end <= watermark, PARTLY_LATE))
+    return join_many_to_one(records, watermarks, SERIES, "left").withColumn("timing", timing).drop("watermark")

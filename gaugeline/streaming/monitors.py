@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from gaugeline.operators.readings import measured
 from gaugeline.operators.runs import gaps, runs
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.stored import AppendTable, SnapshotTable
+from gaugeline.streaming.accounting import punctual
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.watermarks import ahead_of, watermark_of
 from gaugeline.streaming.windows import windowed_means
@@ -87,13 +88,16 @@ def start_mean_alarms(
 class SilenceMonitor:
     """Notices series that deliver no finite value for more than ``max_pause`` seconds.
 
-    A silence is logged as soon as the plant's watermark shows it, and once more when the sensor
-    returns. Readings at or behind the watermark are ignored on arrival.
+    A silence is logged as soon as the readings or the plant's watermark show it, and once more whenever it
+    changes: when the sensor returns, or when a punctual reading shortens it or has it ``withdrawn``. Readings
+    at or behind the watermark are set aside on arrival.
     """
 
     def __init__(self, spark: SparkSession, run: Run, path: str, max_pause: int = 3 * MINUTE, lateness: int = MINUTE):
-        self.log = AppendTable(spark, path, f"{_SERIES_SCHEMA}, last_ts bigint, resumed_ts bigint")
-        self._last_seen = run.carried(spark, "last_seen", f"{_SERIES_SCHEMA}, ts bigint")
+        silence = f"{_SERIES_SCHEMA}, last_ts bigint, resumed_ts bigint"
+        self.log = AppendTable(spark, path, f"{silence}, withdrawn boolean, batch_no bigint")
+        self._seen = run.carried(spark, "last_seen", f"{_SERIES_SCHEMA}, ts bigint")
+        self._unsettled = run.carried(spark, "unsettled_silences", silence)
         self._run, self._max_pause, self._lateness = run, max_pause, lateness
 
     def start(self, readings: DataFrame) -> StreamingQuery:
@@ -101,35 +105,41 @@ class SilenceMonitor:
 
     def silences(self) -> DataFrame:
         """Each silence once. One that is still going on is measured up to the watermark."""
-        until = F.coalesce("resumed_ts", F.lit(watermark_of(self._last_seen.read(), self._lateness)))
+        until = F.coalesce("resumed_ts", F.lit(watermark_of(self._seen.read(), self._lateness)))
         return (
             self.log.read()
             .groupBy(*SERIES, "last_ts")
-            .agg(F.max("resumed_ts").alias("resumed_ts"))
-            .withColumn("silent_seconds", until - F.col("last_ts"))
+            .agg(*(F.max_by(name, "batch_no").alias(name) for name in ("resumed_ts", "withdrawn")))
+            .where(~F.col("withdrawn"))
+            .select(*SERIES, "last_ts", "resumed_ts", (until - F.col("last_ts")).alias("silent_seconds"))
         )
 
     def _handle(self, batch: MicroBatch) -> None:
-        known = self._last_seen.read(before=batch.number)
-        old_watermark = watermark_of(known, self._lateness)
+        known = self._seen.read(before=batch.number)
+        times = punctual(batch, batch.cached(batch.rows), ahead_of(watermark_of(known, self._lateness))).union(known)
+        watermark = watermark_of(times, self._lateness)
+        # A punctual reading can still fall between any times ahead of the watermark, or after the last behind it.
+        neighbours = times.groupBy(*SERIES, F.when(ahead_of(watermark), F.col("ts")).alias("ahead"))
+        self._seen.replace(batch.number, neighbours.agg(F.max("ts").alias("ts")).drop("ahead"))
+
+        now = batch.cached(self._silences(times, watermark))
+        unsettled = now.where(F.col("resumed_ts").isNull() | ahead_of(watermark, time="resumed_ts"))
+        self._unsettled.replace(batch.number, unsettled)
+        logged = self._unsettled.read(before=batch.number).withColumn("was", F.struct("resumed_ts")).drop("resumed_ts")
+        changes = (
+            now.withColumn("is", F.struct("resumed_ts"))
+            .join(logged, [*SERIES, "last_ts"], "full")
+            .where(~F.col("is").eqNullSafe(F.col("was")))
+            .withColumns({"withdrawn": F.col("is").isNull(), "batch_no": F.lit(batch.number).cast("long")})
+        )
+        self.log.append(batch.number, changes.drop("is", "was"))
+
+    def _silences(self, times: DataFrame, watermark: int | None) -> DataFrame:
         # No silence fits into a bucket as long as the allowed pause, so only a bucket's two ends matter.
         spans = (
-            batch.rows.where(ahead_of(old_watermark))
-            .unionByName(known)
-            .groupBy(*SERIES, floor_to("ts", self._max_pause).alias("bucket"))
+            times.groupBy(*SERIES, floor_to("ts", self._max_pause).alias("bucket"))
             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
             .withColumn("slice", floor_to("bucket", DAY))
         )
-        pauses = batch.cached(
-            gaps(spans, SERIES, self._max_pause).selectExpr(*SERIES, "end AS last_ts", "next.start AS resumed_ts")
-        )
-        last_ts, ongoing = F.col("last_ts"), F.col("resumed_ts").isNull()
-        self._last_seen.replace(batch.number, pauses.where(ongoing).select(*SERIES, last_ts.alias("ts")))
-
-        watermark = watermark_of(self._last_seen.read(before=batch.number + 1), self._lateness)
-        is_due = ~ongoing | (self._is_silent(watermark) & ~self._is_silent(old_watermark))
-        is_new = F.col("ts").isNull() | (last_ts >= F.col("ts"))
-        self.log.append(batch.number, pauses.join(known, list(SERIES), "left").where(is_due & is_new).drop("ts"))
-
-    def _is_silent(self, watermark: int | None) -> Column:
-        return ~ahead_of(watermark, reach=self._max_pause + 1, time="last_ts")
+        pauses = gaps(spans, SERIES, self._max_pause).selectExpr(*SERIES, "end AS last_ts", "next.start AS resumed_ts")
+        return pauses.where(F.col("resumed_ts").isNotNull() | ~ahead_of(watermark, self._max_pause + 1, "last_ts"))

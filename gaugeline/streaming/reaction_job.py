@@ -1,60 +1,105 @@
-"""The reaction job: gas samples before and after each reactor in, the reaction's efficiency out."""
+"""The reaction job: gas samples before and after each reactor in, the reaction's efficiency out.
 
-from pyspark.sql import DataFrame
+Each pair of samples is published as soon as both are there, keyed by reactor. A sample waits ``lateness``
+seconds of event time for partners, and one that comes later than that is set aside. Spark's stream-stream
+join cannot split a flood of samples at one time, so each micro-batch runs the batch join, which can.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.clock import DAY, to_event_time
-from gaugeline.model import PERFORMANCE_TOPIC
-from gaugeline.operators.messages import PERFORMANCE, encode
+from gaugeline.functions.clock import DAY, floor_to, is_computable
+from gaugeline.model import GAS_COMPONENTS, PERFORMANCE_TOPIC
+from gaugeline.operators.messages import GAS_SAMPLE, PERFORMANCE, encode
 from gaugeline.operators.reaction import PAIR_SECONDS, Formula, ammonia_yield, pair_samples
-from gaugeline.operators.skew import on_grid
-from gaugeline.sources.registry import SchemaRegistry
-from gaugeline.sources.topics import TopicSink
+from gaugeline.operators.readings import labelled
+from gaugeline.operators.skew import join_many_to_one
+from gaugeline.operators.slices import with_buckets
+from gaugeline.streaming.accounting import punctual
+from gaugeline.streaming.backlog import Backlog
 from gaugeline.streaming.runner import MicroBatch, Run
-from gaugeline.streaming.wiring import print_results
+from gaugeline.streaming.watermarks import ahead_of
+from gaugeline.streaming.wiring import Wiring, behind, print_results
+
+# What the job calls its two input topics.
+INLET, OUTLET = "reactor_inlet", "reactor_outlet"
 
 # Gas samples can arrive more than a day after they were taken.
 SAMPLE_LATENESS = 2 * DAY
 
+_GAS = ", ".join(f"{component}: double" for component in GAS_COMPONENTS)
+_SAMPLES = f"sensor_type string, sample_id bigint, label string, ts bigint, gas struct<{_GAS}>"
+
+# Takes a micro-batch and its watermark, and gives the punctual samples.
+_Intake = Callable[[MicroBatch, int | None], DataFrame]
+
 
 def start_reaction_job(
-    inlet: DataFrame,
-    outlet: DataFrame,
+    spark: SparkSession,
+    wiring: Wiring,
     run: Run,
-    sink: TopicSink,
-    registry: SchemaRegistry,
     within: int = PAIR_SECONDS,
     formula: Formula = ammonia_yield,
     lateness: int = SAMPLE_LATENESS,
-    spread: int = 1,
     debug: bool = False,
+    feeds: tuple[DataFrame, DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Publish each pair of samples as soon as both are there, keyed by reactor.
+    """Pair the samples of the topics ``INLET`` and ``OUTLET``, or of two ``feeds`` like the reactor tables.
 
-    A sample waits ``lateness`` seconds of event time for partners. Folder topics also keep the ids
-    of the two samples beside each record.
-
-    A reactor's samples are split over tasks by time. Where floods at a single time must be expected,
-    ``spread`` splits those further, at that many times the state. It is fixed by the first start.
+    Folder topics keep the two samples' offsets or ids beside each record.
     """
-    schemas = registry.require([PERFORMANCE_TOPIC])
-
-    def timed(samples: DataFrame, name: str) -> DataFrame:
-        return samples.withColumn(name, to_event_time("ts")).withWatermark(name, f"{lateness} seconds")
+    schemas = wiring.registry.require([PERFORMANCE_TOPIC])
+    backlog = Backlog(spark, run, _SAMPLES, 2, lateness, within)
+    stream, intake = _from_tables(wiring, *feeds) if feeds else _from_topics(spark, wiring, run)
 
     def handle(batch: MicroBatch) -> None:
-        pairs = batch.cached(batch.rows) if debug else batch.rows
+        fresh = intake(batch, backlog.watermark(before=batch.number))
+        samples = fresh.withColumn("fresh", F.lit(True))
+        if (waiting := backlog.exchange(batch, fresh)) is not None:
+            samples = samples.unionByName(_near(waiting, fresh, within).withColumn("fresh", F.lit(False)))
+        inlet = samples.where(F.col("sensor_type") == INLET).withColumnRenamed("sample_id", "inlet_id")
+        outlet = samples.where(F.col("sensor_type") == OUTLET).withColumnRenamed("sample_id", "outlet_id")
+        pairs = pair_samples(inlet, outlet, within, formula, "inlet.fresh OR outlet.fresh")
+        pairs = batch.cached(pairs) if debug else pairs
         addressed = pairs.withColumn("topic", F.lit(PERFORMANCE_TOPIC))
-        records = encode(addressed, schemas, PERFORMANCE, "label", "inlet_id", "outlet_id")
-        sink.publish(records, batch.producer, batch.number)
+        wiring.publish(batch, encode(addressed, schemas, PERFORMANCE, "label", "inlet_id", "outlet_id"))
         if debug:
             print_results("reaction performance", batch, pairs)
 
-    # The same bound once more on the event times, from which Spark learns when to release a sample.
-    reach = F.expr(f"INTERVAL {within} SECONDS")
-    in_reach = F.col("left_at").between(F.col("entered_at") - reach, F.col("entered_at") + reach)
-    same_cell = F.expr("inlet.x = outlet.x AND inlet.y = outlet.y")
-    before = on_grid(timed(inlet, "entered_at"), "x", "y", spread)
-    after = on_grid(timed(outlet, "left_at"), "y", "x", spread)
-    return run.each_batch(pair_samples(before, after, within, formula, [in_reach, same_cell]), handle)
+    return run.each_batch(stream, handle)
+
+
+def _from_topics(spark: SparkSession, wiring: Wiring, run: Run) -> tuple[DataFrame, _Intake]:
+    wiring.registry.require([INLET, OUTLET])
+
+    def intake(batch: MicroBatch, watermark: int | None) -> DataFrame:
+        columns = "sensor_type", "offset_no", "label", "ts", *GAS_COMPONENTS
+        samples = wiring.accept(batch, *columns, wanted=F.col("label").isNotNull(), timing=behind(watermark))
+        nested = samples.withColumn("gas", F.struct(*GAS_COMPONENTS)).drop(*GAS_COMPONENTS)
+        return nested.withColumnRenamed("offset_no", "sample_id")
+
+    return wiring.decoded(spark, [INLET, OUTLET], run.checkpoint, message=GAS_SAMPLE), intake
+
+
+def _from_tables(wiring: Wiring, inlet: DataFrame, outlet: DataFrame) -> tuple[DataFrame, _Intake]:
+    def side(feed: DataFrame, name: str, sample_id: str) -> DataFrame:
+        return feed.select(F.lit(name).alias("sensor_type"), F.col(sample_id).alias("sample_id"), "label", "ts", "gas")
+
+    def intake(batch: MicroBatch, watermark: int | None) -> DataFrame:
+        samples = batch.cached(batch.rows)
+        garbled = samples.where(~is_computable("ts"))
+        as_records = garbled.selectExpr("sensor_type AS topic", "sample_id AS offset_no", "'bad_time' AS reason")
+        wiring.quarantine(samples.sparkSession).append(batch.number, as_records)
+        return punctual(batch, samples.where(is_computable("ts")), ahead_of(watermark))
+
+    return labelled(side(inlet, INLET, "inlet_id").union(side(outlet, OUTLET, "outlet_id"))), intake
+
+
+def _near(waiting: DataFrame, fresh: DataFrame, within: int) -> DataFrame:
+    """The waiting samples in the buckets of time that a fresh sample of their reactor reaches."""
+    width, key = max(2 * within, 1), ["label", "bucket"]
+    reached = with_buckets(fresh, within, width).select(*key).distinct()
+    return join_many_to_one(waiting.withColumn("bucket", floor_to("ts", width)), reached, key).drop("bucket")

@@ -13,6 +13,7 @@ from gaugeline.operators.means import TWO_MINUTES, SlidingWindow, sliding_means
 from gaugeline.operators.quality import READING_IDENTITY
 from gaugeline.operators.readings import labelled
 from gaugeline.sources.stored import AppendTable
+from gaugeline.streaming.accounting import set_aside
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.watermarks import ahead_of, watermark_of
 
@@ -31,9 +32,11 @@ def start_means_without_resends(
     recent = run.carried(readings.sparkSession, "recent_readings", schema)
 
     def handle(batch: MicroBatch) -> None:
-        carried = recent.read(before=batch.number)
-        rows = batch.rows.unionByName(carried)
+        carried, fresh = recent.read(before=batch.number), batch.cached(batch.rows)
+        rows = fresh.unionByName(carried)
         old_watermark, watermark = watermark_of(carried, lateness), watermark_of(rows, lateness)
+        first_windows = fresh.withColumn("window_end", window.end_range()[0])
+        set_aside(batch, first_windows.where(~ahead_of(old_watermark, time="window_end")))
         closes_now = ahead_of(old_watermark, time="window_end") & ~ahead_of(watermark, time="window_end")
         log.append(batch.number, sliding_means(rows.distinct(), window).where(closes_now))
         recent.replace(batch.number, rows.where(ahead_of(watermark, reach=window.length)).distinct())

@@ -28,8 +28,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the stored rows costs a read per write. Progress still reports updates, removals and bytes.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _STARTING = threading.Lock()
@@ -42,6 +40,7 @@ class MicroBatch:
     rows: DataFrame
     number: int
     producer: str
+    run: "Run"
     _cleanup: ExitStack
 
     def cached(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +60,11 @@ class Run:
     checkpoint: str
     interval_seconds: float | None = None
 
+    @property
+    def job_name(self) -> str:
+        """The last part of the checkpoint's path."""
+        return self.checkpoint.rstrip("/").rpartition("/")[2]
+
     def to_folder(self, results: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet folder, exactly once."""
         return self._start(results.sparkSession, results.writeStream.format("parquet").option("path", path))
@@ -71,7 +75,7 @@ class Run:
         def run_batch(rows: DataFrame, number: int) -> None:
             producer = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             with ExitStack() as cleanup:
-                handle(MicroBatch(rows, number, producer, cleanup))
+                handle(MicroBatch(rows, number, producer, self, cleanup))
 
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(run_batch))
 
@@ -89,7 +93,7 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(1000 * self.interval_seconds)} milliseconds")
-        name = f"{self.checkpoint.rstrip('/').rpartition('/')[2]}-{zlib.crc32(self.checkpoint.encode()):08x}"
+        name = f"{self.job_name}-{zlib.crc32(self.checkpoint.encode()):08x}"
         with _STARTING, _defaults(spark):
             return writer.queryName(name).option("checkpointLocation", f"{self.checkpoint}/stream").start()
 

@@ -1,17 +1,20 @@
 """Windowed aggregations of a stream of readings under one watermark for the whole plant.
 
 Each function returns a stream for append mode: a window comes out once, when the newest reading is
-``lateness`` seconds past its end, and Spark then releases its state.
+``lateness`` seconds past its end, and Spark then releases its state. Spark counts the late readings in
+the query's progress. Those whose time no timestamp can hold are left to :func:`start_quarantine`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.clock import EVENT_TIME_SHIFT, HOUR, MINUTE, from_event_time, to_event_time
+from gaugeline.functions.clock import EVENT_TIME_SHIFT, HOUR, MINUTE, from_event_time, has_event_time, to_event_time
 from gaugeline.model import SERIES
 from gaugeline.operators.means import TWO_MINUTES, SlidingWindow
 from gaugeline.operators.readings import labelled, measured
 from gaugeline.operators.statistics import quantiles
+from gaugeline.streaming.runner import Run
 
 HOURLY_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -51,8 +54,15 @@ def reporting_sessions(readings: DataFrame, max_pause: int = 5 * MINUTE, latenes
     )
 
 
+def start_quarantine(readings: DataFrame, run: Run, path: str) -> StreamingQuery:
+    """Beside the aggregation of ``run``, append to a folder the readings that fit into no window."""
+    beside = Run(f"{run.checkpoint}/quarantine", run.interval_seconds)
+    return beside.to_folder(readings.where(~has_event_time("ts")), path)
+
+
 def _watermarked(readings: DataFrame, lateness: int) -> DataFrame:
-    return readings.withColumn("event_time", to_event_time("ts")).withWatermark("event_time", f"{lateness} seconds")
+    timed = readings.where(has_event_time("ts")).withColumn("event_time", to_event_time("ts"))
+    return timed.withWatermark("event_time", f"{lateness} seconds")
 
 
 def _by_window(timed: DataFrame, window: SlidingWindow, *aggregates: Column) -> DataFrame:

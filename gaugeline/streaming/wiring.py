@@ -1,51 +1,123 @@
-"""What the topic jobs have in common: decoding on the way in, framing on the way out."""
+"""What the topic jobs have in common: decoding and accounting on the way in, framing on the way out."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.messages import decode, rejected_records
-from gaugeline.sources.registry import SchemaRegistry
+from gaugeline.functions.clock import is_computable
+from gaugeline.model import ConfigError
+from gaugeline.operators.messages import READING, RECORD_ID, decode, rejected_records
+from gaugeline.sources.registry import SUBJECT_SUFFIX, MessageFormat, SchemaRegistry
+from gaugeline.sources.settings import EventSetting, MeanSetting, enabled
 from gaugeline.sources.stored import AppendTable
-from gaugeline.sources.topics import RECORD_SCHEMA, TopicSink, TopicSource
+from gaugeline.sources.topics import RECORD_SCHEMA, TopicSink, TopicSource, renamed_topic
+from gaugeline.streaming.accounting import ACCEPTED, FILTERED, LATE, PARTLY_LATE, UNREADABLE, count_records, set_aside
 from gaugeline.streaming.runner import MicroBatch
+from gaugeline.streaming.watermarks import ahead_of
 
 DEBUG_ROWS = 20
 
+# Adds to records a column ``timing``: late, partly late, or null for those in time.
+Timing = Callable[[DataFrame], DataFrame]
+
+
+class Route(NamedTuple):
+    """The real name of a topic and the subject of its schema, where they are not the usual ones."""
+
+    topic: str | None = None
+    subject: str | None = None
+
+
+def input_routes(settings: Sequence[MeanSetting] | Sequence[EventSetting]) -> dict[str, Route]:
+    """Where the readings of each enabled sensor type come from."""
+    return {name: Route(setting.input_topic, setting.subject) for name, setting in enabled(settings).items()}
+
+
+def behind(watermark: int | None) -> Timing:
+    """The timing of a job with one watermark."""
+    return lambda records: records.withColumn("timing", F.when(~ahead_of(watermark), LATE))
+
 
 @dataclass(frozen=True)
 class Wiring:
-    """The topics that one job reads and writes, their schemas, and its folder for bad records."""
+    """The topics that one job reads and writes, their schemas, and its folder for bad records.
+
+    Jobs call an input topic by its sensor type. ``names`` has the real names of the topics that differ.
+    """
 
     source: TopicSource
     sink: TopicSink
     registry: SchemaRegistry
     quarantine_path: str
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def routed(self, routes: Mapping[str, Route]) -> Self:
+        """The same wiring with other names and subjects. A renamed topic's own subject counts, if it has one."""
+        names = {**self.names, **{name: route.topic for name, route in routes.items() if route.topic}}
+        real = [names.get(name, name) for name in {*names, *routes}]
+        if twice := sorted({topic for topic in real if real.count(topic) > 1}):
+            raise ConfigError(f"a job is given the topic {', '.join(twice)} twice")
+        own = {name: topic + SUBJECT_SUFFIX for name, topic in names.items() if self.registry.newest([topic])}
+        subjects = {name: subject for name, route in routes.items() if (subject := route.subject or own.get(name))}
+        return replace(self, names=names, registry=self.registry.with_subjects(subjects))
+
+    def report_missing_schemas(self, job: str, topics: Sequence[str]) -> None:
+        """Warn of the input topics without a schema, all of whose records will be quarantined."""
+        for topic in sorted(set(topics) - self.registry.newest(topics).keys()):
+            logging.getLogger(__name__).warning("%s job: %s is enabled but has no schema", job, topic)
 
     def decoded(
-        self, spark: SparkSession, topics: Sequence[str] | None, checkpoint: str, allow_loss: bool = False
+        self,
+        spark: SparkSession,
+        topics: Sequence[str] | None,
+        checkpoint: str,
+        allow_loss: bool = False,
+        message: MessageFormat = READING,
     ) -> DataFrame:
         """Stream sensor topics as readings, with a ``reason`` on the records that are unreadable."""
-        records = self.source.subscribe(spark, topics, checkpoint, allow_loss)
-        return decode(records, self.registry.newest(topics)).withColumn("sensor_type", F.col("topic"))
+        real = None if topics is None else [self.names.get(topic, topic) for topic in topics]
+        schemas = {self.names.get(topic, topic): schema for topic, schema in self.registry.newest(topics).items()}
+        records = decode(self.source.subscribe(spark, real, checkpoint, allow_loss), schemas, message)
+        return records.withColumn("sensor_type", renamed_topic({topic: name for name, topic in self.names.items()}))
 
     def quarantine(self, spark: SparkSession) -> AppendTable:
         return AppendTable(spark, self.quarantine_path, f"{RECORD_SCHEMA}, reason string")
 
-    def accept(self, batch: MicroBatch, *columns: str) -> DataFrame:
-        """Quarantine the bad records of a decoded micro-batch and return ``columns`` of the others.
+    def accept(
+        self,
+        batch: MicroBatch,
+        *columns: str,
+        wanted: Column | bool = True,
+        fault: Column | None = None,
+        timing: Timing | None = None,
+    ) -> DataFrame:
+        """Account for every record of a decoded micro-batch, and return ``columns`` of all but the bad and the late.
 
-        The batch is decoded once, and only those columns are held in the cache.
+        Bad records are quarantined: the unreadable, and those with a ``fault`` or a time too extreme to compute
+        with. The last two count as filtered, like those not ``wanted``, which the job must leave out itself.
+        Late records are set aside. The batch is decoded once, and only the columns needed are cached.
         """
-        bad = F.when(F.col("reason").isNotNull(), F.struct(*rejected_records(batch.rows).columns))
-        rows = batch.cached(batch.rows.select(*columns, bad.alias("bad")))
+        reason = F.coalesce("reason", F.lit(fault), F.when(~is_computable("ts"), "bad_time"))
+        usable = F.lit(wanted) & reason.isNull()
+        outcome = F.when(F.col("reason").isNotNull(), UNREADABLE).when(usable, ACCEPTED).otherwise(FILTERED)
+        judged = batch.rows.withColumns({"reason": reason, "outcome": outcome})
+        bad = F.when(F.col("reason").isNotNull(), F.struct(*rejected_records(judged).columns))
+        rows = batch.cached(judged.select(*dict.fromkeys([*RECORD_ID, *columns]), "outcome", bad.alias("bad")))
         self.quarantine(rows.sparkSession).append(batch.number, rows.where("bad IS NOT NULL").select("bad.*"))
-        return rows.where("bad IS NULL").drop("bad")
+
+        outcome = F.col("outcome")
+        if timing:
+            rows = timing(rows).withColumn("outcome", F.coalesce(F.when(outcome == ACCEPTED, F.col("timing")), outcome))
+            set_aside(batch, rows.where(outcome.isin(LATE, PARTLY_LATE)).drop("bad", "timing"))
+        count_records(batch, rows)
+        return rows.where(F.col("bad").isNull() & (outcome != LATE)).select(*columns)
 
     def publish(self, batch: MicroBatch, records: DataFrame) -> None:
-        self.sink.publish(records, batch.producer, batch.number)
+        self.sink.publish(records.withColumn("topic", renamed_topic(self.names)), batch.producer, batch.number)
 
 
 def print_results(job: str, batch: MicroBatch, results: DataFrame) -> None:

@@ -1,19 +1,27 @@
 """Configuration, switches and failure handling, from the command line."""
 
+import math
+import struct
+from dataclasses import astuple
 from pathlib import Path
 
 import pytest
 
 from gaugeline import cli
-from gaugeline.config import load_config
+from gaugeline.config import AppConfig, load_config
 from gaugeline.ml.shelf import ModelShelf
-from gaugeline.operators.messages import EVENT, decode
+from gaugeline.model import GAS_COMPONENTS, ConfigError
+from gaugeline.operators.messages import EVENT, MEAN, PERFORMANCE, decode, with_fields
+from gaugeline.plans.jobs import run_enabled_jobs
 from gaugeline.plans.joins_sql import JOINED_WITHIN_THREE_MINUTES
 from gaugeline.plans.topics_sql import ARCHIVED_READINGS
 from gaugeline.sources.topics import FolderTopics
+from gaugeline.streaming.accounting import late_rows
 from gaugeline.streaming.archive import archive_table
+from gaugeline.streaming.runner import Run
+from tests.odd_plant import write_rows
 from tests.support import assert_matches_sql, tuples
-from tests.wire import REGISTRY
+from tests.wire import GAS_VERSIONS, REGISTRY, VERSIONS, write_frame
 
 NO_EQUIPMENT = "equipment.enabled = false"
 
@@ -22,9 +30,10 @@ NO_EQUIPMENT = "equipment.enabled = false"
 def command(spark, odd_dir, tmp_path):
     """Run a command with a configuration of the given lines, and return its exit code."""
 
-    def run(name, *lines):
+    def run(name, *lines, data_dir=odd_dir):
         config = tmp_path / "plant.toml"
-        config.write_text("\n".join([f"data_dir = '{odd_dir}'", f"work_dir = '{tmp_path / 'work'}'", *lines]))
+        folders = f"data_dir = '{data_dir}'", f"work_dir = '{tmp_path / 'work'}'"
+        config.write_text("\n".join([*folders, "start_at_latest = false", *lines]))
         return cli.main([name, str(config)])
 
     return run
@@ -43,6 +52,9 @@ def test_the_example_configuration_is_valid():
         (["equipment.model_path = '/no/such/folder'"], "no saved model"),
         ([NO_EQUIPMENT, "mean.windows = 3"], "no key windows"),
         ([NO_EQUIPMENT, "mean.step_seconds = true"], "wrong type"),
+        ([NO_EQUIPMENT, "reaction = {enabled = true, inlet_topic = 'noise'}"], "both an inlet_topic and"),
+        ([NO_EQUIPMENT, "reaction = {enabled = true, inlet_topic = 'a', outlet_topic = 'b'}"], "no schema"),
+        ([NO_EQUIPMENT, "events.result_topic = 'pressure'"], "pressure twice"),
         ([NO_EQUIPMENT, "events.idle_seconds = -1"], "negative"),
         ([NO_EQUIPMENT, "events.sensors = [{sensor_type = 'noise'}]"], "incomplete"),
         ([NO_EQUIPMENT, "events.sensors = [{sensor_type = 'noise', threshold = nan}]"], "not a number"),
@@ -86,6 +98,56 @@ def test_the_optional_jobs(spark, command, odd_dir, tmp_path, capsys):
     assert_matches_sql(archived, f"FROM ({ARCHIVED_READINGS}) WHERE sensor_type = 'noise'", odd_dir)
 
 
+def test_a_first_start_begins_at_the_end_unless_told_otherwise():
+    assert AppConfig("data", "work").start_at_latest
+
+
+def test_an_enabled_type_without_a_schema_is_reported(command, caplog):
+    assert command("check", NO_EQUIPMENT, "mean.sensors = [{sensor_type = 'smell', all_labels = true}]") == 0
+    assert "mean job: smell is enabled but has no schema" in caplog.text
+
+
+def test_invalid_settings_train_no_model(spark, tmp_path):
+    write_rows(tmp_path / "schema_versions.parquet", "schema_versions", [])
+    write_rows(tmp_path / "event_settings.parquet", "event_settings", [("noise", True, math.nan, *[None] * 3, False)])
+    with pytest.raises(ConfigError, match="not a number"):
+        run_enabled_jobs(spark, str(tmp_path))
+
+
+def test_gas_topics_feed_the_mean_and_reaction_jobs_across_a_restart(spark, command, tmp_path):
+    def sample(topic, ts, *gas):
+        values = b"".join(b"\x00" if value is None else b"\x02" + struct.pack("<d", value) for value in gas)
+        return topic, 0, ts, 0, None, write_frame(1, ts, "reactor", None)[:-1] + values
+
+    plant, work = tmp_path / "plant", tmp_path / "work"
+    write_rows(plant / "schema_versions.parquet", "schema_versions", list(map(astuple, [*VERSIONS, *GAS_VERSIONS])))
+    lines = [
+        "events.enabled = false",
+        "mean.sensors = [{sensor_type = 'gas', input_topic = 'after', subject = 'plant.Gas', all_labels = true}]",
+        "[reaction]",
+        "enabled = true\nwindow_ms = 5500\nlateness_seconds = 100",
+        "inlet_topic = 'before'\noutlet_topic = 'after'\nsubject = 'plant.Gas'\nresult_topic = 'yield'",
+    ]
+    deliveries = [
+        [sample("before", 10, 3, 1, 0, 0), sample("after", 15, 1, 2, 1, None), sample("after", 16, 3, None, 2, None)],
+        [sample("before", 500, 1, 1, 0, 0), sample("after", 490, 0, 0, 0, 0), sample("after", 491, 0)],
+        [sample("before", 14, 1, 1, 0, 0), sample("after", 503, 0, 0, 1, 0)],
+    ]
+    for number, records in enumerate(deliveries):
+        write_rows(plant / "topic_records.parquet" / f"{number}.parquet", "topic_records", records)
+        assert command("run", NO_EQUIPMENT, *lines, data_dir=plant) == 0
+
+    published = FolderTopics(str(work / "topics")).read(spark)
+    pairs = decode(published.where("topic = 'yield'"), {"yield": REGISTRY.newest()["performance"]}, PERFORMANCE)
+    assert sorted(tuples(pairs.select("ts", "efficiency"))) == [(15, 0.25), (503, 0.5)]
+    means = decode(published, {"gasMean": GAS_VERSIONS[1]}, with_fields(MEAN, GAS_COMPONENTS)).where("reason IS NULL")
+    columns = "window_end", *(f"mean_{component}" for component in GAS_COMPONENTS), "reading_count"
+    assert sorted(tuples(means.select(*columns))) == [(end, 2, 2, 1.5, None, 2) for end in (60, 120)]
+    late = late_rows(spark, Run(str(work / "checkpoints" / "reaction"))).read()
+    assert tuples(late) == [("reaction", 2, "before", 0, 14, "late")]
+    assert tuples(spark.read.parquet(str(work / "quarantine" / "reaction")).select("offset_no")) == [(491,)]
+
+
 def test_when_one_job_fails_all_stop(spark, command, tmp_path, capsys):
     in_the_way = tmp_path / "work" / "quarantine" / "mean"
     in_the_way.parent.mkdir(parents=True)

@@ -1,16 +1,20 @@
 """A group that holds a third of all rows is spread over tasks, and the results stay whole."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.model import MAIN_TYPES, SERIES
-from gaugeline.operators.cooldown import candidates
+from gaugeline.operators.cooldown import MEMORY_SCHEMA, candidates, new_events, resume_cooldown
 from gaugeline.operators.cycles import audit_keys, join_cycles
 from gaugeline.operators.episodes import episodes
 from gaugeline.operators.events import ARCHIVE_ORDER, judged, raise_events
-from gaugeline.operators.skew import ROWS_PER_TASK_SETTING, find_hot_keys, join_many_to_one, salted
+from gaugeline.operators.reaction import pair_samples
+from gaugeline.operators.skew import ROWS_PER_TASK_SETTING, SaltPlan, join_many_to_one
 from gaugeline.operators.slices import sliced_in_order
 from gaugeline.sources.settings import EventSetting
+from gaugeline.sources.tables import small_table
 from tests.support import Reading, archive, tuples
 
 ROWS, HOT_ROWS, ROWS_PER_TASK = 90_000, 30_000, 2_000
@@ -63,13 +67,62 @@ def test_a_hot_group_is_one_whole_episode_with_evenly_spaced_events(session, kin
 
 def test_a_hot_join_key_is_salted_and_loses_no_cycle(session):
     readings = with_hot_group(session, "copies")
-    hot_keys = find_hot_keys(readings, ["record_key"], "sensor_type")
-    assert [hot.largest_side for hot in hot_keys.values()] == ["pressure"]
-    spread = salted(readings, ["record_key"], "sensor_type", hot_keys)
-    assert largest_group(spread, "record_key", "salt") <= 3 * ROWS_PER_TASK
+    plan = SaltPlan(readings, ["record_key"], [F.count_if(F.col("sensor_type") == name) for name in MAIN_TYPES])
+    assert largest_group(plan.salted(readings.where("sensor_type = 'pressure'"), 0), *plan.key) <= 3 * ROWS_PER_TASK
     assert join_cycles(readings).count() == (ROWS - HOT_ROWS) // len(MAIN_TYPES) + HOT_ROWS
 
 
+@pytest.fixture(scope="module")
+def shuffling(spark):
+    """The library's default settings, and joins that are shuffled and left in eight tasks, as large ones are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def assert_even(rows, total):
+    per_task = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == total and max(per_task) <= 2 * total / 8
+
+
+@pytest.mark.parametrize(("n_keys", "per_type"), [(1, 70), (300, 18)])
+def test_keys_that_are_too_rare_for_a_sample_are_split_all_the_same(shuffling, n_keys, per_type):
+    n_reused = 4 * n_keys * per_type
+    readings = shuffling.range(n_reused + 200_000).selectExpr(
+        f"array{MAIN_TYPES}[int(id % 4)] AS sensor_type",
+        f"string(if(id < {n_reused}, id div 4 % {n_keys}, id div 4)) AS record_key",
+        "'pump' AS label",
+        "id AS ts",
+        "1d AS val",
+    )
+    plan = SaltPlan(readings, ["record_key"], [F.count("*") / 4] * 4)
+    assert plan.salted(readings, 0).where("key_salt > 0").select("record_key").distinct().count() == n_keys
+    assert_even(join_cycles(readings), n_keys * per_type**4 + 50_000)
+
+
+def test_a_flood_of_gas_samples_in_one_second_is_split(shuffling):
+    gas = "named_struct('h2', 1d, 'n2', 1d, 'nh3', 1d) AS gas"
+    samples = shuffling.range(9000).selectExpr("id", "'reactor' AS label", "if(id < 3000, 0, 100 * id) AS ts", gas)
+    inlet, outlet = (samples.withColumnRenamed("id", name) for name in ("inlet_id", "outlet_id"))
+    assert_even(pair_samples(inlet, outlet), 3000**2 + 6000)
+
+
+def test_crowded_slices_are_found_in_input_without_statistics(session):
+    readings = with_hot_group(session, "second")
+    unmeasured = session.createDataFrame(readings.rdd, readings.schema)
+    assert largest_group(sliced_in_order(unmeasured, SERIES, ARCHIVE_ORDER), *SERIES, "slice") <= 3 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("remembered_ts", "n_events"), [(0, HOT_ROWS), (1, 0)])
+def test_a_flood_under_a_cooldown_of_zero_is_decided_once_per_second(session, remembered_ts, n_events):
+    rows = judged(with_hot_group(session, "second"), [replace(PRESSURE, cooldown_ms=0)])
+    memory = small_table(session, [("pressure", "pump", 1, remembered_ts, 0, 0)], MEMORY_SCHEMA)
+    resumed = resume_cooldown(rows.withColumn("seen_ts", rows.ts), memory, ARCHIVE_ORDER)
+    assert largest_group(resumed, *SERIES, "lane") <= 3 * ROWS_PER_TASK
+    assert new_events(resumed).count() == n_events
+
+
 @pytest.mark.parametrize("kind", HOT_GROUPS)
 def test_a_hot_key_is_spread_when_rows_look_up_a_large_table(spark, kind):
     session = spark.newSession()

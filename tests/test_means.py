@@ -41,3 +41,11 @@ def test_late_readings_are_merged_and_a_repeated_load_changes_nothing(spark, tmp
         MeanTable(spark, str(tmp_path), SlidingWindow(60, 60)).load(load)
     stored = MeanTable(spark, str(tmp_path)).read().drop("sensor_type", "label")
     assert sorted(tuples(stored)) == [(60, 15.0, 2, 2, 5), (DAY + 60, 1.0, 1, 1, 1)]
+
+
+def test_part_of_a_day_and_then_the_whole_day_equal_one_pass(spark, tmp_path):
+    whole_day = [(30, 10.0), (40, 20.0), (500, 1.0)]
+    for load in (whole_day[:1], whole_day):
+        MeanTable(spark, str(tmp_path)).load(archive(spark, load))
+    stored = MeanTable(spark, str(tmp_path)).read().where("load_count = 1").drop("load_count", "last_load_day")
+    assert_same_rows(stored, sliding_means(archive(spark, whole_day)))

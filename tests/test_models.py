@@ -132,6 +132,13 @@ def test_tuning_chooses_the_most_accurate_forest(spark, either_dir):
     assert [row for row in candidates if row.chosen] == [best] and 0.88 <= best.accuracy <= 0.99
 
 
+def test_the_equipment_job_runs_on_a_tuned_model(spark, odd_dir, tmp_path):
+    models.tune_state_model(spark, odd_dir, [state_model.ForestSize(3, 2)], model_path=str(tmp_path))
+    assert ModelShelf(spark, str(tmp_path)).version() == 1
+    enriched = jobs.equipment_state_job(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(enriched.drop("predicted_state"), jobs_sql.ENRICHED_READINGS, odd_dir)
+
+
 def test_every_sensor_matters_more_than_the_machine(spark, sample_dir, model_path):
     report = models.state_feature_importance(spark, sample_dir, model_path).toPandas().set_index("feature")
     assert (report.tested_count == len(matrix(sample_dir, HELD_OUT))).all() and (report.base_accuracy >= 0.88).all()

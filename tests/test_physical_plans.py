@@ -4,12 +4,17 @@ import re
 
 import pytest
 
+from gaugeline.operators.events import raise_events
 from gaugeline.operators.means import sliding_means
 from gaugeline.operators.messages import readable_records
+from gaugeline.operators.statistics import rollups
 from gaugeline.plans import alarms, health, joins, means, topics
+from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import read_table
 from tests.wire import REGISTRY
 
+AGGREGATION = ("HashAggregate", "Exchange", "HashAggregate")
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -25,12 +30,23 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_sliding_means_read_four_columns_and_aggregate_before_their_only_shuffle(spark, sample_dir, plan_of):
+def test_sliding_means_read_four_columns_and_aggregate_before_they_repeat_rows(spark, sample_dir, plan_of):
     plan = plan_of(sliding_means(read_table(spark, sample_dir, "sensor_readings")))
     assert "ReadSchema: struct<sensor_type:string,label:string,ts:bigint,val:double>" in plan
     assert "PushedFilters: [IsNotNull(label)]" in plan
-    heavy = [name for name in operators(plan) if name.endswith(("Aggregate", "Exchange"))]
-    assert heavy == ["HashAggregate", "Exchange", "HashAggregate"]
+    heavy = [name for name in operators(plan) if name.endswith(("Aggregate", "Exchange", "Generate"))]
+    assert heavy == [*AGGREGATION, "Generate", *AGGREGATION]
+
+
+def test_rollups_aggregate_first_and_shuffle_no_repeated_row(spark, sample_dir, plan_of):
+    steps = operators(plan_of(rollups(read_table(spark, sample_dir, "sensor_readings"))))
+    assert steps.index("HashAggregate") < steps.index("Exchange") and "Exchange" not in steps[steps.index("Generate") :]
+
+
+def test_events_without_a_cooldown_are_a_filter(spark, sample_dir, plan_of):
+    settings = [EventSetting("noise", 1, 2), EventSetting("torque", 1, 2, cooldown_ms=0)]
+    plan = plan_of(raise_events(read_table(spark, sample_dir, "sensor_readings"), settings))
+    assert not re.search("Arrow|Exchange", plan)
 
 
 def test_the_enabled_types_reach_the_scan(spark, sample_dir, plan_of):

@@ -30,6 +30,7 @@ STATEMENTS = {
     jobs.equipment_state_job_restart: jobs_sql.ENRICHED_ACROSS_RESTART,
     jobs.reaction_performance_job: joins_sql.SAMPLE_PAIRS,
     jobs.run_enabled_jobs: jobs_sql.OUTPUT_TOPIC_SUMMARY,
+    jobs.job_record_accounting: jobs_sql.RECORD_OUTCOMES,
     topics.decode_sensor_topics: topics_sql.DECODED_READINGS,
     topics.quarantine_bad_records: topics_sql.QUARANTINED_RECORDS,
     topics.decode_by_writer_schema: topics_sql.RECORDS_AS_WRITTEN,

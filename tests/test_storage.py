@@ -58,13 +58,17 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
 
 
 def test_folder_topics_publish_a_batch_once_and_stay_inside_their_folder(spark, tmp_path):
-    names, topics = ["events", "../escape", "_hidden", ""], FolderTopics(str(tmp_path / "topics"))
+    names = ["events", "../escape", "_hidden", "", "Löffel, '2/3'", "é" * 200]
+    topics = FolderTopics(str(tmp_path / "topics"))
     schema = "topic string, record_key binary, record_value binary"
     for batch_no in (0, 0, 1):
         topics.publish(small_table(spark, [(name, None, b"v") for name in names], schema), "job", batch_no)
     records = tuples(topics.read(spark).select("topic", "partition_no", "offset_no"))
-    assert sorted(topic for topic, _, _ in set(records)) == sorted(2 * names) and len(records) == 8
+    assert sorted(topic for topic, _, _ in set(records)) == sorted(2 * names) and len(records) == 12
     assert [path.name for path in tmp_path.iterdir()] == ["topics"]
+    *readable, overlong = sorted((path.name for path in (tmp_path / "topics").iterdir()), key=len)
+    assert set(readable) == {"events", "topic-..%2Fescape", "topic-_hidden", "topic-", "Löffel, %272%2F3%27"}
+    assert len(overlong) == 46
 
 
 def test_kafka_options():

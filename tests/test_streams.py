@@ -1,7 +1,9 @@
 """Streams of readings, one delivery at a time: what comes out when, and what state is left."""
 
 import math
+import random
 import time
+from itertools import pairwise
 
 import pytest
 
@@ -10,10 +12,11 @@ from gaugeline.operators.cooldown import MEMORY_SCHEMA
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import SCHEMAS, stream_files
 from gaugeline.streaming import monitors, windows
+from gaugeline.streaming.accounting import late_rows
 from gaugeline.streaming.event_job import Expiry, event_log, start_event_log
-from gaugeline.streaming.joins import ONE_CYCLE, CycleJoin, JoinBounds, PartialJoin, cycle_log, start_bounded_join
+from gaugeline.streaming.joins import ANY_DISTANCE, ONE_CYCLE, CycleJoin, PartialJoin, cycle_log, start_bounded_join
 from gaugeline.streaming.resends import mean_log, start_means_without_resends
-from gaugeline.streaming.runner import Run
+from gaugeline.streaming.runner import Run, run_together
 from tests.odd_plant import write_rows
 from tests.support import Reading, archive_rows, assert_same_rows, tuples
 
@@ -31,7 +34,7 @@ class Feed:
     def into(self, start_job, *arguments):
         def deliver(*readings):
             self._delivered += 1
-            rows = archive_rows(readings, first_id=100 * self._delivered)
+            rows = archive_rows(readings, first_id=1000 * self._delivered)
             write_rows(self._inbox / f"{self._delivered}.parquet", "sensor_readings", rows)
             query = start_job(self.stream, *arguments)
             query.awaitTermination()
@@ -64,6 +67,14 @@ def test_an_idle_series_is_released_and_alarms_on_its_return(spark, feed):
     assert rows(log, "label", "ts") == [("fan", 0), ("fan", 310), ("pump", 0)]
 
 
+def test_a_machine_whose_clock_lags_is_not_taken_for_idle(spark, feed):
+    log = event_log(spark, feed.output)
+    deliver = feed.into(start_event_log, feed.run, log, SETTINGS, Expiry(idle_seconds=180))
+    for now in (1000, 1030, 1060):
+        deliver((now, 30, "pump"), (now - 300, 40, "fan"))
+    assert rows(log, "label", "ts") == [("fan", 700)]
+
+
 @pytest.mark.parametrize(
     ("idle_seconds", "event_times", "remembered"), [(3600, [0, 0], ["noise", "pressure"]), (0, [0, 0, 5], ["pressure"])]
 )
@@ -108,16 +119,18 @@ def test_the_bounded_join_waits_for_partners_but_not_for_ever(spark, feed):
     deliver(*cycle("newest", 2000))
     assert rows(log, "record_key") == [("newest",), ("slow",), ("whole",)]
     assert rows(waiting, "record_key") == [("newest",)] * 4
+    assert rows(late_rows(spark, feed.run, "record_key string"), "batch_no", "record_key") == [(1, "late")] * 4
 
 
-@pytest.mark.parametrize(("max_wait", "kept"), [(None, [("new",), ("old",)]), (600, [("new",)])])
-def test_a_silent_type_holds_the_others_no_longer_than_allowed(spark, feed, max_wait, kept):
-    log, bounds = cycle_log(spark, feed.output), JoinBounds(max_wait=max_wait)
-    deliver = feed.into(start_bounded_join, feed.run, log, bounds)
-    deliver(*cycle("old", 0, MAIN_TYPES[:1]), *cycle("new", 1000, MAIN_TYPES[:1]))
-    assert rows(CycleJoin(spark, feed.run, "string", bounds).waiting, "record_key") == kept
+def test_neither_a_silent_type_nor_a_wrong_clock_loses_a_cycle_or_rewrites_the_backlog(spark, feed):
+    log, waiting = cycle_log(spark, feed.output), CycleJoin(spark, feed.run, "string", ANY_DISTANCE).waiting
+    deliver = feed.into(start_bounded_join, feed.run, log, ANY_DISTANCE)
+    deliver(*cycle("old", 0, MAIN_TYPES[:1]), *cycle("in milliseconds", 10**12, MAIN_TYPES[:1]))
+    first_files = set(waiting.read().inputFiles())
+    deliver(*cycle("new", 1000, MAIN_TYPES[:1]))
+    assert first_files < set(waiting.read().inputFiles())
     deliver(*cycle("old", 0, MAIN_TYPES[1:]), *cycle("new", 1000, MAIN_TYPES[1:]))
-    assert rows(log, "record_key") == kept
+    assert rows(log, "record_key") == [("new",), ("old",)]
 
 
 def test_the_partial_join_writes_a_cycle_once_no_partner_can_come(spark, feed):
@@ -145,6 +158,73 @@ def test_a_silence_is_reported_before_the_sensor_returns(spark, feed):
     assert monitor.log.read().count() == 2
 
 
+def test_a_punctual_reading_withdraws_or_shortens_a_silence(spark, feed):
+    monitor = monitors.SilenceMonitor(spark, feed.run, feed.output)
+    deliver = feed.into(monitor.start)
+    deliver((0, 1.0), (200, 1.0), (0, 1.0, "fan"), (200, 1.0, "fan"))
+    deliver((150, 1.0), (190, 1.0, "fan"), (140, 1.0, "fan"))
+    assert tuples(monitor.silences()) == [("pressure", "fan", 0, 190, 190)]
+    assert rows(late_rows(spark, feed.run, "ts bigint"), "ts") == [(140,)]
+
+
+def _events(spark, feed):
+    log = event_log(spark, feed.output)
+    return feed.into(start_event_log, feed.run, log, SETTINGS, Expiry(idle_seconds=180)), log.read
+
+
+def _cycles(spark, feed):
+    log = cycle_log(spark, feed.output)
+    return feed.into(start_bounded_join, feed.run, log), log.read
+
+
+def _partial_cycles(spark, feed):
+    join = PartialJoin(spark, feed.run, feed.output)
+    return feed.into(join.start), join.log.read
+
+
+def _means(spark, feed):
+    log = mean_log(spark, feed.output)
+    return feed.into(start_means_without_resends, feed.run, log), log.read
+
+
+def _silences(spark, feed):
+    monitor = monitors.SilenceMonitor(spark, feed.run, feed.output)
+    return feed.into(monitor.start), monitor.silences
+
+
+# An event is never revised, so only that job needs its readings in the order of their times.
+@pytest.mark.parametrize(
+    ("job", "max_delay"), [(_events, 0), (_cycles, 59), (_partial_cycles, 59), (_means, 59), (_silences, 59)]
+)
+def test_punctual_input_gives_one_result_however_it_is_cut_and_is_read_once(spark, tmp_path, job, max_delay):
+    dice = random.Random(job.__name__)
+    readings = [
+        Reading(ts + dice.randrange(30), dice.choice([30.0, 40.0, 40.0]), f"fan-{machine}", name, f"{machine} {ts}")
+        for machine in range(12)
+        for ts in dice.sample(range(2000), 12)
+        for name in MAIN_TYPES
+    ]
+    readings.sort(key=lambda reading: reading.ts + dice.randint(0, max_delay))
+    results = []
+    for cuts in ([], sorted(dice.sample(range(1, len(readings)), 2))):
+        deliver, result = job(spark, Feed(spark, tmp_path / f"{len(cuts)}-cuts"))
+        for start, end in pairwise([0, *cuts, len(readings)]):
+            assert deliver(*readings[start:end]).lastProgress.numInputRows == end - start
+        results.append(tuples(result().drop("reading_id")))
+    assert results[0]
+    assert_same_rows(*results, tolerance=2e-7)
+
+
+def test_a_time_beyond_any_timestamp_is_quarantined_and_moves_no_watermark(spark, feed, tmp_path):
+    readings = [(n, "pressure", None, "pump", ts, 1.0, 0) for n, ts in enumerate([0, 200, 2**63 - 1, -(2**63)])]
+    write_rows(tmp_path / "inbox" / "1.parquet", "sensor_readings", readings)
+    means, aside = windows.windowed_means(feed.stream), str(tmp_path / "aside")
+    run_together([lambda: feed.run.to_folder(means, feed.output)])
+    run_together([lambda: windows.start_quarantine(feed.stream, feed.run, aside)])
+    assert sorted(tuples(spark.read.parquet(feed.output).select("window_end"))) == [(60,), (120,)]
+    assert sorted(tuples(spark.read.parquet(aside).select("reading_id"))) == [(2,), (3,)]
+
+
 def test_a_mean_alarm_is_reported_once_however_many_batches_it_lasts(spark, feed):
     log = monitors.level_change_log(spark, feed.output)
     deliver = feed.into(monitors.start_mean_alarms, feed.run, log, SETTINGS)

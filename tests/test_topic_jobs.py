@@ -2,19 +2,23 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gaugeline.ml.shelf import ModelShelf
+from gaugeline.model import MAIN_TYPES
 from gaugeline.operators.messages import ENRICHED, EVENT, MEAN, PERFORMANCE
 from gaugeline.plans import jobs_sql, joins_sql, topics_sql
 from gaugeline.plans.common_sql import DECODED
 from gaugeline.plans.rehearsal import READINGS_CUTOFF, RECORDS_CUTOFF, Rehearsal
 from gaugeline.sources.replay import deliveries
-from gaugeline.sources.settings import read_event_settings, read_mean_settings
+from gaugeline.sources.settings import EventSetting, MeanSetting, read_event_settings, read_mean_settings
 from gaugeline.sources.tables import SCHEMAS, read_table, stream_files
 from gaugeline.sources.topics import RECORD_SCHEMA, FolderTopics
+from gaugeline.streaming.accounting import late_rows, record_counts
 from gaugeline.streaming.archive import archive_table, ledger_table, start_archiver, start_ledger
 from gaugeline.streaming.equipment_job import start_equipment_job
 from gaugeline.streaming.event_job import start_event_job
@@ -53,17 +57,22 @@ def run_through_crashes(start, arrivals, spark, output):
 
 @pytest.fixture
 def crashing(spark, odd_dir):
-    def run(start_job, *arguments):
-        job = Rehearsal(spark, odd_dir, "crashing", "topic_records", RECORDS_CUTOFF)
+    def run(name, start_job, *arguments):
+        job = Rehearsal(spark, odd_dir, name, "topic_records", RECORDS_CUTOFF)
         wiring = replace(job.wiring(), sink=CrashingSink(FolderTopics(job.output)))
         run_through_crashes(lambda: start_job(spark, wiring, job.run, *arguments), job.deliveries(), spark, job.output)
+        expected = f"SELECT * EXCLUDE (job_name) FROM ({jobs_sql.RECORD_OUTCOMES}) WHERE job_name = '{name}'"
+        key = F.expr("int(batch_no + 1) AS run_no"), "topic", "outcome"
+        assert_matches_sql(record_counts(spark, job.run).read().select(*key, "record_count"), expected, odd_dir)
+        late = late_rows(spark, job.run).read().distinct().groupBy(*key).agg(F.count("*").alias("record_count"))
+        assert_matches_sql(late, f"{expected} AND outcome LIKE '%late'", odd_dir)
         return job
 
     return run
 
 
 def test_mean_job(spark, odd_dir, crashing, capsys):
-    job = crashing(start_mean_job, read_mean_settings(spark, odd_dir))
+    job = crashing("mean", start_mean_job, read_mean_settings(spark, odd_dir))
     means = job.published(MEAN).select("out_topic", "label", "window_end", "run_no", "mean", "reading_count")
     assert_matches_sql(means, jobs_sql.MEANS_ACROSS_RESTART, odd_dir)
     printed = capsys.readouterr().out
@@ -71,7 +80,7 @@ def test_mean_job(spark, odd_dir, crashing, capsys):
 
 
 def test_event_job(spark, odd_dir, crashing):
-    job = crashing(start_event_job, read_event_settings(spark, odd_dir))
+    job = crashing("event", start_event_job, read_event_settings(spark, odd_dir))
     events = job.published(EVENT)
     assert_matches_sql(events["run_no", "title", "epoch_day", "is_alert"], jobs_sql.EVENTS_ACROSS_RESTART, odd_dir)
     assert events.where("record_key IS DISTINCT FROM title").isEmpty()
@@ -84,29 +93,58 @@ def test_event_job(spark, odd_dir, crashing):
 
 
 def test_equipment_job(spark, odd_dir, crashing, model_path):
-    enriched = crashing(start_equipment_job, ModelShelf(spark, model_path)).published(ENRICHED)
+    enriched = crashing("equipment", start_equipment_job, ModelShelf(spark, model_path)).published(ENRICHED)
     assert_matches_sql(enriched["run_no", "out_topic", "label", "ts", "val"], jobs_sql.ENRICHED_ACROSS_RESTART, odd_dir)
     assert enriched.where("record_key IS DISTINCT FROM label").isEmpty()
 
 
-@pytest.mark.parametrize("spread", [1, 3])
-def test_reaction_job_pairs_samples_of_different_runs_and_releases_old_ones(spark, odd_dir, spread):
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_reaction_job_pairs_samples_of_different_runs(request, session, odd_dir):
+    spark = request.getfixturevalue(session)
     job, feeds, arrivals = Rehearsal(spark, odd_dir, "reaction", "reactor_inlet"), [], []
     for table, cutoff in (("reactor_inlet", READINGS_CUTOFF - 600), ("reactor_outlet", READINGS_CUTOFF + 600)):
         feeds.append(stream_files(spark, f"{job.folder}/{table}", SCHEMAS[table]))
         arrivals.append(deliveries(read_table(spark, odd_dir, table), "received_at", [cutoff], f"{job.folder}/{table}"))
-
-    def released_by_one_run():
-        query = start_reaction_job(*feeds, job.run, FolderTopics(job.output), job.registry, spread=spread)
-        query.awaitTermination()
-        return sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators)
-
-    assert sum(released_by_one_run() for _ in zip(*arrivals)) > 0
-    assert released_by_one_run() == 0
+    wiring = replace(job.wiring(), sink=CrashingSink(FolderTopics(job.output)))
+    start = partial(start_reaction_job, spark, wiring, job.run, feeds=tuple(feeds))
+    run_through_crashes(start, zip(*arrivals), spark, job.output)
     pairs = job.published(PERFORMANCE, f"{RECORD_SCHEMA}, inlet_id bigint, outlet_id bigint")
     assert_matches_sql(pairs["label", "inlet_id", "outlet_id", "ts", "efficiency"], joins_sql.SAMPLE_PAIRS, odd_dir)
 
 
+class RecordingSource(FolderTopics):
+    """Notes whether each subscription tolerates lost offsets."""
+
+    allows_loss = []
+
+    def subscribe(self, spark, topics, checkpoint, allow_loss=False):
+        self.allows_loss.append(allow_loss)
+        return super().subscribe(spark, topics, checkpoint, allow_loss)
+
+
+@pytest.mark.parametrize(("name", "n_results"), [("mean", 2), ("events", 2), ("equipment", 8), ("archive", 8)])
+def test_times_at_the_ends_of_the_long_range_stop_no_job(spark, tmp_path, model_path, name, n_results):
+    cycles = [(0, "pump"), (-(2**63), "fan"), (2**63 - 1, "fan"), (600, "pump")]
+    records = [
+        (topic, 0, number, 0, b"%d" % number, write_frame(1, ts, label, 40.0))
+        for topic in MAIN_TYPES
+        for number, (ts, label) in enumerate(cycles)
+    ]
+    write_rows(tmp_path / "in" / "0.parquet", "topic_records", records)
+    source, sink = RecordingSource(str(tmp_path / "in")), FolderTopics(str(tmp_path / "out"))
+    wiring, archive = Wiring(source, sink, REGISTRY, str(tmp_path / "bad")), archive_table(spark, str(tmp_path / "a"))
+    start, argument = {
+        "mean": (start_mean_job, [MeanSetting("pressure", ["pump", "fan"])]),
+        "events": (start_event_job, [EventSetting("pressure", 1, 2, cooldown_ms=1000)]),
+        "equipment": (start_equipment_job, ModelShelf(spark, model_path)),
+        "archive": (start_archiver, archive),
+    }[name]
+    start(spark, wiring, Run(str(tmp_path / name)), argument).awaitTermination()
+    assert (archive.read() if name == "archive" else sink.read(spark)).count() == n_results
+    assert set(tuples(wiring.quarantine(spark).read()["offset_no", "reason"])) == {(1, "bad_time"), (2, "bad_time")}
+    assert source.allows_loss.pop() == (name == "events")
+
+
 def test_the_archive_does_not_depend_on_how_records_are_batched(spark, odd_dir, tmp_path):
     source = FolderTopics(f"{odd_dir}/topic_records.parquet", max_files_per_batch=1)
     wiring = Wiring(source, source, REGISTRY, str(tmp_path / "quarantine"))
@@ -123,5 +161,7 @@ def test_a_subscription_starts_at_the_end_once_and_then_resumes(spark, tmp_path)
     for number, positions in enumerate([[(0, 10)], [(0, 9), (0, 15), (1, 3)], [(0, 11)]]):
         records = [("pressure", *position, 0, None, write_frame(1, number, "pump", 1.0)) for position in positions]
         write_rows(tmp_path / "topics" / f"{number}.parquet", "topic_records", records)
-        start_ledger(spark, wiring, Run(str(tmp_path / "checkpoint")), ledger).awaitTermination()
+        query = start_ledger(spark, wiring, Run(str(tmp_path / "checkpoint")), ledger)
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == (len(records) if number else 0)
     assert sorted(tuples(ledger.read().drop("topic"))) == [(0, 11, 15, 2, 2, 2), (1, 3, 3, 1, 1, 1)]

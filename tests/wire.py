@@ -3,7 +3,7 @@
 import json
 import struct
 
-from gaugeline.model import MAIN_TYPES
+from gaugeline.model import GAS_COMPONENTS, MAIN_TYPES
 from gaugeline.sources.registry import SchemaRegistry, SchemaVersion
 
 SENSOR_TYPES = (*MAIN_TYPES, "flowRate", "noise", "torque")
@@ -32,6 +32,15 @@ VERSIONS = [
 ]
 REGISTRY = SchemaRegistry(VERSIONS)
 
+# A sensor with several fields, whose means are written in the opposite order.
+_GAS = _record(**dict.fromkeys(GAS_COMPONENTS, ["null", "double"]))
+_REVERSED = _record(**dict.fromkeys(GAS_COMPONENTS[::-1], ["null", "float"]))
+_GAS_MEANS = _record(label="string", timestamp="long", data=_REVERSED)
+GAS_VERSIONS = [
+    SchemaVersion(11, "plant.Gas", 1, json.dumps(_record(timestamp="long", label=["null", "string"], data=_GAS))),
+    SchemaVersion(12, "gasMean-value", 1, json.dumps(_record(data=_GAS_MEANS, count="int"))),
+]
+
 
 def schema_no(topic: str, version_no: int = 2) -> int:
     return next((known.schema_no for known in VERSIONS if (known.topic, known.version_no) == (topic, version_no)), 5)
