@@ -3,30 +3,41 @@
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.llm.arrays import owners_of, ranges
 from gaugeline.llm.corpus import arrow_schema, chunks, identified
 
 LINE_END = re.compile(r"\n")
 PARAGRAPH_END = re.compile(r"\n(?:[^\S\n]*+\n)++")
+_SENTENCE_END = re.compile(r"[.!?] ++")
 
-_OCCURRENCES = "digest binary, rank double, doc_id bigint, start bigint"
+_OCCURRENCES = "digest binary, rank double, doc_id bigint, unit_no bigint"
 _RESULT = "doc_id bigint, n_units bigint, removed array<struct<start: bigint, end: bigint>>, text string"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit_end: re.Pattern = LINE_END, min_chars: int = 20, rank: Column | None = None
+    docs: DataFrame,
+    unit_end: re.Pattern = LINE_END,
+    min_chars: int = 20,
+    min_sentence_chars: int | None = None,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of every line or paragraph, and cut the others out with their line ends.
 
     Units are equal if they are so after NFKC, case folding and collapsing white space. Those that then
     have fewer than ``min_chars`` characters, such as ``Yes.`` or ``}``, repeat by chance and always stay.
     Occurrences are ranked by the number ``rank`` (nulls last), then by ``doc_id``, then by offset, so a
-    repeat inside one document goes too.
+    repeat inside one document goes too. Text from the web has a whole paragraph on a line, which hides a
+    passage pasted into it; with ``min_sentence_chars``, the sentences of that length are units as well.
 
     Returns per document ``doc_id``, ``n_units`` (those long enough to compare), ``removed`` (spans of
     code points in the original text) and the remaining ``text``. A null text is empty, rows without an
@@ -37,44 +48,56 @@ def remove_repeated_units(
     """
     corpus = identified(docs, (F.lit(0) if rank is None else rank).cast("double").alias("rank"))
     occurrences, result = arrow_schema(_OCCURRENCES), arrow_schema(_RESULT)
+    units_of = partial(_units, unit_end, min_chars, min_sentence_chars)
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            rows = [
-                {**doc, "digest": xxhash.xxh3_128_digest(unit.encode()), "start": start}
-                for doc in chunk.to_pylist()
-                for start, _, unit in _units(doc["text"], unit_end, min_chars)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, occurrences)
+            units = [list(units_of(text)) for text in chunk["text"].to_pylist()]
+            digests = [xxhash.xxh3_128_digest(unit.normal_form.encode()) for own in units for unit in own]
+            counts = np.array(list(map(len, units)))
+            owners = chunk.select(["rank", "doc_id"]).take(owners_of(counts))
+            yield pa.record_batch([digests, *owners.columns, ranges(0, counts)], schema=occurrences)
 
     def cut_losers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            rows = [_without_losers(doc, unit_end, min_chars) for doc in chunk.to_pylist()]
+            rows = [_without_losers(doc, list(units_of(doc["text"]))) for doc in chunk.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, result)
 
-    order = F.struct(F.col("rank").isNull(), "rank", "doc_id", "start")
+    order = F.struct(F.col("rank").isNull(), "rank", "doc_id", "unit_no")
     winners = corpus.mapInArrow(digest_units, _OCCURRENCES).groupBy("digest").agg(F.min(order).alias("winner"))
-    won = winners.groupBy("winner.doc_id").agg(F.collect_list("winner.start").alias("won"))
+    won = winners.groupBy("winner.doc_id").agg(F.collect_list("winner.unit_no").alias("won"))
     return corpus.drop("rank").join(won, "doc_id", "left").mapInArrow(cut_losers, _RESULT)
 
 
-def _units(text: str, unit_end: re.Pattern, min_chars: int) -> Iterator[tuple[int, int, str]]:
-    """The start, end and normal form of each unit that is long enough."""
-    start = 0
-    for end in [*(match.end() for match in unit_end.finditer(text)), len(text)]:
-        unit = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
-        if unit and len(unit) >= min_chars:
-            yield start, end, unit
-        start = end
+class _Unit(NamedTuple):
+    start: int
+    end: int
+    normal_form: str
 
 
-def _without_losers(doc: dict, unit_end: re.Pattern, min_chars: int) -> dict:
+def _units(unit_end: re.Pattern, min_chars: int, min_sentence_chars: int | None, text: str) -> Iterator[_Unit]:
+    """The units that are long enough, each followed by its sentences if it has several."""
+
+    def long_enough(bounds: list[int], least: int) -> Iterator[_Unit]:
+        for start, end in pairwise(bounds):
+            normal_form = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
+            if normal_form and len(normal_form) >= least:
+                yield _Unit(start, end, normal_form)
+
+    for unit in long_enough([0, *(match.end() for match in unit_end.finditer(text)), len(text)], min_chars):
+        yield unit
+        if min_sentence_chars is not None:
+            last_character = unit.start + len(text[unit.start : unit.end].rstrip())
+            if cuts := [match.end() for match in _SENTENCE_END.finditer(text, unit.start, last_character)]:
+                yield from long_enough([unit.start, *cuts, last_character], min_sentence_chars)
+
+
+def _without_losers(doc: dict, units: list[_Unit]) -> dict:
     text, won = doc["text"], set(doc["won"] or ())
     removed, kept, resume = [], [], 0
-    for start, end, _ in _units(text, unit_end, min_chars):
-        if start not in won:
+    for unit_no, (start, end, _) in enumerate(units):
+        if unit_no not in won and start >= resume:
             removed.append({"start": start, "end": end})
             kept.append(text[resume:start])
             resume = end
-    remaining = "".join(kept) + text[resume:]
-    return {"doc_id": doc["doc_id"], "n_units": len(won) + len(removed), "removed": removed, "text": remaining}
+    return {"doc_id": doc["doc_id"], "n_units": len(units), "removed": removed, "text": "".join(kept) + text[resume:]}

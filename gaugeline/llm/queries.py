@@ -28,11 +28,11 @@ SITE_RULES = (
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that came earlier in the corpus, and where they stood."""
-    return remove_repeated_units(read(spark, data_dir, "documents")).select(
+    """Every document without the lines and long sentences that came earlier in the corpus, and where they stood."""
+    return remove_repeated_units(read(spark, data_dir, "documents"), min_sentence_chars=40).select(
         "doc_id",
-        F.col("n_units").alias("n_lines"),
-        F.size("removed").cast("long").alias("n_removed_lines"),
+        "n_units",
+        F.size("removed").cast("long").alias("n_removed_units"),
         _total_length("removed").alias("n_removed_chars"),
         _listed(F.col("removed"), "start", "end").alias("removed_spans"),
         "text",

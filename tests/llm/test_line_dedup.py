@@ -5,9 +5,10 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
+from gaugeline.llm.corpus import read
 from gaugeline.llm.line_dedup import PARAGRAPH_END, remove_repeated_units
 from gaugeline.llm.queries import repeated_lines
-from tests.llm.corpora import by_id, documents, prose, untidy_documents
+from tests.llm.corpora import by_id, documents, prose, untidy_documents, write_table
 
 
 def test_the_corpus_matches_a_plain_loop(spark, corpus_dir, texts):
@@ -17,13 +18,23 @@ def test_the_corpus_matches_a_plain_loop(spark, corpus_dir, texts):
         for line in re.finditer(r"[^\n]*\n?", text or ""):
             normal = " ".join(unicodedata.normalize("NFKC", line[0]).casefold().split())
             if len(normal) >= 20 and normal in seen:
-                removed.append(f"{line.start()}:{line.end()}")
+                removed.append(line.span())
             else:
                 kept.append(line[0])
             seen.add(normal)
-        expected[doc_id] = ("".join(kept), ",".join(removed), len(text or "") - len("".join(kept)))
-    assert by_id(repeated_lines(spark, corpus_dir), "text", "removed_spans", "n_removed_chars") == expected
-    assert sum(bool(removed) for _, removed, _ in expected.values()) > 100
+        expected[doc_id] = ("".join(kept), removed)
+    assert by_id(remove_repeated_units(read(spark, corpus_dir, "documents")), "text", "removed") == expected
+    assert sum(bool(removed) for _, removed in expected.values()) > 100
+
+
+def test_a_passage_pasted_into_a_line_loses_its_sentences_and_the_rest_stays(spark, tmp_path):
+    first, second = (f"{prose(seed, 12)}." for seed in ("first", "second"))
+    texts = [f"{first} Short. {second} \nend", f"Own words! {first} Short. {second}\nend", f"{first} Short. {second}"]
+    write_table(tmp_path, "documents", enumerate(texts))
+    result = by_id(repeated_lines(spark, str(tmp_path)), "text", "n_removed_units", "n_removed_chars")
+    assert result[0] == (texts[0], 0, 0)
+    assert result[1] == ("Own words! Short. \nend", 2, len(first + second) + 1)
+    assert result[2] == ("", 1, len(texts[2]))
 
 
 def test_paragraphs_go_to_the_best_rank_and_ties_to_the_least_id(spark):
