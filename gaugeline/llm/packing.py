@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeline.llm import bpe
-from gaugeline.llm.arrays import offsets_of
+from gaugeline.llm.arrays import offsets_of, owners_of
 from gaugeline.llm.bm25 import Bm25Index
-from gaugeline.llm.corpus import as_bytes, identified, parts_of, size_in_bytes
+from gaugeline.llm.corpus import ROW_BYTES, annotate, as_bytes, identified, parts_of, stage
 from gaugeline.llm.parcels import grouped
+from gaugeline.llm.words import ALPHANUMERIC, Words
+from gaugeline.operators.skew import join_many_to_one
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# Shorter words are mostly function words, which say nothing about a subject.
+_MIN_KEYWORD_BYTES = 6
+# A keyword's documents are dealt in lots, of which this many fill a shard.
+_LOTS_PER_SHARD = 16
+
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -29,9 +36,9 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut the token ids of all documents, each followed by ``end_id``, into sequences of ``window`` ids.
 
-    Documents are dealt by id into shards of about ``shard_bytes``, each with its own BM25 index. A seed opens a
-    sequence and asks the index with its ``query_terms`` weightiest terms; the best unused documents fill the
-    window. The one that overflows is cut, and seeds the next sequence. So only a shard's last sequence needs
+    Documents are dealt by a keyword into shards of about ``shard_bytes``, each with its own BM25 index. A seed
+    opens a sequence and asks the index with its ``query_terms`` weightiest terms; the best unused documents fill
+    the window. The one that overflows is cut, and seeds the next sequence. So only a shard's last sequence needs
     padding. ``tokenizer_file`` is read by the application alone, by default from ``$TOKENIZER_DIR``.
 
     Returns a row for each piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
@@ -68,9 +75,7 @@ def pack_by_retrieval(
         }
         return pa.table(pieces)
 
-    corpus = identified(docs)
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(parts_of(size_in_bytes(corpus), shard_bytes)))
-    return grouped(corpus.withColumn("shard", shard), "shard").applyInArrow(pack_shard, _PIECES)
+    return grouped(_sharded(identified(docs), shard_bytes), "shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -88,6 +93,26 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _sharded(corpus: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add a ``shard`` that related documents tend to share. Those of a common keyword are spread over several."""
+    keyed = annotate(corpus, _keywords, "keyword bigint")
+    sizes = stage(keyed.groupBy("keyword").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size")), "keywords")
+    n_shards = parts_of(sizes.agg(F.sum("size")).first()[0] or 0, shard_bytes)
+    lots = sizes.select("keyword", F.ceil(F.col("size") * _LOTS_PER_SHARD / shard_bytes).alias("n_lots"))
+    common = stage(lots.where(F.col("n_lots") > 1), "common-keywords")
+    shard = F.pmod(F.xxhash64("keyword", F.pmod(F.xxhash64("doc_id"), "n_lots")), F.lit(n_shards))
+    return join_many_to_one(keyed, common, ["keyword"], "left").select("doc_id", "text", shard.alias("shard"))
+
+
+def _keywords(chunk: pa.RecordBatch) -> dict:
+    """Each text's least word hash, which two texts share as often as their vocabularies overlap."""
+    words = Words(as_bytes(chunk["text"]), ALPHANUMERIC)
+    telling = words.ends - words.starts >= _MIN_KEYWORD_BYTES
+    least = np.full(len(chunk), np.iinfo(np.int64).max)
+    np.minimum.at(least, owners_of(words.counts)[telling], words.hashes().view(np.int64)[telling])
+    return {"keyword": least}
+
+
 def _retrieval_order(index: Bm25Index, sizes: np.ndarray, window: int, query_terms: int) -> np.ndarray:
     """The documents in the order in which they fill the sequences."""
     order, used = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), bool)

@@ -27,7 +27,8 @@ def test_the_corpus_matches_a_plain_loop_and_good_documents_stay(spark, corpus_d
     rows = {row.doc_id: row for row in quality_verdicts(spark, corpus_dir).collect()}
     assert {key: row[1:7] for key, row in rows.items()} == {key: plain_measures(texts[key] or "") for key in texts}
     assert not any(row.kept and row.base_failed for row in rows.values())
-    good = [rows[label["doc_id"]] for label in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist() if label["quality"]]
+    labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    good = [rows[label["doc_id"]] for label in labels if label["quality"]]
     assert all(row.kept or row.base_failed for row in good)
 
 

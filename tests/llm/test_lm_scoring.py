@@ -18,7 +18,8 @@ def sentences(seed, fitting=True):
     """An invented language in which a verb follows from the noun before it, and an object from that noun too."""
     dice = random.Random(seed)
     nouns = [dice.randrange(20) for _ in range(40)]
-    return " ".join(f"n{noun} v{noun % 2} o{noun if fitting else dice.randrange(20) // 2 * 2 + noun % 2}" for noun in nouns)
+    objects = nouns if fitting else [2 * dice.randrange(10) + noun % 2 for noun in nouns]
+    return " ".join(f"n{noun} v{noun % 2} o{thing}" for noun, thing in zip(nouns, objects))
 
 
 def test_the_outputs_share_all_probability_and_the_counts_give_the_gradient():

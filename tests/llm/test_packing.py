@@ -86,6 +86,14 @@ def test_sequences_hold_documents_of_one_subject(spark):
     assert np.mean([len({doc_id % 8 for doc_id in sequence.doc_ids}) == 1 for sequence in sequences]) > 0.9
 
 
+def test_related_documents_share_a_shard_but_a_flood_of_copies_fills_none(spark):
+    texts = [prose(number // 2, 30 + number % 2) for number in range(1000)] + [prose("flood", 30)] * 1000
+    pieces = pack_by_retrieval(documents(spark, texts), shard_bytes=60_000).collect()
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert np.mean([shard_of[number] == shard_of[number + 1] for number in range(0, 1000, 2)]) > 0.8
+    assert max(Counter(shard_of.values()).values()) < len(texts) / 5
+
+
 def test_untidy_rows_and_no_rows(spark, empty_dir, tokenizer):
     ids = defaultdict(list)
     for piece in pack_by_retrieval(untidy_documents(spark), window=64, end_id=7).orderBy("start").collect():

@@ -23,7 +23,7 @@ LONE_PAGES = {
     "<title>t</title><script>'</p><p>'</script><style>p{}</style><!-- <p>x</p> --><P>text</P><!-- open": "text",
     "<header><h1>Site</h1></header><nav>menu</nav><p>text</p><aside>side</aside><footer>legal</footer>": "text",
     "<p class='cookie-notice'>notice<p>text <span hidden>a <span>b</span> c</span>on<form><p>join</form>": "text on",
-    "<div class='has-sidebar'><ul><li class=ad>buy<li>item</ul><div><a href=/>Home</a> | <a>Top</a></div></div>": "item",
+    "<div class='has-sidebar'><ul><li class=ad>buy<li>item</ul><div><a href=/>Home</a> | <a>Top</a></div>": "item",
     "<form><main><p>text</p><div id=comments><p>first!</p></div></main><p>outside</p></form>": "text",
     "<article><header><h1>Title</h1><p>byline</header><p>text<article><p>reply</article></article>": "Title\ntext",
     f"<p>{prose(0)}</p><article><h2>minor</h2></article>": f"{prose(0)}\nminor",

@@ -50,10 +50,10 @@ def test_buckets_make_up_the_suffix_array_however_long_the_ties(stretches, bucke
 
 
 def test_the_corpus_matches_brute_force(spark, corpus_dir, texts):
-    expected = {
-        doc_id: (size := len((texts[doc_id] or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (kept, spans) in kept_by_brute_force(texts, 50).items()
-    }
+    expected = {}
+    for doc_id, (kept, spans) in kept_by_brute_force(texts, 50).items():
+        size = len((texts[doc_id] or "").encode())
+        expected[doc_id] = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
     assert by_id(repeated_substrings(spark, corpus_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 

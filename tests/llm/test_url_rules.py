@@ -61,7 +61,8 @@ def test_unseen_urls_are_judged_rightly_and_without_python(spark, rules, capsys)
 
 def test_a_frequent_url_of_many_words_does_not_explode(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rows = [(f"http://spam.test/{path}/{n}", True) for n in range(50)] + [(f"http://ok.test/{n}", False) for n in range(50)]
+    rows = [(f"http://spam.test/{path}/{n}", True) for n in range(50)]
+    rows += [(f"http://ok.test/{n}", False) for n in range(50)]
     rules = mine_rules(small_table(spark, rows, "url string, blocked boolean"))
     assert by_id(filter_urls(pages(spark, [rows[0][0], rows[-1][0]]), rules), "verdict") == {0: BLOCK, 1: ALLOW}
 
