@@ -1,7 +1,9 @@
 """Shuffle many small records as few rows.
 
 A posting or a suffix is a dozen bytes, less than Spark spends on a row. So a task puts all its records
-for one ``bucket`` into one compressed ``parcel``, and Spark groups the parcels.
+for one ``bucket`` into one ``parcel``, and Spark groups the parcels. The more buckets there are, the
+smaller the parcels. Small ones are neither compressed nor handled one by one, so at worst a record costs
+what a row would.
 """
 
 import itertools
@@ -10,14 +12,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import runs, stable_order
+from gaugeline.llm.arrays import offsets_of, runs, stable_order
 from gaugeline.llm.corpus import as_bytes, parts_of, size_in_bytes
 
-PARCELS = "bucket bigint, parcel binary"
+PARCELS = "bucket bigint, is_compressed boolean, parcel binary"
+
+_MIN_COMPRESSED_BYTES = 1024
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -29,22 +34,31 @@ def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """One parcel for each bucket. Like bytes of the records are stored together, which compresses well."""
+    """One parcel for each bucket. For compression, like bytes of the records are stored together."""
     order = stable_order(buckets)
     starts, lengths = runs(buckets[order])
     matrix = records.view(np.uint8).reshape(len(records), records.itemsize)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(matrix.take(order[a:b], axis=0).T.tobytes()) for a, b in zip(starts, starts + lengths)]
-    return pa.table({"bucket": buckets[order[starts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
+    large, compress = lengths * records.itemsize >= _MIN_COMPRESSED_BYTES, zstandard.ZstdCompressor(level=1).compress
+    own_records = (order[start : start + length] for start, length in zip(starts[large], lengths[large]))
+    compressed = pa.array([compress(matrix.take(own, axis=0).T.tobytes()) for own in own_records], pa.binary())
+
+    bounds = offsets_of(lengths[~large] * records.itemsize).astype(np.int32)
+    contents = matrix.take(order[np.repeat(~large, lengths)], axis=0).tobytes()
+    plain = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(contents)])
+    large_first = np.argsort(~large, kind="stable")
+    addresses = buckets[order[starts[large_first]]].astype(np.int64)
+    parcels = pa.concat_arrays([compressed, plain])
+    return pa.table({"bucket": addresses, "is_compressed": large[large_first], "parcel": parcels})
 
 
 def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of all these parcels."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    contents = [np.frombuffer(decompress(parcel), np.uint8) for parcel in as_bytes(parcels["parcel"])]
-    matrix = np.empty((sum(map(len, contents)) // dtype.itemsize, dtype.itemsize), np.uint8)
-    if contents:
-        np.concatenate([content.reshape(dtype.itemsize, -1).T for content in contents], out=matrix)
+    contents, decompress = parcels["parcel"], zstandard.ZstdDecompressor().decompress
+    plain = b"".join(as_bytes(contents.filter(pc.invert(parcels["is_compressed"]))))
+    parts = [np.frombuffer(plain, np.uint8).reshape(-1, dtype.itemsize)]
+    for content in as_bytes(contents.filter(parcels["is_compressed"])):
+        parts.append(np.frombuffer(decompress(content), np.uint8).reshape(dtype.itemsize, -1).T)
+    matrix = np.concatenate(parts, out=np.empty((sum(map(len, parts)), dtype.itemsize), np.uint8))
     return matrix.reshape(-1).view(dtype)
 
 
@@ -71,8 +85,8 @@ class Homes:
         self._homes = grouped(docs.withColumn("bucket", F.pmod("doc_id", F.lit(self.count))), "bucket")
 
     def send(self, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        """The parcels that ``work`` makes of each home's documents."""
-        return self._homes.applyInArrow(work, PARCELS)
+        """The parcels that ``work`` makes of each home's documents, which come by ascending id."""
+        return self._homes.applyInArrow(lambda docs: work(docs.sort_by("doc_id")), PARCELS)
 
     def receive(
         self, parcels: DataFrame, dtype: np.dtype, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
