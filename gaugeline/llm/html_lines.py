@@ -60,11 +60,16 @@ class Place(NamedTuple):
 
 
 class Line(NamedTuple):
-    """The text of one block, with references decoded and white space collapsed."""
+    """The text of one block, with references decoded and white space collapsed.
+
+    It lies within ``depth`` elements, of which the line before lies within ``shared_depth`` too.
+    """
 
     text: str
     place: Place
     is_link: bool
+    depth: int
+    shared_depth: int
 
 
 def text_lines(page: str) -> list[Line]:
@@ -88,20 +93,22 @@ class _Reader:
     def __init__(self):
         self.lines: list[Line] = []
         self._stack, self._n_open = [Place()], Counter()
-        self._block = self._stack[0]
+        self._block, self._depth, self._shared_depth = self._stack[0], 0, 0
         self._texts, self._in_link, self._all_link = [], False, True
 
     def read(self, text: str) -> None:
         top = self._stack[-1]
         if top.element in _BLOCKS or not top.element:
-            self._block = top
+            self._block, self._depth = top, len(self._stack) - 1
             self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             self._all_link = self._all_link and (self._in_link or not text.strip(" \t\r\n|·/"))
 
     def end_line(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
-                self.lines.append(Line(text, self._block, self._all_link and any(map(str.isalnum, text))))
+                is_link = self._all_link and any(map(str.isalnum, text))
+                self.lines.append(Line(text, self._block, is_link, self._depth, self._shared_depth))
+                self._shared_depth = self._depth
             self._texts, self._all_link = [], True
 
     def open(self, name: str, attributes: str) -> None:
@@ -115,7 +122,7 @@ class _Reader:
             self._close_implied(name)
         elif kind not in _FURNITURE and not self._n_open[name]:
             return
-        self._stack.append(_inside(self._stack[-1], name, kind, marked_aside=kind in _FURNITURE))
+        self._stack.append(_inside(self._stack[-1], name, kind))
         self._n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -125,6 +132,7 @@ class _Reader:
         while self._n_open[name]:
             closed = self._stack.pop().element
             self._n_open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._stack) - 1)
             if closed == name:
                 break
             self.end_line()
@@ -136,8 +144,9 @@ class _Reader:
             self.close(self._stack[-1].element)
 
 
-def _inside(outer: Place, name: str, kind: str, marked_aside: bool) -> Place:
+def _inside(outer: Place, name: str, kind: str) -> Place:
     """The place within a new element. Layouts wrap whole pages in forms and the like, so content starts afresh."""
+    marked_aside = kind in _FURNITURE
     if "main" in (name, kind):
         return Place(name, article=outer.article, in_main=True)
     if "article" in (name, kind):

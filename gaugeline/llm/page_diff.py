@@ -7,6 +7,7 @@ has it: adverts and comments change from page to page, and two articles may quot
 
 import os
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
 
     A page is aligned with the pages before and after it among its host's paths, and paired with the one whose
     path begins more alike. A neighbour is passed over as a copy if the two share ``copy_share`` of the text
-    outside their marked furniture. Shared lines are deleted, except the paragraphs of a declared ``<article>``
-    or ``<main>``; so are lines that the markup marks as furniture, or that lie outside such a declaration.
+    outside their marked furniture. Shared lines are deleted, except the paragraphs of a declared article:
+    an ``<article>``, ``<main>`` or the element around the title. So are lines that the markup marks as
+    furniture, or that lie outside such a declaration.
 
     Returns ``page_id``, ``url``, ``text``, ``paired_with`` and ``n_shared_lines``. A page that is alone on its
     host or has none is paired with null and judged by its markup. Null HTML gives an empty text, rows without
@@ -141,25 +143,45 @@ def _candidate_lines(page: str) -> list[tuple[int, bool, str]]:
 
 
 def _with_roles(lines: list[Line]) -> Iterator[tuple[Line, int]]:
-    """The declared content is the articles with a title, else those that hold most of the text, else ``<main>``."""
-    visible = [line for line in lines if not line.place.in_furniture]
-    articles = {line.place.article for line in visible if line.place.article and line.place.article.titled}
-    if not articles:
-        central = [line for line in visible if not (line.place.article and line.place.article.aside)]
-        if 2 * sum(len(line.text) for line in central if line.place.article) >= sum(len(line.text) for line in central):
-            articles = {line.place.article for line in central} - {None}
-    has_main, has_title = any(line.place.in_main for line in visible), any(article.titled for article in articles)
-
-    for line in lines:
-        place, is_title = line.place, line.place.prose_element == "h1"
-        declared = place.article in articles if articles else place.in_main
-        if place.in_furniture or (place.article and place.article.aside and place.article not in articles):
+    inside = _declared_article(lines)
+    has_title, is_declared = any(own and _is_title(line) for line, own in zip(lines, inside)), any(inside)
+    for line, own in zip(lines, inside):
+        place = line.place
+        if place.in_furniture or (place.article and place.article.aside and not own):
             yield line, _FURNITURE
         elif place.in_header:
-            yield line, _PROSE if declared and place.prose_element in ("h1", "h2") else _FURNITURE
-        elif declared:
+            yield line, _PROSE if own and place.prose_element in ("h1", "h2") else _FURNITURE
+        elif own:
             yield line, _PROSE if place.prose_element and not line.is_link else _UNDECIDED
-        elif is_title and not has_title:
+        elif _is_title(line) and not has_title:
             yield line, _UNDECIDED
         else:
-            yield line, _FURNITURE if articles or has_main or line.is_link else _UNDECIDED
+            yield line, _FURNITURE if is_declared or line.is_link else _UNDECIDED
+
+
+def _is_title(line: Line) -> bool:
+    return line.place.prose_element == "h1" and not line.place.in_furniture
+
+
+def _declared_article(lines: list[Line]) -> list[bool]:
+    """Whether each line lies in what the markup presents as the article, if it presents anything so."""
+    places = [line.place for line in lines]
+    if any(titled := [bool(place.article and place.article.titled) for place in places]):
+        return titled
+    central = [not (place.in_furniture or (place.article and place.article.aside)) for place in places]
+    sizes = [len(line.text) * (own and not line.is_link) for line, own in zip(lines, central)]
+    titles = [n for n, line in enumerate(lines) if central[n] and _is_title(line) and not line.place.in_header]
+    in_articles = [own and place.article is not None for place, own in zip(places, central)]
+    with_title = [own and beside for own, beside in zip(central, _siblings(lines, titles[0]))] if titles else []
+    for inside in (in_articles, with_title):
+        if any(inside) and 2 * sum(compress(sizes, inside)) >= sum(sizes):
+            return inside
+    return [own and place.in_main for place, own in zip(places, central)]
+
+
+def _siblings(lines: list[Line], title: int) -> list[bool]:
+    """The lines of the element that the title opens. One that wraps the whole page tells nothing."""
+    depth = lines[title].depth - 1
+    end = next((n for n in range(title + 1, len(lines)) if lines[n].shared_depth < depth), len(lines))
+    is_own_element = lines[title].shared_depth < depth and end - title < len(lines)
+    return [is_own_element and title <= n < end for n in range(len(lines))]

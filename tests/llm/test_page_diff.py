@@ -27,6 +27,10 @@ LONE_PAGES = {
     "<form><main><p>text</p><div id=comments><p>first!</p></div></main><p>outside</p></form>": "text",
     "<article><header><h1>Title</h1><p>byline</header><p>text<article><p>reply</article></article>": "Title\ntext",
     f"<p>{prose(0)}</p><article><h2>minor</h2></article>": f"{prose(0)}\nminor",
+    "<div>Hello</div><div><h1>Title</h1><p>the whole story<div>goes on</div></div><div><p>first!</div>": (
+        "Title\nthe whole story\ngoes on"
+    ),
+    "<div><h1>Title</h1><p>by me</div><div><p>the whole long story</div>": "Title\nby me\nthe whole long story",
     "<p>&#" + "1" * 5000 + "; <a href='never closed": "\ufffd",
     "<div>" * 20_000 + "<p>deep</p>" * 20_000: "\n".join(["deep"] * 20_000),
 }
