@@ -8,11 +8,12 @@ remaining outputs and divide each by their counts. The vocabulary is complete an
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import maxent
@@ -29,6 +30,7 @@ _SMOOTHING = 0.5
 _PRIOR_COUNT, _STEP = 30, 0.4
 _COUNTED_BYTES = 4 << 20
 
+_PARAMETERS = ("frequent_tokens", "frequent_counts", "output_counts", "weights", "totals")
 _TOKEN_COUNTS = "token bigint, count bigint"
 _GRADIENT = "block bigint, counts binary"
 _PARTIAL_SCORES = (
@@ -57,6 +59,22 @@ class LanguageModel:
         """The probability of a token not seen in training, by Good and Turing's estimate."""
         return (self.n_singletons + 1) / (self.n_tokens + 2)
 
+    def save(self, path: str) -> None:
+        """Write the model as Parquet tables to a new folder."""
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        totals = [self.n_distinct, self.n_singletons]
+        arrays = self.frequent.index, self.frequent, self.output_counts, self.weights, totals
+        parameters = pa.table({name: [np.ravel(values)] for name, values in zip(_PARAMETERS, arrays)})
+        self.vocabulary.sparkSession.createDataFrame(parameters).write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` wrote."""
+        stored = spark.read.parquet(f"{path}/parameters").toArrow()
+        tokens, counts, output_counts, weights, totals = (stored[name][0].values.to_numpy() for name in _PARAMETERS)
+        vocabulary = spark.read.schema(_TOKEN_COUNTS).parquet(f"{path}/vocabulary")
+        return cls(vocabulary, pd.Series(counts, tokens), output_counts, weights.reshape(-1, FANOUT), *totals.tolist())
+
 
 def train(docs: DataFrame, updates: int = 4, table_bits: int = 16, frequent_tokens: int = 1 << 19) -> LanguageModel:
     """Learn from every token of ``docs``, in one pass that is divided into ``updates`` gradient steps.

@@ -62,10 +62,11 @@ def test_it_learns_from_neighbours_and_across_a_gap_wherever_the_counts_lie(spar
     assert by_id(joined, "unigram_score", "n_known") == {key: pytest.approx(row[1:]) for key, row in scores.items()}
 
 
-def test_rare_tokens_score_the_same_from_the_table(spark):
+def test_rare_tokens_score_the_same_from_the_table_of_a_saved_model(spark, tmp_path):
     docs = documents(spark, [" ".join(f"w{n * step % 5000}" for n in range(900)) for step in range(1, 20)])
     model = lm_scoring.train(docs, updates=1)
-    short_head = replace(model, frequent=model.frequent.iloc[: maxent.N_OUTPUTS // 2])
+    replace(model, frequent=model.frequent.iloc[: maxent.N_OUTPUTS // 2]).save(str(tmp_path))
+    short_head = lm_scoring.LanguageModel.load(spark, str(tmp_path))
     assert len(short_head.frequent) < model.n_distinct
     whole, joined = (by_id(lm_scoring.score(docs, either), "score") for either in (model, short_head))
     assert joined == pytest.approx(whole, rel=1e-9)
