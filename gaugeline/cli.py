@@ -19,6 +19,7 @@ from gaugeline.plans import alarms, health, jobs, joins, means, models, topics
 from gaugeline.plans.saved_model import usable_inspections
 from gaugeline.session import build_session
 from gaugeline.streaming.application import Application
+from gaugeline.streaming.housekeeping import superseded_folders
 
 JOB_FAILED, INVALID_CONFIG = 1, 2
 
@@ -59,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run).add_argument("config", help="a TOML file")
     add("check", _check).add_argument("config", help="a TOML file")
+    add("superseded", _superseded).add_argument("config", help="a TOML file")
     train = add("train", _train)
     train.add_argument("data_dir")
     train.add_argument("model_path")
@@ -94,6 +96,12 @@ def _check(arguments: argparse.Namespace) -> None:
     print("jobs:", ", ".join(Application(build_session(arguments.cores), config).jobs) or "none")
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders of state that earlier runs left behind and no job needs any more."""
+    for folder in superseded_folders(build_session(arguments.cores), load_config(arguments.config).work_dir):
+        print(folder)
+
+
 def _train(arguments: argparse.Namespace) -> None:
     """Train the state model, and put it in service if it is the first or beats the current one."""
     spark, day = build_session(arguments.cores), arguments.held_out_from

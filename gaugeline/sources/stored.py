@@ -99,9 +99,17 @@ class MergeTable(_BatchFolders):
             if name.startswith(own):
                 self._folder.discard(name)
 
-    def _current_folders(self) -> dict[str, str]:
+    def superseded(self) -> list[str]:
+        """The paths of the partitions that a later batch has replaced."""
+        current = set(self._current_folders().values())
+        return [self._folder / name for _, name in self._part_folders() if name not in current]
+
+    def _part_folders(self) -> Iterable[tuple[str, str]]:
         batches = (f"batch={number}" for number in self.batches())
-        return {part: f"{batch}/{part}" for batch in batches for part in self._folder.children(batch)}
+        return ((part, f"{batch}/{part}") for batch in batches for part in self._folder.children(batch))
+
+    def _current_folders(self) -> dict[str, str]:
+        return dict(self._part_folders())
 
     def _touched_folders(self, changes: DataFrame) -> list[str]:
         current = {int(part.removeprefix("part=")): name for part, name in self._current_folders().items()}

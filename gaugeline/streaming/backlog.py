@@ -11,6 +11,7 @@ from gaugeline.sources.tables import small_table
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.watermarks import ahead_of
 
+ROWS_TABLE, SPANS_TABLE = "backlog", "backlog_spans"
 _SPANS = "batch_no bigint, side string, first_ts bigint, last_ts bigint"
 
 
@@ -30,8 +31,8 @@ class Backlog:
     """
 
     def __init__(self, spark: SparkSession, run: Run, schema: str, n_sides: int, lateness: int, within: int | None):
-        self._rows = AppendTable(spark, f"{run.checkpoint}/carried/backlog", schema)
-        self._spans = run.carried(spark, "backlog_spans", _SPANS)
+        self._rows = AppendTable(spark, f"{run.checkpoint}/carried/{ROWS_TABLE}", schema)
+        self._spans = run.carried(spark, SPANS_TABLE, _SPANS)
         self._n_sides, self._lateness, self._within = n_sides, lateness, within
 
     def watermark(self, before: int) -> int | None:

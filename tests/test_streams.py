@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 import time
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ from gaugeline.sources.tables import SCHEMAS, stream_files
 from gaugeline.streaming import monitors, windows
 from gaugeline.streaming.accounting import late_rows
 from gaugeline.streaming.event_job import Expiry, event_log, start_event_log
+from gaugeline.streaming.housekeeping import superseded_folders
 from gaugeline.streaming.joins import ANY_DISTANCE, ONE_CYCLE, CycleJoin, PartialJoin, cycle_log, start_bounded_join
 from gaugeline.streaming.resends import mean_log, start_means_without_resends
 from gaugeline.streaming.runner import Run, run_together
@@ -122,6 +124,21 @@ def test_the_bounded_join_waits_for_partners_but_not_for_ever(spark, feed):
     assert rows(late_rows(spark, feed.run, "record_key string"), "batch_no", "record_key") == [(1, "late")] * 4
 
 
+def test_a_job_goes_on_without_the_state_that_is_listed_as_superseded(spark, feed, tmp_path):
+    log, run = cycle_log(spark, feed.output), Run(str(tmp_path / "checkpoints" / "join"))
+    deliver = feed.into(start_bounded_join, run, log)
+    deliver(*cycle("early", 9000, MAIN_TYPES[:1]))
+    for ts in (0, 1000, 2000):
+        deliver(*cycle(str(ts), ts))
+    superseded = superseded_folders(spark, str(tmp_path))
+    names = ["backlog/batch=1", "backlog_spans/batch=0", "backlog_spans/batch=1"]
+    assert superseded == [f"{run.checkpoint}/carried/{name}" for name in names]
+    for folder in superseded:
+        shutil.rmtree(folder)
+    deliver(*cycle("early", 9000, MAIN_TYPES[1:]))
+    assert rows(log, "record_key") == [("0",), ("1000",), ("2000",), ("early",)]
+
+
 def test_neither_a_silent_type_nor_a_wrong_clock_loses_a_cycle_or_rewrites_the_backlog(spark, feed):
     log, waiting = cycle_log(spark, feed.output), CycleJoin(spark, feed.run, "string", ANY_DISTANCE).waiting
     deliver = feed.into(start_bounded_join, feed.run, log, ANY_DISTANCE)
