@@ -21,7 +21,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 
 # In place of a word's hash, the token that ends a text. Before its start stand zeros.
 _END = 1
-_BATCH_TOKENS = 1 << 12
+_BATCH_TOKENS = 1 << 15
 
 
 def tokens_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,8 +72,8 @@ def count_options(
     seen, expected = counts
     for _, rows, chosen, shares in _softmaxes(weights, priors, features, outputs):
         np.add.at(seen.reshape(-1), (chosen * len(weights) + rows).ravel(), np.float32(1))
-        for totals, repeated in zip(expected, np.tile(shares, len(rows))):
-            np.add.at(totals, rows.ravel(), repeated)
+        for totals, own in zip(expected, shares):
+            totals += np.bincount(rows.ravel(), np.tile(own.astype(np.float64), len(rows)), len(weights))
 
 
 def _softmaxes(
