@@ -20,8 +20,9 @@ from gaugeline.sources.tables import small_table
 ROWS_PER_TASK_SETTING = "spark.gaugeline.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# A table of up to this many tasks' worth (13 MB by default) is small: fit to broadcast, not worth sampling.
-_MIN_TASKS = 8
+# Up to this many tasks' worth, a table is fit to broadcast (3 MB by default, ten times that as a hash table)
+# and not worth sampling (13 MB).
+_BROADCAST_TASKS, _UNSAMPLED_TASKS = 2, 8
 _BYTES_PER_ROW = 16
 # The more partitions a shuffle has, the smaller a share of the rows overloads one, so the sample grows with them.
 _SAMPLE_ROWS_PER_PARTITION = 1000
@@ -110,7 +111,7 @@ def join_many_to_one(many: DataFrame, one: DataFrame, key: Sequence[str], how: s
 
     Spark's adaptive skew handling stands back where a later step reuses the join's partitioning.
     """
-    if _is_small(one):
+    if _is_small(one, _BROADCAST_TASKS):
         return many.join(F.broadcast(one), list(key), how)
     plan = SaltPlan(many, key, [F.count("*"), F.lit(1)])
     return plan.salted(many, 0).join(plan.salted(one, 1), plan.key, how).drop("key_salt")
@@ -141,13 +142,13 @@ def _estimated_rows(rows: DataFrame) -> float:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) / _BYTES_PER_ROW
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return _estimated_rows(rows) <= _MIN_TASKS * min(_rows_per_task(rows), DEFAULT_ROWS_PER_TASK)
+def _is_small(rows: DataFrame, tasks: int) -> bool:
+    return _estimated_rows(rows) <= tasks * min(_rows_per_task(rows), DEFAULT_ROWS_PER_TASK)
 
 
 def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
     """A bounded number of random rows, or None if there are too few to need splitting."""
-    if _is_small(rows):
+    if _is_small(rows, _UNSAMPLED_TASKS):
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_SAMPLE_ROWS_PER_PARTITION * partitions, _MAX_SAMPLE_ROWS)
