@@ -14,21 +14,22 @@ from pyspark.sql import DataFrame
 from gaugeline.llm.arrays import find_sorted, runs
 from gaugeline.llm.parcels import Homes, pack, records_of, relay
 
-# How often a hash occurs, or 1 if only one document has it, and the least id among its documents.
+# How often a hash occurs, or 1 if only one document has it, and the first of its documents. That is named by
+# its number in its home, above the home's own number, which takes as few bytes in a large corpus as in a small.
 TALLY = np.dtype([("key", "u8"), ("count", "i8"), ("first", "i8")])
 
 
 def take_census(homes: Homes, hashes_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Parcels that bring each home the ``TALLY`` of its shared hashes. ``hashes_of`` gives hashes and doc ids."""
+    """Parcels that bring each home the ``TALLY`` of its shared hashes. ``hashes_of`` also gives each one's row."""
     n_homes = homes.count
 
     def report(docs: pa.Table) -> pa.Table:
-        hashes, doc_ids = hashes_of(docs)
+        hashes, rows = hashes_of(docs)
         keys, order = _sorted_keys(hashes, n_homes)
         starts, counts = runs(keys)
-        doc_ids = doc_ids[order]
-        first = np.minimum.reduceat(doc_ids, starts)
-        counts[first == np.maximum.reduceat(doc_ids, starts)] = 1
+        holders = rows[order] << 32 | docs["bucket"][0].as_py()
+        first = np.minimum.reduceat(holders, starts)
+        counts[first == np.maximum.reduceat(holders, starts)] = 1
         return pack(records_of(TALLY, key=keys[starts], count=counts, first=first), keys[starts] >> 32)
 
     def add_up(reports: np.ndarray) -> pa.Table:
@@ -36,7 +37,7 @@ def take_census(homes: Homes, hashes_of: Callable[[pa.Table], tuple[np.ndarray,
         starts, lengths = runs(reports["key"])
         reports["count"] = np.repeat(np.add.reduceat(reports["count"], starts), lengths)
         shared = reports.compress(reports["count"] > 1)
-        senders = shared["first"] % n_homes
+        senders = shared["first"] & 0xFFFFFFFF
         starts, lengths = runs(shared["key"])
         shared["first"] = np.repeat(np.minimum.reduceat(shared["first"], starts), lengths)
         return pack(shared, senders)

@@ -1,6 +1,6 @@
 """Join documents with themselves on the Jaccard similarity of their word shingles, losing no link.
 
-1. A census gives every shingle its document count and its *leader*, the least id on its inverted list.
+1. A census gives every shingle its document count and its *leader*, the first document on its inverted list.
 2. Linked documents must share one of their rarest shingles (the prefix filter). So a document joins the
    *shard* of each leader of those. Most have only shingles of their own there, and join none.
 3. One document stands for all with the same set, and large shards are cut into blocks.
@@ -15,12 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.arrays import offsets_of
+from gaugeline.llm.arrays import offsets_of, owners_of
 from gaugeline.llm.census import TALLY, look_up, take_census
 from gaugeline.llm.corpus import arrow_schema, as_bytes, chunks, identified, one_per_id, stage
 from gaugeline.llm.divide_skip import InvertedIndex
@@ -30,7 +29,7 @@ from gaugeline.llm.words import Words, distinct_per_text
 from gaugeline.operators.skew import join_many_to_one
 
 # The last three are null for a document that can have no link.
-_SETS = "doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, shingles binary"
+_SETS = "doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, text string"
 _FORESTS = "doc_id bigint, root bigint, n_links bigint"
 
 # What a document weighs in a block beside its shingles. It bounds the documents in a block of short ones.
@@ -67,11 +66,11 @@ def similarity_classes(
     choose_shards = partial(_choose_shards, shingle_words, least, homes.count, arrow_schema(_SETS))
     sets = stage(homes.receive(tallies, TALLY, choose_shards, _SETS), "shingle-sets")
 
-    linkable = sets.where(F.col("digest").isNotNull()).drop("shingles")
+    linkable = sets.where(F.col("digest").isNotNull())
     copies = with_group_totals(linkable, "digest", "doc_id", node=(F.min, "doc_id"), n_copies=(F.sum, F.lit(1)))
-    copies = stage(copies.drop("digest"), "equal-sets")
+    copies = stage(copies.drop("digest", "text"), "equal-sets")
     members = _members(copies.where(F.col("doc_id") == F.col("node")), block_shingles)
-    search = partial(_forests, sets.where(F.col("digest").isNotNull()).select("doc_id", "shingles"), least)
+    search = partial(_forests, linkable.select("doc_id", "text"), lambda cell: _search(shingle_words, least, cell))
     nodes = _counted_components(members, search) if count_links else _components(members, search)
 
     linked = join_many_to_one(copies.select("doc_id", "node", "n_copies"), nodes, ["node"], "left")
@@ -98,7 +97,7 @@ def _shingle_sets(shingle_words: int, docs: pa.Table) -> tuple[np.ndarray, np.nd
 
 def _postings(shingle_words: int, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     shingles, sizes = _shingle_sets(shingle_words, docs)
-    return shingles, np.repeat(docs["doc_id"].to_numpy(), sizes)
+    return shingles, owners_of(sizes)
 
 
 def _choose_shards(
@@ -114,16 +113,15 @@ def _choose_shards(
     for doc in np.flatnonzero((sizes > 0) & (n_shared >= required)):
         own = slice(offsets[doc], offsets[doc + 1])
         rarest = own.start + np.lexsort((leaders[own], counts[own]))[: sizes[doc] - required[doc] + 1]
-        content = shingles[own].tobytes()
         shards = np.unique(leaders[rarest[counts[rarest] > 1]])
-        rows[doc].update(digest=xxhash.xxh3_128_digest(content), leaders=shards, shingles=content)
+        rows[doc].update(digest=xxhash.xxh3_128_digest(shingles[own]), leaders=shards, text=docs["text"][doc].as_py())
     return pa.Table.from_pylist(rows, schema)
 
 
 def _members(distinct: DataFrame, block_shingles: int) -> DataFrame:
     """A row for each set in each shard of several, with the ``share`` of a block that it fills."""
     share = F.least((F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_shingles, F.lit(1)).cast("decimal(9, 8)")
-    members = distinct.select("doc_id", "n_copies", "leaders", share.alias("share"))
+    members = distinct.select("doc_id", "n_shingles", "n_copies", "leaders", share.alias("share"))
     members = members.withColumn("leader", F.explode("leaders"))
     sized = with_group_totals(members, "leader", "doc_id", n_members=(F.sum, F.lit(1)), n_blocks=(F.sum, "share"))
     return sized.where(F.col("n_members") > 1).withColumn("n_blocks", _whole("n_blocks"))
@@ -172,25 +170,25 @@ def _one_of(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), n_blocks)
 
 
-def _forests(shingles: DataFrame, threshold: Fraction, members: DataFrame) -> DataFrame:
+def _forests(texts: DataFrame, search: Callable[[pa.Table], pa.Table], members: DataFrame) -> DataFrame:
     """In each shard, let the first ``n_asking`` of its ``n_blocks`` search themselves and every later block."""
     n_partners = F.when(F.col("block") < F.col("n_asking"), F.col("n_blocks")).otherwise(F.col("n_asking"))
     cells = (
-        members.join(shingles, "doc_id")
+        members.join(texts, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"asking": F.least("block", "other"), "indexed": F.greatest("block", "other")})
-        .select("leader", "asking", "indexed", "block", "doc_id", "n_copies", "leaders", "shingles")
+        .select("leader", "asking", "indexed", "block", "doc_id", "n_copies", "leaders", "n_shingles", "text")
     )
-    by_cell = grouped(cells, "leader", "asking", "indexed")
-    return stage(by_cell.applyInArrow(lambda cell: _search(threshold, cell), _FORESTS), "forests")
+    return stage(grouped(cells, "leader", "asking", "indexed").applyInArrow(search, _FORESTS), "forests")
 
 
-def _search(threshold: Fraction, cell: pa.Table) -> pa.Table:
+def _search(shingle_words: int, threshold: Fraction, cell: pa.Table) -> pa.Table:
     """Look every set of the asking block up in the indexed one. Only a pair's first common shard counts it."""
-    cell = cell.take(pc.sort_indices(pc.binary_length(cell["shingles"])))
+    cell = cell.sort_by("n_shingles")
     doc_ids, n_copies, block = (cell[name].to_numpy() for name in ("doc_id", "n_copies", "block"))
     leader, asking_block, indexed_block = (cell[name][0].as_py() for name in ("leader", "asking", "indexed"))
-    sets = [np.frombuffer(content, np.uint64) for content in as_bytes(cell["shingles"])]
+    shingles, sizes = _shingle_sets(shingle_words, cell)
+    sets = np.split(shingles, offsets_of(sizes)[1:-1])
     earlier_shards = [leaders[leaders < leader] for leaders in cell["leaders"].to_numpy()]
     asking, indexed = np.flatnonzero(block == asking_block), np.flatnonzero(block == indexed_block)
     roots, n_links = doc_ids.copy(), np.zeros(len(cell), np.int64)

@@ -113,12 +113,12 @@ class _Home:
         self.starts, self.anchors = starts[run] + skipped, mix(anchors[run])
         self.n_windows = np.minimum(lengths[run] - skipped, layout.max_windows)
 
-    def doc_ids(self, starts: np.ndarray) -> np.ndarray:
-        return self._doc_ids[self._offsets.searchsorted(starts, "right") - 1]
+    def rows_at(self, starts: np.ndarray) -> np.ndarray:
+        return self._offsets.searchsorted(starts, "right") - 1
 
     def segments(self, starts: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
         """The records of these segments, their bytes filled up with zeros."""
-        dtype, doc = self._layout.segment, self._offsets.searchsorted(starts, "right") - 1
+        dtype, doc = self._layout.segment, self.rows_at(starts)
         rows = sliding_window_view(self._data, dtype["bytes"].itemsize)[starts]
         rows[:, self._layout.min_bytes :] *= np.arange(1, self._layout.max_windows) < n_windows[:, None]
         start = starts - self._offsets[doc]
@@ -145,7 +145,7 @@ class _Home:
 
 def _anchors(layout: _Layout, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     home = _Home(docs, layout)
-    return home.anchors, home.doc_ids(home.starts)
+    return home.anchors, home.rows_at(home.starts)
 
 
 def _deal_segments(layout: _Layout, docs: pa.Table, tallies: np.ndarray) -> pa.Table:
