@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import offsets_of
-from gaugeline.llm.corpus import annotate, as_bytes, chunks, stage, text_digest, valid
+from gaugeline.llm.corpus import CHUNK_BYTES, annotate, as_bytes, chunks, stage, text_digest, valid
 from gaugeline.llm.identifiers import Span, canonical, find_identifiers, may_have_identifiers
 from gaugeline.llm.words import ALPHANUMERIC, Words, distinct_per_text
 from gaugeline.operators.skew import join_many_to_one
@@ -90,8 +90,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     pairs = pairs.where(F.col("term") != _ITSELF)
 
     counted = texts.mapInArrow(_count_terms, "term bigint, n bigint")
-    candidates = join_many_to_one(counted, stage(pairs.select("term").distinct(), "candidate-terms"), ["term"])
-    terms = stage(candidates.groupBy("term").agg(F.sum("n").alias("n_term")), "term-counts")
+    terms = stage(counted.groupBy("term").agg(F.sum("n").alias("n_term")), "term-counts")
 
     information = F.log(texts.count() / F.col("n_entity"))
     # An entity that every document names carries no information, and nothing can reveal it.
@@ -135,8 +134,9 @@ def _distinct_terms(chunk: pa.RecordBatch) -> dict:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        terms, counts = np.unique(_distinct_terms(chunk)["terms"].values.to_numpy(), return_counts=True)
+    for portion in chunks(batches, 8 * CHUNK_BYTES):
+        per_text = [_distinct_terms(chunk)["terms"].values.to_numpy() for chunk in chunks([portion])]
+        terms, counts = np.unique(np.concatenate(per_text), return_counts=True)
         yield pa.record_batch({"term": terms, "n": counts})
 
 
