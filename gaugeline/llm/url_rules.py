@@ -11,7 +11,6 @@ from gaugeline.functions.lookup import constant
 from gaugeline.llm.corpus import ascii_lower, one_per_id, stage
 from gaugeline.llm.urls import host_of, path_of, query_of
 from gaugeline.operators.skew import join_many_to_one
-from gaugeline.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
 RULES = "tokens array<string>, verdict string, confidence double, support double, rarest string"
@@ -53,12 +52,13 @@ def mine_rules(
 
     Returns the columns of ``RULES``; ``rarest`` is the token under which the rule is indexed.
     """
+    no_rules = labelled.limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{RULES}>>")))
     examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     examples = stage(examples.withColumn("tokens", url_tokens("url")), "url-examples")
     n_examples, n_blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
     least = max(min_count, min_support * n_examples, 1)
     if n_examples < least:
-        return small_table(labelled.sparkSession, [], RULES)
+        return no_rules
 
     postings = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     excess = F.abs(F.count_if("blocked") - F.count("*") * (n_blocked / n_examples)) / F.sqrt(F.count("*"))
@@ -69,7 +69,7 @@ def mine_rules(
     verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
     baskets = stage(baskets.select(F.array_append("tokens", verdict).alias("items")), "url-baskets")
     if not (n_baskets := baskets.count()):
-        return small_table(labelled.sparkSession, [], RULES)
+        return no_rules
 
     partitions = labelled.sparkSession.sparkContext.defaultParallelism
     miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence, numPartitions=partitions)
