@@ -187,28 +187,39 @@ def _content_hashes(segments: np.ndarray) -> np.ndarray:
 
 
 def _later_windows(layout: _Layout, segments: np.ndarray) -> pa.Table:
-    """Sort one block's suffixes, and report the spans of the windows that an earlier document has too."""
+    """Report the spans of the windows in one block that an earlier document has too."""
+    # Equal segments have the same suffixes, so one is sorted for all, under the least of their ids.
+    segments = segments.take(np.argsort(_content_hashes(segments)))
+    heads = run_heads(segments["n_windows"])
+    heads[1:] |= (segments["bytes"][1:] != segments["bytes"][:-1]).any(axis=1)
+    distinct = segments.compress(heads)
+    distinct["doc_id"] = np.minimum.reduceat(segments["doc_id"], np.flatnonzero(heads))
+    is_later = segments["doc_id"][:, None] > _earliest_documents(layout, distinct)[np.cumsum(heads) - 1]
+
+    edges = np.flatnonzero(np.diff(is_later, prepend=False, append=False))
+    segment, first = np.divmod(edges[0::2], layout.max_windows + 1)
+    start, length = segments["start"][segment] + first, edges[1::2] - edges[0::2] + layout.min_bytes - 1
+    spans = records_of(_SPAN, doc_id=segments["doc_id"][segment], start=start, length=length)
+    return pack(spans, spans["doc_id"] % layout.n_homes)
+
+
+def _earliest_documents(layout: _Layout, segments: np.ndarray) -> np.ndarray:
+    """For each segment and each of its windows, the least id among the window's neighbours in the suffix array."""
     # A serial number after each segment keeps comparisons from running on through the next.
     serials = np.arange(len(segments), dtype=np.uint32).view(np.uint8).reshape(-1, 4)
     rows, lengths = np.hstack([segments["bytes"], serials]), segments["n_windows"] + layout.min_bytes - 1
     used = np.arange(rows.shape[1], dtype=np.int32) < lengths[:, None]
     used[:, -4:] = True
-    sorter, offsets = SuffixSorter(rows[used]), offsets_of(lengths + 4)
+    sorter, windows = SuffixSorter(rows[used]), ranges(offsets_of(lengths + 4)[:-1], segments["n_windows"])
 
-    doc_ids = np.ascontiguousarray(segments["doc_id"])
-    segment_at = np.repeat(np.arange(len(segments), dtype=np.int32), lengths + 4)
-    is_later = np.zeros(offsets[-1], bool)
-    for suffixes in sorter.sorted_buckets(ranges(offsets[:-1], segments["n_windows"]), _BUCKET_SUFFIXES):
+    doc_at = np.repeat(segments["doc_id"], lengths + 4)
+    for suffixes in sorter.sorted_buckets(windows, _BUCKET_SUFFIXES):
         starts = np.flatnonzero(np.r_[True, ~sorter.agree(suffixes[:-1], suffixes[1:], layout.min_bytes)])
-        owners = doc_ids[segment_at[suffixes]]
-        earliest = np.repeat(np.minimum.reduceat(owners, starts), np.diff(starts, append=len(suffixes)))
-        is_later[suffixes[owners > earliest]] = True
-
-    first, after = np.flatnonzero(np.diff(is_later, prepend=False)).reshape(-1, 2).T
-    segment = segment_at[first]
-    start, length = segments["start"][segment] + first - offsets[segment], after - first + layout.min_bytes - 1
-    spans = records_of(_SPAN, doc_id=doc_ids[segment], start=start, length=length)
-    return pack(spans, spans["doc_id"] % layout.n_homes)
+        sizes = np.diff(starts, append=len(suffixes))
+        doc_at[suffixes] = np.repeat(np.minimum.reduceat(doc_at[suffixes], starts), sizes)
+    earliest = np.full((len(segments), layout.max_windows), np.iinfo(np.int64).max)
+    earliest[np.arange(layout.max_windows) < segments["n_windows"][:, None]] = doc_at[windows]
+    return earliest
 
 
 def _cut(docs: pa.Table, spans: np.ndarray) -> pa.Table:
