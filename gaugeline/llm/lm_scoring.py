@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm import maxent
 from gaugeline.llm.arrays import offsets_of, owners_of, struct_lists
 from gaugeline.llm.corpus import arrow_schema, as_bytes, chunks, identified, parts_of, stage
-from gaugeline.llm.maxent import FANOUT, N_OUTPUTS
+from gaugeline.llm.maxent import FANOUT, MAX_WEIGHT, N_OUTPUTS
 from gaugeline.operators.skew import join_many_to_one
 
 _OWN_OUTPUTS = _SHARED_OUTPUTS = N_OUTPUTS // 2
@@ -76,10 +76,10 @@ class LanguageModel:
         return cls(vocabulary, pd.Series(counts, tokens), output_counts, weights.reshape(-1, FANOUT), *totals.tolist())
 
 
-def train(docs: DataFrame, updates: int = 4, table_bits: int = 16, frequent_tokens: int = 1 << 19) -> LanguageModel:
+def train(docs: DataFrame, updates: int = 4, table_bits: int = 17, frequent_tokens: int = 1 << 19) -> LanguageModel:
     """Learn from every token of ``docs``, in one pass that is divided into ``updates`` gradient steps.
 
-    Tasks receive 2^``table_bits`` rows of 16 weights and the counts of the ``frequent_tokens`` most frequent
+    Tasks receive 2^``table_bits`` rows of 8 weights and the counts of the ``frequent_tokens`` most frequent
     tokens, whatever the size of the corpus; the second number changes no score. A null text is empty, rows
     without an id are left out, and rows that share an id are one document. No rows give a model that knows no token.
     """
@@ -104,7 +104,7 @@ def train(docs: DataFrame, updates: int = 4, table_bits: int = 16, frequent_toke
         batch = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update).select("text").coalesce(n_tasks)
         seen, expected = _gradient(batch, own.index, output_counts, weights, n_blocks=min(8 * n_tasks, weights.size))
         evidence += (seen + expected) / 2
-        weights = weights + _STEP * (seen - expected) / evidence
+        weights = np.clip(weights + _STEP * (seen - expected) / evidence, -MAX_WEIGHT, MAX_WEIGHT)
     return LanguageModel(vocabulary, frequent, output_counts, weights, int(n_distinct.sum()), int(n_singletons.sum()))
 
 
@@ -162,7 +162,7 @@ def _outputs(tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 def _gradient(texts: DataFrame, own: pd.Index, output_counts: np.ndarray, weights: np.ndarray, n_blocks: int):
     """How often each weight's option was seen and how often expected. Tasks' counts are added up block by block."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
-    priors, shape = maxent.prior_logits(output_counts), (2, FANOUT, len(weights))
+    priors, shape = maxent.prior_logits(output_counts), (2, *weights.shape)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.float32)
@@ -185,7 +185,7 @@ def _gradient(texts: DataFrame, own: pd.Index, output_counts: np.ndarray, weight
     blocks = sorted(texts.mapInArrow(count, _GRADIENT).repartition("block").mapInArrow(add_up, _GRADIENT).collect())
     shared.destroy()
     total = np.frombuffer(b"".join(block.counts for block in blocks), np.float32) if blocks else np.zeros(shape, "f4")
-    return total.reshape(shape).transpose(0, 2, 1).copy()
+    return total.reshape(shape)
 
 
 def _partial_scores(chunk: pa.RecordBatch, frequent: pd.Series, output_counts: np.ndarray, weights: np.ndarray) -> dict:

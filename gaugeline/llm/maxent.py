@@ -1,7 +1,7 @@
 """The arithmetic of a hashed maximum-entropy language model, on sparse batches of tokens.
 
 After Mikolov and others, "Strategies for Training Large Scale Neural Network Language Models". The softmax
-over ``N_OUTPUTS`` is factored by class: a token's class is predicted, then its subclass, then its output,
+over ``N_OUTPUTS`` is factored by class: a token's class is predicted, then its subclasses, then its output,
 each among ``FANOUT``. A feature of the context, with the class chosen so far, is hashed to one row of
 weights, which are added to the logarithms of the plain frequencies.
 """
@@ -13,15 +13,19 @@ import numpy as np
 from gaugeline.llm.arrays import ODD, mix, ranges
 from gaugeline.llm.words import Words
 
-FANOUT, LEVELS = 16, 3
+_BITS, LEVELS = 3, 4
+FANOUT = 1 << _BITS
 N_OUTPUTS = FANOUT**LEVELS
 
+# Within this bound, no sum of weights overflows a single-precision exponential.
+MAX_WEIGHT = 10
+
 # How far back the words of each feature stand: a bigram, a trigram, and bigrams that skip one word and two.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 # In place of a word's hash, the token that ends a text. Before its start stand zeros.
 _END = 1
-_BATCH_TOKENS = 1 << 15
+_BATCH_TOKENS = 1 << 12
 
 
 def tokens_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,10 +60,10 @@ def log10_probabilities(
     weights: np.ndarray, priors: list[np.ndarray], features: np.ndarray, outputs: np.ndarray
 ) -> np.ndarray:
     """How likely each output is after its features."""
-    total = np.zeros(len(outputs))
-    for batch, _, chosen, shares in _softmaxes(weights, priors, features, outputs):
-        total[batch] += np.log10(shares[chosen, np.arange(len(chosen))])
-    return total
+    probabilities = np.ones(len(outputs))
+    for batch, _, chosen, odds, sums in _softmaxes(weights, priors, features, outputs):
+        probabilities[batch] *= odds.take(np.arange(0, odds.size, FANOUT) + chosen) / sums.astype(np.float64)
+    return np.log10(probabilities)
 
 
 def count_options(
@@ -67,27 +71,30 @@ def count_options(
 ) -> None:
     """Add how often each weight's option was seen to ``counts[0]``, and how often expected to ``counts[1]``.
 
-    Their difference is the gradient of the log-likelihood. Both are laid out by option and then by row.
+    Their difference is the gradient of the log-likelihood.
     """
-    seen, expected = counts
-    for _, rows, chosen, shares in _softmaxes(weights, priors, features, outputs):
-        np.add.at(seen.reshape(-1), (chosen * len(weights) + rows).ravel(), np.float32(1))
-        for totals, own in zip(expected, shares):
-            totals += np.bincount(rows.ravel(), np.tile(own.astype(np.float64), len(rows)), len(weights))
+    # Taken as complex numbers, two options are added in one step.
+    seen, expected = counts[0].reshape(-1), counts[1].view(np.complex64)
+    for _, rows, chosen, odds, sums in _softmaxes(weights, priors, features, outputs):
+        np.add.at(seen, (rows << _BITS | chosen).ravel(), np.float32(1))
+        shares = (odds.ravel() / np.repeat(sums, FANOUT)).view(np.complex64).reshape(len(odds), -1)
+        for active in rows:
+            for totals, pair in zip(expected.T, shares.T):
+                np.add.at(totals, active, pair)
 
 
 def _softmaxes(
     weights: np.ndarray, priors: list[np.ndarray], features: np.ndarray, outputs: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per batch and level: the active rows of weights, the right options, and all options' probabilities."""
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per batch and level: the active rows of weights, the right options, all options' odds, and their sums."""
     for start in range(0, len(outputs), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
         for level, prior in enumerate(priors):
-            above, chosen = np.divmod(outputs[batch] // FANOUT ** (LEVELS - 1 - level), FANOUT)
+            path = outputs[batch] >> _BITS * (LEVELS - 1 - level)
+            above, chosen = path >> _BITS, path & (FANOUT - 1)
             rows = (features[:, batch] + (len(prior) + above)) & (len(weights) - 1)
             logits = prior.take(above, axis=0)
             for active in rows:
                 logits += weights.take(active, axis=0)
-            shares = np.exp(logits.T.clip(-40, 40), order="C")
-            shares /= shares.sum(axis=0)
-            yield batch, rows, chosen, shares
+            odds = np.exp(logits, out=logits)
+            yield batch, rows, chosen, odds, np.einsum("ij->i", odds)

@@ -31,10 +31,10 @@ def test_the_outputs_share_all_probability_and_the_counts_give_the_gradient():
     assert (10 ** maxent.log10_probabilities(weights, priors, features, outputs)).sum() == pytest.approx(1, rel=1e-4)
 
     features, outputs = dice.integers(0, 2**32, (len(maxent.FEATURES), 50)), dice.choice(outputs, 50)
-    counts, nudge = np.zeros((2, maxent.FANOUT, 64), np.float32), 0.01 * dice.normal(size=weights.shape)
+    counts, nudge = np.zeros((2, *weights.shape), np.float32), 0.01 * dice.normal(size=weights.shape)
     maxent.count_options(weights, priors, features, outputs, counts)
     up, down = (maxent.log10_probabilities(weights + way, priors, features, outputs).sum() for way in (nudge, -nudge))
-    assert (up - down) / 2 * math.log(10) == pytest.approx(((counts[0] - counts[1]).T * nudge).sum(), rel=0.02)
+    assert (up - down) / 2 * math.log(10) == pytest.approx(((counts[0] - counts[1]) * nudge).sum(), rel=0.02)
 
 
 def test_the_corpus_is_counted_exactly_and_held_out_texts_beat_the_unigram_model(spark, corpus_dir, texts):
