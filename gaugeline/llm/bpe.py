@@ -8,7 +8,7 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from gaugeline.llm.arrays import offsets_of
+from gaugeline.llm.arrays import offsets_of, ranges
 
 # How a byte-level BPE cuts text before it merges.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,19 +43,20 @@ def quick_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("quick", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(
-    texts: Sequence[bytes], tokenizer: Tokenizer, quick: tiktoken.Encoding | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that ``tokenizer`` gives the texts, without added ones, end to end, and where each text's begin."""
+def encode(texts: Sequence[bytes], tokenizer: Tokenizer, quick: tiktoken.Encoding | None) -> list[np.ndarray]:
+    """The ids that ``tokenizer`` gives each text, without adding any."""
     if quick is None:
-        encoded = _encode_each([text.decode() for text in texts], tokenizer)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        return [_encode_one(text.decode(), tokenizer) for text in texts]
     text_offsets = offsets_of(list(map(len, texts)))
     data = np.frombuffer(b"".join(texts), np.uint8)
     cuts = _cuts(data, text_offsets)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    encoded = _encode_words(words.dictionary, tokenizer, quick).take(words.indices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[cuts.searchsorted(text_offsets)]
+    # Arrow would hold on to its hash table's memory, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
+    encoded, first_words = _encode_words(words.dictionary, tokenizer, quick), cuts.searchsorted(text_offsets)
+    ids, starts, numbers = encoded.values.to_numpy(), encoded.offsets.to_numpy(), words.indices.to_numpy()
+    lengths = np.diff(starts)
+    return [ids[ranges(starts[own], lengths[own])] for own in np.split(numbers, first_words[1:-1])]
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -75,9 +76,9 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer, quick: tiktoken.Encodin
     ends = np.flatnonzero(is_between)
     short = pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[~is_between])
     places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
-    return pa.concat_arrays([short, _encode_each(strings[is_long], tokenizer)]).take(places)
+    long = pa.array([_encode_one(word, tokenizer) for word in strings[is_long]], short.type)
+    return pa.concat_arrays([short, long]).take(places)
 
 
-def _encode_each(texts: Sequence[str], tokenizer: Tokenizer) -> pa.LargeListArray:
-    ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    return pa.array([np.array(own, np.uint32) for own in ids], pa.large_list(pa.uint32()))
+def _encode_one(text: str, tokenizer: Tokenizer) -> np.ndarray:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)

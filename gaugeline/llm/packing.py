@@ -54,8 +54,8 @@ def pack_by_retrieval(
     def pack_shard(shard: pa.Table) -> pa.Table:
         by_id = np.argsort(shard["doc_id"].to_numpy())
         doc_ids, texts = shard["doc_id"].to_numpy()[by_id], as_bytes(shard["text"].take(by_id))
-        ids, offsets = bpe.encode(texts, *encoders.value)
-        ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
+        ids = [np.append(own, end_id).astype("<u4") for own in bpe.encode(texts, *encoders.value)]
+        sizes = np.array(list(map(len, ids)))
         order = _retrieval_order(Bm25Index(texts), sizes, window, query_terms)
 
         begins = offsets_of(sizes[order])
@@ -63,7 +63,6 @@ def pack_by_retrieval(
         places, lengths = cuts[:-1], np.diff(cuts)
         turn = begins.searchsorted(places, "right") - 1
         doc, start = order[turn], places - begins[turn]
-        firsts = offsets_of(sizes)[doc] + start
         pieces = {
             "doc_id": doc_ids[doc],
             "start": start,
@@ -71,7 +70,7 @@ def pack_by_retrieval(
             "doc_tokens": sizes[doc],
             "sequence_id": (shard["shard"][0].as_py() << 32) + places // window,
             "offset": places % window,
-            "ids": [ids[first:end].tobytes() for first, end in zip(firsts, firsts + lengths)],
+            "ids": [ids[own][first:end].tobytes() for own, first, end in zip(doc, start, start + lengths)],
         }
         return pa.table(pieces)
 

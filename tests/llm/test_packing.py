@@ -38,8 +38,8 @@ def ids_of(tokenizer, text):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
 def test_word_by_word_encoding_gives_the_tokenizers_ids(tokenizer, quick, texts):
     assert quick is not None
-    ids, offsets = bpe.encode([text.encode() for text in texts], tokenizer, quick)
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, text) for text in texts]
+    ids = bpe.encode([text.encode() for text in texts], tokenizer, quick)
+    assert [own.tolist() for own in ids] == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_another_kind_of_tokenizer_encodes_whole_texts():
