@@ -1,7 +1,7 @@
 """Reject text that compresses too well or too badly to be prose."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import ODD, owners_of, ranges
-from gaugeline.llm.corpus import annotate, as_bytes
+from gaugeline.llm.corpus import annotate, as_bytes, valid
 from gaugeline.llm.words import AS_WRITTEN, Words
 
 
@@ -38,6 +39,8 @@ _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes that continue a UTF-8 character.
 _STARTS_NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WORDS = 3
+# Bands are fitted for this many classes of length per doubling, which makes at most 62 in all.
+_CLASSES_PER_OCTAVE = 2
 
 _COLUMNS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -62,6 +65,9 @@ class QualityRules:
         scale = np.log(np.maximum(n_bytes, 1))
         return np.interp(scale, np.log(lengths), lows), np.interp(scale, np.log(lengths), highs, left=np.inf)
 
+    def compressor(self) -> Callable[[bytes], bytes]:
+        return zstandard.ZstdCompressor(level=self.zstd_level, write_content_size=False).compress
+
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Annotate each row with ``kept``, the ``reason`` if it is not, and the measures behind both.
@@ -79,11 +85,49 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return annotate(docs, partial(_judge, rules), _COLUMNS)
 
 
+def fit_bands(
+    docs: DataFrame,
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    outlier_share: float = 0.001,
+    margin: float = 0.02,
+) -> QualityRules:
+    """The ``rules`` with their lower limits raised to just under the documents whose ``doc_id`` is in ``trusted``.
+
+    The default bands must hold for any prose, so they pass text that is padded with separators or strewn with
+    symbols. The prose of one corpus lies much closer together. For each class of length, the limit is the ratio
+    that all but ``outlier_share`` of the trusted texts reach, less a relative ``margin`` that widens as they get
+    fewer. A length without any keeps its limit, and so do the upper limits, which random data sets.
+
+    Null ids and empty texts are no examples, and repeats in ``trusted`` count once. Every example takes part,
+    but only its id, class and ratio are shuffled, and a class is reduced to a histogram of thousandths.
+    """
+    texts = docs.select("doc_id", valid().alias("text")).where(F.col("text") != "")
+    measured = annotate(texts, lambda chunk: {"ratio": _ratios(as_bytes(chunk["text"]), rules)}, "ratio double")
+    length_class = F.round(F.log2(F.octet_length("text")) * _CLASSES_PER_OCTAVE).cast("int")
+    classes = (
+        measured.select("doc_id", length_class.alias("length_class"), F.floor(F.col("ratio") * 1000).alias("ratio"))
+        .join(trusted.select("doc_id"), "doc_id", "semi")
+        .groupBy("length_class")
+        .agg(F.percentile("ratio", outlier_share) / 1000 * (1 - margin - 0.5 / F.sqrt(F.count("*"))))
+    )
+    if not (fitted := dict(classes.collect())):
+        return rules
+    # The classes on either side lead back to the given limits.
+    numbers = range(max(min(fitted) - 1, 0), max(fitted) + 2)
+    middles, floors = [2 ** (n / _CLASSES_PER_OCTAVE) for n in numbers], [fitted.get(n, 0) for n in numbers]
+    given = [band.n_bytes for band in rules.bands]
+    lengths = np.union1d(given, [round(middle) for middle in middles if middle > given[0]]).astype(int)
+    lows, highs = rules.limits(lengths)
+    lows = np.maximum(lows, np.interp(np.log(lengths), np.log(middles), floors))
+    return replace(rules, bands=tuple(map(Band, lengths.tolist(), lows.tolist(), highs.tolist())))
+
+
 def _judge(rules: QualityRules, chunk: pa.RecordBatch) -> dict:
     texts = as_bytes(chunk["text"])
     words = Words(texts, AS_WRITTEN)
     n_repeat_words = _count_repeated_words(words)
-    ratio, odd_chunk_share = _compress(texts, rules)
+    ratio, odd_chunk_share = _ratios(texts, rules), _odd_chunk_shares(texts, rules)
     low, high = rules.limits(np.array(list(map(len, texts))))
     faults = {
         "too_short": words.counts < rules.min_words,
@@ -107,10 +151,14 @@ def _judge(rules: QualityRules, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _compress(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ratio, and the share of its chunks that lie outside their band."""
-    compress = zstandard.ZstdCompressor(level=rules.zstd_level, write_content_size=False).compress
-    size = rules.chunk_bytes
+def _ratios(texts: list[bytes], rules: QualityRules) -> np.ndarray:
+    compress = rules.compressor()
+    return np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
+
+
+def _odd_chunk_shares(texts: list[bytes], rules: QualityRules) -> np.ndarray:
+    """The share of each text's chunks that lie outside their band."""
+    compress, size = rules.compressor(), rules.chunk_bytes
     least, most = (float(limit) * size for limit in rules.limits(np.array(size)))
 
     def odd_share(text: bytes) -> float:
@@ -119,8 +167,7 @@ def _compress(texts: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.n
         starts = [*range(0, len(text) - size, size), len(text) - size]
         return sum(not least <= len(compress(text[start : start + size])) <= most for start in starts) / len(starts)
 
-    ratios = [len(compress(text)) / len(text) if text else 1.0 for text in texts]
-    return np.array(ratios), np.array(list(map(odd_share, texts)))
+    return np.array(list(map(odd_share, texts)))
 
 
 def _count_repeated_lines(text: bytes) -> int:

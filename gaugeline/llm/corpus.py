@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from gaugeline.llm.arrays import portions
 from gaugeline.operators.skew import join_many_to_one
-from gaugeline.sources.tables import materialize, table_path
+from gaugeline.sources.folders import Folder, new_run_folder
+from gaugeline.sources.tables import small_table, table_path, write_table
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -36,6 +37,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def good_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that every label calls good, and none if the folder has no labels."""
+    if not Folder(spark, data_dir).has("labels.parquet"):
+        return small_table(spark, [], "doc_id bigint")
+    worst = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return worst.where(F.col("quality") == 1).select("doc_id")
+
+
 def valid(name: str = "text") -> Column:
     """A string column with null as empty, and U+FFFD in place of invalid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -72,12 +81,17 @@ def parts_of(total: float, size: int) -> int:
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder, and let Spark drop the shuffle files behind it."""
+    """Write an intermediate table to a new place in the shared folder."""
+    return store(rows, new_run_folder(rows.sparkSession, name))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table, let Spark drop the shuffle files behind it, and return a scan of it."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, name)
+        return write_table(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import lm_scoring
-from gaugeline.llm.compression_quality import judge_quality
-from gaugeline.llm.corpus import read
+from gaugeline.llm.compression_quality import fit_bands, judge_quality
+from gaugeline.llm.corpus import good_ids, read
 from gaugeline.llm.decontamination import find_benchmark_passages
 from gaugeline.llm.identifiers import KINDS
 from gaugeline.llm.jaccard_join import similarity_classes
@@ -127,8 +127,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures of repetition and compression, and whether it is kept."""
-    return judge_quality(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    """Every document's measures of repetition and compression, and whether bands fitted to the good ones keep it."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, fit_bands(docs, good_ids(spark, data_dir))).drop("text")
 
 
 def _total_length(spans: str) -> Column:

@@ -8,9 +8,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from gaugeline.llm.compression_quality import judge_quality
+from gaugeline.llm.compression_quality import QualityRules, fit_bands, judge_quality
+from gaugeline.llm.corpus import good_ids, read
 from gaugeline.llm.queries import quality_verdicts
-from tests.llm.corpora import by_id, documents, prose, split_words, untidy_documents
+from tests.llm.corpora import by_id, documents, prose, split_words, untidy_documents, write_table
 
 
 def plain_measures(text):
@@ -50,6 +51,30 @@ def test_the_bands_catch_what_counting_words_cannot(spark):
     assert judged == {number: (reason, reason is None) for number, reason in enumerate(reasons.values())}
 
 
+def test_fitted_bands_catch_junk_and_keep_good_documents_that_they_never_saw(spark, large_sample_dir):
+    docs, labels = (read(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    rules = fit_bands(docs, good_ids(spark, large_sample_dir).where("doc_id % 3 > 0"))
+    held_out = judge_quality(docs.join(labels, "doc_id").where("doc_id % 3 = 0"), rules).where("NOT base_failed")
+    rejected = dict(held_out.selectExpr("quality", "int(NOT kept) AS goes").groupBy("quality").avg("goes").collect())
+    assert rejected[0] > 0.25 and rejected[1] < 0.002
+
+
+def test_a_flood_of_copies_among_the_examples_rejects_no_other_prose(spark):
+    unusual = " ".join(base64.b64encode(random.Random(n).randbytes(3)).decode() for n in range(560))
+    texts = [*(prose(n, 460) for n in range(400)), *[unusual] * 800, prose("new", 460), prose("short", 60)]
+    docs = documents(spark, [*texts, prose("padded", 350).replace(" ", " | ")])
+    assert judge_quality(docs).where("doc_id >= 1200 AND kept").count() == 3
+    judged = judge_quality(docs.where("doc_id >= 1200"), fit_bands(docs, docs.where("doc_id < 1200")))
+    assert by_id(judged, "reason") == {1200: None, 1201: None, 1202: "repetitive"}
+
+
+def test_missing_and_contradictory_labels_leave_the_bands_alone(spark, tmp_path):
+    docs = untidy_documents(spark)
+    assert fit_bands(docs, good_ids(spark, str(tmp_path))) == QualityRules()
+    write_table(tmp_path, "labels", [(1, 1), (1, 0), (2, None), (4, 1), (None, 1)])
+    assert fit_bands(docs, good_ids(spark, str(tmp_path))) == QualityRules()
+
+
 def test_a_filter_on_the_verdict_judges_once_and_shuffles_nothing(spark, corpus_dir, capsys):
     quality_verdicts(spark, corpus_dir).where("kept").explain()
     plan = capsys.readouterr().out
