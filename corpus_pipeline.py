@@ -1,27 +1,31 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but the last
-return documents with the columns that they were given. Every result is written as Parquet to the cluster's
-shared folder and read again, so a lost executor costs part of one stage.
+return documents with the columns that they were given. Every result is written as Parquet and read again, so a
+lost executor costs part of one stage, and a lost application the stage that it was in.
 
 Null and empty texts go in the first stage, as too short. Rows without an id go in the second, where rows that
 share an id also become one. No documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.compression_quality import judge_quality
-from gaugeline.llm.corpus import read, stage
+from gaugeline.llm.compression_quality import fit_bands, judge_quality
+from gaugeline.llm.corpus import good_ids, read, store
 from gaugeline.llm.decontamination import find_benchmark_passages
 from gaugeline.llm.jaccard_join import drop_near_duplicates
 from gaugeline.llm.packing import pack_by_retrieval
 from gaugeline.llm.sanitisation import sanitise
+from gaugeline.session import build_session
+from gaugeline.sources.folders import Folder, new_run_folder
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return judge_quality(_boxed(docs)).where("kept").select("row.*")
+    """Drop the documents that the quality rules reject, with the bands fitted to those labelled as good."""
+    return judge_quality(_boxed(docs), fit_bands(docs, good_ids(spark, data_dir))).where("kept").select("row.*")
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,14 +62,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and keep the result of each in ``<output>/<its name>``.
+
+    A result appears there only when it is complete, and one that is there is not computed again. So a run that
+    failed goes on where it stopped, and other documents need another ``output``. By default that is a new
+    place in the cluster's shared folder.
+    """
+    results = Folder(spark, output or new_run_folder(spark, "corpus"))
     docs = read(spark, data_dir, "documents")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, data_dir), name)
+        if not results.has(name):
+            draft = results.new_draft()
+            store(step(spark, docs, data_dir), results / draft)
+            results.commit(draft, name)
+        docs = spark.read.parquet(results / name)
     return docs
 
 
+def main() -> None:
+    """Prepare a corpus for training, or go on with an earlier run, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with the tables documents, benchmark and, if there are any, labels")
+    parser.add_argument("output", help="a folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run(spark, arguments.data_dir, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name:20}{spark.read.parquet(f'{arguments.output}/{name}').count():>16,}")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text, and the whole ``row`` as one struct, where no column that an operator adds can replace one of it."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,8 @@
 import os
 
 import numpy as np
+import pytest
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,5 +44,17 @@ def test_every_stage_takes_untidy_rows_and_keeps_their_columns(spark, empty_dir)
     assert {piece.doc_id for piece in packed.collect()} == {1, 2, 3, 4}
 
 
+def test_a_failed_run_goes_on_after_its_last_complete_stage(spark, tmp_path):
+    output = tmp_path / "prepared"
+    write_table(tmp_path, "documents", [(1, prose(1)), (2, prose(1)), (3, prose(3))])
+    with pytest.raises(AnalysisException, match="benchmark"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    assert sorted(path.name for path in output.iterdir()) == ["near_duplicates", "quality_rules"]
+
+    write_table(tmp_path, "documents", [])
+    write_table(tmp_path, "benchmark", [(1, prose(3, 12))])
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path), str(output)).collect()} == {1}
+
+
 def test_no_documents_give_no_sequences(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).count() == 0
