@@ -3,7 +3,8 @@
 1. A census gives every shingle its document count and its *leader*, the first document on its inverted list.
 2. Linked documents must share one of their rarest shingles (the prefix filter). So a document joins the
    *shard* of each leader of those. Most have only shingles of their own there, and join none.
-3. One document stands for all with the same set, and large shards are cut into blocks.
+3. *Twins* have sets of one size that differ only in shingles that no other document has, as copies and filled-in
+   templates do. All are equally similar to any third, so one stands for them. Large shards are cut into blocks.
 4. Each block is indexed and searched by DivideSkip (:mod:`gaugeline.llm.divide_skip`). A search returns
    counts and a spanning forest, never its pairs.
 5. The forests are merged into connected components.
@@ -28,8 +29,8 @@ from gaugeline.llm.parcels import Homes, grouped
 from gaugeline.llm.words import Words, distinct_per_text
 from gaugeline.operators.skew import join_many_to_one
 
-# The last three are null for a document that can have no link.
-_SETS = "doc_id bigint, n_shingles bigint, digest binary, leaders array<bigint>, text string"
+# Twins have one digest. The last four are null for a document that can have no link.
+_SETS = "doc_id bigint, n_shingles bigint, digest binary, twins_link boolean, leaders array<bigint>, text string"
 _FORESTS = "doc_id bigint, root bigint, n_links bigint"
 
 # What a document weighs in a block beside its shingles. It bounds the documents in a block of short ones.
@@ -54,9 +55,10 @@ def similarity_classes(
     ``n_links`` (the other documents that it links with, copies included). A task holds about ``home_bytes`` of
     text or two blocks of ``block_shingles``.
 
-    Counting the links among distinct near copies takes time for every pair of them, spread over the pairs of
-    blocks. Without ``count_links`` the classes are the same, but documents that are known to be connected are
-    not compared, so a huge group costs time in proportion to its size.
+    Near copies that put words of their own in the same places are compared as one. Counting the links among
+    others takes time for every pair of them, spread over the pairs of blocks. Without ``count_links`` the classes
+    are the same, but documents that are known to be connected are not compared, so a huge group costs time in
+    proportion to its size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle have a word")
@@ -68,15 +70,16 @@ def similarity_classes(
 
     linkable = sets.where(F.col("digest").isNotNull())
     copies = with_group_totals(linkable, "digest", "doc_id", node=(F.min, "doc_id"), n_copies=(F.sum, F.lit(1)))
-    copies = stage(copies.drop("digest", "text"), "equal-sets")
+    copies = stage(copies.drop("digest", "text"), "twins")
     members = _members(copies.where(F.col("doc_id") == F.col("node")), block_shingles)
     search = partial(_forests, linkable.select("doc_id", "text"), lambda cell: _search(shingle_words, least, cell))
     nodes = _counted_components(members, search) if count_links else _components(members, search)
 
-    linked = join_many_to_one(copies.select("doc_id", "node", "n_copies"), nodes, ["node"], "left")
-    columns = ["doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id")]
+    linked = join_many_to_one(copies.select("doc_id", "node", "n_copies", "twins_link"), nodes, ["node"], "left")
+    first_twin, n_twins = (F.when(F.col("twins_link"), value) for value in (F.col("node"), F.col("n_copies") - 1))
+    columns = ["doc_id", "n_shingles", F.coalesce("root", first_twin, "doc_id").alias("component_id")]
     if count_links:
-        columns.append((F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"))
+        columns.append((F.zeroifnull("n_links") + F.zeroifnull(n_twins)).alias("n_links"))
     return sets.select("doc_id", "n_shingles").join(linked, "doc_id", "left").select(columns)
 
 
@@ -108,13 +111,15 @@ def _choose_shards(
     offsets = offsets_of(sizes)
     required = -(-threshold.numerator * sizes // threshold.denominator)
     n_shared = np.diff(np.flatnonzero(counts > 1).searchsorted(offsets))
+    twins_link = threshold.denominator * n_shared >= threshold.numerator * (2 * sizes - n_shared)
 
     rows = [{"doc_id": doc_id, "n_shingles": size} for doc_id, size in zip(docs["doc_id"].to_numpy(), sizes)]
     for doc in np.flatnonzero((sizes > 0) & (n_shared >= required)):
         own = slice(offsets[doc], offsets[doc + 1])
         rarest = own.start + np.lexsort((leaders[own], counts[own]))[: sizes[doc] - required[doc] + 1]
         shards = np.unique(leaders[rarest[counts[rarest] > 1]])
-        rows[doc].update(digest=xxhash.xxh3_128_digest(shingles[own]), leaders=shards, text=docs["text"][doc].as_py())
+        digest = xxhash.xxh3_128_digest(shingles[own][counts[own] > 1], seed=int(sizes[doc]))
+        rows[doc].update(digest=digest, twins_link=twins_link[doc], leaders=shards, text=docs["text"][doc].as_py())
     return pa.Table.from_pylist(rows, schema)
 
 
@@ -131,7 +136,8 @@ def _counted_components(members: DataFrame, search: Callable[[DataFrame], DataFr
     """Each linked ``node`` with its ``root`` and ``n_links``, from searching every pair of a shard's blocks."""
     forests = search(members.withColumns({"block": _one_of("n_blocks"), "n_asking": F.col("n_blocks")}))
     degrees = forests.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    return stage(degrees.join(connected_components(forests.select("doc_id", "root")), "node", "left"), "linked-sets")
+    nodes = degrees.join(connected_components(forests.select("doc_id", "root")), "node", "left")
+    return stage(nodes.withColumn("root", F.coalesce("root", "node")), "linked-sets")
 
 
 def _components(members: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -154,12 +160,17 @@ def _components(members: DataFrame, search: Callable[[DataFrame], DataFrame]) ->
     )
     shards = stage(shards.where(F.col("n_asking") > 0), "open-shards")
     if shards.isEmpty():
-        return roots
+        return _including_roots(roots)
     is_outside, n_asking = F.col("root") != F.col("largest"), F.col("n_asking")
     block = F.when(is_outside, _one_of("n_asking")).otherwise(n_asking + _one_of("n_connected"))
     blocks = {"block": block, "n_blocks": n_asking + F.col("n_connected")}
     forests = search(join_many_to_one(large, shards, ["leader"]).withColumns(blocks))
-    return connected_components(roots.union(forests.select("doc_id", "root")))
+    return _including_roots(connected_components(roots.union(forests.select("doc_id", "root"))))
+
+
+def _including_roots(nodes: DataFrame) -> DataFrame:
+    """Twins that do not link with each other are still connected through any link of their node, even a root."""
+    return nodes.union(nodes.select("root").distinct().select(F.col("root").alias("node"), "root"))
 
 
 def _whole(blocks: Column | str) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugeline.llm import jaccard_join
 from gaugeline.llm.divide_skip import merge_skip
 from gaugeline.llm.grouping import connected_components
 from gaugeline.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -87,6 +88,23 @@ def test_passing_over_connected_documents_changes_no_class(spark):
     assert by_id(classes, *COLUMNS[:2]) == {doc_id: row[:2] for doc_id, row in expected.items()}
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_filled_in_templates_are_compared_once_per_template(spark, monkeypatch, count_links):
+    def filled_in(template, n_words, n_own):
+        own_words = (" ".join(f"{template}-{n_own}-{copy}-{n}" for n in range(n_own)) for copy in range(60))
+        return [f"{prose(template, n_words)} {own}" for own in own_words]
+
+    # These link with each other, only with their blank template, and not at all.
+    texts = [*filled_in("close", 100, 2), *filled_in("close", 100, 3), *filled_in("star", 44, 8), prose("star", 44)]
+    texts += filled_in("apart", 44, 8)
+    compared, members = [], jaccard_join._members
+    monkeypatch.setattr(jaccard_join, "_members", lambda sets, size: compared.append(sets) or members(sets, size))
+    classes = similarity_classes(documents(spark, texts), count_links=count_links)
+    expected, width = classes_by_all_pairs(dict(enumerate(texts)), 5, 80), 2 + count_links
+    assert by_id(classes, *COLUMNS[:width]) == {doc_id: row[:width] for doc_id, row in expected.items()}
+    assert compared[0].count() == 5
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(map(str, numbers)) for numbers in (range(20), range(17), range(100, 120), range(100, 116))]
     assert by_id(similarity_classes(documents(spark, texts), 1, 0.85), "component_id") == {0: 0, 1: 0, 2: 2, 3: 3}
