@@ -1,4 +1,8 @@
-"""Time arithmetic on epoch seconds. Nothing here depends on the session time zone."""
+"""Time arithmetic on epoch seconds. Nothing here depends on the session time zone.
+
+A garbled clock may send any long, and one such reading must not fail a query over all machines. So a time or a
+duration that is derived from it ends at the limit of a long instead of overflowing.
+"""
 
 from datetime import UTC, datetime
 
@@ -11,6 +15,8 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+EARLIEST, LATEST = -(2**63), 2**63 - 1
+
 # Spark's watermark starts at the epoch, so it would drop the readings of a clock that was reset to
 # 1970 as late. Event times are therefore kept this many seconds (about 2000 years) in the future.
 EVENT_TIME_SHIFT = 730_000 * DAY
@@ -26,9 +32,27 @@ def midnight(year: int, month: int, day: int) -> int:
 
 
 def floor_to(seconds: Column | str, grain: Column | int) -> Column:
-    """Round down to a multiple of ``grain``, also below zero."""
-    seconds = as_column(seconds)
-    return seconds - F.pmod(seconds, F.lit(grain))
+    """Round down to a multiple of ``grain``, also below zero, or to ``EARLIEST`` if there is none."""
+    excess = F.pmod(seconds, F.lit(grain))
+    return F.greatest(seconds, excess + EARLIEST) - excess
+
+
+def pulled_in(seconds: Column | str) -> Column:
+    """The nearest time that :func:`is_computable`. It only chooses a row's slice or bucket, and is never a result."""
+    return F.least(F.greatest(seconds, F.lit(-_COMPUTABLE_RANGE)), F.lit(_COMPUTABLE_RANGE))
+
+
+def shifted(seconds: Column | str, by: int) -> Column:
+    """The time ``by`` seconds later, or earlier if that is negative."""
+    limit = F.when(as_column(seconds).isNotNull(), LATEST if by > 0 else EARLIEST)
+    return F.coalesce(F.try_add(seconds, F.lit(by)), limit)
+
+
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The seconds from ``start`` to ``end``, at most ``LATEST`` either way."""
+    start, end = as_column(start), as_column(end)
+    exact = F.try_subtract(end, start)
+    return F.when(end >= start, F.least(exact, F.lit(LATEST))).when(end < start, F.greatest(exact, F.lit(-LATEST)))
 
 
 def truncated_quotient(number: Column | str, divisor: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, MINUTE
+from gaugeline.functions.clock import HOUR, MINUTE, is_computable
 from gaugeline.functions.levels import CRITICAL
 from gaugeline.functions.values import PLAUSIBLE_RANGE, all_of
 from gaugeline.model import MAIN_TYPES, SERIES
@@ -109,7 +109,7 @@ def _with_history(minutes: DataFrame, horizon: int, more: Mapping[str, Column])
 
     usual = {f"{name}_usual": F.try_divide(last_hour(F.sum(name)), last_hour(F.count(name))) for name in MAIN_TYPES}
     return (
-        sliced_with_margins(minutes.withColumn("ts", F.col("minute_start")), HOUR, horizon)
+        sliced_with_margins(minutes.withColumn("ts", F.col("minute_start")).where(is_computable("ts")), HOUR, horizon)
         .withColumns({**usual, **more})
         .where("own")
         .drop("ts", "slice", "own")

@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import elapsed
 from gaugeline.functions.levels import NORMAL
 from gaugeline.model import SERIES
 from gaugeline.operators.slices import per_slice, sliced_in_order, so_far, throughout
@@ -134,7 +135,7 @@ def _in_lane(keys: Sequence[str]) -> WindowSpec:
 
 
 def _was_idle(order: WindowSpec, idle_seconds: int | None) -> Column:
-    return F.lit(False) if idle_seconds is None else F.col("seen_ts") - F.lag("seen_ts").over(order) > idle_seconds
+    return F.lit(False) if idle_seconds is None else elapsed(F.lag("seen_ts").over(order), "seen_ts") > idle_seconds
 
 
 def _with_lane_clearings(rows: DataFrame, keys: Sequence[str], idle_seconds: int | None = None) -> DataFrame:

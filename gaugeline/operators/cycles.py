@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, MINUTE
+from gaugeline.functions.clock import HOUR, MINUTE, elapsed
 from gaugeline.functions.values import all_of, any_of, is_finite, sum_of
 from gaugeline.model import LEAD_TYPE, MAIN_TYPES, PARTNER_TYPES, SERIES
 from gaugeline.operators.readings import measured, of_type
@@ -84,7 +84,7 @@ def audit_keys(readings: DataFrame, max_spread: int = CYCLE_SECONDS) -> DataFram
             *(F.sum(name).alias(name) for name in counts),
             F.when(F.least(*totals) == 0, 0).otherwise(reduce(F.try_multiply, totals)).alias("joined_rows"),
             F.count("label").alias("label_count"),
-            (F.max("last") - F.min("first")).alias("spread_seconds"),
+            elapsed(F.min("first"), F.max("last")).alias("spread_seconds"),
         )
         .where(f"joined_rows IS DISTINCT FROM 1 OR label_count > 1 OR spread_seconds > {max_spread}")
     )

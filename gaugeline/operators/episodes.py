@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import elapsed
 from gaugeline.functions.levels import CRITICAL, NORMAL
 from gaugeline.functions.lookup import constant
 from gaugeline.model import SERIES
@@ -32,7 +33,7 @@ def episodes(readings: DataFrame, settings: Sequence[EventSetting]) -> DataFrame
 
 def reliability(readings: DataFrame, settings: Sequence[EventSetting]) -> DataFrame:
     """Per series: how often it alarms, how long it takes to clear and how long it then stays normal."""
-    alarm, lasted = F.col("alarm"), F.col("next_ts") - F.col("start_ts")
+    alarm, lasted = F.col("alarm"), elapsed("start_ts", "next_ts")
     return (
         _phases(readings, settings)
         .groupBy(*SERIES)
@@ -69,11 +70,12 @@ def overlapping(all_episodes: DataFrame, sensor_types: Sequence[str]) -> DataFra
             .where("other.end_ts >= one.start_ts AND other.sensor_type != one.sensor_type")
         )
     in_order = F.col("one.sensor_type") < F.col("other.sensor_type")
-    return pairs.select(
+    ordered = pairs.select(
         "label",
         F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("a"),
         F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("b"),
-    ).selectExpr(
+    )
+    return ordered.withColumn("lead_seconds", elapsed("a.start_ts", "b.start_ts")).selectExpr(
         "a.first_reading_id AS episode_a",
         "b.first_reading_id AS episode_b",
         "label",
@@ -81,7 +83,7 @@ def overlapping(all_episodes: DataFrame, sensor_types: Sequence[str]) -> DataFra
         "b.sensor_type AS type_b",
         "greatest(a.start_ts, b.start_ts) AS overlap_start",
         "least(a.end_ts, b.end_ts) AS overlap_end",
-        "b.start_ts - a.start_ts AS lead_seconds",
+        "lead_seconds",
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import DAY, epoch_day, floor_to, truncated_quotient
+from gaugeline.functions.clock import DAY, epoch_day, truncated_quotient
 from gaugeline.functions.levels import CRITICAL, NORMAL, SEVERITIES, WARNING, alarm_level, event_title, severity
 from gaugeline.functions.lookup import lookup
 from gaugeline.functions.values import exceeds
@@ -184,13 +184,13 @@ def _on_each_scale(rows: DataFrame, settings: Sequence[EventSetting], percents:
 def noisiest_labels(events: DataFrame, places: int = 10, burst_seconds: int = 600) -> DataFrame:
     """Each day's machines with the most events, and the most that they sent within ``burst_seconds``."""
     machine_day = ("epoch_day", "label")
-    by_second = Window.partitionBy(*machine_day).orderBy("ts")
+    by_second = Window.partitionBy(*machine_day).orderBy("second")
     until_now = F.sum("events").over(by_second.rangeBetween(Window.unboundedPreceding, 0))
     before_burst = F.sum("events").over(by_second.rangeBetween(Window.unboundedPreceding, -burst_seconds))
     ranking = Window.partitionBy("epoch_day").orderBy(F.desc("event_count"), F.desc("critical_count"), "label")
     return (
         labelled(events)
-        .groupBy(*machine_day, "ts")
+        .groupBy(*machine_day, (F.col("ts") % DAY).alias("second"))
         .agg(F.count("*").alias("events"), F.count_if("is_alert").alias("alerts"))
         .withColumn("burst", until_now - F.coalesce(before_burst, F.lit(0)))
         .groupBy(*machine_day)
@@ -214,6 +214,6 @@ def with_context_means(events: DataFrame, readings: DataFrame, window: SlidingWi
         .agg(*(F.avg(of_type(sensor_type)).cast("float").alias(name) for sensor_type, name in zip(MAIN_TYPES, names)))
     )
     event = ("reading_id", *SERIES, "ts", "severity")
-    window_end = floor_to(F.col("ts") - window.length, window.step) + window.length
+    window_end = window.end_range()[0] - window.step
     placed = materialize(events.select(*event, window_end.alias("window_end")).distinct(), "placed-events")
     return join_many_to_one(placed, means, ["label", "window_end"], "left").select(*placed.columns, *names)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import shifted
 from gaugeline.operators.skew import copy_salt, cuts_passed, find_cuts
 
 
@@ -24,7 +25,10 @@ class Extreme(NamedTuple):
         return F.min(column) if self.ahead else F.max(column)
 
     def running(self, column: str, position: str, *within: str) -> Column:
-        order = F.desc_nulls_first(position) if self.ahead else F.asc_nulls_first(position)
+        # The frame's bound would overflow at the very end of the longs, so that position ties with the next.
+        step = 1 if self.ahead else -1
+        place = shifted(position, step) - step
+        order = place.desc_nulls_first() if self.ahead else place.asc_nulls_first()
         window = Window.partitionBy(*within, *self.keys).orderBy(order)
         return self.total(column).over(window.rangeBetween(Window.unboundedPreceding, -1))
 

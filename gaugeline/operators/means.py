@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MINUTE, floor_to
+from gaugeline.functions.clock import LATEST, MINUTE, floor_to
 from gaugeline.functions.lookup import lookup
 from gaugeline.functions.values import any_of
 from gaugeline.model import GAS_COMPONENTS, SERIES, ConfigError, field_column
@@ -33,9 +33,11 @@ class SlidingWindow:
             raise ConfigError("a window's step must be positive")
 
     def end_range(self) -> tuple[Column, Column]:
-        """The ends of the first and the last window that hold a row's ``ts``."""
+        """The ends of the first and the last window that hold a row's ``ts``; null if they may not fit into a long."""
         length = F.lit(self.length) if isinstance(self.length, int) else lookup("sensor_type", self.length, "long")
-        return floor_to(F.col("ts") - length, self.step) + self.step + length, floor_to("ts", self.step) + length
+        limit = LATEST - self.step - F.abs(length)
+        ts = F.when(F.col("ts").between(-limit, limit), F.col("ts"))
+        return floor_to(ts - length, self.step) + self.step + length, floor_to(ts, self.step) + length
 
     def ends(self, first: Column, last: Column) -> Column:
         return F.when(first <= last, F.sequence(first, last, F.lit(self.step)))

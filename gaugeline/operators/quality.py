@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import DAY, MINUTE
+from gaugeline.functions.clock import DAY, MINUTE, elapsed
 from gaugeline.functions.values import is_finite
 from gaugeline.model import SERIES
 from gaugeline.operators.extremes import Extreme, uncrowded, with_extremes
@@ -93,7 +93,7 @@ def late_counts(readings: DataFrame, delays: Sequence[int]) -> DataFrame:
     newest = {"per_type": Extreme(("sensor_type",), F.col("ts")), "per_label": Extreme(SERIES, F.col("ts"))}
 
     def counts(delay: int) -> Column:
-        late = (F.count_if(F.col(name) - F.col("ts") > delay).alias(f"late_{name}") for name in newest)
+        late = (F.count_if(elapsed("ts", name) > delay).alias(f"late_{name}") for name in newest)
         return F.struct(F.lit(delay).alias("delay_seconds"), *late)
 
     return (

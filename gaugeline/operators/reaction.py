@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MINUTE, floor_to
+from gaugeline.functions.clock import MINUTE, elapsed, floor_to, pulled_in
 from gaugeline.functions.values import is_finite
 from gaugeline.operators.extremes import Extreme, with_extremes
 from gaugeline.operators.readings import labelled, machine_minutes
@@ -44,7 +44,7 @@ def join_nearby(inlet: DataFrame, outlet: DataFrame, within: int, may_flood: boo
     """
     width, key = max(2 * within, 1), ["label", "bucket"]
     before = with_buckets(labelled(inlet), within, width)
-    after = labelled(outlet).withColumn("bucket", floor_to("ts", width))
+    after = labelled(outlet).withColumn("bucket", floor_to(pulled_in("ts"), width))
     if may_flood:
         both = before.select(*key, F.lit(True).alias("is_inlet")).union(after.select(*key, F.lit(False)))
         plan = SaltPlan(both, key, [F.count_if("is_inlet"), F.count_if(~F.col("is_inlet"))])
@@ -123,7 +123,7 @@ def unmatched_samples(inlet: DataFrame, outlet: DataFrame, within: int = PAIR_SE
         for direction in ("last", "next")
         for side in sides
     }
-    to_inlet, to_outlet = (F.least(ts - F.col(f"last_{side}"), F.col(f"next_{side}") - ts) for side in sides)
+    to_inlet, to_outlet = (F.least(elapsed(f"last_{side}", ts), elapsed(ts, f"next_{side}")) for side in sides)
     lonely = (
         with_extremes(sliced(moments), "ts", neighbours)
         .where(F.col("inlet") != F.col("outlet"))

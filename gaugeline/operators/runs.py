@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import elapsed
 from gaugeline.operators.slices import per_slice, sliced_in_order, so_far
 
 # An aggregate that can be applied to its own partial results (min, max, sum), and what it is taken of.
@@ -80,7 +81,7 @@ def gaps(spans: DataFrame, keys: Sequence[str], longer_than: int, carry: Sequenc
     ``next``, a struct of the following span's ``start`` and ``carry`` columns, null after the last.
     """
     following = F.lead(F.struct("start", *carry))
-    before_gap = F.col("next").isNull() | (F.col("next.start") - F.col("end") > longer_than)
+    before_gap = F.col("next").isNull() | (elapsed("end", "next.start") > longer_than)
     in_slice = per_slice(keys).orderBy("start")
     in_lane = Window.partitionBy("lane", *keys).orderBy("start")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import HOUR, MINUTE, floor_to
+from gaugeline.functions.clock import HOUR, MINUTE, floor_to, shifted, truncated_quotient
 from gaugeline.model import SERIES
 from gaugeline.operators.readings import measured
 from gaugeline.operators.skew import join_many_to_one
@@ -15,13 +15,13 @@ from gaugeline.sources.tables import materialize
 def time_weighted_means(readings: DataFrame, max_hold: int = 2 * MINUTE) -> DataFrame:
     """Hourly means in which a value weighs the seconds until the next one, but at most ``max_hold``."""
     ts, until, hour_start = F.col("ts"), F.col("until"), F.col("hour_start")
-    held = F.least(until, hour_start + HOUR) - F.greatest(ts, hour_start)
+    held = F.least(until, shifted(hour_start, HOUR)) - F.greatest(ts, hour_start)
     return (
         _points_with_next(readings, max_hold)
-        .withColumn("until", F.least("next_ts", ts + max_hold))
+        .withColumn("until", F.least("next_ts", shifted(ts, max_hold)))
         .withColumn("hour_start", F.explode(F.sequence(floor_to(ts, HOUR), until - 1, F.lit(HOUR))))
         .groupBy(*SERIES, "hour_start")
-        .agg(F.sum(held).alias("covered_seconds"), (F.sum(F.col("val") * held) / F.sum(held)).alias("mean"))
+        .agg(F.sum(held).alias("covered_seconds"), F.try_divide(F.sum(F.col("val") * held), F.sum(held)).alias("mean"))
     )
 
 
@@ -29,7 +29,7 @@ def resample(readings: DataFrame, step: int = MINUTE, max_gap: int = 5 * MINUTE)
     """Each series at the multiples of ``step``, interpolated across gaps of up to ``max_gap`` seconds."""
     ts, val, grid_ts = F.col("ts"), F.col("val"), F.col("grid_ts")
     gap = F.col("next_ts") - ts
-    first = floor_to(ts + (step - 1), step)
+    first = F.try_add(ts, F.pmod(-(ts % step), F.lit(step)))
     last = F.when(gap <= max_gap, F.col("next_ts") - 1).otherwise(ts)
     between = val + (F.col("next_val") - val) * (grid_ts - ts) / gap
     return (
@@ -101,7 +101,8 @@ def _with_history(seconds: DataFrame, length: int) -> DataFrame:
     a huge sentinel never has to be subtracted again at the cost of precision.
     """
     rows = seconds.withColumns({"offset": F.pmod("ts", F.lit(length)), "is_old": F.explode(F.lit([False, True]))})
-    rows = rows.withColumn("slice", F.col("ts") - F.col("offset") + F.col("is_old").cast("int") * length)
+    number = truncated_quotient("ts", length) - (F.col("ts") % length < 0).cast("int")
+    rows = rows.withColumn("slice", F.try_add(number, F.col("is_old").cast("int")))
     is_old, in_slice = F.col("is_old"), per_slice(SERIES)
     from_now_on = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
     before_now = in_slice.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)

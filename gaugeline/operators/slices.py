@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import floor_to
+from gaugeline.functions.clock import floor_to, pulled_in
 from gaugeline.operators.skew import copy_salt, cuts_passed, find_cuts
 
 SLICE_SETTING = "spark.gaugeline.sliceSeconds"
@@ -24,7 +24,7 @@ def slice_seconds(rows: DataFrame) -> int:
 
 def sliced(rows: DataFrame, seconds: Column | str = "ts") -> DataFrame:
     """Add the ``slice`` that each row falls in."""
-    return rows.withColumn("slice", floor_to(seconds, slice_seconds(rows)))
+    return rows.withColumn("slice", floor_to(pulled_in(seconds), slice_seconds(rows)))
 
 
 def sliced_in_order(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
@@ -64,7 +64,7 @@ def sliced_with_margins(rows: DataFrame, look_back: int = 0, look_ahead: int = 0
     """
     width = max(slice_seconds(rows), 10 * (look_back + look_ahead))
     copied = rows.withColumn("slice", F.explode(_reached(look_ahead, look_back, width)))
-    return copied.withColumn("own", F.col("slice") == floor_to("ts", width))
+    return copied.withColumn("own", F.col("slice") == floor_to(pulled_in("ts"), width))
 
 
 def with_buckets(rows: DataFrame, reach: Column | int, width: int) -> DataFrame:
@@ -73,5 +73,5 @@ def with_buckets(rows: DataFrame, reach: Column | int, width: int) -> DataFrame:
 
 
 def _reached(before: Column | int, after: Column | int, width: int) -> Column:
-    ts = F.col("ts")
+    ts = pulled_in("ts")
     return F.sequence(floor_to(ts - before, width), floor_to(ts + after, width), F.lit(width))

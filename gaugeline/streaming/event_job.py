@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.clock import MINUTE
+from gaugeline.functions.clock import MINUTE, elapsed, shifted
 from gaugeline.functions.levels import NORMAL
 from gaugeline.functions.lookup import lookup
 from gaugeline.model import EVENTS_TOPIC, SERIES
@@ -68,7 +68,7 @@ class _Cooldowns:
             now = _wall_clock(readings) if expiry.by_wall_clock else self._watermark(before=batch.number + 1)
             # A machine whose clock lags is always behind the watermark, so idleness counts from when it was heard.
             rows = rows.withColumn("heard_at", now)
-            is_idle = now.isNotNull() & (now - F.greatest("seen_ts", "heard_at") > expiry.idle_seconds)
+            is_idle = now.isNotNull() & (elapsed(F.greatest("seen_ts", "heard_at"), now) > expiry.idle_seconds)
         remembered, has_cooldown = self._memory.read(before=batch.number), F.col("cooldown").isNotNull()
         resumed = batch.cached(resume_cooldown(rows.where(has_cooldown), remembered, ties, expiry.idle_seconds))
         self._memory.replace(batch.number, next_memory(resumed).where(~is_idle))
@@ -90,7 +90,7 @@ class _Cooldowns:
     def _watermark(self, before: int) -> Column:
         """The watermark of the row's sensor type. The table has one row per enabled type."""
         newest = dict(self._progress.read(before).collect())
-        return lookup("sensor_type", newest, "long") - self._expiry.lateness
+        return shifted(lookup("sensor_type", newest, "long"), -self._expiry.lateness)
 
 
 def _wall_clock(readings: DataFrame) -> Column:

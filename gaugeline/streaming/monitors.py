@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.functions.clock import DAY, MINUTE, floor_to
+from gaugeline.functions.clock import DAY, MINUTE, elapsed, floor_to
 from gaugeline.functions.levels import NORMAL, severity
 from gaugeline.model import SERIES
 from gaugeline.operators.events import is_monitored, level_of
@@ -111,7 +111,7 @@ class SilenceMonitor:
             .groupBy(*SERIES, "last_ts")
             .agg(*(F.max_by(name, "batch_no").alias(name) for name in ("resumed_ts", "withdrawn")))
             .where(~F.col("withdrawn"))
-            .select(*SERIES, "last_ts", "resumed_ts", (until - F.col("last_ts")).alias("silent_seconds"))
+            .select(*SERIES, "last_ts", "resumed_ts", elapsed("last_ts", until).alias("silent_seconds"))
         )
 
     def _handle(self, batch: MicroBatch) -> None:

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import EARLIEST, shifted
+
 
 def watermark_of(readings: DataFrame, lateness: int) -> int | None:
     """``lateness`` seconds before the newest reading."""
-    return readings.agg(F.max("ts") - lateness).first()[0]
+    return readings.agg(shifted(F.max("ts"), -lateness)).first()[0]
 
 
 def ahead_of(watermark: int | None, reach: int = 0, time: str = "ts") -> Column:
     """Whether a row's ``time`` plus ``reach`` seconds is later than the watermark. Without one, all are."""
-    return F.lit(True) if watermark is None else F.col(time) > watermark - reach
+    return F.lit(True) if watermark is None or watermark - reach < EARLIEST else F.col(time) > watermark - reach
