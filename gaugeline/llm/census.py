@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeline.llm.arrays import find_sorted, runs
-from gaugeline.llm.parcels import Homes, pack, records_of, relay
+from gaugeline.llm.parcels import Homes, pack, records_of
 
 # How often a hash occurs, or 1 if only one document has it, and the first of its documents. That is named by
 # its number in its home, above the home's own number, which takes as few bytes in a large corpus as in a small.
@@ -42,7 +42,7 @@ def take_census(homes: Homes, hashes_of: Callable[[pa.Table], tuple[np.ndarray,
         shared["first"] = np.repeat(np.minimum.reduceat(shared["first"], starts), lengths)
         return pack(shared, senders)
 
-    return relay(homes.send(report), TALLY, add_up)
+    return homes.relay(homes.send(report), TALLY, add_up)
 
 
 def look_up(hashes: np.ndarray, tallies: np.ndarray, n_homes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -74,7 +74,7 @@ def pack_by_retrieval(
         }
         return pa.table(pieces)
 
-    return grouped(_sharded(identified(docs), shard_bytes), "shard").applyInArrow(pack_shard, _PIECES)
+    return _shards(identified(docs), shard_bytes).applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -92,15 +92,16 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _sharded(corpus: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add a ``shard`` that related documents tend to share. Those of a common keyword are spread over several."""
+def _shards(corpus: DataFrame, shard_bytes: int) -> GroupedData:
+    """Group by a ``shard`` that related documents tend to share. Those of a common keyword are spread over several."""
     keyed = annotate(corpus, _keywords, "keyword bigint")
     sizes = stage(keyed.groupBy("keyword").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size")), "keywords")
     n_shards = parts_of(sizes.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     lots = sizes.select("keyword", F.ceil(F.col("size") * _LOTS_PER_SHARD / shard_bytes).alias("n_lots"))
     common = stage(lots.where(F.col("n_lots") > 1), "common-keywords")
     shard = F.pmod(F.xxhash64("keyword", F.pmod(F.xxhash64("doc_id"), "n_lots")), F.lit(n_shards))
-    return join_many_to_one(keyed, common, ["keyword"], "left").select("doc_id", "text", shard.alias("shard"))
+    placed = join_many_to_one(keyed, common, ["keyword"], "left").select("doc_id", "text", shard.alias("shard"))
+    return grouped(placed, "shard", n_groups=n_shards)
 
 
 def _keywords(chunk: pa.RecordBatch) -> dict:

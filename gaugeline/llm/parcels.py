@@ -23,6 +23,8 @@ from gaugeline.llm.corpus import as_bytes, parts_of, size_in_bytes
 PARCELS = "bucket bigint, is_compressed boolean, parcel binary"
 
 _MIN_COMPRESSED_BYTES = 1024
+# With groups of the default sizes, a task reads about 256 MB of text, which bounds what a lost executor undoes.
+_GROUPS_PER_TASK = 32
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -62,14 +64,13 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     return matrix.reshape(-1).view(dtype)
 
 
-def grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group for work that costs far more than its bytes suggest, so that Spark must not merge small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+def grouped(rows: DataFrame, *keys: str, n_groups: int = 0) -> GroupedData:
+    """Group for work that costs far more than its bytes suggest, so that Spark must not merge small partitions.
 
-
-def relay(parcels: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.Table]) -> DataFrame:
-    """Give ``work`` the records of one bucket at a time; it returns the parcels for the next step."""
-    return grouped(parcels, "bucket").applyInArrow(lambda bucket: work(unpack(bucket, dtype)), PARCELS)
+    Given ``n_groups``, the tasks grow in number with the corpus, even beyond the session's shuffle partitions.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, parts_of(n_groups, _GROUPS_PER_TASK)), *keys).groupBy(*keys)
 
 
 class Homes:
@@ -82,12 +83,18 @@ class Homes:
         least = max(parts_of(size_in_bytes(docs), home_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
         # A prime also deals evenly where ids come in strides.
         self.count = next(n for n in itertools.count(least) if all(n % d for d in range(2, math.isqrt(n) + 1)))
-        self._homes = grouped(docs.withColumn("bucket", F.pmod("doc_id", F.lit(self.count))), "bucket")
+        placed = docs.withColumn("bucket", F.pmod("doc_id", F.lit(self.count)))
+        self._homes = grouped(placed, "bucket", n_groups=self.count)
 
     def send(self, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """The parcels that ``work`` makes of each home's documents, which come by ascending id."""
         return self._homes.applyInArrow(lambda docs: work(docs.sort_by("doc_id")), PARCELS)
 
+    def relay(self, parcels: DataFrame, dtype: np.dtype, work: Callable[[np.ndarray], pa.Table]) -> DataFrame:
+        """Give ``work`` the records of one bucket at a time; it returns the parcels for the next step."""
+        buckets = grouped(parcels, "bucket", n_groups=self.count)
+        return buckets.applyInArrow(lambda bucket: work(unpack(bucket, dtype)), PARCELS)
+
     def receive(
         self, parcels: DataFrame, dtype: np.dtype, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:

@@ -35,7 +35,7 @@ from gaugeline.llm.arrays import (
 )
 from gaugeline.llm.census import TALLY, look_up, take_census
 from gaugeline.llm.corpus import as_bytes, identified
-from gaugeline.llm.parcels import PARCELS, Homes, pack, records_of, relay
+from gaugeline.llm.parcels import PARCELS, Homes, pack, records_of
 from gaugeline.llm.suffix_sort import SuffixSorter
 
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -65,7 +65,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, home_bytes:
     layout = _Layout(min_bytes, homes.count, crowd=max(2, home_bytes >> 11))
     tallies = take_census(homes, partial(_anchors, layout))
     segments = homes.receive(tallies, TALLY, partial(_deal_segments, layout), PARCELS)
-    spans = relay(segments, layout.segment, partial(_later_windows, layout))
+    spans = homes.relay(segments, layout.segment, partial(_later_windows, layout))
     return homes.receive(spans, _SPAN, _cut, _RESULT)
 
 

@@ -82,3 +82,11 @@ def test_untidy_rows_and_no_rows(spark, empty_dir):
     kept = by_id(remove_repeated_substrings(untidy_documents(spark)), "kept")
     assert kept == {1: prose(1).encode(), 2: prose(2).encode(), 3: b"", 4: b""}
     assert repeated_substrings(spark, empty_dir).count() == 0
+
+
+def test_tasks_grow_with_the_corpus_and_the_texts_are_still_shuffled_once(spark, capsys):
+    result = remove_repeated_substrings(documents(spark, [prose(n % 150, 30) for n in range(300)]), home_bytes=300)
+    assert {row.doc_id for row in result.collect() if row.kept} == set(range(150))
+    result.explain()
+    final_plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert result.rdd.getNumPartitions() > 8 and final_plan.count("ReusedExchange") == 2
