@@ -1,6 +1,7 @@
 """Filter URLs by association rules that FP-growth mines from labelled ones. Everything runs in the JVM."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,6 +16,9 @@ from gaugeline.operators.skew import join_many_to_one
 ALLOW, BLOCK = "allow", "block"
 RULES = "tokens array<string>, verdict string, confidence double, support double, rarest string"
 
+# Spark's FP-growth lists every subset of a frequent set. Longer baskets take a search that prunes; the rules are equal.
+_SHORT_BASKET = 12
+
 
 class SiteRule(NamedTuple):
     """A verdict set by hand. It fits a host and its subdomains, where the path starts with ``path``."""
@@ -41,14 +45,13 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.8,
     min_count: int = 10,
-    max_tokens: int = 10,
 ) -> DataFrame:
     """Rules from combinations of :func:`url_tokens` to a verdict, learnt from ``url`` and the boolean ``blocked``.
 
     A rule must hold for ``min_support`` of the examples and ``min_count`` of them, be right for ``min_confidence``
     of those that it fits, and be surer than every rule of one token less. Examples are the distinct pairs of
-    URL and label without a null; none give no rules. FP-growth lists every subset of a frequent set, so an
-    example takes part with the ``max_tokens`` of its frequent tokens that tell the verdicts apart best.
+    URL and label without a null; none give no rules. Support and confidence are counted on all tokens of every
+    example, however long its URL.
 
     Returns the columns of ``RULES``; ``rarest`` is the token under which the rule is indexed.
     """
@@ -61,25 +64,17 @@ def mine_rules(
         return no_rules
 
     postings = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    excess = F.abs(F.count_if("blocked") - F.count("*") * (n_blocked / n_examples)) / F.sqrt(F.count("*"))
-    frequent = postings.groupBy("token").agg(F.count("*").alias("n"), excess.alias("telling"))
+    frequent = postings.groupBy("token").agg(F.count("*").alias("n"))
     frequent = stage(frequent.where(F.col("n") >= least), "url-tokens")
-    best = F.slice(F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"], 1, max_tokens)
-    baskets = join_many_to_one(postings, frequent, ["token"]).groupBy("url", "blocked").agg(best.alias("tokens"))
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    baskets = stage(baskets.select(F.array_append("tokens", verdict).alias("items")), "url-baskets")
-    if not (n_baskets := baskets.count()):
+    baskets = join_many_to_one(postings, frequent, ["token"]).groupBy("url", "blocked")
+    baskets = stage(baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url"), "url-baskets")
+    n_baskets, longest = baskets.agg(F.count("*"), F.max(F.size("tokens"))).first()
+    if not n_baskets:
         return no_rules
 
-    partitions = labelled.sparkSession.sparkContext.defaultParallelism
-    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence, numPartitions=partitions)
-    rules = miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        (F.round(F.col("support") * n_baskets) / n_examples).alias("support"),
-    )
-    rules = stage(rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= min_support)), "url-rules")
+    rules = _listed_rules(baskets, n_baskets, least) if longest <= _SHORT_BASKET else _grown_rules(baskets, least)
+    rules = rules.where((F.col("n_right") >= least) & (F.col("confidence") >= min_confidence))
+    rules = stage(rules.withColumn("support", F.col("n_right") / n_examples).drop("n_right"), "url-rules")
     return stage(_indexed(_without_redundant(rules), frequent), "url-rules")
 
 
@@ -127,12 +122,69 @@ def _site_rule(site_rules: Sequence[SiteRule]) -> Column:
     return F.get(F.filter(table, fits), 0)
 
 
+def _listed_rules(baskets: DataFrame, n_baskets: int, least: float) -> DataFrame:
+    """Every frequent set of ``tokens`` and ``verdict``, with its ``confidence`` and the ``n_right`` examples."""
+    items = baskets.select(F.array_append("tokens", F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)).alias("items"))
+    partitions = baskets.sparkSession.sparkContext.defaultParallelism
+    miner = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=0.0, numPartitions=partitions)
+    rules = miner.fit(items).associationRules.select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * n_baskets).alias("n_right"),
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _grown_rules(baskets: DataFrame, least: float) -> DataFrame:
+    """Like :func:`_listed_rules`, but sets grow a token at a time, and not where only redundant rules can follow.
+
+    A set that fits the same examples as one of a token less is no surer than that, and the same holds for all its
+    supersets. Nor can anything be surer than a set whose examples agree. So a template's words are not multiplied out.
+    """
+    n, n_blocked = F.col("n"), F.col("n_blocked")
+    totals = F.sum(n).alias("n"), F.sum(n_blocked).alias("n_blocked")
+    # The conditional pattern bases: for each set, the later tokens of the baskets that have it.
+    bases = baskets.groupBy(F.col("tokens").alias("later"))
+    bases = bases.agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    bases = bases.withColumn("tokens", F.array().cast("array<string>"))
+    levels, undecided = [], None
+    while True:
+        grown = bases.select("*", F.posexplode("later").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("later", F.col("place") + 2, F.size("later")).alias("later"),
+            n,
+            n_blocked,
+        )
+        sets = grown.groupBy("tokens").agg(*totals).where(F.greatest(n_blocked, n - n_blocked) >= least)
+        levels.append(stage(sets if undecided is None else _narrower(sets, undecided), "url-sets"))
+        undecided = levels[-1].where(n_blocked.between(1, n - 1))
+        if undecided.isEmpty():
+            break
+        bases = join_many_to_one(grown.where(F.size("later") > 0), undecided.select("tokens"), ["tokens"])
+        bases = stage(bases.groupBy("tokens", "later").agg(*totals), "url-bases")
+
+    either = F.stack(F.lit(2), F.lit(BLOCK), n_blocked, F.lit(ALLOW), n - n_blocked).alias("verdict", "n_right")
+    rules = reduce(DataFrame.unionByName, levels).select("tokens", n, either)
+    return rules.select("tokens", "verdict", (F.col("n_right") / n).alias("confidence"), "n_right")
+
+
+def _narrower(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that, without any one of their tokens, are among the ``shorter`` and fit more examples."""
+    wider = shorter.select(F.col("tokens").alias("fewer"), F.col("n").alias("n_wider"))
+    compared = sets.withColumn("fewer", _one_token_less()).join(wider, "fewer").where(F.col("n") < F.col("n_wider"))
+    return compared.groupBy(*sets.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+
+
+def _one_token_less() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop the rules that are no surer than one with a token less."""
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     general = rules.select(F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("surest"))
     return (
-        rules.withColumn("fewer", F.explode(shortened))
+        rules.withColumn("fewer", _one_token_less())
         .join(general, ["fewer", "verdict"], "left")
         .groupBy(*rules.columns)
         .agg(F.max("surest").alias("surest"))

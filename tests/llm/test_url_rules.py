@@ -37,18 +37,47 @@ def rules(spark, examples):
     return mine_rules(examples.union(unusable).union(examples), min_support=0.05, min_confidence=0.8)
 
 
-def test_the_rules_are_those_of_brute_force(examples, rules):
-    counts = Counter()
-    for tokens, blocked in examples.select(url_tokens("url"), "blocked").collect():
+def brute_force(examples):
+    counts, rows = Counter(), examples.select(url_tokens("url"), "blocked").collect()
+    for tokens, blocked in rows:
         for size in range(1, len(tokens) + 1):
             counts.update((frozenset(part), blocked) for part in itertools.combinations(tokens, size))
     sure = {(part, bad): n / (n + counts[part, not bad]) for (part, bad), n in counts.items() if n >= 30}
-    expected = {
-        (part, bad): confidence
+    return {
+        (part, bad): (confidence, counts[part, bad] / len(rows))
         for (part, bad), confidence in sure.items()
         if confidence >= 0.8 and all(sure.get((part - {token}, bad), 0) < confidence for token in part)
     }
-    assert {(frozenset(rule.tokens), rule.verdict == BLOCK): rule.confidence for rule in rules.collect()} == expected
+
+
+def as_counted(rules):
+    return {(frozenset(row.tokens), row.verdict == BLOCK): (row.confidence, row.support) for row in rules.collect()}
+
+
+def test_the_rules_are_those_of_brute_force(examples, rules):
+    assert as_counted(rules) == brute_force(examples)
+
+
+def test_long_urls_are_counted_with_all_their_tokens(spark):
+    template = "aa/bb/cc/dd/ee/ff/gg/hh/ii/jj"
+    rows = [(f"http://shop.test/{template}/promo/{n}", False) for n in range(40)]
+    rows += [(f"http://spam.test/promo/{n}", True) for n in range(40)]
+    examples = small_table(spark, [*rows, *labelled_urls("known", 520)], "url string, blocked boolean")
+    mined = as_counted(mine_rules(examples, min_count=30))
+    assert (frozenset(["path:promo"]), True) not in mined
+    assert mined == brute_force(examples)
+
+
+def test_a_combination_is_found_behind_a_long_template_whose_words_also_occur_alone(spark):
+    words = [a + b for a in "vwxyz" for b in "abcdefgh"]
+    cases = {"red/cat": True, "red/dog": False, "blue/cat": False, "blue/dog": True}
+    urls = {f"http://hot.test/{'/'.join(words)}/{end}": bad for end, bad in cases.items()}
+    rows = [(f"{url}/{n}", bad) for url, bad in urls.items() for n in range(15)]
+    rows += [(f"http://other.test/{word}", False) for word in words]
+    rules = mine_rules(small_table(spark, rows, "url string, blocked boolean"))
+    blocking = {" ".join(rule.tokens) for rule in rules.collect() if rule.verdict == BLOCK}
+    assert blocking == {"path:cat path:red", "path:blue path:dog"}
+    assert by_id(filter_urls(pages(spark, urls), rules), "verdict") == {0: BLOCK, 1: ALLOW, 2: ALLOW, 3: BLOCK}
 
 
 def test_unseen_urls_are_judged_rightly_and_without_python(spark, rules, capsys):
