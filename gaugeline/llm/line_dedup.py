@@ -2,9 +2,10 @@
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +34,16 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep the earliest occurrence of every line or paragraph, and cut the others out with their line ends.
 
-    Units are equal if they are so after NFKC, case folding and collapsing white space. Those that then
-    have fewer than ``min_chars`` characters, such as ``Yes.`` or ``}``, repeat by chance and always stay.
+    Units are equal if they are so after NFKC, case folding and collapsing white space; blank ones stay.
     Occurrences are ranked by the number ``rank`` (nulls last), then by ``doc_id``, then by offset, so a
     repeat inside one document goes too. Text from the web has a whole paragraph on a line, which hides a
-    passage pasted into it; with ``min_sentence_chars``, the sentences of that length are units as well.
+    passage pasted into it; with ``min_sentence_chars``, sentences are units as well.
 
-    Returns per document ``doc_id``, ``n_units`` (those long enough to compare), ``removed`` (spans of
+    Units of every length are compared, and only a chance repeat such as a lone ``Yes.`` is spared. That is one
+    which its document has once, beside text of its own, and which with the repeats next to it makes up fewer
+    than ``min_chars`` characters of whole lines or paragraphs and fewer than ``min_sentence_chars`` in all.
+
+    Returns per document ``doc_id``, ``n_units`` (all that are not blank), ``removed`` (spans of
     code points in the original text) and the remaining ``text``. A null text is empty, rows without an
     id are left out, rows that share an id are one document, and other columns are ignored.
 
@@ -48,7 +52,8 @@ def remove_repeated_units(
     """
     corpus = identified(docs, (F.lit(0) if rank is None else rank).cast("double").alias("rank"))
     occurrences, result = arrow_schema(_OCCURRENCES), arrow_schema(_RESULT)
-    units_of = partial(_units, unit_end, min_chars, min_sentence_chars)
+    units_of = partial(_units, unit_end, min_sentence_chars is not None)
+    without_losers = partial(_without_losers, min_chars, min_sentence_chars)
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -60,7 +65,7 @@ def remove_repeated_units(
 
     def cut_losers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            rows = [_without_losers(doc, list(units_of(doc["text"]))) for doc in chunk.to_pylist()]
+            rows = [without_losers(doc, list(units_of(doc["text"]))) for doc in chunk.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, result)
 
     order = F.struct(F.col("rank").isNull(), "rank", "doc_id", "unit_no")
@@ -73,31 +78,49 @@ class _Unit(NamedTuple):
     start: int
     end: int
     normal_form: str
+    is_sentence: bool
 
 
-def _units(unit_end: re.Pattern, min_chars: int, min_sentence_chars: int | None, text: str) -> Iterator[_Unit]:
-    """The units that are long enough, each followed by its sentences if it has several."""
+def _units(unit_end: re.Pattern, with_sentences: bool, text: str) -> Iterator[_Unit]:
+    """The units that are not blank, each followed by its sentences if it has several."""
 
-    def long_enough(bounds: list[int], least: int) -> Iterator[_Unit]:
+    def between(bounds: list[int], is_sentence: bool) -> Iterator[_Unit]:
         for start, end in pairwise(bounds):
-            normal_form = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
-            if normal_form and len(normal_form) >= least:
-                yield _Unit(start, end, normal_form)
+            if normal_form := " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split()):
+                yield _Unit(start, end, normal_form, is_sentence)
 
-    for unit in long_enough([0, *(match.end() for match in unit_end.finditer(text)), len(text)], min_chars):
+    for unit in between([0, *(match.end() for match in unit_end.finditer(text)), len(text)], is_sentence=False):
         yield unit
-        if min_sentence_chars is not None:
+        if with_sentences:
             last_character = unit.start + len(text[unit.start : unit.end].rstrip())
             if cuts := [match.end() for match in _SENTENCE_END.finditer(text, unit.start, last_character)]:
-                yield from long_enough([unit.start, *cuts, last_character], min_sentence_chars)
+                yield from between([unit.start, *cuts, last_character], is_sentence=True)
+
+
+def _repeated_runs(units: list[_Unit], won: set[int]) -> Iterator[list[_Unit]]:
+    """The stretches of repeats with no new text between them. A repeated line stands for its sentences."""
+    pieces, resume = [], 0
+    for unit_no, unit in enumerate(units):
+        is_divided = unit_no + 1 < len(units) and units[unit_no + 1].start < unit.end
+        if unit.start >= resume and not (is_divided and unit_no in won):
+            pieces.append(None if unit_no in won else unit)
+            resume = unit.end
+    return (list(run) for is_repeated, run in groupby(pieces, bool) if is_repeated)
+
 
+def _without_losers(min_chars: int, min_sentence_chars: int | None, doc: dict, units: list[_Unit]) -> dict:
+    def is_passage(run: list[_Unit]) -> bool:
+        if min_sentence_chars is not None and len(" ".join(unit.normal_form for unit in run)) >= min_sentence_chars:
+            return True
+        return len(" ".join(unit.normal_form for unit in run if not unit.is_sentence)) >= max(min_chars, 1)
 
-def _without_losers(doc: dict, units: list[_Unit]) -> dict:
     text, won = doc["text"], set(doc["won"] or ())
+    in_passages = {unit for run in _repeated_runs(units, won) if not won or is_passage(run) for unit in run}
+    copies = Counter(unit.normal_form for unit in units)
     removed, kept, resume = [], [], 0
-    for unit_no, (start, end, _) in enumerate(units):
-        if unit_no not in won and start >= resume:
-            removed.append({"start": start, "end": end})
-            kept.append(text[resume:start])
-            resume = end
+    for unit_no, unit in enumerate(units):
+        if unit_no not in won and unit.start >= resume and (unit in in_passages or copies[unit.normal_form] > 1):
+            removed.append({"start": unit.start, "end": unit.end})
+            kept.append(text[resume : unit.start])
+            resume = unit.end
     return {"doc_id": doc["doc_id"], "n_units": len(units), "removed": removed, "text": "".join(kept) + text[resume:]}

@@ -28,7 +28,7 @@ SITE_RULES = (
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and long sentences that came earlier in the corpus, and where they stood."""
+    """Every document without the lines and sentences that came earlier in the corpus, and where they stood."""
     return remove_repeated_units(read(spark, data_dir, "documents"), min_sentence_chars=40).select(
         "doc_id",
         "n_units",

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -14,14 +15,17 @@ from tests.llm.corpora import by_id, documents, prose, untidy_documents, write_t
 def test_the_corpus_matches_a_plain_loop(spark, corpus_dir, texts):
     seen, expected = set(), {}
     for doc_id, text in sorted(texts.items()):
-        kept, removed = [], []
+        lines, normals = [], []
         for line in re.finditer(r"[^\n]*\n?", text or ""):
-            normal = " ".join(unicodedata.normalize("NFKC", line[0]).casefold().split())
-            if len(normal) >= 20 and normal in seen:
-                removed.append(line.span())
-            else:
-                kept.append(line[0])
-            seen.add(normal)
+            if normal := " ".join(unicodedata.normalize("NFKC", line[0]).casefold().split()):
+                lines.append((normal in seen, normal, line.span()))
+                normals.append(normal)
+                seen.add(normal)
+        removed = []
+        for run in (list(run) for repeated, run in groupby(lines, lambda line: line[0]) if repeated):
+            goes = len(run) == len(lines) or len(" ".join(normal for _, normal, _ in run)) >= 20
+            removed += [span for _, normal, span in run if goes or normals.count(normal) > 1]
+        kept = [line[0] for line in re.finditer(r"[^\n]*\n?", text or "") if line.span() not in removed]
         expected[doc_id] = ("".join(kept), removed)
     assert by_id(remove_repeated_units(read(spark, corpus_dir, "documents")), "text", "removed") == expected
     assert sum(bool(removed) for _, removed in expected.values()) > 100
@@ -33,10 +37,27 @@ def test_a_passage_pasted_into_a_line_loses_its_sentences_and_the_rest_stays(spa
     write_table(tmp_path, "documents", enumerate(texts))
     result = by_id(repeated_lines(spark, str(tmp_path)), "text", "n_removed_units", "n_removed_chars")
     assert result[0] == (texts[0], 0, 0)
-    assert result[1] == ("Own words! Short. \nend", 2, len(first + second) + 1)
+    assert result[1] == ("Own words! \n", 4, len(f"{first} Short. {second}end"))
     assert result[2] == ("", 1, len(texts[2]))
 
 
+def test_short_repeats_go_unless_they_stand_alone(spark, tmp_path):
+    passage = "We came. We saw. It rained. We left. The end."
+    cases = [
+        (f"Yes.\nred fox\nblue jay\ngrey owl\n{passage}", None),
+        ("buy now\n" * 181, "buy now\n"),
+        ("Mine\nred fox\nblue jay\ngrey owl\nMine too", "Mine\nMine too"),
+        (f"Before. {passage} After.", "Before. After."),
+        ("Is it so?\nYes.\nQuite so. It rained. Then it snowed.", None),
+        ("Go! Go! Go! Stop.", "Go! Stop."),
+        ("tiny", None),
+        ("tiny", ""),
+    ]
+    write_table(tmp_path, "documents", enumerate(text for text, _ in cases))
+    expected = [text if left is None else left for text, left in cases]
+    assert by_id(repeated_lines(spark, str(tmp_path)), "text") == dict(enumerate(expected))
+
+
 def test_paragraphs_go_to_the_best_rank_and_ties_to_the_least_id(spark):
     shared = "A paragraph that\nspans two lines."
     docs = documents(spark, [shared, f"Intro\n \n{shared}\n\n\nEnd", shared.replace("\n", " ").upper(), shared])
