@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.arrays import offsets_of
-from gaugeline.llm.corpus import CHUNK_BYTES, annotate, as_bytes, chunks, stage, text_digest, valid
+from gaugeline.llm.corpus import CHUNK_BYTES, annotate, arrow_schema, as_bytes, chunks, stage, text_digest, valid
 from gaugeline.llm.identifiers import Span, canonical, find_identifiers, may_have_identifiers
 from gaugeline.llm.words import ALPHANUMERIC, Words, distinct_per_text
 from gaugeline.operators.skew import join_many_to_one
@@ -29,9 +29,9 @@ PROTECTED, TERM = "protected", "term"
 REMOVED = "[REDACTED]"
 
 _COLUMNS = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
-_MENTIONS = "entity bigint, term bigint, context bigint"
-# In place of a term's hash, marks the row that counts the entity itself.
-_ITSELF = 0
+_MENTIONS = (
+    "entities array<struct<entity: bigint, near: array<bigint>>>, terms array<bigint>, surroundings array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,14 @@ class Policy:
     """What is protected beside the identifiers, and how well.
 
     ``protected`` are words or phrases such as names or diseases, in any case. A term co-occurs with an entity
-    within ``reach`` words of it, and must go if its disclosure reaches ``max_disclosure``. ``broader`` maps a
-    word to a more general term, which may have a broader one in turn.
+    anywhere in a document, and must go if its disclosure reaches ``max_disclosure``. The ``reach`` words on either
+    side of the two tell a new context from a copy. ``broader`` maps a word to a more general term, which may have
+    a broader one in turn.
     """
 
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
-    max_disclosure: float = 0.98
+    max_disclosure: float = 0.9
     reach: int = 20
 
     def entities(self, text: bytes) -> list[Span]:
@@ -80,14 +81,24 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each ``term`` whose ``disclosure`` of some entity reaches the policy's limit.
 
     Every rare word co-occurs perfectly with whatever stands beside it once, and in every copy of that passage.
-    So a term counts only if it stands near the entity in at least two different contexts.
+    So a term counts only if it occurs with the entity in at least two different contexts. A context is the words
+    near the entity and, for a term that is not among them, also those around the term.
     """
     texts = docs.select(valid().alias("text"))
-    mentions = texts.mapInArrow(partial(_mentions, policy), _MENTIONS).groupBy("entity", "term")
-    pairs = mentions.agg(F.count("*").alias("n_both"), (F.min("context") != F.max("context")).alias("varied"))
+    mentions = texts.mapInArrow(partial(_mentions, policy, arrow_schema(_MENTIONS)), _MENTIONS)
+    mentions = stage(mentions.withColumn("doc_no", F.monotonically_increasing_id()), "mentions")
+    named = mentions.select("doc_no", F.inline("entities"))
+    # An entity of one document has one context, so it need not be paired with that document's terms.
+    entities = named.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") > 1)
+    named = join_many_to_one(named, stage(entities, "entities"), ["entity"]).withColumn("beside", F.xxhash64("near"))
+    together = named.join(mentions.drop("entities"), "doc_no").select(
+        *named.columns, F.inline(F.arrays_zip("terms", "surroundings")).alias("term", "around")
+    )
+    if_far = F.when(~F.array_contains("near", F.col("term")), F.col("around"))
+    together = together.withColumn("context", F.when(F.col("around").isNotNull(), F.xxhash64("beside", if_far)))
+    pairs = together.groupBy("entity", "n_entity", "term")
+    pairs = pairs.agg(F.count("*").alias("n_both"), (F.min("context") != F.max("context")).alias("varied"))
     pairs = stage(pairs.where("varied").drop("varied"), "co-occurrences")
-    entities = pairs.where(F.col("term") == _ITSELF).select("entity", F.col("n_both").alias("n_entity"))
-    pairs = pairs.where(F.col("term") != _ITSELF)
 
     counted = texts.mapInArrow(_count_terms, "term bigint, n bigint")
     terms = stage(counted.groupBy("term").agg(F.sum("n").alias("n_term")), "term-counts")
@@ -95,7 +106,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     information = F.log(texts.count() / F.col("n_entity"))
     # An entity that every document names carries no information, and nothing can reveal it.
     disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
-    measured = join_many_to_one(join_many_to_one(pairs, terms, ["term"]), entities, ["entity"])
+    measured = join_many_to_one(pairs, terms, ["term"])
     worst = measured.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return stage(worst.where(F.col("disclosure") >= policy.max_disclosure), "revealing-terms")
 
@@ -150,23 +161,31 @@ def _words_outside(text: bytes, spans: list[Span]) -> tuple[np.ndarray, np.ndarr
     return words.hashes().view(np.int64)[free], starts[free], ends[free]
 
 
-def _mentions(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document and entity, a row for each term near it. The sum of those terms identifies the context."""
+def _mentions(policy: Policy, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document that names any, its entities with the terms near each, and all terms with their surroundings."""
     for chunk in chunks(batches):
-        entities, contexts = [], []
-        for text in as_bytes(chunk["text"]):
-            if spans := policy.entities(text):
-                terms, starts, _ = _words_outside(text, spans)
-                written, near = text.decode(), defaultdict(lambda: [[_ITSELF]])
-                for span in spans:
-                    place = starts.searchsorted(span.start)
-                    near[canonical(written, span)].append(terms[max(place - policy.reach, 0) : place + policy.reach])
-                entities += [xxhash.xxh3_64_intdigest(entity.encode()) >> 1 for entity in near]
-                contexts += [np.unique(np.concatenate(parts)) for parts in near.values()]
-        if entities:
-            sizes, sums = list(map(len, contexts)), [context.sum() for context in contexts]
-            columns = [np.repeat(entities, sizes), np.concatenate(contexts), np.repeat(sums, sizes)]
-            yield pa.record_batch(columns, ["entity", "term", "context"])
+        rows = [_mention(text, spans, policy) for text in as_bytes(chunk["text"]) if (spans := policy.entities(text))]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _mention(text: bytes, spans: list[Span], policy: Policy) -> dict:
+    """A term's surroundings are the sum of the words around it, and null if it stands only inside entities."""
+    words, starts, _ = _words_outside(text, spans)
+    written, near = text.decode(), defaultdict(list)
+    for span in spans:
+        place = starts.searchsorted(span.start)
+        near[canonical(written, span)].append(words[max(place - policy.reach, 0) : place + policy.reach])
+    entities = [
+        {"entity": xxhash.xxh3_64_intdigest(entity.encode()) >> 1, "near": np.unique(np.concatenate(parts))}
+        for entity, parts in near.items()
+    ]
+    sums, places = offsets_of(words), np.arange(len(words))
+    windows = sums.take(places + policy.reach + 1, mode="clip") - sums.take(places - policy.reach, mode="clip")
+    terms = np.unique(Words([text], ALPHANUMERIC).hashes().view(np.int64))
+    around = np.zeros(len(terms), np.int64)
+    np.add.at(around, terms.searchsorted(words), windows)
+    return {"entities": entities, "terms": terms, "surroundings": np.where(np.isin(terms, words), around, None)}
 
 
 def _sanitise(policy: Policy, chunk: pa.RecordBatch) -> dict:

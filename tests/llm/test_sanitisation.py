@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from gaugeline.llm.identifiers import KINDS, find_identifiers
 from gaugeline.llm.queries import personal_data
 from gaugeline.llm.sanitisation import Policy, revealing_terms, sanitise
-from tests.llm.corpora import by_id, documents, untidy_documents
+from tests.llm.corpora import by_id, documents, prose, untidy_documents
 
 OFFICE = [
     "Write to ann@example.org, the Ombudsman of the town",
@@ -70,13 +70,24 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_a_revealing_term_goes_everywhere_but_copies_prove_nothing(request, session):
     docs = documents(request.getfixturevalue(session), OFFICE)
-    result = by_id(sanitise(docs, Policy(max_disclosure=0.9)), "sanitised", "spans")
+    result = by_id(sanitise(docs), "sanitised", "spans")
     assert result[0] == ("Write to [EMAIL], the [REDACTED] of the town", [("email", 9, 24), ("term", 30, 39)])
     assert result[3] == ("Señor, the [REDACTED] has left", [("term", 11, 20)])
     assert result[4][0] == "a quokka was seen by [EMAIL]"
     assert result[99] == ("the town is quiet", [])
 
 
+def test_a_term_far_from_the_entity_is_counted_over_whole_documents(spark):
+    bodies, signature = [prose(number, 60) for number in range(4)], prose("signature", 30)
+    letters = [f"Zebulon {body} {signature} zebulon@example.org" for body in bodies[:3]] + ["zebulon@example.org"]
+    copies = [f"quokka {bodies[3]} bob@example.org {signature} {ending}" for ending in ("rest", "quiet")]
+    docs = documents(spark, [*letters, *copies, *[" ".join([*bodies, signature, "rest quiet"])] * 40])
+    assert [row.disclosure for row in revealing_terms(docs).collect()] == [1.0]
+    result = by_id(sanitise(docs), "sanitised")
+    assert result[0] == f"[REDACTED] {bodies[0]} {signature} [EMAIL]"
+    assert result[4].startswith("quokka")
+
+
 def test_terms_are_generalised_until_they_are_safe(spark):
     notes = ["Dragon Pox needs fumarol, an antidraconic", "antidraconic fumarol for dragon pox", "+1 555 010.0.0.1"]
     broader = {"Fumarol": "antidraconic", "antidraconic": "a medicine", "a medicine": "antidraconic"}
