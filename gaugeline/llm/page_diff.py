@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from gaugeline.llm.corpus import arrow_schema, chunks, one_per_id, stage, valid
 from gaugeline.llm.html_lines import Line, text_lines
 from gaugeline.llm.urls import host_of, path_of
+from gaugeline.operators.skew import join_many_to_one
 
 # What the markup says about a line: it goes, it goes if the nearest page has it too, or it stays.
 _FURNITURE, _UNDECIDED, _PROSE = range(3)
 _OUTLINE = np.dtype([("digest", "u8"), ("n_chars", "u4"), ("role", "u1")])
 
 _OUTLINES = "page_id bigint, host string, path string, outline binary"
-_ALIGNED = "page_id bigint, paired_with bigint, nearness bigint, shared array<boolean>"
+_ALIGNED = "page_id bigint, paired_with bigint, nearness bigint, shared array<boolean>, is_first boolean"
 _LINES = "page_id bigint, url string, lines array<struct<number: int, is_prose: boolean, text: string>>"
 
 
@@ -32,10 +33,10 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     """The article of each page in ``page_id``, ``url`` and ``html``, one block to a line.
 
     A page is aligned with the pages before and after it among its host's paths, and paired with the one whose
-    path begins more alike. A neighbour is passed over as a copy if the two share ``copy_share`` of the text
-    outside their marked furniture. Shared lines are deleted, except the paragraphs of a declared article:
-    an ``<article>``, ``<main>`` or the element around the title. So are lines that the markup marks as
-    furniture, or that lie outside such a declaration.
+    path begins more alike. Neighbours are copies if they share ``copy_share`` of the text outside their marked
+    furniture, and each page of a run of copies is aligned with the pages before and after the whole run. Shared
+    lines are deleted, except the paragraphs of a declared article: an ``<article>``, ``<main>`` or the element
+    around the title. So are lines that the markup marks as furniture, or that lie outside such a declaration.
 
     Returns ``page_id``, ``url``, ``text``, ``paired_with`` and ``n_shared_lines``. A page that is alone on its
     host or has none is paired with null and judged by its markup. Null HTML gives an empty text, rows without
@@ -60,8 +61,10 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, lines)
 
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), "text")
-    pairs = _consecutive(located.where(F.col("host") != "").mapInArrow(outline, _OUTLINES))
-    nearest = pairs.mapInArrow(align, _ALIGNED).groupBy("page_id")
+    ranged = _in_ranges(located.where(F.col("host") != "").mapInArrow(outline, _OUTLINES))
+    direct = stage(_consecutive(ranged).mapInArrow(align, _ALIGNED), "page-alignments")
+    further = _past_copies(ranged, direct).mapInArrow(align, _ALIGNED).where("is_first")
+    nearest = direct.union(further).groupBy("page_id")
     nearest = nearest.agg(F.max(F.struct("nearness", "paired_with", "shared")).alias("pair"))
     # Parsing twice is cheaper than storing the text; it is shuffled once, without its markup.
     joined = pages.mapInArrow(read_lines, _LINES).join(nearest, "page_id", "left")
@@ -105,28 +108,59 @@ def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _consecutive(outlines: DataFrame) -> DataFrame:
-    """Each ``page`` with the ``next`` of its host. Hosts are cut into ranges, and only the ranges' ends meet."""
-    ranged = stage(outlines, "page-outlines").repartitionByRange("host", "path", "page_id")
+def _in_ranges(outlines: DataFrame) -> DataFrame:
+    """Each ``page`` that has text, with its ``host`` and the number of its ``range`` in the order of URLs."""
+    outlines = stage(outlines.where(F.length("outline") > 0), "page-outlines")
+    ranged = outlines.repartitionByRange("host", "path", "page_id")
     page = F.struct("path", "page_id", "outline").alias("page")
-    ranged = stage(ranged.select("host", F.spark_partition_id().alias("range"), page), "page-ranges")
+    return stage(ranged.select("host", F.spark_partition_id().alias("range"), page), "page-ranges")
+
+
+def _consecutive(ranged: DataFrame) -> DataFrame:
+    """Each ``page`` with the ``next`` of its host. Only the ranges' ends meet."""
     within = ranged.select("page", F.lead("page").over(Window.partitionBy("host", "range").orderBy("page")))
     ends = ranged.groupBy("host", "range").agg(F.min("page").alias("first"), F.max("page").alias("last"))
     across = ends.select("last", F.lead("first").over(Window.partitionBy("host").orderBy("range")))
     return within.union(across).toDF("page", "next").where(F.col("next").isNotNull())
 
 
+def _past_copies(ranged: DataFrame, direct: DataFrame) -> DataFrame:
+    """Each ``page`` whose neighbour is a copy, with the ``next`` page on that side beyond their run of copies."""
+    sides = direct.groupBy("page_id").agg(
+        F.max(F.when(~F.col("is_first"), F.col("paired_with"))).alias("before"),
+        F.max(F.when(F.col("is_first"), F.col("paired_with"))).alias("after"),
+    )
+    places = ranged.select("host", "range", "page.path", "page.page_id").join(sides, "page_id", "left")
+    places, beyond = stage(places, "page-places"), []
+    # The page at the end of a run has a partner, which is handed on within its range and from range to range.
+    for side, order, outermost in (("before", F.asc, F.max), ("after", F.desc, F.min)):
+        within = Window.partitionBy("host", "range").orderBy(order("path"), order("page_id"))
+        across = Window.partitionBy("host").orderBy(order("range")).rowsBetween(Window.unboundedPreceding, -1)
+        last = outermost(F.when(F.col(side).isNotNull(), F.struct("path", "page_id", side)))[side]
+        ends = places.groupBy("host", "range").agg(last.alias("last"))
+        handed = ends.select("host", "range", F.last("last", ignorenulls=True).over(across).alias("handed"))
+        partner = F.coalesce(F.last(side, ignorenulls=True).over(within), "handed")
+        filled = places.join(handed, ["host", "range"]).withColumn("partner", partner)
+        beyond.append(filled.where(F.col(side).isNull()).select("page_id", "partner").dropna())
+    wanted = DataFrame.union(*beyond).groupBy("page_id").agg(F.collect_list("partner").alias("partners"))
+    wanted = stage(wanted, "page-partners")
+    copies = join_many_to_one(ranged.select("page.page_id", "page"), wanted, ["page_id"])
+    partners = ranged.select(F.col("page.page_id").alias("partner"), F.col("page").alias("next"))
+    copies = copies.select("page", F.explode("partners").alias("partner"))
+    return join_many_to_one(copies, partners, ["partner"]).select("page", "next")
+
+
 def _align(page: dict, following: dict, copy_share: float) -> list[dict]:
     """A row for each of two pages, with the lines that the other has too; none if they are copies."""
     outlines = [np.frombuffer(side["outline"], _OUTLINE) for side in (page, following)]
     shared = common_subsequence(*(outline["digest"] for outline in outlines))
     sizes = [outline["n_chars"] * (outline["role"] != _FURNITURE) for outline in outlines]
-    if not all(map(len, outlines)) or all(n[same].sum() >= copy_share * n.sum() for n, same in zip(sizes, shared)):
+    if all(n[same].sum() >= copy_share * n.sum() for n, same in zip(sizes, shared)):
         return []
     ids = page["page_id"], following["page_id"]
     nearness = len(os.path.commonprefix([page["path"], following["path"]]))
     return [
-        {"page_id": own, "paired_with": other, "nearness": nearness, "shared": same.tolist()}
+        {"page_id": own, "paired_with": other, "nearness": nearness, "shared": same.tolist(), "is_first": own == ids[0]}
         for own, other, same in zip(ids, reversed(ids), shared)
     ]
 

@@ -100,6 +100,15 @@ def test_copies_and_declared_paragraphs_keep_their_text(spark):
     assert texts[4] == "4\nA quotation"
 
 
+def test_a_run_of_copies_or_of_short_articles_is_aligned_with_the_page_beyond_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    articles = [("a", prose(0))] + [("a", prose(1))] * 15 + [("b", f"note {n}") for n in range(15)] + [("b", prose(2))]
+    rows = [(n, f"http://{host}.test/{n:02}", unmarked(prose(host), own)) for n, (host, own) in enumerate(articles)]
+    result = by_id(extract_main_text(pages(session, [*rows, (99, "http://a.test/05x", None)])), "text")
+    assert result == {99: "", **{number: own for number, (_, own) in enumerate(articles)}}
+
+
 def test_untidy_rows_and_no_rows(spark, empty_dir):
     rows = [(1, "http://a.test/", "<p>a")] * 2 + [(2, "http://a.test/", None), (None, "http://a.test/", "<p>b")]
     assert by_id(extract_main_text(with_clashing_columns(pages(spark, rows))), "text") == {1: "a", 2: ""}
