@@ -76,11 +76,28 @@ class LanguageModel:
         return cls(vocabulary, pd.Series(counts, tokens), output_counts, weights.reshape(-1, FANOUT), *totals.tolist())
 
 
-def train(docs: DataFrame, updates: int = 4, table_bits: int = 17, frequent_tokens: int = 1 << 19) -> LanguageModel:
+def training_plan(n_tokens: int, table_bytes: int) -> tuple[int, int]:
+    """The updates and table bits that suit a corpus.
+
+    There is a row of weights for every two to four tokens, as far as ``table_bytes`` allow, and from 2^24 tokens
+    on another update for every doubling.
+    """
+    most_bits = max(table_bytes // (4 * FANOUT), 1).bit_length() - 1
+    return max(4, n_tokens.bit_length() - 20), min(max(17, n_tokens.bit_length() - 2), most_bits)
+
+
+def train(
+    docs: DataFrame,
+    updates: int | None = None,
+    table_bits: int | None = None,
+    frequent_tokens: int = 1 << 19,
+    table_bytes: int = 32 << 20,
+) -> LanguageModel:
     """Learn from every token of ``docs``, in one pass that is divided into ``updates`` gradient steps.
 
     Tasks receive 2^``table_bits`` rows of 8 weights and the counts of the ``frequent_tokens`` most frequent
-    tokens, whatever the size of the corpus; the second number changes no score. A null text is empty, rows
+    tokens; the second number changes no score. Unless given, updates and bits follow :func:`training_plan`; the
+    application and each task hold several arrays of up to ``table_bytes``. A null text is empty, rows
     without an id are left out, and rows that share an id are one document. No rows give a model that knows no token.
     """
     corpus = identified(docs)
@@ -96,15 +113,19 @@ def train(docs: DataFrame, updates: int = 4, table_bits: int = 17, frequent_toke
     output_counts[: len(own)], output_counts[_OWN_OUTPUTS + shared] = own, n_tokens
     np.subtract.at(output_counts, _OWN_OUTPUTS + own.index.to_numpy() % _SHARED_OUTPUTS, own.to_numpy())
 
-    weights = np.zeros((1 << table_bits, FANOUT), np.float32)
+    planned_updates, planned_bits = training_plan(int(n_tokens.sum()), table_bytes)
+    updates = planned_updates if updates is None else updates
+    weights = np.zeros((1 << (planned_bits if table_bits is None else table_bits), FANOUT), np.float32)
     evidence = np.full(weights.shape, _PRIOR_COUNT, np.float32)
-    # A task sends a whole gradient, so it should see several tokens for each weight.
-    n_tasks = parts_of(n_tokens.sum() / max(updates, 1), 2 * weights.size)
+    # A task sends a whole gradient, so it should see several tokens for each row.
+    n_tasks = parts_of(n_tokens.sum() / max(updates, 1), 4 * len(weights))
     for update in range(updates if len(own) else 0):
         batch = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update).select("text").coalesce(n_tasks)
         seen, expected = _gradient(batch, own.index, output_counts, weights, n_blocks=min(8 * n_tasks, weights.size))
         evidence += (seen + expected) / 2
-        weights = np.clip(weights + _STEP * (seen - expected) / evidence, -MAX_WEIGHT, MAX_WEIGHT)
+        weights += _STEP * (seen - expected) / evidence
+        np.clip(weights, -MAX_WEIGHT, MAX_WEIGHT, out=weights)
+        del seen, expected
     return LanguageModel(vocabulary, frequent, output_counts, weights, int(n_distinct.sum()), int(n_singletons.sum()))
 
 
@@ -182,9 +203,13 @@ def _gradient(texts: DataFrame, own: pd.Index, output_counts: np.ndarray, weight
         for block, counts in sums.items():
             yield pa.record_batch({"block": [block], "counts": [counts.astype(np.float32).tobytes()]})
 
-    blocks = sorted(texts.mapInArrow(count, _GRADIENT).repartition("block").mapInArrow(add_up, _GRADIENT).collect())
+    total = np.zeros(math.prod(shape), np.float32)
+    places = np.array_split(total, n_blocks)
+    summed = texts.mapInArrow(count, _GRADIENT).repartition("block").mapInArrow(add_up, _GRADIENT)
+    # Fetched part by part, the gradient is in memory only once.
+    for block, counts in summed.toLocalIterator():
+        places[block][:] = np.frombuffer(counts, np.float32)
     shared.destroy()
-    total = np.frombuffer(b"".join(block.counts for block in blocks), np.float32) if blocks else np.zeros(shape, "f4")
     return total.reshape(shape)
 
 

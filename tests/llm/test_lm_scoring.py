@@ -62,6 +62,13 @@ def test_it_learns_from_neighbours_and_across_a_gap_wherever_the_counts_lie(spar
     assert by_id(joined, "unigram_score", "n_known") == {key: pytest.approx(row[1:]) for key, row in scores.items()}
 
 
+def test_the_table_and_the_updates_grow_with_the_corpus_within_the_memory_given(spark):
+    model = lm_scoring.train(documents(spark, ["a b " * 3000] * 100), updates=0)
+    assert len(model.weights) == 1 << 18
+    assert lm_scoring.training_plan(10**8, table_bytes=32 << 20) == (7, 20)
+    assert lm_scoring.training_plan(10**8, table_bytes=4 << 30) == (7, 25)
+
+
 def test_rare_tokens_score_the_same_from_the_table_of_a_saved_model(spark, tmp_path):
     docs = documents(spark, [" ".join(f"w{n * step % 5000}" for n in range(900)) for step in range(1, 20)])
     model = lm_scoring.train(docs, updates=1)
