@@ -26,6 +26,7 @@ from gaugeline.functions.clock import elapsed
 from gaugeline.functions.levels import NORMAL
 from gaugeline.model import SERIES
 from gaugeline.operators.slices import per_slice, sliced_in_order, so_far, throughout
+from gaugeline.sizing import dealt, task_count
 
 # Tasks carry the scan below with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,14 +72,16 @@ def candidates(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], idle_s
     )
 
 
-def decide(thinned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The :func:`candidates` that raise an event."""
-    return _raising(_with_lane_clearings(thinned, keys), keys).drop(*_WORKING_COLUMNS)
+def decide(thinned: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """The :func:`candidates` that raise an event. Given ``n_tasks``, the lanes are dealt to as many."""
+    lanes = dealt(thinned, n_tasks, "lane", *keys)
+    return _raising(_with_lane_clearings(lanes, keys), keys).drop(*_WORKING_COLUMNS)
 
 
 def apply_cooldown(readings: DataFrame, ties: Sequence[str]) -> DataFrame:
     """The readings that raise an event, going through each series by ``ts`` and ``ties``."""
-    return decide(candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties), SERIES)
+    n_tasks = task_count(readings)
+    return decide(candidates(sliced_in_order(readings, SERIES, ties, n_tasks), SERIES, ties), SERIES, n_tasks)
 
 
 def resume_cooldown(
@@ -89,8 +92,10 @@ def resume_cooldown(
     A remembered event is replayed ahead of its series' readings, whatever their times. The result has
     the replayed and the new events, with a ``seen_ts`` on those that nothing has cleared since.
     """
-    fresh = candidates(sliced_in_order(readings, SERIES, ties), SERIES, ties, idle_seconds)
-    rows = _with_lane_clearings(fresh.unionByName(memory, allowMissingColumns=True), SERIES, idle_seconds)
+    n_tasks = task_count(readings)
+    fresh = candidates(sliced_in_order(readings, SERIES, ties, n_tasks), SERIES, ties, idle_seconds)
+    lanes = dealt(fresh.unionByName(memory, allowMissingColumns=True), n_tasks, "lane", *SERIES)
+    rows = _with_lane_clearings(lanes, SERIES, idle_seconds)
     in_lane = _in_lane(SERIES)
     never_cleared = _clearings().over(so_far(in_lane)) == _clearings().over(throughout(in_lane))
     latest = {

@@ -15,6 +15,7 @@ from gaugeline.operators.means import TWO_MINUTES, SlidingWindow, in_windows
 from gaugeline.operators.readings import labelled, of_type
 from gaugeline.operators.skew import join_many_to_one
 from gaugeline.operators.slices import per_slice, sliced_in_order
+from gaugeline.sizing import task_count
 from gaugeline.sources.settings import EventSetting, enabled
 from gaugeline.sources.tables import materialize
 
@@ -111,11 +112,12 @@ def daily_levels(readings: DataFrame, settings: Sequence[EventSetting]) -> DataF
 def sweep_cooldowns(readings: DataFrame, settings: Sequence[EventSetting], cooldowns: Sequence[int]) -> DataFrame:
     """How many events each cooldown, in seconds, would send and suppress. All share one sort of the readings."""
     rows = judged(readings, settings)
+    n_tasks = task_count(rows)
     positive = F.lit([seconds for seconds in cooldowns if seconds > 0]).cast("array<long>")
-    thinned = candidates(_sliced(rows).withColumn("cooldown", F.lit(1)), SERIES, ARCHIVE_ORDER)
+    thinned = candidates(_sliced(rows, n_tasks).withColumn("cooldown", F.lit(1)), SERIES, ARCHIVE_ORDER)
     trials = thinned.drop("val", *ARCHIVE_ORDER).withColumn("cooldown", F.explode(positive))
     key = ["cooldown", "sensor_type", "level"]
-    raised = decide(trials, (*SERIES, "cooldown")).groupBy(key).agg(F.count("*").alias("raised"))
+    raised = decide(trials, (*SERIES, "cooldown"), n_tasks).groupBy(key).agg(F.count("*").alias("raised"))
     event_count = F.coalesce("raised", "alarm_count")
     return (
         rows.where(F.col("level") != NORMAL)
@@ -135,8 +137,10 @@ def sweep_cooldowns(readings: DataFrame, settings: Sequence[EventSetting], coold
 
 def sweep_thresholds(readings: DataFrame, settings: Sequence[EventSetting], percents: Sequence[int]) -> DataFrame:
     """How many events and machines each type would have with its alarm levels at each percentage."""
-    keys, trials = ("scale_percent", *SERIES), _on_each_scale(judged(readings, settings), settings, percents)
-    events = decide(candidates(trials, keys, ARCHIVE_ORDER), keys)
+    rows = judged(readings, settings)
+    n_tasks = task_count(rows)
+    keys, trials = ("scale_percent", *SERIES), _on_each_scale(_sliced(rows, n_tasks), settings, percents)
+    events = decide(candidates(trials, keys, ARCHIVE_ORDER), keys, n_tasks)
     every_row = (
         readings.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(percents))).alias("scale_percent"))
@@ -153,12 +157,12 @@ def sweep_thresholds(readings: DataFrame, settings: Sequence[EventSetting], perc
     )
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    return sliced_in_order(rows, SERIES, ARCHIVE_ORDER)
+def _sliced(rows: DataFrame, n_tasks: int | None) -> DataFrame:
+    return sliced_in_order(rows, SERIES, ARCHIVE_ORDER, n_tasks)
 
 
 def _on_each_scale(rows: DataFrame, settings: Sequence[EventSetting], percents: Sequence[int]) -> DataFrame:
-    """Sliced rows, once per ``scale_percent`` with the ``level`` there.
+    """The sliced ``rows``, once per ``scale_percent`` with the ``level`` there.
 
     They multiply only after the shuffle, and of successive rows that are normal on every scale only
     the first is kept, since the others clear nothing more.
@@ -171,8 +175,7 @@ def _on_each_scale(rows: DataFrame, settings: Sequence[EventSetting], percents:
     scale_type = "struct<scale_percent int, warning_threshold double, critical_threshold double>"
     in_slice = per_slice(SERIES).orderBy("ts", *ARCHIVE_ORDER)
     return (
-        _sliced(rows)
-        .withColumn("calm", ~exceeds("val", lookup("sensor_type", lowest, "double")).eqNullSafe(True))
+        rows.withColumn("calm", ~exceeds("val", lookup("sensor_type", lowest, "double")).eqNullSafe(True))
         .withColumn("still_calm", F.col("calm") & F.lag("calm", default=False).over(in_slice))
         .where(~F.col("still_calm"))
         .select("*", F.inline(lookup("sensor_type", scales, f"array<{scale_type}>")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.lookup import constant
 from gaugeline.functions.values import named
+from gaugeline.sizing import estimated_rows
 from gaugeline.sources.tables import small_table
 
 ROWS_PER_TASK_SETTING = "spark.gaugeline.rowsPerTask"
@@ -23,7 +24,6 @@ DEFAULT_ROWS_PER_TASK = 100_000
 # Up to this many tasks' worth, a table is fit to broadcast (3 MB by default, ten times that as a hash table)
 # and not worth sampling (13 MB).
 _BROADCAST_TASKS, _UNSAMPLED_TASKS = 2, 8
-_BYTES_PER_ROW = 16
 # The more partitions a shuffle has, the smaller a share of the rows overloads one, so the sample grows with them.
 _SAMPLE_ROWS_PER_PARTITION = 1000
 _MAX_SAMPLE_ROWS = 100_000
@@ -137,13 +137,8 @@ def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def _estimated_rows(rows: DataFrame) -> float:
-    """From the size that Spark's planner assumes, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) / _BYTES_PER_ROW
-
-
 def _is_small(rows: DataFrame, tasks: int) -> bool:
-    return _estimated_rows(rows) <= tasks * min(_rows_per_task(rows), DEFAULT_ROWS_PER_TASK)
+    return estimated_rows(rows) <= tasks * min(_rows_per_task(rows), DEFAULT_ROWS_PER_TASK)
 
 
 def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
@@ -152,7 +147,7 @@ def _draw(rows: DataFrame, *columns: Column | str) -> _Sample | None:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(_SAMPLE_ROWS_PER_PARTITION * partitions, _MAX_SAMPLE_ROWS)
-    estimate = _estimated_rows(rows)
+    estimate = estimated_rows(rows)
     fraction = wanted / max(wanted, estimate if estimate < _IMPLAUSIBLE_ROWS else rows.count())
     # Copies compress so well that the estimate can be far too low, which the limit guards against.
     drawn = rows.sample(fraction, seed=0).select(*columns).orderBy(F.rand(1)).limit(4 * wanted)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import floor_to, pulled_in
 from gaugeline.operators.skew import copy_salt, cuts_passed, find_cuts
+from gaugeline.sizing import dealt
 
 SLICE_SETTING = "spark.gaugeline.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 600
@@ -27,19 +28,17 @@ def sliced(rows: DataFrame, seconds: Column | str = "ts") -> DataFrame:
     return rows.withColumn("slice", floor_to(pulled_in(seconds), slice_seconds(rows)))
 
 
-def sliced_in_order(rows: DataFrame, keys: Sequence[str], ties: Sequence[str]) -> DataFrame:
+def sliced_in_order(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Like :func:`sliced`, but a crowded slice is cut further along ``ts`` and the integer ``ties``.
 
     That splits even a burst within one second, or a flood of copies of one row. Without ``ties``, a
-    series has one row per second and no slice can be crowded.
+    series has one row per second and no slice can be crowded. Given ``n_tasks``, the slices are dealt to as many.
     """
     rows = sliced(rows)
-    if not ties:
-        return rows
     told_apart, order = rows.withColumn("copy", copy_salt()), ("ts", *ties, "copy")
-    if cuts := find_cuts(told_apart, (*keys, "slice"), order):
-        return told_apart.withColumn("slice", F.col("slice") + cuts_passed(cuts, order)).drop("copy")
-    return rows
+    if ties and (cuts := find_cuts(told_apart, (*keys, "slice"), order)):
+        rows = told_apart.withColumn("slice", F.col("slice") + cuts_passed(cuts, order)).drop("copy")
+    return dealt(rows, n_tasks, "slice", *keys)
 
 
 def per_slice(keys: Sequence[str]) -> WindowSpec:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from gaugeline.operators.skew import ROWS_PER_TASK_SETTING
 from gaugeline.operators.slices import SLICE_SETTING
 from gaugeline.plans.saved_model import saved_model_path
+from gaugeline.sizing import ROWS_PER_PARTITION_SETTING
 from tests.odd_plant import write_odd_plant
 
 pytest.register_assert_rewrite("tests.support")
@@ -42,6 +43,15 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def outgrown_spark(spark):
+    """A session of two shuffle partitions, which a few thousand rows outgrow since a task should get 500."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(ROWS_PER_PARTITION_SETTING, "500")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

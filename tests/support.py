@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import NamedTuple
 
@@ -34,6 +37,20 @@ def archive(spark: SparkSession, readings: Iterable[tuple], first_id: int = 0) -
     return small_table(spark, archive_rows(readings, first_id), SCHEMAS["sensor_readings"])
 
 
+def fleet(spark: SparkSession, n_machines: int) -> DataFrame:
+    """Machines that each report a pressure of 40 once a minute, for twenty minutes."""
+    readings = (Reading(60 * minute, 40.0, f"pump-{number}") for number in range(n_machines) for minute in range(20))
+    return archive(spark, readings)
+
+
+def shuffle_widths(rows: DataFrame, *leading_keys: str) -> list[int]:
+    """The planned number of partitions of every shuffle whose first key is one of those given."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*?, (\d+)\)", plan.getvalue())
+    return [int(width) for key, width in shuffles if key in leading_keys]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the tables of a folder as views."""
     connection = duckdb.connect()

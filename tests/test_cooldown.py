@@ -8,10 +8,10 @@ import pytest
 
 from gaugeline.functions.values import shortest_text
 from gaugeline.operators.cooldown import MEMORY_SCHEMA, new_events, next_memory, resume_cooldown
-from gaugeline.operators.events import ARCHIVE_ORDER, judged, raise_events
+from gaugeline.operators.events import ARCHIVE_ORDER, judged, raise_events, sweep_cooldowns, sweep_thresholds
 from gaugeline.sources.settings import EventSetting
 from gaugeline.sources.tables import small_table
-from tests.support import Reading, archive, tuples
+from tests.support import Reading, archive, fleet, shuffle_widths, tuples
 
 PRESSURE = EventSetting("pressure", 36, warning_threshold=39, critical_threshold=42, cooldown_ms=600_000)
 TRACE = {0: 38, 60: 40, 120: 41, 180: 43, 240: 40, 660: 40, 700: 39, 710: 42, 711: 43, 712: math.nan, 713: 40}
@@ -98,3 +98,18 @@ def test_overlapping_batches_match_a_plain_loop(request, session, idle_seconds):
         raised += [number for (number,) in tuples(new_events(resumed).select("reading_id"))]
         memory, first_id = tuples(next_memory(resumed)), first_id + len(batch)
     assert sorted(raised) == events_by_loop(batches, WITH_EACH_COOLDOWN, idle_seconds)
+
+
+@pytest.mark.parametrize(("n_machines", "n_tasks"), [(100, 4), (300, 12)])
+def test_more_readings_are_sorted_in_more_tasks(outgrown_spark, n_machines, n_tasks):
+    readings = fleet(outgrown_spark, n_machines)
+    swept = sweep_thresholds(readings, [PRESSURE], [90, 100, 110])
+    memory = small_table(outgrown_spark, [], MEMORY_SCHEMA)
+    resumed = resume_cooldown(judged(readings, [PRESSURE]), memory, ARCHIVE_ORDER)
+    for result in (swept, resumed, raise_events(readings, [PRESSURE]), sweep_cooldowns(readings, [PRESSURE], [60])):
+        assert shuffle_widths(result, "slice", "lane") == [n_tasks, n_tasks]
+    assert sorted(tuples(swept)) == [
+        (90, "pressure", 0, 2 * n_machines, n_machines),
+        (100, "pressure", 2 * n_machines, 0, n_machines),
+        (110, "pressure", 0, 0, 0),
+    ]
