@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import elapsed
 from gaugeline.operators.slices import per_slice, sliced_in_order, so_far
+from gaugeline.sizing import dealt, task_count
 
 # An aggregate that can be applied to its own partial results (min, max, sum), and what it is taken of.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
@@ -53,7 +54,8 @@ def runs(
 
     # Within a slice. A piece at its start has no previous value yet, and one at its end no next_ts.
     in_slice = per_slice(keys).orderBy("ts", *ties)
-    linked = sliced_in_order(rows, keys, ties).select(
+    n_tasks = task_count(rows)
+    linked = sliced_in_order(rows, keys, ties, n_tasks).select(
         "*",
         F.lag(value).over(in_slice).alias("previous"),
         F.lead("ts").over(in_slice).alias("next_ts"),
@@ -70,6 +72,7 @@ def runs(
         **{f"distinct_{name}": _newly_distinct(name, value, in_lane) for name in distinct},
     }
     in_lanes = pieces.where(wanted | ~settled).withColumn("lane", F.when(settled, F.col("slice")))
+    in_lanes = dealt(in_lanes, n_tasks, "lane", *keys)
     totals = [total(name).alias(name) for name, (total, _) in measures.items()]
     return condense(in_lanes.withColumns(across_edges), "lane", in_lane, totals).where(wanted)
 

@@ -1,9 +1,11 @@
-"""Validation and robust baselines."""
+"""Validation, frozen sensors and robust baselines."""
+
+import pytest
 
 from gaugeline.operators.baselines import clipped_baselines
-from gaugeline.operators.quality import clean_readings, rejected_readings
+from gaugeline.operators.quality import clean_readings, frozen_runs, rejected_readings
 from gaugeline.sources.tables import read_table
-from tests.support import Reading, archive, tuples
+from tests.support import Reading, archive, fleet, shuffle_widths, tuples
 
 
 def test_every_reading_is_clean_or_rejected_and_the_clean_stay_clean(spark, odd_dir):
@@ -21,3 +23,11 @@ def test_clipping_stops_at_the_last_pass_and_leaves_equal_values_alone(spark):
     baselines = clipped_baselines(readings, max_passes=2)
     summary = baselines.selectExpr("label", "reading_count", "kept_count", "round_count", "deviation = 0")
     assert sorted(tuples(summary)) == [("fan", 7, 7, 0, True), ("pump", 35, 33, 2, False)]
+
+
+@pytest.mark.parametrize(("n_machines", "n_tasks"), [(100, 4), (300, 12)])
+def test_runs_in_more_readings_are_found_by_more_tasks(outgrown_spark, n_machines, n_tasks):
+    frozen = frozen_runs(fleet(outgrown_spark, n_machines))
+    assert shuffle_widths(frozen, "slice", "lane") == [n_tasks, n_tasks]
+    expected = [(20 * number, "pressure", f"pump-{number}", 40.0, 0, 1140, 20) for number in range(n_machines)]
+    assert sorted(tuples(frozen)) == expected
