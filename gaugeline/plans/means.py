@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.operators import means, series, statistics
 from gaugeline.operators.mean_table import MeanTable
 from gaugeline.plans.rehearsal import READINGS_CUTOFF, Rehearsal
+from gaugeline.sizing import sized_for
 from gaugeline.sources.folders import new_run_folder
 from gaugeline.sources.settings import read_mean_settings
 from gaugeline.sources.tables import materialize, read_table, write_table
@@ -52,7 +53,9 @@ def mean_upsert_late_readings(spark: SparkSession, data_dir: str, output: str |
 
 def reading_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day statistics of every series, for dashboards and long retention."""
-    return materialize(statistics.rollups(read_table(spark, data_dir, "sensor_readings")), "rollups")
+    readings = read_table(spark, data_dir, "sensor_readings")
+    with sized_for(readings):
+        return materialize(statistics.rollups(readings), "rollups")
 
 
 def time_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ compress to a dozen bytes but take hundreds in a chain of windows, so tasks are
 """
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_PARTITION_SETTING = "spark.gaugeline.rowsPerPartition"
 DEFAULT_ROWS_PER_PARTITION = 400_000
@@ -32,3 +34,34 @@ def task_count(rows: DataFrame) -> int | None:
 def dealt(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
     """Shuffle into a :func:`task_count` of partitions. Windows and groups that include the ``keys`` stay there."""
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
+def sized_for(rows: DataFrame) -> AbstractContextManager:
+    """Within it, the session's actions scan and shuffle in the :func:`task_count` of ``rows``.
+
+    Unlike with :func:`dealt`, rows are still summed up before their shuffle, which keeps a hot group spread out.
+    """
+    if not (n_tasks := task_count(rows)):
+        return nullcontext()
+    settings = {
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return overridden(rows.sparkSession, settings)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings, and then put back what it had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
