@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.lookup import lookup
+from gaugeline.sizing import overridden
 from gaugeline.sources.folders import Folder
 from gaugeline.sources.stored import SnapshotTable
 from gaugeline.sources.tables import SCHEMAS, stream_files
@@ -22,6 +23,10 @@ RECORD_SCHEMA = SCHEMAS["topic_records"]
 _ROW_BITS = 33
 _FILE = "xxhash64(_metadata.file_path)"
 _MAX_FOLDER_BYTES = 230
+# With a file open per topic, a task holds a row group of each instead of sorting all its records by topic.
+# Only if it meets more topics than this does Spark sort the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_ROW_GROUP_BYTES = 8 << 20
 
 
 class TopicSource(Protocol):
@@ -126,13 +131,15 @@ class FolderTopics:
         folder = Folder(records.sparkSession, self.path)
         draft = folder.new_draft()
         row_no = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        records.select(
+        placed = records.select(
             "*",
             F.spark_partition_id().cast("long").alias("partition_no"),
             (row_no + (batch_no << _ROW_BITS)).alias("offset_no"),
             F.current_timestamp().alias("broker_time"),
             topic_folder(records.sparkSession, "topic").alias("folder"),
-        ).write.parquet(folder / draft, partitionBy="folder")
+        )
+        with overridden(records.sparkSession, _OPEN_FILES):
+            placed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder / draft, partitionBy="folder")
         for written in folder.children(draft):
             segment = f"{written.removeprefix('folder=')}/{producer}-{batch_no}"
             if not folder.has(segment):

@@ -1,5 +1,6 @@
 """Stored tables and topics take each batch once, whatever fails in between."""
 
+import time
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -98,3 +99,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf[SHARED_FOLDER_SETTING] = "hdfs:///shared/"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_folder_topics_write_records_before_a_task_has_seen_them_all(spark, tmp_path):
+    def ending_once_written(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(tmp_path.rglob("*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its records back")
+            time.sleep(0.1)
+
+    records = spark.range(100_000, numPartitions=1).selectExpr(
+        "'topic' || id % 3 AS topic", "binary(string(id)) AS record_key", "binary('v') AS record_value"
+    )
+    topics = FolderTopics(str(tmp_path))
+    topics.publish(records.mapInArrow(ending_once_written, records.schema), "job", 0)
+    in_place = "string(offset_no) = string(record_key) AND topic = 'topic' || offset_no % 3"
+    assert tuples(topics.read(spark).groupBy(F.expr(in_place)).count()) == [(True, 100_000)]
