@@ -14,6 +14,7 @@ from gaugeline.operators.means import (
     window_sums,
 )
 from gaugeline.operators.readings import labelled
+from gaugeline.sizing import dealt, sized_for, task_count
 from gaugeline.sources.stored import MergeTable
 from gaugeline.sources.tables import materialize
 
@@ -34,7 +35,8 @@ class MeanTable:
         So a day can be loaded while it is still going on, and again with all its readings once it is over.
         """
         dated = labelled(readings).withColumn("load_day", utc_day("received_at"))
-        loads = materialize(window_sums(dated, self._window, by=["load_day"]), "mean-loads", "load_day")
+        with sized_for(readings):
+            loads = materialize(window_sums(dated, self._window, by=["load_day"]), "mean-loads", "load_day")
         loads = loads.withColumn("part", floor_to("window_end", self._part_seconds))
         days = sorted(day for (day,) in loads.select("load_day").distinct().collect())
         for load_no, day in enumerate(days, max(self._table.batches(), default=0) + 1):
@@ -43,10 +45,15 @@ class MeanTable:
 
     def read(self) -> DataFrame:
         loads = F.count("*").cast("int").alias("load_count"), F.max("load_day").alias("last_load_day")
-        windows = self._table.read().groupBy(*WINDOW_KEY).agg(*added_sums(), *loads)
+        windows = _by_window(self._table.read()).groupBy(*WINDOW_KEY).agg(*added_sums(), *loads)
         return windows.select(*WINDOW_KEY, *mean_and_count(), "load_count", "last_load_day")
 
 
+def _by_window(shares: DataFrame) -> DataFrame:
+    """Sized by the shares themselves, since a few late readings can touch a large partition."""
+    return dealt(shares, task_count(shares), *WINDOW_KEY)
+
+
 def _latest(shares: DataFrame) -> DataFrame:
     newest = F.max("load_no").over(Window.partitionBy(*WINDOW_KEY, "load_day"))
-    return shares.withColumn("newest", newest).where(F.col("load_no") == F.col("newest")).drop("newest")
+    return _by_window(shares).withColumn("newest", newest).where(F.col("load_no") == F.col("newest")).drop("newest")

@@ -15,14 +15,18 @@ from gaugeline.streaming import resends, windows
 
 def rolling_mean(spark: SparkSession, data_dir: str, window: means.SlidingWindow = means.TWO_MINUTES) -> DataFrame:
     """Backfill the sliding mean of every series in the archive."""
-    return materialize(means.sliding_means(read_table(spark, data_dir, "sensor_readings"), window), "rolling-means")
+    readings = read_table(spark, data_dir, "sensor_readings")
+    with sized_for(readings):
+        return materialize(means.sliding_means(readings, window), "rolling-means")
 
 
 def configured_window_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Means over each type's own window length, written to a folder per label's topic."""
-    result = means.configured_means(read_table(spark, data_dir, "sensor_readings"), read_mean_settings(spark, data_dir))
+    readings = read_table(spark, data_dir, "sensor_readings")
+    result = means.configured_means(readings, read_mean_settings(spark, data_dir))
     addressed = result.withColumn("topic", topic_folder(spark, "out_topic"))
-    return write_table(addressed, output or new_run_folder(spark, "configured-means"), "topic").drop("topic")
+    with sized_for(readings):
+        return write_table(addressed, output or new_run_folder(spark, "configured-means"), "topic").drop("topic")
 
 
 def gas_composition_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from gaugeline.model import MEAN_TOPIC_SUFFIX, SERIES, ConfigError, field_column
 from gaugeline.operators import means
 from gaugeline.operators.messages import MEAN, READING, encode, named_fields, with_fields
 from gaugeline.operators.skew import join_many_to_one
+from gaugeline.sizing import sized_for
 from gaugeline.sources.registry import MessageFormat, SchemaRegistry, SchemaVersion
 from gaugeline.sources.settings import MeanSetting, debugged, enabled
 from gaugeline.streaming.accounting import LATE, PARTLY_LATE
@@ -63,13 +64,15 @@ def start_mean_job(
         still_open = open_windows.read(before=batch.number)
         timing = partial(_with_timing, still_open, window, lateness) if batch.number else None
         readings = wiring.accept(batch, *SERIES, "ts", *values, wanted=is_configured, timing=timing)
-        windows = batch.cached(advance_windows(still_open, readings.where(is_configured), window, lateness, fields))
-        closed = windows.where("closed").select(*means.WINDOW_KEY, *means.mean_and_count(fields))
-        addressed = closed.withColumn("topic", F.concat("sensor_type", F.lit(MEAN_TOPIC_SUFFIX)))
-        records = encode(addressed, schemas, with_fields(MEAN, fields), "window_end", *SERIES)
-        if topic_per_label:
-            records = records.withColumn("topic", means.label_topic(settings))
-        wiring.publish(batch, records.drop(*SERIES))
+        configured = readings.where(is_configured)
+        with sized_for(configured):
+            windows = batch.cached(advance_windows(still_open, configured, window, lateness, fields))
+            closed = windows.where("closed").select(*means.WINDOW_KEY, *means.mean_and_count(fields))
+            addressed = closed.withColumn("topic", F.concat("sensor_type", F.lit(MEAN_TOPIC_SUFFIX)))
+            records = encode(addressed, schemas, with_fields(MEAN, fields), "window_end", *SERIES)
+            if topic_per_label:
+                records = records.withColumn("topic", means.label_topic(settings))
+            wiring.publish(batch, records.drop(*SERIES))
         open_windows.replace(batch.number, windows.where("NOT closed").drop("closed"))
         if shown := debugged(settings):
             print_results("means", batch, closed.where(F.col("sensor_type").isin(shown)))

@@ -1,5 +1,6 @@
 """Sliding windows and the stored table of means."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeline.functions.clock import DAY
@@ -7,7 +8,7 @@ from gaugeline.model import ConfigError
 from gaugeline.operators.mean_table import MeanTable
 from gaugeline.operators.means import SlidingWindow, sliding_means
 from gaugeline.sources.tables import SCHEMAS, small_table
-from tests.support import archive, assert_same_rows, tuples
+from tests.support import archive, assert_same_rows, fleet, shuffle_widths, tuples
 
 
 def test_worked_trace(spark):
@@ -49,3 +50,16 @@ def test_part_of_a_day_and_then_the_whole_day_equal_one_pass(spark, tmp_path):
         MeanTable(spark, str(tmp_path)).load(archive(spark, load))
     stored = MeanTable(spark, str(tmp_path)).read().where("load_count = 1").drop("load_count", "last_load_day")
     assert_same_rows(stored, sliding_means(archive(spark, whole_day)))
+
+
+def test_loading_merging_and_reading_a_large_table_take_more_tasks(outgrown_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugeline.sources.folders.shared_folder", lambda _: str(tmp_path / "shared"))
+    table, punctual = MeanTable(outgrown_spark, str(tmp_path / "means")), fleet(outgrown_spark, 300)
+    late = archive(outgrown_spark, [(DAY, 10.0, "pump-0")])
+    late = late.withColumn("ts", late.ts - DAY)
+    table.load(punctual)
+    table.load(late)
+    for folder in ("shared", "means"):
+        assert max(pq.read_metadata(file).num_rows for file in (tmp_path / folder).rglob("*.parquet")) <= 1000
+    assert shuffle_widths(table.read(), "sensor_type") == [13]
+    assert_same_rows(table.read().drop("load_count", "last_load_day"), sliding_means(punctual.union(late)))
