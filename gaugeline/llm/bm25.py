@@ -36,13 +36,14 @@ class Bm25Index:
         rarity = np.log1p((self._n_docs - self._sizes + 0.5) / (self._sizes + 0.5)).astype(np.float32)
         damping = (_K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))).astype(np.float32)
         self._weights = np.repeat(rarity, self._sizes) * (_K1 + 1) * counts / (counts + damping[self._docs])
-        self._by_doc = stable_order(self._docs)
+        # Positive floats sort like their bits, so a document's entries sort by falling weight and then by term.
+        entries = (~self._weights.view(np.uint32)).astype(np.uint64) << 32 | owners_of(self._sizes).view(np.uint64)
+        self._by_doc = entries[stable_order(self._docs)]
         self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=self._n_docs))
 
     def scores(self, doc: int, query_terms: int) -> np.ndarray:
         """Every document's score for the ``query_terms`` terms that weigh most in document number ``doc``."""
         own = self._by_doc[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
-        heaviest = own[np.argsort(-self._weights[own], kind="stable")[:query_terms]]
-        terms = self._starts.searchsorted(heaviest, "right") - 1
+        terms = np.sort(own)[:query_terms].view(np.int64) & 0xFFFFFFFF
         postings = ranges(self._starts[terms], self._sizes[terms])
         return np.bincount(self._docs[postings], self._weights[postings], self._n_docs)

@@ -2,16 +2,18 @@
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from gaugeline.llm.arrays import offsets_of, ranges
+from gaugeline.llm.arrays import offsets_of
 
-# How a byte-level BPE cuts text before it merges.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level BPE cuts text before it merges. The grouped choices are matched at once, without backtracking.
+_PRE_TOKEN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # The bytes that its vocabulary writes as themselves. The others are numbered on from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The last byte but one of every white space character beyond ASCII.
@@ -23,7 +25,14 @@ _BETWEEN_WORDS = "! !"
 _MAX_QUICK_CHARS = 256
 
 
-def quick_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+class QuickEncoder(NamedTuple):
+    """An encoding, and how many bytes of a word each of its ids stands for."""
+
+    encoding: tiktoken.Encoding
+    n_bytes: np.ndarray
+
+
+def quick_encoder(tokenizer: Tokenizer) -> QuickEncoder | None:
     """The same vocabulary in a library that is several times faster, if it is a plain byte-level BPE."""
     spec = json.loads(tokenizer.to_str())
     model, cutter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
@@ -40,10 +49,14 @@ def quick_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
     special = {token["content"]: token["id"] for token in added} | {_BETWEEN_WORDS: tokenizer.get_vocab_size()}
     ranks = {bytes(map(byte_of.get, token)): rank for token, rank in model["vocab"].items() if token not in special}
-    return tiktoken.Encoding("quick", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding("quick", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
+    spelt = ranks | {token["content"].encode(): token["id"] for token in added}
+    n_bytes = np.zeros(encoding.n_vocab, np.int32)
+    n_bytes[list(spelt.values())] = list(map(len, spelt))
+    return QuickEncoder(encoding, n_bytes)
 
 
-def encode(texts: Sequence[bytes], tokenizer: Tokenizer, quick: tiktoken.Encoding | None) -> list[np.ndarray]:
+def encode(texts: Sequence[bytes], tokenizer: Tokenizer, quick: QuickEncoder | None) -> list[np.ndarray]:
     """The ids that ``tokenizer`` gives each text, without adding any."""
     if quick is None:
         return [_encode_one(text.decode(), tokenizer) for text in texts]
@@ -53,32 +66,61 @@ def encode(texts: Sequence[bytes], tokenizer: Tokenizer, quick: tiktoken.Encodin
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
     # Arrow would hold on to its hash table's memory, which NumPy cannot use.
     pa.default_memory_pool().release_unused()
-    encoded, first_words = _encode_words(words.dictionary, tokenizer, quick), cuts.searchsorted(text_offsets)
-    ids, starts, numbers = encoded.values.to_numpy(), encoded.offsets.to_numpy(), words.indices.to_numpy()
-    lengths = np.diff(starts)
-    return [ids[ranges(starts[own], lengths[own])] for own in np.split(numbers, first_words[1:-1])]
+    encoded = _encode_words(words.dictionary, tokenizer, quick).take(words.indices)
+    ids, bounds = _contents(encoded)
+    return np.split(ids.view(np.uint32), bounds[cuts.searchsorted(text_offsets[1:-1])] // 4)
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places that no token spans: the ends of texts, and before a space that follows no white space."""
-    spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (data[spaces - 1] < 0x80) | ~_ENDS_WIDE_SPACE[data[spaces - 2]]
+    """Places that no token spans: the ends of texts, and the :func:`_word_starts`."""
+    is_cut = _word_starts(data)
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer, quick: tiktoken.Encoding) -> pa.LargeListArray:
-    strings = words.to_numpy(zero_copy_only=False)
-    is_long = np.fromiter(map(len, strings), np.int64) > _MAX_QUICK_CHARS
-    ids = quick.encode_to_numpy(_BETWEEN_WORDS.join([*strings[~is_long], ""]), allowed_special="all")
-    is_between = ids == tokenizer.get_vocab_size()
-    ends = np.flatnonzero(is_between)
-    short = pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[~is_between])
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether it has a space that follows no white space."""
+    is_start = np.zeros(len(data) + 1, bool)
+    np.logical_and(data[1:] == 0x20, data[:-1] > 0x20, out=is_start[1:-1])
+    after_wide = np.flatnonzero(is_start[1:] & (data >= 0x80)) + 1
+    is_start[after_wide] = ~_ENDS_WIDE_SPACE[data[after_wide - 2]]
+    return is_start
+
+
+def _encode_words(words: pa.Array, tokenizer: Tokenizer, quick: QuickEncoder) -> pa.LargeBinaryArray:
+    """The bytes of each word's 32-bit ids."""
+    is_long = pc.utf8_length(words).to_numpy() > _MAX_QUICK_CHARS
+    short = _encode_together(words.filter(~is_long), quick)
+    if not is_long.any():
+        return short
     places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
-    long = pa.array([_encode_one(word, tokenizer) for word in strings[is_long]], short.type)
+    long = pa.array([_encode_one(word, tokenizer).tobytes() for word in words.filter(is_long).to_pylist()], short.type)
     return pa.concat_arrays([short, long]).take(places)
 
 
+def _encode_together(words: pa.Array, quick: QuickEncoder) -> pa.LargeBinaryArray:
+    """Encode words as one text, and tell their ids apart by the bytes that they stand for.
+
+    A separator takes as long as a word, so it goes only where two words would run together or could spell one.
+    """
+    data, bounds = _contents(words)
+    joints, separator = bounds[1:-1], np.frombuffer(_BETWEEN_WORDS.encode(), np.uint8)
+    loose = joints[~_word_starts(data)[joints] | (data[joints - 1] == separator[0])]
+    text = np.insert(data, loose.repeat(len(separator)), np.tile(separator, len(loose))).tobytes().decode()
+    ids = quick.encoding.encode_to_numpy(text, allowed_special="all")
+    n_bytes = quick.n_bytes[ids]
+    in_word = n_bytes > 0
+    offsets = 4 * offsets_of(n_bytes[in_word]).searchsorted(bounds)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[in_word])]
+    return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+
+def _contents(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the offsets of an unsliced array of large strings or binaries."""
+    _, offsets, data = items.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(items) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
 def _encode_one(text: str, tokenizer: Tokenizer) -> np.ndarray:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)

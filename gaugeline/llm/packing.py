@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeline.llm import bpe
-from gaugeline.llm.arrays import offsets_of, owners_of
+from gaugeline.llm.arrays import offsets_of
 from gaugeline.llm.bm25 import Bm25Index
-from gaugeline.llm.corpus import ROW_BYTES, annotate, as_bytes, identified, parts_of, stage
+from gaugeline.llm.corpus import ROW_BYTES, as_bytes, chunks, identified, parts_of, stage
 from gaugeline.llm.parcels import grouped
 from gaugeline.llm.words import ALPHANUMERIC, Words
 from gaugeline.operators.skew import join_many_to_one
@@ -54,8 +54,8 @@ def pack_by_retrieval(
     def pack_shard(shard: pa.Table) -> pa.Table:
         by_id = np.argsort(shard["doc_id"].to_numpy())
         doc_ids, texts = shard["doc_id"].to_numpy()[by_id], as_bytes(shard["text"].take(by_id))
-        ids = [np.append(own, end_id).astype("<u4") for own in bpe.encode(texts, *encoders.value)]
-        sizes = np.array(list(map(len, ids)))
+        ids, end = bpe.encode(texts, *encoders.value), np.array([end_id]).astype("<u4")
+        sizes = np.array(list(map(len, ids))) + 1
         order = _retrieval_order(Bm25Index(texts), sizes, window, query_terms)
 
         begins = offsets_of(sizes[order])
@@ -63,6 +63,8 @@ def pack_by_retrieval(
         places, lengths = cuts[:-1], np.diff(cuts)
         turn = begins.searchsorted(places, "right") - 1
         doc, start = order[turn], places - begins[turn]
+        in_order = np.concatenate([part for own in order.tolist() for part in (ids[own], end)], dtype="<u4")
+        buffers = [None, pa.py_buffer(cuts * in_order.itemsize), pa.py_buffer(in_order)]
         pieces = {
             "doc_id": doc_ids[doc],
             "start": start,
@@ -70,7 +72,7 @@ def pack_by_retrieval(
             "doc_tokens": sizes[doc],
             "sequence_id": (shard["shard"][0].as_py() << 32) + places // window,
             "offset": places % window,
-            "ids": [ids[own][first:end].tobytes() for own, first, end in zip(doc, start, start + lengths)],
+            "ids": pa.Array.from_buffers(pa.large_binary(), len(places), buffers).cast(pa.binary()),
         }
         return pa.table(pieces)
 
@@ -94,7 +96,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def _shards(corpus: DataFrame, shard_bytes: int) -> GroupedData:
     """Group by a ``shard`` that related documents tend to share. Those of a common keyword are spread over several."""
-    keyed = annotate(corpus, _keywords, "keyword bigint")
+    # Unless told that it is not deterministic, Catalyst runs the function again in every filter on its result.
+    keyed = corpus.withColumn("keyword", F.arrow_udf(_keyword_column, "bigint").asNondeterministic()("text"))
     sizes = stage(keyed.groupBy("keyword").agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("size")), "keywords")
     n_shards = parts_of(sizes.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     lots = sizes.select("keyword", F.ceil(F.col("size") * _LOTS_PER_SHARD / shard_bytes).alias("n_lots"))
@@ -104,13 +107,19 @@ def _shards(corpus: DataFrame, shard_bytes: int) -> GroupedData:
     return grouped(placed, "shard", n_groups=n_shards)
 
 
-def _keywords(chunk: pa.RecordBatch) -> dict:
+def _keyword_column(texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([_keywords(chunk) for chunk in chunks([pa.record_batch([texts], ["text"])])]))
+
+
+def _keywords(chunk: pa.RecordBatch) -> np.ndarray:
     """Each text's least word hash, which two texts share as often as their vocabularies overlap."""
     words = Words(as_bytes(chunk["text"]), ALPHANUMERIC)
-    telling = words.ends - words.starts >= _MIN_KEYWORD_BYTES
+    telling = np.flatnonzero(words.ends - words.starts >= _MIN_KEYWORD_BYTES)
+    firsts = telling.searchsorted(words.offsets)
+    has_one = np.flatnonzero(np.diff(firsts))
     least = np.full(len(chunk), np.iinfo(np.int64).max)
-    np.minimum.at(least, owners_of(words.counts)[telling], words.hashes().view(np.int64)[telling])
-    return {"keyword": least}
+    least[has_one] = np.minimum.reduceat(words.hashes(telling).view(np.int64), firsts[has_one])
+    return least
 
 
 def _retrieval_order(index: Bm25Index, sizes: np.ndarray, window: int, query_terms: int) -> np.ndarray:

@@ -32,14 +32,15 @@ class Words:
         self.offsets = self.starts.searchsorted(self.text_starts)
         self.counts = np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A hash of all the bytes of each word."""
-        loads, lengths = eights(self.data), self.ends - self.starts
-        hashes = mix((loads[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD)
+    def hashes(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A hash of all the bytes of each word, or of those ``chosen``."""
+        loads, starts = eights(self.data), self.starts[chosen]
+        lengths = self.ends[chosen] - starts
+        hashes = mix((loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD)
         longer = np.flatnonzero(lengths > 8)
         n_parts = (lengths[longer] - 1) >> 3
         word, skipped = np.repeat(longer, n_parts), ranges(1, n_parts) << 3
-        parts = loads[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        parts = loads[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         hashes[longer] += np.add.reduceat(mix(mix(parts) + skipped.view(np.uint64)), offsets_of(n_parts)[:-1])
         return hashes
 

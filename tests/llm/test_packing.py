@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -42,6 +43,28 @@ def test_word_by_word_encoding_gives_the_tokenizers_ids(tokenizer, quick, texts)
     assert [own.tolist() for own in ids] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_ordinary_words_are_encoded_once_and_without_separators(tokenizer, quick, monkeypatch):
+    seen, encode = [], tiktoken.Encoding.encode_to_numpy
+
+    def recording(encoding, text, **options):
+        seen.append(text)
+        return encode(encoding, text, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recording)
+    [ids] = bpe.encode([b"The pump and the fan and the pump stop."], tokenizer, quick)
+    assert ids.tolist() == ids_of(tokenizer, "The pump and the fan and the pump stop.")
+    assert seen == ["The pump and the fan stop."]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [["so! !on"], ["in", "to"], ["a ", " b"], ["a\u3000", "  b"], ["x" * 300], ["", "a " + "é" * 300 + " b", ""]],
+)
+def test_neighbouring_words_do_not_run_together(tokenizer, quick, texts):
+    ids = bpe.encode([text.encode() for text in texts], tokenizer, quick)
+    assert [own.tolist() for own in ids] == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_another_kind_of_tokenizer_encodes_whole_texts():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids, _ = bpe.encode([b"Two  Words", b""], other, bpe.quick_encoder(other))
