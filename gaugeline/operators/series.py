trailing_mean_outliers: shuffle the readings once

Symptom: The query shuffled more than ten times the size of the table it read.
Evidence: On 4.0 million readings, dropping copies shuffled 123 MB, summing up seconds 171 MB, and the history windows, which sent every second twice, 366 MB.
Fix: Readings go once into blocks of time per series, with ten minutes of overlap, and all three steps run there, in tasks that grow in number with the rows. A series that would crowd a block is still summed up first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 731 s, shuffle 7.30 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.94 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 4636 -> 4502 s, shuffle 49.10 -> 14.94 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 5.61 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 905 -> 1189 s, shuffle 6.87 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.93 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from gaugeline.functions.clock import HOUR, MINUTE, floor_to, shifted, truncated_quotient
 from gaugeline.model import SERIES
 from gaugeline.operators.readings import measured
-from gaugeline.operators.skew import join_many_to_one
+from gaugeline.operators.skew import join_many_to_one, take_census
 from gaugeline.operators.slices import per_slice, sliced_with_margins, throughout
 from gaugeline.operators.statistics import deviation
+from gaugeline.sizing import dealt, tasks_needed
 from gaugeline.sources.tables import materialize
 
+# A task that drops copies, sums up seconds and sorts them twice holds its readings this many times.
+_HISTORY_STEPS = 4
+
 
 def time_weighted_means(readings: DataFrame, max_hold: int = 2 * MINUTE) -> DataFrame:
     """Hourly means in which a value weighs the seconds until the next one, but at most ``max_hold``."""
@@ -53,23 +57,12 @@ def trailing_outliers(
     seconds whose least or greatest value is an outlier are joined back to their readings.
     """
     values = measured(readings).select("reading_id", *SERIES, "ts", "val")
-    seconds = (
-        values.distinct()
-        .groupBy(*SERIES, "ts")
-        .agg(
-            F.count("*").alias("count"),
-            F.when(F.min("val") == F.max("val"), F.min("val")).otherwise(F.avg("val")).alias("mean"),
-            (F.count("*") * deviation("val") ** 2).alias("squares"),
-            F.min("val").alias("least"),
-            F.max("val").alias("greatest"),
-        )
-    )
 
     def z_score(value: str) -> Column:
         return F.nanvl(F.try_divide(F.col(value) - F.col("history_mean"), "history_deviation"), F.lit(0.0))
 
     suspect = (
-        _with_history(seconds, history_seconds)
+        _histories(values, history_seconds)
         .where((F.col("history_count") >= min_history) & ((z_score("least") < -limit) | (z_score("greatest") > limit)))
         .select(*SERIES, "ts", "history_count", "history_mean", "history_deviation")
     )
@@ -93,8 +86,45 @@ def _points_with_next(readings: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _histories(values: DataFrame, length: int) -> DataFrame:
+    """One row per series and second, with its history of ``length`` seconds.
+
+    Readings are shuffled once, into blocks of time that include the history of their first second, and all
+    further steps stay within a block. A series that would crowd a block is summed up per second beforehand.
+    """
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return sliced_with_margins(rows, look_back=length).withColumnRenamed("slice", "block")
+
+    spark, census = values.sparkSession, take_census(in_blocks(values), SERIES, "block")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(tasks_needed(spark, _HISTORY_STEPS * census.row_count), partitions)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return dealt(in_blocks(rows), n_tasks, "block", *SERIES)
+
+    ordinary = _per_second(placed(values.where(~census.is_crowded)), "block", "own")
+    crowded = placed(_per_second(values.where(census.is_crowded)))
+    return _with_history(ordinary, length).unionByName(_with_history(crowded, length)).where("own")
+
+
+def _per_second(values: DataFrame, *by: str) -> DataFrame:
+    """Sum up the readings of each series and second. Copies count once."""
+    return (
+        values.distinct()
+        .groupBy(*by, *SERIES, "ts")
+        .agg(
+            F.count("*").alias("count"),
+            F.when(F.min("val") == F.max("val"), F.min("val")).otherwise(F.avg("val")).alias("mean"),
+            (F.count("*") * deviation("val") ** 2).alias("squares"),
+            F.min("val").alias("least"),
+            F.max("val").alias("greatest"),
+        )
+    )
+
+
 def _with_history(seconds: DataFrame, length: int) -> DataFrame:
-    """Give each second the count, mean and deviation of the ``length`` seconds before it.
+    """Give each second the count, mean and deviation of the ``length`` seconds before it in its ``block``.
 
     Time is cut into slices of that length, so a history is the end of one slice plus the start of the
     next. Both parts are running sums, which cost the same for a dense series as for a sparse one, and
@@ -103,7 +133,7 @@ def _with_history(seconds: DataFrame, length: int) -> DataFrame:
     rows = seconds.withColumns({"offset": F.pmod("ts", F.lit(length)), "is_old": F.explode(F.lit([False, True]))})
     number = truncated_quotient("ts", length) - (F.col("ts") % length < 0).cast("int")
     rows = rows.withColumn("slice", F.try_add(number, F.col("is_old").cast("int")))
-    is_old, in_slice = F.col("is_old"), per_slice(SERIES)
+    is_old, in_slice = F.col("is_old"), per_slice([*SERIES, "block"])
     from_now_on = in_slice.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
     before_now = in_slice.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     rows = _with_moments(rows, "old", is_old, from_now_on)

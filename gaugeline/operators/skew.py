@@ -31,6 +31,8 @@ _MAX_SAMPLE_ROWS = 100_000
 _MIN_EVIDENCE = 16
 # A plan for up to this many hot keys is broadcast, and a larger one joined by a shuffle.
 _MAX_BROADCAST_KEYS = 50_000
+# Up to this many crowded keys are listed in a filter.
+_MAX_LISTED_KEYS = 10_000
 # More salts than this for each partition of the shuffle would spread a key no further.
 _SALTS_PER_PARTITION = 32
 # Spark puts the size of a source without statistics near 2^63 bytes.
@@ -43,6 +45,24 @@ class _Sample(NamedTuple):
     rows_per_task: int
 
 
+class Census(NamedTuple):
+    """The size of a table, and whether a row has one of its crowded keys."""
+
+    row_count: int
+    is_crowded: Column
+
+
+def take_census(rows: DataFrame, key: Sequence[str], part: str) -> Census:
+    """Count ``rows`` and find the keys with too many in any one ``part``. If they are too many to list, all count."""
+    key_hash = F.xxhash64(*key)
+    sizes = rows.groupBy(key_hash.alias("key_hash"), part).count()
+    crowded_key = F.when(F.col("count") > _rows_per_task(rows), F.col("key_hash"))
+    totals = dict(sizes.groupBy(crowded_key).sum("count").take(_MAX_LISTED_KEYS + 1))
+    if len(totals) > _MAX_LISTED_KEYS:
+        return Census(rows.count(), F.lit(True))
+    return Census(sum(totals.values()), key_hash.isin(totals.keys() - {None}))
+
+
 def copy_salt() -> Column:
     """Tells identical rows apart by the input split that they came from, which a retried task reads again."""
     return F.spark_partition_id().cast("long")

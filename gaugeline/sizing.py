@@ -21,6 +21,11 @@ def estimated_rows(rows: DataFrame) -> float:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) / _BYTES_PER_ROW
 
 
+def tasks_needed(spark: SparkSession, n_rows: int) -> int:
+    """The fewest tasks that can share ``n_rows``."""
+    return math.ceil(n_rows / _rows_per_partition(spark))
+
+
 def task_count(rows: DataFrame) -> int | None:
     """How many tasks should share ``rows``, or None if Spark's own choice will do. Small tables are not counted."""
     spark = rows.sparkSession
@@ -65,3 +70,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _rows_per_partition(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
