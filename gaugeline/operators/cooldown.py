@@ -85,14 +85,19 @@ def apply_cooldown(readings: DataFrame, ties: Sequence[str]) -> DataFrame:
 
 
 def resume_cooldown(
-    readings: DataFrame, memory: DataFrame, ties: Sequence[str], idle_seconds: int | None = None
+    readings: DataFrame,
+    memory: DataFrame,
+    ties: Sequence[str],
+    idle_seconds: int | None = None,
+    n_readings: int | None = None,
 ) -> DataFrame:
     """Continue from the ``memory`` of earlier batches; see :func:`new_events` and :func:`next_memory`.
 
     A remembered event is replayed ahead of its series' readings, whatever their times. The result has
     the replayed and the new events, with a ``seen_ts`` on those that nothing has cleared since.
+    Given ``n_readings``, the readings need not be counted to size the tasks.
     """
-    n_tasks = task_count(readings)
+    n_tasks = task_count(readings, n_readings)
     fresh = candidates(sliced_in_order(readings, SERIES, ties, n_tasks), SERIES, ties, idle_seconds)
     lanes = dealt(fresh.unionByName(memory, allowMissingColumns=True), n_tasks, "lane", *SERIES)
     rows = _with_lane_clearings(lanes, SERIES, idle_seconds)

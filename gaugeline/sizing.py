@@ -26,13 +26,16 @@ def tasks_needed(spark: SparkSession, n_rows: int) -> int:
     return math.ceil(n_rows / _rows_per_partition(spark))
 
 
-def task_count(rows: DataFrame) -> int | None:
-    """How many tasks should share ``rows``, or None if Spark's own choice will do. Small tables are not counted."""
+def task_count(rows: DataFrame, n_rows: int | None = None) -> int | None:
+    """How many tasks should share ``rows``, or None if Spark's own choice will do.
+
+    They are counted unless they are few or the caller knows ``n_rows``.
+    """
     spark = rows.sparkSession
-    per_task = int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
-    if estimated_rows(rows) <= per_task:
+    if estimated_rows(rows) <= _rows_per_partition(spark):
         return None
-    needed, partitions = math.ceil(rows.count() / per_task), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = tasks_needed(spark, rows.count() if n_rows is None else n_rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(needed, partitions) if needed > min(partitions, spark.sparkContext.defaultParallelism) else None
 
 
@@ -41,12 +44,12 @@ def dealt(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 
-def sized_for(rows: DataFrame) -> AbstractContextManager:
+def sized_for(rows: DataFrame, n_rows: int | None = None) -> AbstractContextManager:
     """Within it, the session's actions scan and shuffle in the :func:`task_count` of ``rows``.
 
     Unlike with :func:`dealt`, rows are still summed up before their shuffle, which keeps a hot group spread out.
     """
-    if not (n_tasks := task_count(rows)):
+    if not (n_tasks := task_count(rows, n_rows)):
         return nullcontext()
     settings = {
         "spark.sql.files.minPartitionNum": str(n_tasks),

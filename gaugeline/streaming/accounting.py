@@ -3,21 +3,37 @@
 Both tables lie in the job's checkpoint folder and take each micro-batch once, also across restarts.
 """
 
+from collections import Counter
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.sources.stored import AppendTable
+from gaugeline.sources.tables import small_table
 from gaugeline.streaming.runner import MicroBatch, Run
 
 UNREADABLE, FILTERED, LATE, PARTLY_LATE, ACCEPTED = "unreadable", "filtered", "late", "partly_late", "accepted"
 
 LATE_RECORD = "topic string, partition_no bigint, offset_no bigint, outcome string"
+_COUNTS = "topic string, outcome string, record_count bigint"
+
+
+class Tally(NamedTuple):
+    """The records of one topic that fared alike in a micro-batch, and the span of time that they cover."""
+
+    topic: str
+    sensor_type: str
+    outcome: str
+    quarantined: bool
+    record_count: int
+    first_ts: int | None
+    last_ts: int | None
 
 
 def record_counts(spark: SparkSession, run: Run) -> AppendTable:
     """How many records of each topic a job on topics has given each outcome, per micro-batch."""
-    schema = "job_name string, batch_no bigint, topic string, outcome string, record_count bigint"
-    return AppendTable(spark, f"{run.checkpoint}/record_counts", schema)
+    return AppendTable(spark, f"{run.checkpoint}/record_counts", f"job_name string, batch_no bigint, {_COUNTS}")
 
 
 def late_rows(spark: SparkSession, run: Run, columns: str = LATE_RECORD) -> AppendTable:
@@ -25,10 +41,16 @@ def late_rows(spark: SparkSession, run: Run, columns: str = LATE_RECORD) -> Appe
     return AppendTable(spark, f"{run.checkpoint}/late_rows", f"job_name string, batch_no bigint, {columns}")
 
 
-def count_records(batch: MicroBatch, records: DataFrame) -> None:
-    """Store how many of the ``records`` have each ``topic`` and ``outcome``."""
-    counts = records.groupBy("topic", "outcome").agg(F.count("*").alias("record_count"))
-    record_counts(records.sparkSession, batch.run).append(batch.number, _stamped(batch, counts))
+def count_records(batch: MicroBatch, records: DataFrame) -> list[Tally]:
+    """Store how many of the ``records`` have each ``topic`` and ``outcome``. Returns a few tallies per topic."""
+    alike = records.groupBy("topic", "sensor_type", "outcome", "quarantined")
+    tallies = [Tally(*row) for row in alike.agg(F.count("*"), F.min("ts"), F.max("ts")).collect()]
+    totals = Counter()
+    for tally in tallies:
+        totals[tally.topic, tally.outcome] += tally.record_count
+    counts = small_table(records.sparkSession, [(*key, total) for key, total in totals.items()], _COUNTS)
+    record_counts(records.sparkSession, batch.run).append(batch.number, _stamped(batch, counts).coalesce(1))
+    return tallies
 
 
 def set_aside(batch: MicroBatch, late: DataFrame) -> None:

@@ -39,7 +39,7 @@ def start_archiver(
     """
 
     def handle(batch: MicroBatch) -> None:
-        arrivals = wiring.accept(batch, *READING_IDENTITY, "broker_time").withColumns(
+        arrivals = wiring.accept(batch, *READING_IDENTITY, "broker_time").rows.withColumns(
             {
                 "record_key": utf8_text("record_key"),
                 "first_received_ms": F.unix_millis("broker_time"),

@@ -1,5 +1,6 @@
 """The rows of a streaming join that may still find partners."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.sources.stored import AppendTable
 from gaugeline.sources.tables import small_table
+from gaugeline.streaming.accounting import Tally
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.watermarks import ahead_of
 
@@ -44,11 +46,10 @@ class Backlog:
         spans = self._live()
         return self._waiting(self._rows.read({span.batch_no for span in spans}), spans)
 
-    def exchange(self, batch: MicroBatch, fresh: DataFrame) -> DataFrame | None:
+    def exchange(self, batch: MicroBatch, fresh: DataFrame, tallies: Sequence[Tally] | None = None) -> DataFrame | None:
         """Store a batch's punctual rows. Returns the waiting rows of the batches near them in time, if any."""
         old = self._live(batch.number)
-        ranges = fresh.groupBy("sensor_type").agg(F.min("ts"), F.max("ts")).collect()
-        new = [_Span(batch.number, *of_side) for of_side in ranges]
+        new = [_Span(batch.number, *of_side) for of_side in _time_ranges(fresh, tallies)]
         watermark, reach = self._watermark(old + new), self._within or 0
         live = [span for span in old + new if watermark is None or span.last_ts + reach >= watermark]
 
@@ -70,3 +71,13 @@ class Backlog:
 
     def _may_meet(self, one: _Span, other: _Span) -> bool:
         return self._within is None or max(one.first_ts - other.last_ts, other.first_ts - one.last_ts) <= self._within
+
+
+def _time_ranges(rows: DataFrame, tallies: Sequence[Tally] | None) -> list[tuple[str, int, int]]:
+    """Each side with its first and last time. The rows are read only if they come without ``tallies``."""
+    if tallies is None:
+        return rows.groupBy("sensor_type").agg(F.min("ts"), F.max("ts")).collect()
+    times = defaultdict(list)
+    for tally in tallies:
+        times[tally.sensor_type] += [tally.first_ts, tally.last_ts]
+    return [(side, min(of_side), max(of_side)) for side, of_side in times.items()]

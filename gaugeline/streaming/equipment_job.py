@@ -34,9 +34,9 @@ def start_equipment_job(
     shelf.current()
 
     def handle(batch: MicroBatch) -> None:
-        timing = behind(join.waiting.watermark(before=batch.number))
-        readings = wiring.accept(batch, *JOINED_COLUMNS, wanted=F.col("record_key").isNotNull(), timing=timing)
-        model, cycles = shelf.current(), join.advance(batch, readings)
+        timing, has_key = behind(join.waiting.watermark(before=batch.number)), F.col("record_key").isNotNull()
+        readings, tallies = wiring.accept(batch, *JOINED_COLUMNS, wanted=has_key, timing=timing)
+        model, cycles = shelf.current(), join.advance(batch, readings, tallies)
         scored = score_cycles(model.pipeline, cycles).select("label", "ts", *MAIN_TYPES, "predicted_state")
         scored = batch.cached(scored) if debug else scored
         records = encode(fan_out(scored), schemas, ENRICHED, "label")

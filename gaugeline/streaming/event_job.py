@@ -57,8 +57,10 @@ class _Cooldowns:
         self._memory = run.carried(spark, "cooldowns", MEMORY_SCHEMA)
         self._progress = run.carried(spark, "progress", "sensor_type string, ts bigint")
 
-    def advance(self, batch: MicroBatch, readings: DataFrame, ties: Sequence[str]) -> DataFrame:
-        """Store what the readings leave to remember, and return their events."""
+    def advance(
+        self, batch: MicroBatch, readings: DataFrame, ties: Sequence[str], n_paced: int | None = None
+    ) -> DataFrame:
+        """Store what the readings leave to remember, and return their events. ``n_paced`` of them have a cooldown."""
         expiry = self._expiry
         rows = judged(readings, self._settings, (*ties, "seen_ts"))
         if expiry.needs_watermark:
@@ -70,7 +72,9 @@ class _Cooldowns:
             rows = rows.withColumn("heard_at", now)
             is_idle = now.isNotNull() & (elapsed(F.greatest("seen_ts", "heard_at"), now) > expiry.idle_seconds)
         remembered, has_cooldown = self._memory.read(before=batch.number), F.col("cooldown").isNotNull()
-        resumed = batch.cached(resume_cooldown(rows.where(has_cooldown), remembered, ties, expiry.idle_seconds))
+        resumed = batch.cached(
+            resume_cooldown(rows.where(has_cooldown), remembered, ties, expiry.idle_seconds, n_paced)
+        )
         self._memory.replace(batch.number, next_memory(resumed).where(~is_idle))
 
         cooldowns = [setting.cooldown_ms for setting in self._settings if setting.cooldown_ms is not None]
@@ -117,14 +121,16 @@ def start_event_job(
     if legacy_units:
         settings = [setting.with_legacy_cooldown() for setting in settings]
     cooldowns = _Cooldowns(spark, run, settings, expiry)
+    paced_types = {name for name, setting in enabled(settings).items() if setting.cooldown_ms is not None}
 
     def handle(batch: MicroBatch) -> None:
         def timing(records: DataFrame) -> DataFrame:
             return records.withColumn("timing", F.when(~cooldowns.in_time(batch), LATE))
 
         columns, fault = (*SERIES, "ts", *BROKER_ORDER, "val", "seen_ts"), F.when(F.isnull("val"), "no_measurement")
-        readings = wiring.accept(batch, *columns, fault=fault, timing=timing if expiry.drop_late else None)
-        events = cooldowns.advance(batch, readings, BROKER_ORDER).withColumn("topic", F.lit(EVENTS_TOPIC))
+        readings, tallies = wiring.accept(batch, *columns, fault=fault, timing=timing if expiry.drop_late else None)
+        n_paced = sum(tally.record_count for tally in tallies if tally.sensor_type in paced_types)
+        events = cooldowns.advance(batch, readings, BROKER_ORDER, n_paced).withColumn("topic", F.lit(EVENTS_TOPIC))
         if legacy_units:
             events = events.withColumn("epoch_day", F.col("legacy_day"))
         wiring.publish(batch, encode(events, schemas, EVENT, "title"))

@@ -5,6 +5,7 @@ key, and without a time bound would never let go of anything. Here the readings
 partners are kept in a backlog, and each micro-batch runs the batch join over the keys that it touches.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from gaugeline.model import MAIN_TYPES, ConfigError
 from gaugeline.operators.cycles import CYCLE_SECONDS, join_cycles, keyed, narrowed, nearest_partners
 from gaugeline.operators.skew import join_many_to_one
 from gaugeline.sources.stored import AppendTable
-from gaugeline.streaming.accounting import punctual
+from gaugeline.streaming.accounting import Tally, punctual
 from gaugeline.streaming.backlog import Backlog
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.watermarks import ahead_of, watermark_of
@@ -54,10 +55,10 @@ class CycleJoin:
         self.waiting = Backlog(spark, run, schema, len(MAIN_TYPES), bounds.lateness, bounds.within)
         self._within = bounds.within
 
-    def advance(self, batch: MicroBatch, readings: DataFrame) -> DataFrame:
+    def advance(self, batch: MicroBatch, readings: DataFrame, tallies: Sequence[Tally] | None = None) -> DataFrame:
         """Take readings that are ahead of the backlog's watermark, and return the cycles that they complete."""
         rows = readings.withColumn("fresh", F.lit(True))
-        if (waiting := self.waiting.exchange(batch, readings)) is not None:
+        if (waiting := self.waiting.exchange(batch, readings, tallies)) is not None:
             touched = join_many_to_one(waiting, keyed(readings).select("record_key").distinct(), ["record_key"])
             rows = rows.unionByName(batch.cached(touched).withColumn("fresh", F.lit(False)))
         return narrowed(join_cycles(rows, self._within, involving=F.col("fresh")))

@@ -19,7 +19,7 @@ from gaugeline.operators.skew import join_many_to_one
 from gaugeline.sizing import sized_for
 from gaugeline.sources.registry import MessageFormat, SchemaRegistry, SchemaVersion
 from gaugeline.sources.settings import MeanSetting, debugged, enabled
-from gaugeline.streaming.accounting import LATE, PARTLY_LATE
+from gaugeline.streaming.accounting import FILTERED, LATE, PARTLY_LATE
 from gaugeline.streaming.runner import MicroBatch, Run
 from gaugeline.streaming.wiring import Wiring, input_routes, print_results
 
@@ -63,9 +63,9 @@ def start_mean_job(
     def handle(batch: MicroBatch) -> None:
         still_open = open_windows.read(before=batch.number)
         timing = partial(_with_timing, still_open, window, lateness) if batch.number else None
-        readings = wiring.accept(batch, *SERIES, "ts", *values, wanted=is_configured, timing=timing)
+        readings, tallies = wiring.accept(batch, *SERIES, "ts", *values, wanted=is_configured, timing=timing)
         configured = readings.where(is_configured)
-        with sized_for(configured):
+        with sized_for(configured, sum(tally.record_count for tally in tallies if tally.outcome != FILTERED)):
             windows = batch.cached(advance_windows(still_open, configured, window, lateness, fields))
             closed = windows.where("closed").select(*means.WINDOW_KEY, *means.mean_and_count(fields))
             addressed = closed.withColumn("topic", F.concat("sensor_type", F.lit(MEAN_TOPIC_SUFFIX)))

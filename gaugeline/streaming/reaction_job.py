@@ -77,7 +77,7 @@ def _from_topics(spark: SparkSession, wiring: Wiring, run: Run) -> tuple[DataFra
 
     def intake(batch: MicroBatch, watermark: int | None) -> DataFrame:
         columns = "sensor_type", "offset_no", "label", "ts", *GAS_COMPONENTS
-        samples = wiring.accept(batch, *columns, wanted=F.col("label").isNotNull(), timing=behind(watermark))
+        samples = wiring.accept(batch, *columns, wanted=F.col("label").isNotNull(), timing=behind(watermark)).rows
         nested = samples.withColumn("gas", F.struct(*GAS_COMPONENTS)).drop(*GAS_COMPONENTS)
         return nested.withColumnRenamed("offset_no", "sample_id")
 

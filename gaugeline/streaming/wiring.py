@@ -15,7 +15,16 @@ from gaugeline.sources.registry import SUBJECT_SUFFIX, MessageFormat, SchemaRegi
 from gaugeline.sources.settings import EventSetting, MeanSetting, enabled
 from gaugeline.sources.stored import AppendTable
 from gaugeline.sources.topics import RECORD_SCHEMA, TopicSink, TopicSource, renamed_topic
-from gaugeline.streaming.accounting import ACCEPTED, FILTERED, LATE, PARTLY_LATE, UNREADABLE, count_records, set_aside
+from gaugeline.streaming.accounting import (
+    ACCEPTED,
+    FILTERED,
+    LATE,
+    PARTLY_LATE,
+    UNREADABLE,
+    Tally,
+    count_records,
+    set_aside,
+)
 from gaugeline.streaming.runner import MicroBatch
 from gaugeline.streaming.watermarks import ahead_of
 
@@ -32,6 +41,13 @@ class Route(NamedTuple):
     subject: str | None = None
 
 
+class Admitted(NamedTuple):
+    """The rows that a job is to work on. Their ``tallies`` spare it a pass to find their number or their times."""
+
+    rows: DataFrame
+    tallies: list[Tally]
+
+
 def input_routes(settings: Sequence[MeanSetting] | Sequence[EventSetting]) -> dict[str, Route]:
     """Where the readings of each enabled sensor type come from."""
     return {name: Route(setting.input_topic, setting.subject) for name, setting in enabled(settings).items()}
@@ -94,7 +110,7 @@ class Wiring:
         wanted: Column | bool = True,
         fault: Column | None = None,
         timing: Timing | None = None,
-    ) -> DataFrame:
+    ) -> Admitted:
         """Account for every record of a decoded micro-batch, and return ``columns`` of all but the bad and the late.
 
         Bad records are quarantined: the unreadable, and those with a ``fault`` or a time too extreme to compute
@@ -106,15 +122,19 @@ class Wiring:
         outcome = F.when(F.col("reason").isNotNull(), UNREADABLE).when(usable, ACCEPTED).otherwise(FILTERED)
         judged = batch.rows.withColumns({"reason": reason, "outcome": outcome})
         bad = F.when(F.col("reason").isNotNull(), F.struct(*rejected_records(judged).columns))
-        rows = batch.cached(judged.select(*dict.fromkeys([*RECORD_ID, *columns]), "outcome", bad.alias("bad")))
+        needed = dict.fromkeys([*RECORD_ID, *columns, "sensor_type", "ts"])
+        rows = batch.cached(judged.select(*needed, "outcome", bad.alias("bad")))
         self.quarantine(rows.sparkSession).append(batch.number, rows.where("bad IS NOT NULL").select("bad.*"))
 
         outcome = F.col("outcome")
         if timing:
             rows = timing(rows).withColumn("outcome", F.coalesce(F.when(outcome == ACCEPTED, F.col("timing")), outcome))
             set_aside(batch, rows.where(outcome.isin(LATE, PARTLY_LATE)).drop("bad", "timing"))
-        count_records(batch, rows)
-        return rows.where(F.col("bad").isNull() & (outcome != LATE)).select(*columns)
+        tallies = count_records(batch, rows.withColumn("quarantined", F.col("bad").isNotNull()))
+        return Admitted(
+            rows.where(F.col("bad").isNull() & (outcome != LATE)).select(*columns),
+            [tally for tally in tallies if not tally.quarantined and tally.outcome != LATE],
+        )
 
     def publish(self, batch: MicroBatch, records: DataFrame) -> None:
         self.sink.publish(records.withColumn("topic", renamed_topic(self.names)), batch.producer, batch.number)
