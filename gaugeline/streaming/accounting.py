@@ -53,6 +53,15 @@ def count_records(batch: MicroBatch, records: DataFrame) -> list[Tally]:
     return tallies
 
 
+def late_among(records: DataFrame, tallies: list[Tally]) -> DataFrame:
+    """The late and partly late records. The ``tallies`` say how new they can be, so newer ones are not looked at."""
+    outcomes = LATE, PARTLY_LATE
+    newest = max((tally.last_ts for tally in tallies if tally.outcome in outcomes), default=None)
+    if newest is None:
+        return records.limit(0)
+    return records.where((F.col("ts") <= newest) & F.col("outcome").isin(*outcomes))
+
+
 def set_aside(batch: MicroBatch, late: DataFrame) -> None:
     """Store late rows. A job's first micro-batch has no watermark, and so none."""
     if batch.number > 0:

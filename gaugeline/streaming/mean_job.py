@@ -63,7 +63,10 @@ def start_mean_job(
     def handle(batch: MicroBatch) -> None:
         still_open = open_windows.read(before=batch.number)
         timing = partial(_with_timing, still_open, window, lateness) if batch.number else None
-        readings, tallies = wiring.accept(batch, *SERIES, "ts", *values, wanted=is_configured, timing=timing)
+        # Late readings fall only in windows that are over, which are dropped below without a join.
+        readings, tallies = wiring.accept(
+            batch, *SERIES, "ts", *values, wanted=is_configured, timing=timing, keep_late=True
+        )
         configured = readings.where(is_configured)
         with sized_for(configured, sum(tally.record_count for tally in tallies if tally.outcome != FILTERED)):
             windows = batch.cached(advance_windows(still_open, configured, window, lateness, fields))

@@ -23,6 +23,7 @@ from gaugeline.streaming.accounting import (
     UNREADABLE,
     Tally,
     count_records,
+    late_among,
     set_aside,
 )
 from gaugeline.streaming.runner import MicroBatch
@@ -110,12 +111,14 @@ class Wiring:
         wanted: Column | bool = True,
         fault: Column | None = None,
         timing: Timing | None = None,
+        keep_late: bool = False,
     ) -> Admitted:
         """Account for every record of a decoded micro-batch, and return ``columns`` of all but the bad and the late.
 
         Bad records are quarantined: the unreadable, and those with a ``fault`` or a time too extreme to compute
         with. The last two count as filtered, like those not ``wanted``, which the job must leave out itself.
-        Late records are set aside. The batch is decoded once, and only the columns needed are cached.
+        Late records are set aside. A job that ignores them anyway can ``keep_late``, so that its rows need
+        no ``timing``. The batch is decoded once, and only the columns needed are cached.
         """
         reason = F.coalesce("reason", F.lit(fault), F.when(~is_computable("ts"), "bad_time"))
         usable = F.lit(wanted) & reason.isNull()
@@ -126,14 +129,17 @@ class Wiring:
         rows = batch.cached(judged.select(*needed, "outcome", bad.alias("bad")))
         self.quarantine(rows.sparkSession).append(batch.number, rows.where("bad IS NOT NULL").select("bad.*"))
 
-        outcome = F.col("outcome")
+        timed, outcome = rows, F.col("outcome")
         if timing:
-            rows = timing(rows).withColumn("outcome", F.coalesce(F.when(outcome == ACCEPTED, F.col("timing")), outcome))
-            set_aside(batch, rows.where(outcome.isin(LATE, PARTLY_LATE)).drop("bad", "timing"))
-        tallies = count_records(batch, rows.withColumn("quarantined", F.col("bad").isNotNull()))
+            lateness = F.when(outcome == ACCEPTED, F.col("timing"))
+            timed = timing(rows).withColumn("outcome", F.coalesce(lateness, outcome))
+        tallies = count_records(batch, timed.withColumn("quarantined", F.col("bad").isNotNull()))
+        if timing:
+            set_aside(batch, late_among(timed, tallies).drop("bad", "timing"))
+        admitted = rows if keep_late else timed.where(outcome != LATE)
         return Admitted(
-            rows.where(F.col("bad").isNull() & (outcome != LATE)).select(*columns),
-            [tally for tally in tallies if not tally.quarantined and tally.outcome != LATE],
+            admitted.where(F.col("bad").isNull()).select(*columns),
+            [tally for tally in tallies if not tally.quarantined and (keep_late or tally.outcome != LATE)],
         )
 
     def publish(self, batch: MicroBatch, records: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from gaugeline.ml.shelf import ModelShelf
 from gaugeline.model import MAIN_TYPES
+from gaugeline.operators.means import sums_schema
 from gaugeline.sources.settings import EventSetting, MeanSetting
 from gaugeline.sources.topics import FolderTopics
 from gaugeline.streaming.accounting import late_rows, record_counts
@@ -102,3 +103,34 @@ def test_records_without_a_key_move_the_joins_watermark_and_bad_ones_do_not(spar
     assert job.counts(2) == [("accepted", 1), ("filtered", 1), ("late", 1)]
     assert job.late() == [(2, 0, "late")]
     assert job.sink.read(spark).count() == 3 * len(MAIN_TYPES)
+
+
+@pytest.fixture
+def restarted_means(spark, tmp_path):
+    """A mean job whose only series has its watermark at 540."""
+    job = TopicJob(spark, tmp_path, start_mean_job, [MeanSetting("pressure", ["pump"])])
+    job.deliver([record(600)])
+    return job
+
+
+def test_a_punctual_batch_meets_the_watermarks_once(restarted_means, passes):
+    restarted_means.deliver([record(610)])
+    assert sum("Join" in plan for plan in passes) == 1
+    assert restarted_means.late() == []
+
+
+def test_only_old_records_meet_the_watermarks_again(restarted_means, passes):
+    restarted_means.deliver([record(470), record(610)])
+    _, again = (plan for plan in passes if "Join" in plan)
+    assert "<= 470" in again.partition("Join")[2]
+
+
+def test_late_records_are_set_aside_and_reach_no_window(spark, restarted_means):
+    job = restarted_means
+    job.deliver([record(479), record(479), record(480, None), record(0, label=None), record(540), *BAD_RECORDS])
+    job.deliver([])
+    assert job.counts(1) == [("accepted", 1), ("filtered", 2), ("late", 2), ("partly_late", 1), ("unreadable", 1)]
+    assert job.late() == [(1, 0, "late"), (1, 1, "late"), (1, 2, "partly_late")]
+    still_open = job.run.carried(spark, "open_windows", sums_schema()).read()
+    assert sorted(tuples(still_open.select("window_end", "reading_count"))) == [(600, 2), (660, 2), (720, 1)]
+    assert job.sink.read(spark).isEmpty()
